@@ -6,6 +6,14 @@ a DataFrame; ``python -m gridpanel`` runs them by name. Those that store somethi
 long as the application.
 """
 
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
 TOPICS = (
     "monthly",
     "ingest",
@@ -17,3 +25,13 @@ TOPICS = (
     "regressions",
     "forecasting",
 )
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan by its name, topic by topic."""
+    return {
+        name: member
+        for module in (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
