@@ -23,8 +23,7 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 OUTLINE_SCHEMA = """
-    bodies array<struct<data: array<struct<entity_code: string, date: string>>, seal: bigint>>,
-    unreadable string
+    bodies array<struct<data: array<struct<entity_code: string, date: string>>>>, unreadable string
 """
 
 
@@ -37,10 +36,12 @@ def audit(responses: DataFrame) -> DataFrame:
     """Add ``status``, ``byte_count``, ``record_count`` and the code and date of all ``records``."""
     payload, parsed = F.col("payload"), F.col("parsed")
     answered = F.col("http_status").eqNullSafe(200)
-    # Spark's parser stops after the first complete value. A sealed object placed behind the
-    # body is only reached, as the second element, if the body is exactly one value.
-    seal = F.xxhash64(payload)
-    sealed = F.concat(F.lit('{"bodies":['), payload, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    # Spark's parser ignores whatever follows the first complete value. So the body is parsed as
+    # the first element of an array, followed by an envelope with the body's hash for a date.
+    # That seal comes out as the second element only if the body is exactly one value.
+    seal = F.xxhash64(payload).cast("string")
+    opening, closing = F.lit('{"bodies":['), F.lit('"}]}]}')
+    sealed = F.concat(opening, payload, F.lit(',{"data":[{"date":"'), seal, closing)
     outline = F.from_json(F.when(answered, sealed), OUTLINE_SCHEMA, STRICT_JSON)
 
     body = F.get(parsed["bodies"], 0)
@@ -48,7 +49,7 @@ def audit(responses: DataFrame) -> DataFrame:
     malformed = (
         parsed["unreadable"].isNotNull()
         | body.isNull()
-        | ~F.get(parsed["bodies"], 1)["seal"].eqNullSafe(seal)
+        | ~F.get(F.get(parsed["bodies"], 1)["data"], 0)["date"].eqNullSafe(seal)
         | F.exists(records, lambda record: record.isNull())
     )
     status = (

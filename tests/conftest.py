@@ -6,9 +6,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from gridpanel.datasets import DATASETS
 from gridpanel.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from gridpanel.sources.files import Location
+from tests.helpers import by_sql, record, write_inputs
+from tests.odd_rows import odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -36,10 +38,33 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_sample_dir() -> str:
+    """A sample with enough countries to judge the accuracy of a model."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def folder(spark, tmp_path) -> Location:
+    """An empty folder whose name needs escaping in a URI."""
+    return Location.of(spark, str(tmp_path / "a folder%20é")).make()
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, sample_dir, tmp_path_factory) -> str:
     """The sample with awkward rows added to every table."""
-    from tests.helpers import write_inputs
-    from tests.odd_rows import odd_rows
-
     return write_inputs(tmp_path_factory.mktemp("odd"), odd_rows(), sample_dir)
+
+
+@pytest.fixture(scope="session")
+def revised_dir(odd_dir, tmp_path_factory) -> str:
+    """Raw tables that already hold the revisions of ``odd_dir``, as a full reload would."""
+    staged = by_sql("upsert_revisions", odd_dir).to_pylist()
+
+    def published(dataset, row):
+        date = row["month"] and row["month"].isoformat()
+        fields = (row["country_code"], date, row["reading"], row["energy_source"])
+        return record(dataset, *fields, entity=row["country_name"])
+
+    rows = {d.raw_table: [published(d, r) for r in staged if r["dataset"] == d.name] for d in DATASETS}
+    return write_inputs(tmp_path_factory.mktemp("revised"), rows)

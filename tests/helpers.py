@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from gridpanel.datasets import DATASETS, Dataset
 from gridpanel.plans import sql
 from gridpanel.sources import inputs
+from gridpanel.sources.files import Location
 
 START = datetime(2026, 8, 1, tzinfo=UTC)
 
@@ -66,6 +67,23 @@ def revision(revision_id: int, dataset: str, code, date, reading, hour: int = 0,
     } | fields
 
 
+def clean_inputs() -> dict[str, list[dict]]:
+    """Three months of two countries that pass every assertion, as raw rows and as responses."""
+    months = [(code, f"2024-{month}-01", month) for code in ("AAA", "BBB") for month in (10, 11, 12)]
+    rows = {
+        dataset.raw_table: [
+            record(dataset, code, date, float(reading), series)
+            for code, date, reading in months
+            for series in (("Wind", "Gas") if dataset.by_source else (None,))
+        ]
+        for dataset in DATASETS
+    }
+    return rows | {
+        "expected_countries": [{"entity_code": "AAA"}, {"entity_code": "BBB"}],
+        "api_responses": [response(n, d.name, rows[d.raw_table]) for n, d in enumerate(DATASETS)],
+    }
+
+
 def write_inputs(folder: Path, rows: Mapping[str, Sequence[dict]], base: str | None = None) -> str:
     """Write all input tables: those in the folder ``base``, if given, followed by ``rows``."""
     schemas = {dataset.raw_table: dataset.raw_schema for dataset in DATASETS} | {
@@ -81,6 +99,19 @@ def write_inputs(folder: Path, rows: Mapping[str, Sequence[dict]], base: str | N
     return str(folder)
 
 
+def local_path(location: Location) -> Path:
+    """A location on the local file system as a plain path."""
+    return Path(location.uri.removeprefix("file:"))
+
+
+def visible_files(location: Location) -> dict[str, bytes]:
+    """The content of each file under a folder that readers do not skip, by relative path."""
+    root = local_path(location)
+    paths = (path.relative_to(root) for path in root.rglob("*") if path.is_file())
+    shown = (path for path in paths if not any(part[0] in "_." for part in path.parts))
+    return {str(path): (root / path).read_bytes() for path in sorted(shown)}
+
+
 def by_sql(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition of this name gives on a folder of input tables."""
     with duckdb.connect() as database:

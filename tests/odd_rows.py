@@ -8,6 +8,8 @@ from datetime import timedelta
 from gridpanel.datasets import CARBON_INTENSITY, DATASETS, DEMAND, EMISSIONS, GENERATION
 from tests.helpers import START, record, response, revision
 
+# Above every id in the sample tables.
+FIRST_ID = 10**15
 NO_BREAK = "\N{NO-BREAK SPACE}"
 AWKWARD_NAME = 'Île "Nord", line one\nline two'
 BAD_DATES = ("2019-03", "01/03/2019", "2019-02-30", "2019-3-1", "2019-03-01 ", "", None)
@@ -64,36 +66,34 @@ def _dirty_records(dataset) -> list[dict]:
 
 
 def _responses() -> list[dict]:
-    first = 10**9
     odd_file = {"file_name": "../_Odd [1]: é.json.gz", "requested_codes": ["ODD", "ODD", None, "X"]}
     pretty = json.dumps({"data": _dirty_records(GENERATION), "meta": {"data": 1}}, indent=2)
     older = _dirty_records(GENERATION)[2:9] + [record(GENERATION, "GONE", "2020-01-01", 1, "Gas")]
     return [
-        response(first, "generation", f"\r\n {pretty}\n", hour=5, **odd_file),
-        response(first + 1, "generation", older, hour=1, run_id="july", **odd_file),
-        response(first + 2, "generation", pretty[:-9], hour=9, **odd_file),
-        response(first + 3, "demand", [record(DEMAND, "ODD", None, 7, generation_twh="n/a")]),
-        response(first + 4, "demand", [record(DEMAND, "ODD", None, 8, generation_twh="n/a")]),
-        response(first + 5, "demand", [{}], hour=3, http_status=503),
-        response(first + 6, "Demand", [{}]),
+        response(FIRST_ID, "generation", f"\r\n {pretty}\n", hour=5, **odd_file),
+        response(FIRST_ID + 1, "generation", older, hour=1, run_id="july", **odd_file),
+        response(FIRST_ID + 2, "generation", pretty[:-9], hour=9, **odd_file),
+        response(FIRST_ID + 3, "demand", [record(DEMAND, "ODD", None, 7, generation_twh="n/a")]),
+        response(FIRST_ID + 4, "demand", [record(DEMAND, "ODD", None, 8, generation_twh="n/a")]),
+        response(FIRST_ID + 5, "demand", [{}], hour=3, http_status=503),
+        response(FIRST_ID + 6, "Demand", [{}]),
     ]
 
 
 def _revisions() -> list[dict]:
-    first = 10**9
     late = {"received_at": START + timedelta(hours=24, microseconds=1)}
     return [
-        revision(first, "demand", "odd ", "2020-01-01", 9.0, series="Coal", share_pct=1.0, **late),
-        revision(first, "demand", "odd ", "2020-01-01", 9.0, series="Coal", share_pct=1.0, **late),
-        revision(first + 1, "demand", "ODD", "2020-01-01", 8.0),
-        revision(first + 2, "demand", "ODD", "2020-02-01", None, is_withdrawn=True),
-        revision(first + 3, "generation", "ODD", "2020-01-01", None, series=" Coal"),
-        revision(first + 4, "generation", "ODD", "2020-01-01", 4.0),
-        revision(first + 5, "emissions", "NEW", "2026-09-01", 4.0, series="Gas"),
-        revision(first + 6, "carbon_intensity", "FLAT", "2025-12-01", None, 9, is_withdrawn=True),
-        revision(first + 7, "carbon_intensity", "FLAT", "2025-12-01", 5.0, 1),
-        revision(first + 8, "carbon_intensity", "FLAT", "2025-11-01", None),
-        revision(first + 9, "carbon_intensity", "\tTAB", "2020-01-01", None, is_withdrawn=True),
-        revision(first + 10, "prices", "ODD", "2020-01-01", 1.0),
-        revision(first + 11, "demand", None, "2020-01", 1.0),
+        revision(FIRST_ID, "demand", "odd ", "2020-01-01", 9.0, series="Coal", share_pct=1.0, **late),
+        revision(FIRST_ID, "demand", "odd ", "2020-01-01", 9.0, series="Coal", share_pct=1.0, **late),
+        revision(FIRST_ID + 1, "demand", "ODD", "2020-01-01", 8.0),
+        revision(FIRST_ID + 2, "demand", "ODD", "2020-02-01", None, is_withdrawn=True),
+        revision(FIRST_ID + 3, "generation", "ODD", "2020-01-01", None, series=" Coal"),
+        revision(FIRST_ID + 4, "generation", "ODD", "2020-01-01", 4.0),
+        revision(FIRST_ID + 5, "emissions", "NEW", "2026-09-01", 4.0, series="Gas"),
+        revision(FIRST_ID + 6, "carbon_intensity", "FLAT", "2025-12-01", None, 9, is_withdrawn=True),
+        revision(FIRST_ID + 7, "carbon_intensity", "FLAT", "2025-12-01", 5.0, 1),
+        revision(FIRST_ID + 8, "carbon_intensity", "FLAT", "2025-11-01", None),
+        revision(FIRST_ID + 9, "carbon_intensity", "\tTAB", "2020-01-01", None, is_withdrawn=True),
+        revision(FIRST_ID + 10, "prices", "ODD", "2020-01-01", 1.0),
+        revision(FIRST_ID + 11, "demand", None, "2020-01", 1.0),
     ]
