@@ -58,7 +58,12 @@ def transition(panel: DataFrame) -> DataFrame:
 
 def forecast_performance(forecast: DataFrame) -> DataFrame:
     """Actual and predicted intensity and their errors by country, year and evaluation split."""
-    averaged = {"average_actual": ACTUAL, "average_predicted": PREDICTED, "bias": ERROR, "mae": ABSOLUTE_ERROR}
+    averaged = {
+        "average_actual": ACTUAL,
+        "average_predicted": PREDICTED,
+        "bias": ERROR,
+        "mae": ABSOLUTE_ERROR,
+    }
     sums = {name: F.sum(name) for name in (*averaged.values(), "squared_error")}
     filters = ("country_code", "calendar_year", "evaluation_split")
     count = F.col("observations")

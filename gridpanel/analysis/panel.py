@@ -130,5 +130,7 @@ def _with_periods(rows: DataFrame, settings: Settings) -> DataFrame:
         month_number(month, settings.comparable_start.year).alias("time_index"),
         comparable.alias("in_comparable_period"),
         F.year(month).between(*settings.complete_years).alias("in_complete_years"),
-        (comparable & (month <= settings.emissions_end) & has_emissions).alias("in_emissions_period"),
+        (
+            comparable & (month <= settings.emissions_end) & has_emissions
+        ).alias("in_emissions_period"),
     )

@@ -30,7 +30,9 @@ def country_summary(panel: DataFrame) -> DataFrame:
     """Unweighted monthly means of demand, mix, intensity and import dependence per country."""
     return _comparable(panel).groupBy("country_code").agg(
         F.count("*").alias("observations"),
-        *map(_average, ("demand_twh", "renewable_share_pct", "fossil_share_pct", "nuclear_share_pct")),
+        *map(
+            _average, ("demand_twh", "renewable_share_pct", "fossil_share_pct", "nuclear_share_pct")
+        ),
         _average(INTENSITY, "carbon_intensity"),
         _average("net_import_dependence_pct"),
     )
@@ -89,7 +91,9 @@ def trade_position_spells(panel: DataFrame) -> DataFrame:
         .withColumn("trade_position", side.otherwise("balanced"))
         .withColumn("before", F.lag(position).over(country_series()))
         .withColumn("turn", F.last(turn, ignorenulls=True).over(country_series()))
-        .withColumns({"start_month": F.col("turn.month"), "previous_position": F.col("turn.before")})
+        .withColumns(
+            {"start_month": F.col("turn.month"), "previous_position": F.col("turn.before")}
+        )
         .groupBy("country_code", "start_month", position, "previous_position")
         .agg(
             F.max("month").alias("end_month"),
@@ -127,7 +131,9 @@ def country_leaders(panel: DataFrame, places: int = 10) -> DataFrame:
     return (
         figures.unpivot("country_code", measures, "ranking", "score")
         .where("score is not null")
-        .select("ranking", F.row_number().over(best_first).alias("position"), "country_code", "score")
+        .select(
+            "ranking", F.row_number().over(best_first).alias("position"), "country_code", "score"
+        )
         .where(F.col("position") <= places)
     )
 

@@ -44,7 +44,8 @@ def fold_summary(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     """The size and dates of both sides of each expanding fold, also of an empty one."""
 
     def fold(year: int) -> str:
-        before, during = f"filter (where year(month) < {year})", f"filter (where year(month) = {year})"
+        before = f"filter (where year(month) < {year})"
+        during = f"filter (where year(month) = {year})"
         return f"""struct(
             {year} as validation_year,
             count(*) {before} as training_rows, max(month) {before} as training_end,
@@ -87,10 +88,14 @@ def baseline_predictions(rows: DataFrame) -> DataFrame:
     return rows.unpivot([*COUNTRY_MONTH, "split", INTENSITY], forecasts, "model", "predicted")
 
 
-def leaderboard(predictions: DataFrame, models: Sequence[str], decimals: int | None = None) -> DataFrame:
+def leaderboard(
+    predictions: DataFrame, models: Sequence[str], decimals: int | None = None
+) -> DataFrame:
     """Score each model and split, and rank the models by MAE, with ties in the order given."""
     mae = F.col("mae") if decimals is None else F.round("mae", decimals)
-    by_error = Window.partitionBy("split").orderBy(mae, F.array_position(F.lit(list(models)), F.col("model")))
+    by_error = Window.partitionBy("split").orderBy(
+        mae, F.array_position(F.lit(list(models)), F.col("model"))
+    )
     scores = predictions.groupBy("model", "split").agg(*accuracy(INTENSITY))
     return scores.withColumn("model_rank", F.row_number().over(by_error))
 

@@ -13,7 +13,7 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.operators.rows import repeat_copies, union_all
+from gridpanel.operators.rows import union_all
 
 type Tables = Mapping[str, DataFrame]
 
@@ -143,15 +143,21 @@ class RowRule:
 
 @dataclass(frozen=True)
 class QueryRule:
-    """``find`` returns no rows. It may read several tables, and counts its rows in ``copies``."""
+    """The query ``violations``, which may read several tables, returns no rows.
+
+    Where listing them is costly, ``count`` returns ``failures`` that add up to their number.
+    """
 
     model: str
-    find: Callable[[Tables], DataFrame]
+    violations: Callable[[Tables], DataFrame]
+    count: Callable[[Tables], DataFrame] | None = None
     rule: str = "business_rules"
     column: ClassVar[None] = None
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return repeat_copies(self.find(tables))
+    def failures(self, tables: Tables) -> DataFrame:
+        if self.count is not None:
+            return self.count(tables)
+        return self.violations(tables).select(F.lit(1).alias("failures"))
 
 
 type Assertion = NotNull | Unique | Grain | AcceptedValues | Relationship | RowRule | QueryRule
@@ -162,7 +168,7 @@ def assertion_report(tables: Tables, assertions: Iterable[Assertion]) -> DataFra
     by_model, parts = defaultdict(list), []
     for assertion in assertions:
         if isinstance(assertion, QueryRule):
-            parts.append(_report_rows(assertion.find(tables), {"copies": assertion}))
+            parts.append(_report_rows(assertion.failures(tables), {"failures": assertion}))
         else:
             by_model[assertion.model].append(assertion)
     parts += [_tally_model(tables, model, own) for model, own in by_model.items()]
@@ -202,7 +208,9 @@ def _tally_model(tables: Tables, model: str, assertions: Sequence[Assertion]) ->
     failing = failing.where(" or ".join(f"{name} > 0" for name in tallies))
     for name, tally in tallies.items():
         if tally.excused_by is not None:
-            failing, found = _look_up(failing, tally.by[0], tally.excused_by, tables, f"{name}_found")
+            failing, found = _look_up(
+                failing, tally.by[0], tally.excused_by, tables, f"{name}_found"
+            )
             failing = failing.withColumn(name, F.when(found, 0).otherwise(F.col(name)))
     return _report_rows(failing, named)
 

@@ -18,31 +18,44 @@ DELETED = "is_deleted"
 
 def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
     """The change set after which the given keys have exactly the given rows, possibly none."""
-    return union_all([rows.withColumn(DELETED, F.lit(False)), keys.withColumn(DELETED, F.lit(True))])
+    return union_all(
+        [rows.withColumn(DELETED, F.lit(False)), keys.withColumn(DELETED, F.lit(True))]
+    )
 
 
-def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after one change set."""
-    untouched = _filter_by(table, changes.select(*key).distinct(), "left_anti")
-    return untouched.union(changes.where(~F.col(DELETED)).select(*table.columns))
+def apply_changes(
+    table: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The table after any number of change sets, of which the last by ``order`` holds per key."""
+    rows = union_all([table, _versioned(changes.where(~F.col(DELETED)), order)])
+    return _not_superseded(rows, _versioned(changes, order), key).select(*table.columns)
 
 
 def newest_changes(changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Combine several change sets into one: for each key, the rows that come last by ``order``."""
-    newest = changes.groupBy(*key).agg(F.max(F.struct(*order)).alias("newest"))
-    return _filter_by(changes, newest.select(*key, "newest.*"), "left_semi")
+    """Combine several change sets into one that has the same effect."""
+    versioned = _versioned(changes, order)
+    return _not_superseded(versioned, versioned, key).select(*changes.columns)
 
 
 def count_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that occur a different number of times, with ``old_rows`` and ``new_rows``."""
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sides = old.withColumn("is_new", F.lit(False)).unionByName(
+        new.withColumn("is_new", F.lit(True))
+    )
     counts = sides.groupBy(*old.columns).agg(
         F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
     )
     return counts.where("old_rows != new_rows")
 
 
-def _filter_by(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    others = keys.toDF(*(f"other_{name}" for name in keys.columns))
-    same = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in keys.columns]
-    return df.join(others, same, how)
+def _versioned(changes: DataFrame, order: Sequence[str]) -> DataFrame:
+    return changes.withColumn("row_version", F.struct(*order))
+
+
+def _not_superseded(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One anti join with the changed keys, so Spark can broadcast those or split a hot one."""
+    newest = changes.groupBy(*key).agg(F.max("row_version"))
+    newest = newest.toDF(*(f"changed_{name}" for name in key), "newest_version")
+    same_key = " and ".join(f"`{name}` <=> `changed_{name}`" for name in key)
+    is_older = "row_version is null or row_version < newest_version"
+    return rows.join(newest, F.expr(f"{same_key} and ({is_older})"), "left_anti")

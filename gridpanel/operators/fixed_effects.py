@@ -17,11 +17,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gridpanel.functions.distributions import critical_value, omnibus_statistic, student_p_value
-from gridpanel.operators.moments import cross_products, symmetric, weighted_sum
+from gridpanel.operators.moments import centred, gram_matrices, weighted_sum
 from gridpanel.operators.ordering import sum_of_squared_steps
 
-# A term is absorbed by the intercepts if centring leaves less than this part of its square sum.
-ABSORBED_SHARE = 1e-22
 # The terms are dependent if their correlation matrix has an eigenvalue below this.
 SMALLEST_EIGENVALUE = 1e-12
 
@@ -65,7 +63,9 @@ class Fit:
     @cached_property
     def residual_variance(self) -> float:
         to_residual = np.append(-self.coefficients, 1)
-        return max(to_residual @ self.moments.sum(axis=0) @ to_residual, 0) / self.degrees_of_freedom
+        return (
+            max(to_residual @ self.moments.sum(axis=0) @ to_residual, 0) / self.degrees_of_freedom
+        )
 
     def classical_table(self) -> list[tuple]:
         """Per term: coefficient, standard error, t, p, 95% interval and observations."""
@@ -108,27 +108,23 @@ class Fit:
 def fit_fixed_effects(rows: DataFrame, design: Design) -> Fit | None:
     """Fit rows without nulls in one pass. None if there are none or the terms are dependent."""
     columns = [*design.terms, design.target]
-    entity = f"partition by `{design.entity}`"
-    centred = rows.selectExpr(
+    names = [f"centred_{place}" for place in range(len(columns))]
+    series = f"partition by `{design.entity}` order by `{design.period}`"
+    within = rows.selectExpr(
         f"`{design.period}` as period",
-        f"row_number() over ({entity} order by `{design.period}`) = 1 as opens_entity",
-        *(f"`{c}` - avg(`{c}`) over ({entity}) as centred_{i}" for i, c in enumerate(columns)),
-        *(f"double(`{term}`) * `{term}` as square_{i}" for i, term in enumerate(design.terms)),
+        f"row_number() over ({series}) = 1 as opens_entity",
+        *(f"{centred(c, design.entity)} as {name}" for c, name in zip(columns, names, strict=True)),
     )
-    by_period = centred.groupBy("period").agg(
-        F.count("*"),
-        F.count_if("opens_entity"),
-        F.array(*(F.sum(f"square_{i}") for i in range(len(design.terms)))).alias("squares"),
-        cross_products([f"centred_{i}" for i in range(len(columns))]).alias("products"),
-    )
-    collected = sorted(by_period.collect())
-    if not collected:
+    # The two leading columns make each matrix count its rows and the entities that start there.
+    by_period = gram_matrices(within, ["1", "opens_entity", *names], ["period"])
+    if not by_period:
         return None
-    periods, counts, entities, squares, products = map(np.array, zip(*collected, strict=True))
-    fit = Fit(design, int(counts.sum()), int(entities.sum()), periods, symmetric(products))
+    periods, moments = map(np.array, zip(*sorted(by_period.items()), strict=True))
+    observations, entities = map(int, moments[:, 0, :2].sum(axis=0))
+    fit = Fit(design, observations, entities, periods.ravel(), moments[:, 2:, 2:])
 
     spread = fit.gram.diagonal()
-    if (spread <= ABSORBED_SHARE * squares.sum(axis=0)).any():
+    if not spread.all():
         return None
     correlations = fit.gram / np.sqrt(np.outer(spread, spread))
     return fit if np.linalg.eigvalsh(correlations)[0] > SMALLEST_EIGENVALUE else None
@@ -153,7 +149,9 @@ def entity_effects(rows: DataFrame, fit: Fit) -> DataFrame:
         is_base.alias("is_base"),
         intercept.alias("intercept"),
         F.when(is_base, 0.0).otherwise(intercept - float(base_intercept)).alias("effect"),
-        F.when(~is_base, F.sqrt(relative_variance * float(fit.residual_variance))).alias("std_error"),
+        F.when(
+            ~is_base, F.sqrt(relative_variance * float(fit.residual_variance))
+        ).alias("std_error"),
     )
 
 
@@ -188,7 +186,9 @@ def diagnostics(rows: DataFrame, fit: Fit, time: str) -> dict[str, float | None]
             "jarque_bera": n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4),
             "omnibus": omnibus_statistic(n, skewness, kurtosis),
         }
-    defined = {name: float(value) if math.isfinite(value) else None for name, value in figures.items()}
+    defined = {
+        name: float(value) if math.isfinite(value) else None for name, value in figures.items()
+    }
     return {"observations": n, "parameters": k, **defined}
 
 
@@ -204,13 +204,8 @@ def extreme_singular_values(rows: DataFrame, fit: Fit) -> tuple[float, float]:
     design = fit.design
     entities, base = _entity_means(rows, design)
     others = entities.where(F.col(design.entity) != base[design.entity])
-    by_length = (
-        others.withColumn("constant", F.lit(1.0))
-        .groupBy("observations")
-        .agg(F.count("*"), cross_products(["constant", *design.terms]).alias("products"))
-        .collect()
-    )
-    groups = [(length, count, symmetric(products)) for length, count, products in by_length]
+    by_length = gram_matrices(others, ["1", *design.terms], ["observations"])
+    groups = [(length, outer[0, 0], outer) for (length,), outer in by_length.items()]
     base_means = np.array([1, *(base[term] for term in design.terms)])
     fixed = np.pad(fit.gram, (1, 0)) + base.observations * np.outer(base_means, base_means)
 

@@ -41,7 +41,7 @@ def salted_left_join(
     matchable = right.dropna(subset=list(key))
     grids = _grids(left, matchable, key, rows_per_cell)
     if grids is None:
-        return left_join_all(left, [*lookups, right], key)
+        return left_join_all(left, [*lookups, matchable], key)
 
     height, width = F.coalesce("height", F.lit(1)), F.coalesce("width", F.lit(1))
     last_cell = height * width - 1
@@ -52,8 +52,12 @@ def salted_left_join(
         return df.join(F.broadcast(grids), same_key, "left").withColumn("cell", F.explode(cells))
 
     rows = in_cells(_with_ticket(left), F.sequence(row_start, row_start + width - 1))
-    columns = in_cells(_with_ticket(matchable), F.sequence(F.pmod("ticket", width), last_cell, width))
-    sides = [in_cells(df, F.sequence(F.lit(0), last_cell)).select(*df.columns, "cell") for df in lookups]
+    columns = in_cells(
+        _with_ticket(matchable), F.sequence(F.pmod("ticket", width), last_cell, width)
+    )
+    sides = [
+        in_cells(df, F.sequence(F.lit(0), last_cell)).select(*df.columns, "cell") for df in lookups
+    ]
     sides.append(columns.select(*right.columns, "cell", F.lit(True).alias("matched")))
     spread = rows.select(*left.columns, "cell", width.alias("width"))
     spread = spread.repartition(shuffle_partitions(left), *key, "cell")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.session import ship_with_tasks
@@ -17,16 +18,39 @@ ship_with_tasks(__name__)
 
 # A feature whose standard deviation is below this counts as constant and is not scaled.
 SMALLEST_SCALE = 1e-9
+ROUNDING_NOISE = 1e-12
+
+
+def gram_matrices(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str]
+) -> dict[tuple, np.ndarray]:
+    """The sums of products of the columns (or SQL expressions) for each of a few groups.
+
+    Each row of a matrix is aggregated as a group of its own. One aggregate per cell would be
+    too many for whole-stage code generation, and several times slower.
+    """
+    names = [f"factor_{place}" for place in range(len(columns))]
+    factors = df.selectExpr(
+        *by, *(f"double({c}) as {n}" for c, n in zip(columns, names, strict=True))
+    )
+    lines = factors.selectExpr("*", f"posexplode(array({', '.join(names)})) as (line, factor)")
+    sums = F.expr(f"array({', '.join(f'sum(factor * {name})' for name in names)})")
+    matrices = defaultdict(lambda: np.zeros((len(names), len(names))))
+    for *group, line, values in lines.groupBy(*by, "line").agg(sums).collect():
+        matrices[tuple(group)][line] = values
+    return dict(matrices)
 
 
 def cross_products(columns: Sequence[str]) -> Column:
-    """Aggregate: the upper triangle of the sums of products of the columns."""
-    return _triangle("sum(`{}` * `{}`)", columns)
+    """Aggregate: the upper triangle of the sums of products, for groups too many to collect."""
+    cells = (f"sum(`{a}` * `{b}`)" for a, b in combinations_with_replacement(columns, 2))
+    return F.expr(f"array({', '.join(cells)})")
 
 
-def covariances(columns: Sequence[str]) -> Column:
-    """Aggregate: the upper triangle of the population covariances of the columns."""
-    return _triangle("covar_pop(`{}`, `{}`)", columns)
+def centred(column: str, entity: str) -> str:
+    """SQL for a value less its entity's mean; exactly 0 where only rounding tells them apart."""
+    gap = f"`{column}` - avg(`{column}`) over (partition by `{entity}`)"
+    return f"if(abs({gap}) > {ROUNDING_NOISE} * abs(`{column}`), {gap}, 0D)"
 
 
 def means(columns: Sequence[str]) -> Column:
@@ -53,8 +77,3 @@ def weighted_sum(columns: Sequence[str], weights: ArrayLike) -> Column:
     """The linear combination of the columns, with the weights at full precision."""
     pairs = zip(columns, np.asarray(weights, float).tolist(), strict=True)
     return F.expr(" + ".join(f"`{name}` * {weight!r}D" for name, weight in pairs))
-
-
-def _triangle(template: str, columns: Sequence[str]) -> Column:
-    cells = (template.format(*pair) for pair in combinations_with_replacement(columns, 2))
-    return F.expr(f"array({', '.join(cells)})")

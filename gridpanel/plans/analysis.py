@@ -11,14 +11,18 @@ from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.warehouse.marts import persistence_forecast
 
 
-def energy_transition_study(spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def energy_transition_study(
+    spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run the whole study on the stored fact, store its tables, and return a country scorecard."""
     warehouse = shared.warehouse(spark, folder)
     fact = shared.stored_fact(spark, data_dir, warehouse, settings)
     return transition_study(fact, warehouse.parent / "transition_study", settings)
 
 
-def analysis_panel(spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def analysis_panel(
+    spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored fact without repeated or incomplete keys, with calendar fields and periods."""
     fact = shared.stored_fact(spark, data_dir, shared.warehouse(spark, folder), settings)
     return panel.panel_from_fact(fact, settings)
@@ -34,7 +38,9 @@ def panel_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return panel.preview(shared.panel(spark, data_dir, settings))
 
 
-def missing_emissions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def missing_emissions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The country-months for which no total emissions are available."""
     return panel.without_emissions(shared.panel(spark, data_dir, settings))
 
@@ -54,27 +60,37 @@ def rolling_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return trends.rolling_trends(shared.panel(spark, data_dir, settings))
 
 
-def rolling_emissions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rolling_emissions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Total emissions with their trailing twelve-month mean."""
     return trends.rolling_emissions(shared.panel(spark, data_dir, settings))
 
 
-def transition_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def transition_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far each country's renewable share has risen and its intensity has fallen."""
     return trends.transition_summary(shared.panel(spark, data_dir, settings))
 
 
-def seasonal_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def seasonal_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each country's demand and intensity by calendar month, over the complete years."""
     return trends.seasonal_profile(shared.panel(spark, data_dir, settings))
 
 
-def import_dependence_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def import_dependence_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much each country depends on imports, and how often it imports or exports."""
     return trends.import_dependence_summary(shared.panel(spark, data_dir, settings))
 
 
-def trade_position_spells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def trade_position_spells(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """When each country turned from net importer to net exporter or back."""
     return trends.trade_position_spells(shared.panel(spark, data_dir, settings))
 
@@ -84,7 +100,9 @@ def country_leaders(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return trends.country_leaders(shared.panel(spark, data_dir, settings))
 
 
-def mix_correlations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def mix_correlations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per country, the value and rank correlation of its mix with its intensity."""
     return trends.mix_correlations(shared.panel(spark, data_dir, settings))
 
@@ -94,22 +112,30 @@ def mix_trend_lines(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return trends.mix_trend_lines(shared.panel(spark, data_dir, settings))
 
 
-def approx_transition_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_transition_bands(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The monthly spread of renewable share and intensity, where a line per country is too many."""
     return trends.transition_bands(shared.panel(spark, data_dir, settings))
 
 
-def dashboard_overview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dashboard_overview(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The executive overview for every choice of country and year; null means all."""
     return dashboards.overview(shared.panel(spark, data_dir, settings))
 
 
-def dashboard_transition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dashboard_transition(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The renewable, fossil and nuclear shares of all countries together, month by month."""
     return dashboards.transition(shared.panel(spark, data_dir, settings))
 
 
-def dashboard_forecast_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dashboard_forecast_performance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Forecast errors for every choice of country, year and evaluation split; null means all."""
     forecast = persistence_forecast(shared.fact(spark, data_dir, settings), settings)
     return dashboards.forecast_performance(forecast)

@@ -23,7 +23,9 @@ from gridpanel.sources.tables import Table
 STUDY = "forecasting_study"
 
 
-def forecast_model_selection(spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_model_selection(
+    spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tune three model families, compare them with the baselines, and test the winner once."""
     warehouse = shared.warehouse(spark, folder)
     fact = shared.stored_fact(spark, data_dir, warehouse, settings)
@@ -61,8 +63,10 @@ def naive_baselines(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return backtest.leaderboard(backtest.baseline_predictions(rows), list(BASELINES), decimals=6)
 
 
-def persistence_evaluation(spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the previous-month forecast of the two later splits; score it overall and by country."""
+def persistence_evaluation(
+    spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the persistence forecast of the later splits, and score it overall and by country."""
     rows = in_splits(model_table(spark, data_dir, settings), VALIDATION, FINAL_TEST)
     series = as_series(rows.withColumn("predicted", F.col(PERSISTENCE)), "split")
     stored = Table(work_folder(spark, folder, "job") / STUDY / "persistence_series").replace(series)
@@ -70,13 +74,17 @@ def persistence_evaluation(spark: SparkSession, data_dir: str, folder: str | Non
     return groups.agg(*accuracy())
 
 
-def forecast_error_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_error_intervals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Intervals around the persistence forecast, and how much of the final test they cover."""
     rows = in_splits(model_table(spark, data_dir, settings), VALIDATION, FINAL_TEST)
     return backtest.error_intervals(materialize(rows.select("split", INTENSITY, PERSISTENCE)))
 
 
-def next_month_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def next_month_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The month after each country's latest one, by the three baselines and a ridge model."""
     return models.next_month_forecasts(shared.panel(spark, data_dir, settings), settings)
 
@@ -91,15 +99,22 @@ def lasso_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return as_series(LINEAR.predict(_tuning_rows(spark, data_dir, settings), models.LASSO))
 
 
-def elastic_net_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def elastic_net_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Validation forecasts of a linear model under both absolute and squared penalties."""
     return as_series(LINEAR.predict(_tuning_rows(spark, data_dir, settings), models.ELASTIC_NET))
 
 
-def ridge_versus_persistence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ridge_versus_persistence(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Ridge and persistence on the training and validation splits, to expose overfitting."""
     rows = backtest.as_one_fold(_tuning_rows(spark, data_dir, settings))
-    forecasts = [F.col(PERSISTENCE).alias("Persistence baseline"), F.col("predicted").alias("Ridge regression")]
+    forecasts = [
+        F.col(PERSISTENCE).alias("Persistence baseline"),
+        F.col("predicted").alias("Ridge regression"),
+    ]
     return (
         penalised_predictions(rows, PROBLEM, [models.RIDGE])
         .unpivot(["split", INTENSITY], forecasts, "model", "forecast")
@@ -108,38 +123,54 @@ def ridge_versus_persistence(spark: SparkSession, data_dir: str, settings: Setti
     )
 
 
-def country_ridge_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def country_ridge_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Validation forecasts of one ridge model per country, which a pooled one may serve badly."""
     rows = backtest.as_one_fold(_tuning_rows(spark, data_dir, settings))
     return as_series(separate_ridge_predictions(rows, PROBLEM, models.RIDGE.alpha), "training_rows")
 
 
-def random_forest_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def random_forest_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Validation forecasts of a random forest of 200 trees, beside those of persistence."""
     return _beside_persistence(FOREST.predict(_tuning_rows(spark, data_dir, settings), Forest()))
 
 
-def boosted_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def boosted_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Validation forecasts of 100 gradient-boosted trees, beside those of persistence."""
-    return _beside_persistence(BOOSTING.predict(_tuning_rows(spark, data_dir, settings), Boosting()))
+    return _beside_persistence(
+        BOOSTING.predict(_tuning_rows(spark, data_dir, settings), Boosting())
+    )
 
 
-def linear_holdout_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def linear_holdout_sweep(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Try each ridge, lasso and elastic-net setting once, and rank them by validation error."""
     return models.holdout_sweep(_tuning_rows(spark, data_dir, settings))
 
 
-def linear_grid_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def linear_grid_search(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tune the penalised linear models on the expanding folds, and refit the best."""
     return models.grid_search(_tuning_rows(spark, data_dir, settings), LINEAR, settings).scores
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forest_grid_search(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tune the random forest on the expanding folds, and refit the best setting."""
     return models.grid_search(_tuning_rows(spark, data_dir, settings), FOREST, settings).scores
 
 
-def boosting_grid_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def boosting_grid_search(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tune gradient boosting on the expanding folds, and refit the best setting."""
     return models.grid_search(_tuning_rows(spark, data_dir, settings), BOOSTING, settings).scores
 

@@ -16,6 +16,10 @@ from gridpanel.warehouse.monthly import LANDING, WAREHOUSE
 from gridpanel.warehouse.profiles import load_summary
 from gridpanel.warehouse.staging import as_records, scope_records
 
+LOAD_SUMMARY_SCHEMA = """
+    dataset string, row_count bigint, countries bigint, first_month string, last_month string
+"""
+
 
 def audit_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every API response whether it is usable, and if not, what is wrong with it."""
@@ -26,7 +30,9 @@ def land_extracts(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Store each file's newest usable response unchanged, and list what the landing area holds."""
     landing = Landing(work_folder(spark, folder, "landing") / LANDING)
     content = ("byte_count", "sha256", "record_count", "first_date", "last_date")
-    return landing.land(api_responses(spark, data_dir)).select(*FILE_KEY, "response_id", "run_id", *content)
+    return landing.land(api_responses(spark, data_dir)).select(
+        *FILE_KEY, "response_id", "run_id", *content
+    )
 
 
 def verify_landing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -43,7 +49,9 @@ def verify_landing(spark: SparkSession, data_dir: str, folder: str | None = None
 def read_envelopes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land the responses and flatten the records of all landed files, uncleaned."""
     landing = Landing(work_folder(spark, folder, "landing") / LANDING)
-    origins = landing.land(api_responses(spark, data_dir)).select("dataset", "stored_name", "response_id")
+    origins = landing.land(api_responses(spark, data_dir)).select(
+        "dataset", "stored_name", "response_id"
+    )
     records = as_records(landing.records(), "stored_name")
     return origins.join(records, ["dataset", "stored_name"]).drop("stored_name")
 
@@ -59,8 +67,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, folder: str | None = Non
     try:
         return load_summary(as_records(landing.load(root / WAREHOUSE)))
     except IncompleteLanding as error:
-        schema = "dataset string, row_count bigint, countries bigint, first_month string, last_month string"
-        return shared.refused(spark, error, schema)
+        return shared.refused(spark, error, LOAD_SUMMARY_SCHEMA)
 
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:

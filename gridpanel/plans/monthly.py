@@ -58,7 +58,9 @@ def monthly_refresh(
     return job.exported(FACT, job.destination.latest if job.destination else job.folder)
 
 
-def monthly_refresh_restart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_refresh_restart(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rehearse a recovery: stop the monthly job inside its build stage, then resume it.
 
     Returns the status, attempts and row count of every stage.
@@ -90,7 +92,9 @@ def export_marts_csv(
     try:
         export_csv(models, MARTS, root / EXPORTS)
     except EmptyOutput as error:
-        return shared.refused(spark, error, stack({FACT: control_totals(models[FACT])}, "mart").schema)
+        return shared.refused(
+            spark, error, stack({FACT: control_totals(models[FACT])}, "mart").schema
+        )
     exported = {mart: read_csv(root / EXPORTS / mart, models[mart].schema) for mart in MARTS}
     return stack({mart: control_totals(rows) for mart, rows in exported.items()}, "mart")
 
@@ -111,11 +115,15 @@ def publish_run(
     scratch = work_folder(spark, None, "publish")
     target = Destination.at(spark, destination or scratch / "published", prefix)
     staged = shared.all_staged(spark, data_dir)
-    latest = materialize(latest_revisions(clean_revisions(inputs.record_revisions(spark, data_dir))))
+    latest = materialize(
+        latest_revisions(clean_revisions(inputs.record_revisions(spark, data_dir)))
+    )
     runs = {run_id: staged, revised_run_id: revise(staged, latest)}
     models, *_ = concurrently(spark, lambda run: build(runs[run], scratch / run, settings), runs)
     for run in runs:
-        marts = {f"{WAREHOUSE}/{mart}": Table(scratch / run / mart).parquet_folder() for mart in MARTS}
+        marts = {
+            f"{WAREHOUSE}/{mart}": Table(scratch / run / mart).parquet_folder() for mart in MARTS
+        }
         target.publish(marts, run)
 
     def shape(folder: Location, mart: str) -> DataFrame:
@@ -140,5 +148,8 @@ def _monthly_job(
     root = work_folder(spark, folder, "monthly")
     if folder is None and target is None:
         target = Destination.at(spark, root / "published", prefix)
-    responses, expected = inputs.api_responses(spark, data_dir), inputs.expected_countries(spark, data_dir)
+    responses, expected = (
+        inputs.api_responses(spark, data_dir),
+        inputs.expected_countries(spark, data_dir),
+    )
     return MonthlyJob(responses, expected, root, target, settings)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridpanel.datasets import COUNTRY_MONTH, DEMAND, INTENSITY
-from gridpanel.operators.assertions import Assertion, QueryRule, Tables
+from gridpanel.operators.assertions import Assertion, Tables
 from gridpanel.operators.rows import stack
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
@@ -25,7 +24,7 @@ def validate_raw_tables(spark: SparkSession, data_dir: str, folder: str | None =
     The findings are stored together with the country lists and the date coverage.
     """
     records, expected = shared.raw_records(spark, data_dir), expected_countries(spark, data_dir)
-    return profiles.validate_raw(records, expected, shared.warehouse(spark, folder))[profiles.RAW_FINDINGS]
+    return profiles.validate_raw(records, expected, shared.warehouse(spark, folder))
 
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_set_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each dataset's codes, as written, as present, missing or unexpected."""
-    records = shared.raw_records(spark, data_dir).withColumn("row_count", F.lit(1))
+    records = shared.raw_records(spark, data_dir)
     return profiles.country_status(records, expected_countries(spark, data_dir))
 
 
@@ -63,7 +62,9 @@ def quality_report(
     return build.check(models, expected_countries(spark, data_dir), warehouse, assertions)
 
 
-def grain_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def grain_violations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The repeated keys of the staging models, the rollups and both facts."""
     return rules.repeated_keys(_models(spark, data_dir, settings))
 
@@ -76,25 +77,38 @@ def null_violations(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that repeat in a dimension column that is declared unique."""
     demand = shared.staged(spark, data_dir, DEMAND)
-    dimensions = {DIM_COUNTRY: marts.country_dimension(demand), DIM_MONTH: marts.month_dimension(demand)}
+    dimensions = {
+        DIM_COUNTRY: marts.country_dimension(demand),
+        DIM_MONTH: marts.month_dimension(demand),
+    }
     return rules.repeated_values(dimensions)
 
 
-def accepted_value_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def accepted_value_violations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The country codes and labels in the models that are outside their accepted lists."""
     expected = {rules.EXPECTED_COUNTRIES.table: expected_countries(spark, data_dir)}
     return rules.rejected_values({**_models(spark, data_dir, settings), **expected})
 
 
-def forecast_orphan_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_orphan_keys(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The forecast rows whose country or month is missing from its dimension."""
     return rules.orphan_keys(_models(spark, data_dir, settings))
 
 
-def fact_rule_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fact_rule_violations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The fact rows with impossible demand, intensity, shares or emissions."""
     checked = ("demand_twh", INTENSITY, *marts.SHARE_COLUMNS, "total_emissions_mtco2")
-    return shared.fact(spark, data_dir, settings).where(rules.IMPOSSIBLE_FACT).select(*COUNTRY_MONTH, *checked)
+    return (
+        shared.fact(spark, data_dir, settings)
+        .where(rules.IMPOSSIBLE_FACT)
+        .select(*COUNTRY_MONTH, *checked)
+    )
 
 
 def forecast_rule_violations(
@@ -105,10 +119,13 @@ def forecast_rule_violations(
     Either of the two is built first if the folder does not hold it.
     """
     warehouse = shared.warehouse(spark, folder)
-    fact, forecast = shared.stored_fact(spark, data_dir, warehouse, settings), Table(warehouse / FORECAST)
+    fact, forecast = (
+        shared.stored_fact(spark, data_dir, warehouse, settings),
+        Table(warehouse / FORECAST),
+    )
     if not forecast.exists():
         forecast.replace(marts.persistence_forecast(fact, settings))
-    return QueryRule(FORECAST, rules.forecast_mismatches).violations({FACT: fact, FORECAST: forecast.read()})
+    return rules.forecast_mismatches({FACT: fact, FORECAST: forecast.read()})
 
 
 def quarantine_fact_rows(

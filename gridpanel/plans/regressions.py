@@ -11,17 +11,23 @@ from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources.scratch import materialize
 
 
-def intensity_regression(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def intensity_regression(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How the mix relates to intensity, controlling for country, season and trend."""
     return Regression(_rows(spark, data_dir, settings)).coefficients()
 
 
-def intensity_robust_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def intensity_robust_errors(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The intensity regression with errors that hold under serial and cross-country correlation."""
     return Regression(_rows(spark, data_dir, settings)).robust_errors()
 
 
-def emissions_robust_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def emissions_robust_errors(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How the volume and mix of generation drive total emissions, with the same robust errors."""
     rows = regression_rows(shared.panel(spark, data_dir, settings), EMISSIONS_DESIGN)
     return Regression(rows, EMISSIONS_DESIGN).robust_errors()
@@ -32,17 +38,23 @@ def country_effects(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return Regression(materialize(_rows(spark, data_dir, settings))).country_effects()
 
 
-def regression_diagnostics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def regression_diagnostics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The intensity regression's goodness of fit, and the behaviour of its residuals."""
     return Regression(materialize(_rows(spark, data_dir, settings))).diagnostics()
 
 
-def design_condition_number(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def design_condition_number(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How close the intensity regression, with an indicator per country, is to collinear."""
     return Regression(materialize(_rows(spark, data_dir, settings))).condition_number()
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def holdout_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The intensity regression as fitted on the early years, applied to these and later ones."""
     return regressions.holdout_predictions(materialize(_rows(spark, data_dir, settings)), settings)
 

@@ -45,7 +45,9 @@ def fact(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return monthly_fact(all_staged(spark, data_dir), settings)
 
 
-def stored_fact(spark: SparkSession, data_dir: str, tables: Location, settings: Settings) -> DataFrame:
+def stored_fact(
+    spark: SparkSession, data_dir: str, tables: Location, settings: Settings
+) -> DataFrame:
     """The fact of a warehouse, which is first built from the raw tables if it has none."""
     table = Table(tables / FACT)
     if not table.exists():

@@ -15,10 +15,14 @@ from gridpanel.warehouse.revisions import RevisedWarehouse
 from gridpanel.warehouse.staging import as_records
 
 
-def stream_landing_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_landing_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream API responses into raw tables that hold each file's newest usable records."""
     warehouse = shared.warehouse(spark, folder) / "streamed"
-    replay(api_responses(spark, data_dir), lambda stream: consumers.ingest_responses(stream, warehouse))
+    replay(
+        api_responses(spark, data_dir), lambda stream: consumers.ingest_responses(stream, warehouse)
+    )
     raw = {dataset: Table(warehouse / dataset.raw_table).read() for dataset in DATASETS}
     return as_records(raw, "file_name", "response_id")
 
@@ -40,11 +44,15 @@ def stream_fact_refresh(
     warehouse = RevisedWarehouse(shared.warehouse(spark, folder), settings)
     warehouse.start_staging(shared.all_staged(spark, data_dir))
     warehouse.start_fact()
-    replay(record_revisions(spark, data_dir), lambda stream: consumers.refresh_fact(stream, warehouse))
+    replay(
+        record_revisions(spark, data_dir), lambda stream: consumers.refresh_fact(stream, warehouse)
+    )
     return warehouse.fact.read().where("refreshed").drop("refreshed")
 
 
-def stream_next_month_forecast(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_next_month_forecast(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream intensity revisions into a live persistence forecast of each country's next month."""
     warehouse = RevisedWarehouse(shared.warehouse(spark, folder))
     warehouse.start_staging({CARBON_INTENSITY: shared.staged(spark, data_dir, CARBON_INTENSITY)})

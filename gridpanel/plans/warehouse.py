@@ -58,7 +58,10 @@ def gated_warehouse_build(
     }
     return small_table(
         spark,
-        [(m, outcome.status(m), *figures.get(m, [None] * 3), outcome.export_allowed) for m in MODELS],
+        [
+            (m, outcome.status(m), *figures.get(m, [None] * 3), outcome.export_allowed)
+            for m in MODELS
+        ],
         """model string, status string, row_count bigint,
         failed_assertions bigint, failures bigint, export_allowed boolean""",
     )
@@ -84,17 +87,23 @@ def stg_carbon_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared.staged(spark, data_dir, CARBON_INTENSITY)
 
 
-def int_generation_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def int_generation_monthly(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Generation per country and month by source group, with trade and total supply."""
     return rollups.generation_rollup(shared.staged(spark, data_dir, GENERATION), settings)
 
 
-def int_emissions_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def int_emissions_monthly(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Emissions per country and month by source group and in total."""
     return rollups.emissions_rollup(shared.staged(spark, data_dir, EMISSIONS), settings)
 
 
-def fct_country_monthly_energy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fct_country_monthly_energy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The central fact: demand, mix, emissions, intensity and trade per country and month."""
     return shared.fact(spark, data_dir, settings)
 
@@ -109,6 +118,8 @@ def dim_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.month_dimension(shared.staged(spark, data_dir, DEMAND))
 
 
-def fct_carbon_intensity_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fct_carbon_intensity_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each month's intensity as predicted by the previous known one, with errors and split."""
     return marts.persistence_forecast(shared.fact(spark, data_dir, settings), settings)

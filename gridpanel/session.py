@@ -16,6 +16,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The not-null filters that Spark infers from joins would clean every raw key a second time.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 STARTUP_DEFAULTS = {
@@ -24,6 +26,7 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One job compiles a few hundred stages, and most of them recur.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -66,7 +66,9 @@ def audit(responses: DataFrame) -> DataFrame:
         *responses.columns,
         status.alias("status"),
         F.octet_length(payload).cast("long").alias("byte_count"),
-        F.when(status == USABLE, F.array_size(records)).otherwise(0).cast("long").alias("record_count"),
+        F.when(
+            status == USABLE, F.array_size(records)
+        ).otherwise(0).cast("long").alias("record_count"),
         records.alias("records"),
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -58,6 +60,15 @@ class Location:
         self._system.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def scoped_child(self, label: str) -> Iterator[Location]:
+        """Make a new folder in this one, which goes away when the block ends."""
+        child = self.unique_child(label).make()
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. The target must not exist."""
         target.parent.make()

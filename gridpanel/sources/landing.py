@@ -54,7 +54,9 @@ class Landing:
         The choice is made on the audit alone, so only the bodies that won are read again.
         """
         audited = envelopes.with_date_range(envelopes.audit(responses))
-        audited = materialize(audited.select(*AUDIT_COLUMNS, "fetched_at", "first_date", "last_date"))
+        audited = materialize(
+            audited.select(*AUDIT_COLUMNS, "fetched_at", "first_date", "last_date")
+        )
         landed = [self.ledger.read().select(*audited.columns)] if self.ledger.exists() else []
         current = envelopes.current_responses(union_all([audited, *landed]))
         entries = current.withColumn("stored_name", _stored_name())
@@ -95,7 +97,9 @@ class Landing:
     def load(self, warehouse: Location) -> dict[Dataset, DataFrame]:
         """Replace the four raw tables with the landed records, or none if a file is lacking."""
         states = set(map(tuple, self.inspect().select("dataset", "state").distinct().collect()))
-        problems = [f"{name} has no file" for name in DATASET_NAMES if (name, "intact") not in states]
+        problems = [
+            f"{name} has no file" for name in DATASET_NAMES if (name, "intact") not in states
+        ]
         problems += [f"a file of {name} is {state}" for name, state in states if state != "intact"]
         if problems:
             raise IncompleteLanding("; ".join(sorted(problems)))

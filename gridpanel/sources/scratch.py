@@ -41,18 +41,16 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, this cuts the lineage, survives lost executors, and lets later steps
     prune columns and plan joins from the real size.
     """
-    spark = df.sparkSession
-    path = work_folder(spark, None, "step") / "rows"
-    df.write.parquet(path.uri)
-    return spark.read.schema(df.schema).parquet(path.uri)
+    return _write_and_read(df, work_folder(df.sparkSession, None, "step"))
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Compute a frame once for the actions in a block. A lost partition is recomputed."""
-    df.persist()
-    try:
-        df.write.format("noop").mode("append").save()
-        yield df
-    finally:
-        df.unpersist()
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the files are removed."""
+    with shared_folder(df.sparkSession).scoped_child("step") as folder:
+        yield _write_and_read(df, folder)
+
+
+def _write_and_read(df: DataFrame, folder: Location) -> DataFrame:
+    df.write.parquet((folder / "rows").uri)
+    return df.sparkSession.read.schema(df.schema).parquet((folder / "rows").uri)

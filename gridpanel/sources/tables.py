@@ -43,9 +43,7 @@ class Table:
         if not state.changes:
             return base
         changes = self._scan(state.changes, state.change_schema)
-        if len(state.changes) > 1:
-            changes = state.newest(changes)
-        return apply_changes(base, changes, state.key)
+        return apply_changes(base, changes, state.key, [*state.order, MERGE_NUMBER])
 
     def create(self, schema: StructType) -> None:
         """Make the table exist, without rows, unless it does already."""
@@ -71,9 +69,14 @@ class Table:
             raise ValueError(f"{self.folder} is merged by {state.key} in order of {state.order}")
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.withColumns({DELETED: deleted, MERGE_NUMBER: F.lit(number + 1)})
-        state.key, state.order, state.change_schema = list(key), list(order), changes.schema.jsonValue()
+        state.key, state.order, state.change_schema = (
+            list(key),
+            list(order),
+            changes.schema.jsonValue(),
+        )
         if len(state.changes) >= MAX_CHANGE_SETS:
-            changes = state.newest(self._scan(state.changes, state.change_schema).union(changes))
+            changes = self._scan(state.changes, state.change_schema).union(changes)
+            changes = newest_changes(changes, key, [*order, MERGE_NUMBER])
             state.changes.clear()
         state.changes.append(self._write(changes, "changes"))
         self._journal.add(number + 1, asdict(state))
@@ -117,11 +120,10 @@ class _State:
     key: list[str] = field(default_factory=list)
     order: list[str] = field(default_factory=list)
 
-    def newest(self, changes: DataFrame) -> DataFrame:
-        return newest_changes(changes, self.key, [*self.order, MERGE_NUMBER])
-
 
 def store_all(folder: Location, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace the table of each name in ``folder``, side by side, and return them as stored."""
-    stored = concurrently(folder.spark, lambda name: Table(folder / name).replace(frames[name]), frames)
+    stored = concurrently(
+        folder.spark, lambda name: Table(folder / name).replace(frames[name]), frames
+    )
     return dict(zip(frames, stored, strict=True))

@@ -9,6 +9,7 @@ late and must still count, so state is kept for every key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,12 @@ from gridpanel.functions.cleaning import clean_code, parse_day
 from gridpanel.functions.dates import next_month_start, utc_day
 from gridpanel.operators.changes import replacing
 from gridpanel.operators.rows import small_table
-from gridpanel.session import concurrently
+from gridpanel.session import concurrently, together
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources import envelopes
 from gridpanel.sources.envelopes import AUDIT_COLUMNS, RESPONSE_ORDER, USABLE
 from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import cached
+from gridpanel.sources.scratch import materialized
 from gridpanel.sources.tables import Table
 from gridpanel.warehouse.revisions import RevisedWarehouse, clean_revisions, latest_revisions
 from gridpanel.warehouse.rollups import ROLLUP_KEY, generation_totals
@@ -41,24 +42,33 @@ def ingest_responses(responses: DataFrame, warehouse: Location) -> DataStreamWri
         current = envelopes.current_responses(audited)
         unusable = audited.where(F.col("status") != USABLE).select(*AUDIT_COLUMNS)
         records = {
-            dataset.raw_table: envelopes.payload_records(current, dataset, "file_name", *RESPONSE_ORDER)
+            dataset.raw_table: envelopes.payload_records(
+                current, dataset, "file_name", *RESPONSE_ORDER
+            )
             for dataset in DATASETS
         }
         return [
-            *((Table(warehouse / name), records[name], ["file_name"], RESPONSE_ORDER) for name in records),
+            *(
+                (Table(warehouse / name), records[name], ["file_name"], RESPONSE_ORDER)
+                for name in records
+            ),
             (Table(warehouse / REJECTED_RESPONSES), unusable.distinct(), ["response_id"], ()),
         ]
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(envelopes.audit(batch).drop("records")) as audited:
+        with materialized(envelopes.audit(batch).drop("records")) as audited:
             concurrently(warehouse.spark, lambda merge: Table.merge(*merge), merges(audited))
 
-    for table, rows, *_ in merges(envelopes.audit(small_table(warehouse.spark, [], responses.schema))):
+    for table, rows, *_ in merges(
+        envelopes.audit(small_table(warehouse.spark, [], responses.schema))
+    ):
         table.create(rows.schema)
     return responses.writeStream.foreachBatch(apply)
 
 
-def roll_up_generation(raw: DataFrame, table: Table, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def roll_up_generation(
+    raw: DataFrame, table: Table, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """Keep running totals of raw generation records per country, month and source group."""
     by_month = stage(raw, GENERATION).groupBy(*ROLLUP_KEY)
     totals = by_month.agg(*generation_totals(settings), F.count("*").alias("record_count"))
@@ -70,20 +80,25 @@ def refresh_fact(revisions: DataFrame, warehouse: RevisedWarehouse) -> DataStrea
 
     def apply(batch: DataFrame, _: int) -> None:
         cleaned = clean_revisions(batch)
-        warehouse.set_aside(cleaned)
-        with cached(latest_revisions(cleaned).drop("versions")) as latest:
-            warehouse.upsert(latest)
+        with materialized(latest_revisions(cleaned).drop("versions")) as latest:
+            together(
+                batch.sparkSession,
+                partial(warehouse.upsert, latest),
+                partial(warehouse.set_aside, cleaned),
+            )
             warehouse.refresh_fact(latest)
 
     return revisions.writeStream.foreachBatch(apply)
 
 
-def forecast_next_month(revisions: DataFrame, warehouse: RevisedWarehouse, table: Table) -> DataStreamWriter:
+def forecast_next_month(
+    revisions: DataFrame, warehouse: RevisedWarehouse, table: Table
+) -> DataStreamWriter:
     """Keep each country's persistence forecast in step with the stored, revised intensity."""
     intensity = warehouse.staging(CARBON_INTENSITY)
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(latest_revisions(clean_revisions(batch)).drop("versions")) as latest:
+        with materialized(latest_revisions(clean_revisions(batch)).drop("versions")) as latest:
             warehouse.upsert(latest, [CARBON_INTENSITY])
             touched = latest.select("country_code").distinct()
             history = intensity.read().join(touched, "country_code", "left_semi")
@@ -91,10 +106,14 @@ def forecast_next_month(revisions: DataFrame, warehouse: RevisedWarehouse, table
 
     if not table.exists():
         table.replace(_last_known_intensity(intensity.read()))
-    return revisions.where(F.col("dataset") == CARBON_INTENSITY.name).writeStream.foreachBatch(apply)
+    return revisions.where(
+        F.col("dataset") == CARBON_INTENSITY.name
+    ).writeStream.foreachBatch(apply)
 
 
-def measure_feed_quality(revisions: DataFrame, expected: DataFrame, table: Table) -> DataStreamWriter:
+def measure_feed_quality(
+    revisions: DataFrame, expected: DataFrame, table: Table
+) -> DataStreamWriter:
     """Keep daily counts of what is wrong with arriving revisions; a repeat counts once."""
     withdrawn, code = F.col("is_withdrawn"), F.col("country_code")
     delay_micros = F.unix_micros("received_at") - F.unix_micros("published_at")
@@ -108,7 +127,9 @@ def measure_feed_quality(revisions: DataFrame, expected: DataFrame, table: Table
     reading = F.when(~withdrawn, F.col("reading"))
     daily = (
         revisions.dropDuplicates(["revision_id"])
-        .withColumns({"country_code": clean_code("entity_code"), "published_day": utc_day("published_at")})
+        .withColumns(
+            {"country_code": clean_code("entity_code"), "published_day": utc_day("published_at")}
+        )
         .join(expected.toDF("expected_code"), code == F.col("expected_code"), "left")
         .groupBy("dataset", "published_day")
         .agg(
@@ -124,7 +145,9 @@ def measure_feed_quality(revisions: DataFrame, expected: DataFrame, table: Table
 def _upserting(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
     """Write the groups of a streaming aggregation that each batch changes."""
     table.create(totals.schema)
-    return totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows, key))
+    return totals.writeStream.outputMode("update").foreachBatch(
+        lambda rows, _: table.merge(rows, key)
+    )
 
 
 def _last_known_intensity(intensity: DataFrame) -> DataFrame:

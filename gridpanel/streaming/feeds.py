@@ -22,7 +22,9 @@ BATCHES_AFTER_RESTART = 1
 def read_feed(feed: Location, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive anywhere under ``feed``, as a stream."""
     reader = feed.spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(feed.uri)
+    return reader.options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+    ).parquet(feed.uri)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: Location) -> None:

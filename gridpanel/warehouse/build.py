@@ -50,7 +50,9 @@ def build(
     return models
 
 
-def define(staged: Mapping[Dataset, DataFrame], settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+def define(
+    staged: Mapping[Dataset, DataFrame], settings: Settings = DEFAULTS
+) -> dict[str, DataFrame]:
     """All ten models by name, outside any warehouse. Only the fact is computed right away."""
     models = {dataset.staging_model: rows for dataset, rows in staged.items()}
     for name in (name for step in STEPS for name in step):

@@ -54,7 +54,9 @@ def _staging(dataset: Dataset) -> Model:
 
 def _rollup(dataset: Dataset, roll_up: Callable[[DataFrame, Settings], DataFrame]) -> Model:
     source = dataset.staging_model
-    return Model("intermediate", (source,), lambda tables, settings: roll_up(tables[source], settings))
+    return Model(
+        "intermediate", (source,), lambda tables, settings: roll_up(tables[source], settings)
+    )
 
 
 def _fact(tables: Mapping[str, DataFrame], settings: Settings) -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from gridpanel.datasets import COUNTRY_MONTH, DATASET_NAMES, DATASETS, Dataset
 from gridpanel.functions.dates import month_number
 from gridpanel.operators.rows import small_table, stack, union_all
+from gridpanel.session import together
 from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import materialize
-from gridpanel.sources.tables import store_all
+from gridpanel.sources.tables import Table
 
-RAW_FINDINGS = "raw_findings"
-RAW_REPORTS = (RAW_FINDINGS, "raw_country_status", "raw_date_coverage")
+RAW_REPORTS = ("raw_findings", "raw_country_status", "raw_date_coverage")
 
 # Sketches of 2^14 registers count within about 1%; quantiles are off by at most 0.05% in rank.
 SKETCH_BITS = 14
@@ -35,35 +34,39 @@ def load_summary(records: DataFrame) -> DataFrame:
 def date_coverage(records: DataFrame) -> DataFrame:
     """The range and number of date texts for each dataset and code as written."""
     dates = records.select("dataset", "entity_code", "date").distinct()
-    return dates.groupBy("dataset", "entity_code").agg(*_date_figures())
-
+    return dates.groupBy("dataset", "entity_code").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count("date").alias("distinct_dates"),
+    )
 
-def country_status(counts: DataFrame, expected: DataFrame) -> DataFrame:
-    """Label each dataset's codes present, missing or unexpected.
 
-    ``counts`` has ``dataset``, ``entity_code`` and a ``row_count`` to add up per code.
-    """
-    seen = counts.select("dataset", "entity_code", "row_count").dropna(subset="entity_code")
-    wanted = expected.select(_each_dataset(), "entity_code", F.lit(True).alias("is_expected"))
+def country_status(records: DataFrame, expected: DataFrame) -> DataFrame:
+    """Label each dataset's codes present, missing or unexpected, and count their rows."""
+    seen = records.select("dataset", "entity_code", F.lit(True).alias("is_record"))
+    wanted = expected.select(F.explode(F.lit(list(DATASET_NAMES))), "entity_code", F.lit(False))
     status = (
-        F.when(F.count("is_expected") == 0, "unexpected")
-        .when(F.count("row_count") == 0, "missing")
-        .otherwise("present")
+        F.when(F.bool_and("is_record"), "unexpected")
+        .when(F.bool_or("is_record"), "present")
+        .otherwise("missing")
     )
     return (
-        union_all([seen, wanted])
+        seen.where("entity_code is not null")
+        .union(wanted)
         .groupBy("dataset", "entity_code")
-        .agg(status.alias("status"), F.zeroifnull(F.sum("row_count")).alias("row_count"))
+        .agg(status.alias("status"), F.count_if("is_record").alias("row_count"))
     )
 
 
-def validate_raw(records: DataFrame, expected: DataFrame, folder: Location) -> dict[str, DataFrame]:
-    """Store the findings, country lists and date coverage of raw records, from one scan."""
-    countries = materialize(_country_profile(records))
-    statuses = country_status(countries, expected)
-    coverage = countries.select("dataset", "entity_code", "first_date", "last_date", "distinct_dates")
-    reports = (_findings(countries, statuses), statuses, coverage)
-    return store_all(folder, dict(zip(RAW_REPORTS, reports, strict=True)))
+def validate_raw(records: DataFrame, expected: DataFrame, folder: Location) -> DataFrame:
+    """Store the findings, country lists and date coverage of raw records; return the findings."""
+    findings, statuses, coverage = (Table(folder / name) for name in RAW_REPORTS)
+
+    def report() -> DataFrame:
+        stored = statuses.replace(country_status(records, expected))
+        return findings.replace(_findings(records, stored))
+
+    return together(folder.spark, report, lambda: coverage.replace(date_coverage(records)))[0]
 
 
 def sketch_profile(records: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def sketch_profile(records: DataFrame) -> DataFrame:
 def month_gaps(staged: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Each unbroken run of calendar months that a country lacks between two that it has."""
     keys = stack({d.name: rows.select(*COUNTRY_MONTH) for d, rows in staged.items()}, "dataset")
-    months = keys.withColumn("month", F.trunc("month", "month")).distinct().dropna()
+    months = keys.withColumn("month", F.trunc("month", "month")).distinct()
     series = Window.partitionBy("dataset", "country_code").orderBy("month")
     return (
         months.withColumn("before", F.lag("month").over(series))
@@ -98,7 +101,7 @@ def month_gaps(staged: Mapping[Dataset, DataFrame]) -> DataFrame:
             F.add_months("month", -1).alias("gap_end"),
             (month_number("month") - month_number("before") - 1).alias("missing_months"),
         )
-        .where("missing_months > 0")
+        .where("missing_months > 0 and country_code is not null")
     )
 
 
@@ -131,67 +134,34 @@ def _null_cells(df: DataFrame) -> str:
     return " + ".join(f"(count(*) - count(`{name}`))" for name in df.columns)
 
 
-def _each_dataset() -> Column:
-    return F.explode(F.lit(list(DATASET_NAMES))).alias("dataset")
-
-
-def _date_figures() -> list[Column]:
-    """Aggregates over rows that hold each date text once."""
-    return [
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count("date").alias("distinct_dates"),
-    ]
-
-
-# The figures of a profile, each with the function that combines it across groups.
-FIGURES = {
-    "row_count": "sum",
-    "duplicate_key_groups": "sum",
-    **{
-        f"{column}_nulls": "sum"
-        for column in ("entity", "entity_code", "date", "series", "reading", "share_pct")
-    },
-    **{f"{column}_minimum": "min" for column in ("reading", "share_pct")},
-    **{f"{column}_maximum": "max" for column in ("reading", "share_pct")},
-}
-
+def _column_figures(records: DataFrame) -> DataFrame:
+    """Per dataset, the rows, the nulls of each column and the range of each measure."""
+    measures = ("reading", "share_pct")
+    columns = ("entity", "entity_code", "date", "series", *measures)
+    figures = [f"count_if({name} is null) as {name}_nulls" for name in columns]
+    for name in measures:
+        figures += [f"min({name}) as {name}_minimum", f"max({name}) as {name}_maximum"]
+    return records.groupBy("dataset").agg(F.count("*").alias("row_count"), *map(F.expr, figures))
 
-def _combined_figures() -> list[Column]:
-    return [F.expr(f"{function}({name}) as {name}") for name, function in FIGURES.items()]
 
-
-def _country_profile(records: DataFrame) -> DataFrame:
-    """``FIGURES`` and date coverage per dataset and code, rolled up from the keys."""
-    figures = ["count(*) as row_count", "if(count(*) > 1, 1, 0) as duplicate_key_groups"]
-    figures += [f"if({c} is null, count(*), 0) as {c}_nulls" for c in ("entity_code", "date", "series")]
-    figures += [f"count_if({c} is null) as {c}_nulls" for c in ("entity", "reading", "share_pct")]
-    for column in ("reading", "share_pct"):
-        figures += [f"min({column}) as {column}_minimum", f"max({column}) as {column}_maximum"]
-    keys = records.groupBy("dataset", "entity_code", "date", "series").agg(*map(F.expr, figures))
-    dates = keys.groupBy("dataset", "entity_code", "date").agg(*_combined_figures())
-    return dates.groupBy("dataset", "entity_code").agg(*_combined_figures(), *_date_figures())
-
-
-def _findings(countries: DataFrame, statuses: DataFrame) -> DataFrame:
+def _findings(records: DataFrame, statuses: DataFrame) -> DataFrame:
     """One row per dataset, check and column."""
-    totals = (
-        union_all([countries, statuses.select("dataset", "status")])
-        .groupBy("dataset")
-        .agg(
-            *_combined_figures(),
-            F.count("entity_code").alias("countries"),
-            F.count_if(F.col("status") == "missing").alias("missing_countries"),
-            F.count_if(F.col("status") == "unexpected").alias("unexpected_countries"),
-        )
+    keys = records.groupBy("dataset", "entity_code", "date", "series").count()
+    repeats = keys.groupBy("dataset").agg(F.expr("count_if(count > 1) as duplicate_key_groups"))
+    countries = statuses.groupBy("dataset").agg(
+        F.expr("count_if(status != 'missing') as countries"),
+        F.expr("count_if(status = 'missing') as missing_countries"),
+        F.expr("count_if(status = 'unexpected') as unexpected_countries"),
+    )
+    found = union_all(
+        figures.unpivot("dataset", None, "figure", "finding")
+        for figures in (_column_figures(records), repeats, countries)
     )
-    numbers = [F.col(name).cast("double").alias(name) for name in totals.columns[1:]]
     checks = small_table(
-        countries.sparkSession,
+        records.sparkSession,
         [(dataset.name, *check) for dataset in DATASETS for check in _checks(dataset)],
         "dataset string, check_name string, column_name string, figure string, if_empty double",
     )
-    found = totals.unpivot("dataset", numbers, "figure", "finding")
     return checks.join(found, ["dataset", "figure"], "left").select(
         "dataset", "check_name", "column_name", F.coalesce("finding", "if_empty").alias("finding")
     )

@@ -24,7 +24,14 @@ from gridpanel.warehouse.staging import record_columns, reports_by_source, stage
 
 REVISION_KEY = ("dataset", *COUNTRY_MONTH, "energy_source")
 REVISION_ORDER = ("published_at", "revision_id")
-REVISED_COLUMNS = ("dataset", "country_name", *COUNTRY_MONTH, "energy_source", "reading", "share_pct")
+REVISED_COLUMNS = (
+    "dataset",
+    "country_name",
+    *COUNTRY_MONTH,
+    "energy_source",
+    "reading",
+    "share_pct",
+)
 
 # Readings of two extracts that are closer than this count as unchanged.
 READING_TOLERANCE = 1e-9
@@ -64,13 +71,18 @@ def staging_changes(latest: DataFrame, dataset: Dataset) -> DataFrame:
     if dataset.by_source:
         measures.append(F.col("share_pct").alias(dataset.share))
     return latest.where(F.col("dataset") == dataset.name).select(
-        "country_name", *dataset.grain, *measures, *REVISION_ORDER, F.col("is_withdrawn").alias(DELETED)
+        "country_name", *dataset.grain, *measures, *REVISION_ORDER, F.col(
+            "is_withdrawn"
+        ).alias(DELETED)
     )
 
 
 def revise(staged: Mapping[Dataset, DataFrame], latest: DataFrame) -> dict[Dataset, DataFrame]:
     """The staging models after the revisions, without storing anything."""
-    return {d: apply_changes(rows, staging_changes(latest, d), d.grain) for d, rows in staged.items()}
+    return {
+        d: apply_changes(rows, staging_changes(latest, d), d.grain, REVISION_ORDER)
+        for d, rows in staged.items()
+    }
 
 
 @dataclass(frozen=True)
@@ -124,13 +136,17 @@ class RevisedWarehouse:
 
     def set_aside(self, cleaned: DataFrame) -> None:
         """Keep the revisions without a usable key for someone to look at."""
-        self.unusable.merge(cleaned.where("not has_key").drop("has_key").distinct(), ["revision_id"])
+        self.unusable.merge(
+            cleaned.where("not has_key").drop("has_key").distinct(), ["revision_id"]
+        )
 
     def upsert(self, latest: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> None:
         """Merge revisions into the staging tables. One older than the stored one has no effect."""
 
         def merge(dataset: Dataset) -> None:
-            self.staging(dataset).merge(staging_changes(latest, dataset), dataset.grain, REVISION_ORDER)
+            self.staging(dataset).merge(
+                staging_changes(latest, dataset), dataset.grain, REVISION_ORDER
+            )
 
         concurrently(self.folder.spark, merge, datasets)
 

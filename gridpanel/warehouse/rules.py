@@ -21,8 +21,10 @@ from gridpanel.operators.assertions import (
     Unique,
     null_cells,
 )
+from gridpanel.operators.joins import salted_left_join
 from gridpanel.operators.ordering import previous_values
-from gridpanel.operators.rows import count_copies, stack, union_all
+from gridpanel.operators.rows import count_copies, repeat_copies, stack, union_all
+from gridpanel.sources.scratch import materialize
 from gridpanel.warehouse.marts import (
     ABSOLUTE_ERROR,
     EMISSIONS_COLUMNS,
@@ -69,11 +71,45 @@ IMPOSSIBLE_FACT = " or ".join(
 def forecast_mismatches(tables: Tables) -> DataFrame:
     """Forecast rows that disagree with a prediction or error worked out anew from the fact.
 
-    A forecast row is held against every fact row of its key. Both sides are first reduced to
-    distinct rows, so the copies of a row are multiplied as numbers and not as pairs.
+    A forecast row is held against every fact row of its key, and listed for each that it fails.
     """
+    forecast, expected = map(materialize, _forecast_and_expectation(tables))
+    pairs = salted_left_join(forecast, expected, [], COUNTRY_MONTH).where(~_agrees())
+    copies = F.col("copies") * F.coalesce("fact_rows", F.lit(1))
+    return repeat_copies(pairs.withColumn("copies", copies).drop("fact_rows"))
+
+
+def forecast_mismatch_count(tables: Tables) -> DataFrame:
+    """``failures`` that add up to the rows of ``forecast_mismatches``.
+
+    Under a much repeated key nearly every pair fails, so the pairs are not formed. They are
+    counted by multiplication, less the few that agree, which are found by their value.
+    """
+    forecast, expected = _forecast_and_expectation(tables)
+    product = F.sum("copies") * F.coalesce(F.sum("fact_rows"), F.lit(1))
+    pairs = union_all([forecast, expected]).groupBy(*COUNTRY_MONTH).agg(product.alias("failures"))
+
+    def band(column: str, tolerances: int) -> Column:
+        # Adding zero turns -0.0 into 0.0, which an array would otherwise keep apart.
+        return F.rint((F.col(column) / FORECAST_TOLERANCE + tolerances) / 100) + 0.0
+
+    nearby = F.array_distinct(F.array(band(PREDICTED, -2), band(PREDICTED, 2)))
+    agreeing = (
+        forecast.withColumn("band", F.explode(nearby))
+        .join(expected.withColumn("band", band("expected_prediction", 0)), [*COUNTRY_MONTH, "band"])
+        .where(_agrees())
+    )
+    return pairs.select("failures").union(agreeing.selectExpr("-copies * fact_rows"))
+
+
+def _forecast_and_expectation(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The distinct forecast rows with their ``copies``, and what ``fact_rows`` expect of them."""
     expected = previous_values(tables[FACT], *COUNTRY_MONTH, INTENSITY).drop(INTENSITY)
-    expected = count_copies(expected).toDF(*COUNTRY_MONTH, "expected_prediction", "fact_rows")
+    names = (*COUNTRY_MONTH, "expected_prediction", "fact_rows")
+    return count_copies(tables[FORECAST]), count_copies(expected).toDF(*names)
+
+
+def _agrees() -> Column:
     error, absolute, squared = F.col(ERROR), F.col(ABSOLUTE_ERROR), F.col("squared_error")
     largest_gap = F.greatest(
         F.abs(F.col(PREDICTED) - F.col("expected_prediction")),
@@ -81,17 +117,13 @@ def forecast_mismatches(tables: Tables) -> DataFrame:
         F.abs(squared - error * error),
     )
     is_wrong = (largest_gap > FORECAST_TOLERANCE) | (F.least(absolute, squared) < 0)
-    return (
-        count_copies(tables[FORECAST])
-        .join(expected, list(COUNTRY_MONTH), "left")
-        .where(F.col("expected_prediction").isNull() | is_wrong)
-        .withColumn("copies", F.col("copies") * F.coalesce("fact_rows", F.lit(1)))
-        .drop("fact_rows")
-    )
+    return F.isnotnull("expected_prediction") & ~is_wrong.eqNullSafe(True)
 
 
 def _declare() -> Iterator[Assertion]:
-    def country_model(model: str, grain: tuple[str, ...], required: Sequence[str]) -> list[Assertion]:
+    def country_model(
+        model: str, grain: tuple[str, ...], required: Sequence[str]
+    ) -> list[Assertion]:
         return [
             Grain(model, grain),
             AcceptedValues(model, "country_code", EXPECTED_COUNTRIES),
@@ -121,7 +153,7 @@ def _declare() -> Iterator[Assertion]:
     yield Relationship(FORECAST, "month", ColumnOf(DIM_MONTH, "month_start"))
     yield AcceptedValues(FORECAST, "evaluation_split", EVALUATION_SPLITS)
     yield AcceptedValues(FORECAST, "forecast_method", (FORECAST_METHOD,))
-    yield QueryRule(FORECAST, forecast_mismatches)
+    yield QueryRule(FORECAST, forecast_mismatches, forecast_mismatch_count)
 
 
 WAREHOUSE_RULES: tuple[Assertion, ...] = tuple(_declare())
@@ -172,7 +204,9 @@ def with_verdict(fact: DataFrame, expected: DataFrame) -> DataFrame:
         F.when(F.expr("country_code is null or month is null"), "null_key")
         .when(F.col("entity_code").isNull(), "unexpected_country")
         .when(F.col("row_count").isNotNull(), "repeated_key")
-        .when(F.expr(" or ".join(f"{name} is null" for name in REQUIRED_FACT_COLUMNS)), "null_value")
+        .when(
+            F.expr(" or ".join(f"{name} is null" for name in REQUIRED_FACT_COLUMNS)), "null_value"
+        )
         .when(F.expr(IMPOSSIBLE_FACT), "business_rule")
         .otherwise("accepted")
     )
@@ -187,7 +221,9 @@ def _of[Kind](rules: Sequence[Assertion], kind: type[Kind]) -> list[Kind]:
     return [rule for rule in rules if isinstance(rule, kind)]
 
 
-def _value_listing(tables: Tables, rules: Sequence[Unique | AcceptedValues], alias: str) -> DataFrame:
+def _value_listing(
+    tables: Tables, rules: Sequence[Unique | AcceptedValues], alias: str
+) -> DataFrame:
     return union_all(
         rule.violations(tables).select(
             F.lit(rule.model).alias("model"),

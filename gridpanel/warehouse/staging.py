@@ -35,7 +35,10 @@ def record_columns(dataset: Dataset, field: Callable[[str], Column] = F.col) ->
         return field(name) if dataset.by_source else F.lit(None).cast(data_type)
 
     return [
-        *(field(name).alias(name) for name in ("entity", "entity_code", "is_aggregate_entity", "date")),
+        *(
+            field(name).alias(name)
+            for name in ("entity", "entity_code", "is_aggregate_entity", "date")
+        ),
         source_field("series", "string").alias("series"),
         source_field("is_aggregate_series", "boolean").alias("is_aggregate_series"),
         field(dataset.raw_reading).alias("reading"),

@@ -66,5 +66,7 @@ def revised_dir(odd_dir, tmp_path_factory) -> str:
         fields = (row["country_code"], date, row["reading"], row["energy_source"])
         return record(dataset, *fields, entity=row["country_name"])
 
-    rows = {d.raw_table: [published(d, r) for r in staged if r["dataset"] == d.name] for d in DATASETS}
+    rows = {
+        d.raw_table: [published(d, r) for r in staged if r["dataset"] == d.name] for d in DATASETS
+    }
     return write_inputs(tmp_path_factory.mktemp("revised"), rows)

@@ -69,7 +69,9 @@ def revision(revision_id: int, dataset: str, code, date, reading, hour: int = 0,
 
 def clean_inputs() -> dict[str, list[dict]]:
     """Three months of two countries that pass every assertion, as raw rows and as responses."""
-    months = [(code, f"2024-{month}-01", month) for code in ("AAA", "BBB") for month in (10, 11, 12)]
+    months = [
+        (code, f"2024-{month}-01", month) for code in ("AAA", "BBB") for month in (10, 11, 12)
+    ]
     rows = {
         dataset.raw_table: [
             record(dataset, code, date, float(reading), series)

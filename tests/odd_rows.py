@@ -83,14 +83,20 @@ def _responses() -> list[dict]:
 def _revisions() -> list[dict]:
     late = {"received_at": START + timedelta(hours=24, microseconds=1)}
     return [
-        revision(FIRST_ID, "demand", "odd ", "2020-01-01", 9.0, series="Coal", share_pct=1.0, **late),
-        revision(FIRST_ID, "demand", "odd ", "2020-01-01", 9.0, series="Coal", share_pct=1.0, **late),
+        revision(
+            FIRST_ID, "demand", "odd ", "2020-01-01", 9.0, series="Coal", share_pct=1.0, **late
+        ),
+        revision(
+            FIRST_ID, "demand", "odd ", "2020-01-01", 9.0, series="Coal", share_pct=1.0, **late
+        ),
         revision(FIRST_ID + 1, "demand", "ODD", "2020-01-01", 8.0),
         revision(FIRST_ID + 2, "demand", "ODD", "2020-02-01", None, is_withdrawn=True),
         revision(FIRST_ID + 3, "generation", "ODD", "2020-01-01", None, series=" Coal"),
         revision(FIRST_ID + 4, "generation", "ODD", "2020-01-01", 4.0),
         revision(FIRST_ID + 5, "emissions", "NEW", "2026-09-01", 4.0, series="Gas"),
-        revision(FIRST_ID + 6, "carbon_intensity", "FLAT", "2025-12-01", None, 9, is_withdrawn=True),
+        revision(
+            FIRST_ID + 6, "carbon_intensity", "FLAT", "2025-12-01", None, 9, is_withdrawn=True
+        ),
         revision(FIRST_ID + 7, "carbon_intensity", "FLAT", "2025-12-01", 5.0, 1),
         revision(FIRST_ID + 8, "carbon_intensity", "FLAT", "2025-11-01", None),
         revision(FIRST_ID + 9, "carbon_intensity", "\tTAB", "2020-01-01", None, is_withdrawn=True),

@@ -27,7 +27,9 @@ def test_the_panel_from_staging_equals_that_from_the_fact(spark, odd_dir):
 def test_a_month_changes_no_feature_of_its_own_or_of_earlier_months(spark, odd_dir):
     panel, cut = spark.createDataFrame(by_sql("analysis_panel", odd_dir)), date(2021, 6, 1)
     shift = (F.col("month") >= cut).cast("int")
-    changed = panel.withColumns({name: F.col(name) + shift for name, *_ in HISTORY_FEATURES.values()})
+    changed = panel.withColumns(
+        {name: F.col(name) + shift for name, *_ in HISTORY_FEATURES.values()}
+    )
     early = (lag_features(rows).where(F.col("month") <= cut) for rows in (changed, panel))
     assert_same_rows(*(rows.select("country_code", "month", *FEATURES) for rows in early))
 
@@ -85,7 +87,9 @@ def test_the_study_stores_its_tables_and_scores_every_country(spark, odd_dir, fo
     assert len(card) == stored["country_summary"].count()
     sources = {
         "renewable_change_pp": by_country(stored["transition_summary"]).renewable_change_pp,
-        "fossil_pearson": by_country(stored["mix_correlations"].where("share = 'fossil'")).pearson_correlation,
+        "fossil_pearson": by_country(
+            stored["mix_correlations"].where("share = 'fossil'")
+        ).pearson_correlation,
         "holdout_bias": by_country(stored["holdout_metrics"].where("split = 'Testing'")).bias,
     }
     for column, source in sources.items():

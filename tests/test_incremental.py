@@ -65,7 +65,9 @@ def test_a_crashed_fact_refresh_is_finished_by_running_it_again(
     assert bag(aside.where("number >= 0")) == {(4,): 1, (10,): 1, (11,): 1}
 
 
-def test_forecast_changes_lead_from_the_old_forecast_to_the_new(spark, odd_dir, revised_dir, folder):
+def test_forecast_changes_lead_from_the_old_forecast_to_the_new(
+    spark, odd_dir, revised_dir, folder
+):
     forecasts = [by_sql(FORECAST, data_dir) for data_dir in (odd_dir, revised_dir)]
     old, new = (bag(list(row.values())[:4] for row in table.to_pylist()) for table in forecasts)
     changes = revisions.incremental_forecast_refresh(spark, odd_dir, folder.uri).collect()
@@ -84,7 +86,9 @@ def run_with_crash(folder, schema, consumer, first, *later):
     """Feed the batches in turn; the first one crashes before it is committed, and is replayed."""
 
     def deliver(rows):
-        folder.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed.uri)
+        folder.spark.createDataFrame(
+            rows, schema
+        ).coalesce(1).write.mode("append").parquet(feed.uri)
         catch_up(consumer(read_feed(feed, schema, files_per_batch=1)), folder / "checkpoint")
 
     feed = folder / "feed"
@@ -97,39 +101,68 @@ def run_with_crash(folder, schema, consumer, first, *later):
 def test_totals_count_repeated_rows_but_not_replayed_batches(folder, crash_after_merge_into):
     totals, row = Table(folder / "totals"), record(GENERATION, None, "2024-01-01", 2.0, "Wind")
     crash_after_merge_into("totals")
-    run_with_crash(folder, GENERATION.raw_schema, lambda s: consumers.roll_up_generation(s, totals), [row, row], [row])
+    run_with_crash(
+        folder,
+        GENERATION.raw_schema,
+        lambda s: consumers.roll_up_generation(s, totals),
+        [row, row],
+        [row],
+    )
     assert bag(totals.read().select("renewable_generation_twh", "record_count")) == {(6, 3): 1}
 
 
 def test_feed_quality_counts_a_redelivered_revision_once(spark, folder, crash_after_merge_into):
-    daily, expected = Table(folder / "daily"), spark.createDataFrame([("AAA",)], "entity_code string")
-    first, second = (revision(n, "demand", code, "2024-01-01", 1.0) for n, code in enumerate(["aaa", "B"]))
+    daily, expected = (
+        Table(folder / "daily"),
+        spark.createDataFrame([("AAA",)], "entity_code string"),
+    )
+    first, second = (
+        revision(n, "demand", code, "2024-01-01", 1.0) for n, code in enumerate(["aaa", "B"])
+    )
     crash_after_merge_into("daily")
     run_with_crash(
-        folder, RECORD_REVISIONS_SCHEMA, lambda s: consumers.measure_feed_quality(s, expected, daily), [first], [first, second]
+        folder, RECORD_REVISIONS_SCHEMA, lambda s: consumers.measure_feed_quality(
+            s, expected, daily
+        ), [first], [first, second]
     )
     assert bag(daily.read().select("revisions", "unexpected_codes")) == {(2, 1): 1}
 
 
 def test_a_late_older_response_does_not_replace_a_file(folder, crash_after_merge_into):
     def answer(hour, *readings):
-        return response(hour, "demand", [record(DEMAND, "A", "2024-01-01", r) for r in readings], hour)
+        return response(
+            hour, "demand", [record(DEMAND, "A", "2024-01-01", r) for r in readings], hour
+        )
 
     crash_after_merge_into(DEMAND.raw_table)
-    batches = ([answer(2, 1, 1, 2), response(9, "demand", "", 9)], [answer(5, 3, 3)], [answer(4, 4)])
-    run_with_crash(folder, API_RESPONSES_SCHEMA, lambda s: consumers.ingest_responses(s, folder), *batches)
+    batches = (
+        [answer(2, 1, 1, 2), response(9, "demand", "", 9)],
+        [answer(5, 3, 3)],
+        [answer(4, 4)],
+    )
+    run_with_crash(
+        folder, API_RESPONSES_SCHEMA, lambda s: consumers.ingest_responses(s, folder), *batches
+    )
     assert bag(Table(folder / DEMAND.raw_table).read().select("demand_twh")) == {(3,): 2}
-    assert bag(Table(folder / consumers.REJECTED_RESPONSES).read().select("status")) == {("empty",): 1}
+    assert bag(
+        Table(folder / consumers.REJECTED_RESPONSES).read().select("status")
+    ) == {("empty",): 1}
 
 
-def test_a_late_older_revision_does_not_undo_a_withdrawal(spark, tmp_path, folder, crash_after_merge_into):
+def test_a_late_older_revision_does_not_undo_a_withdrawal(
+    spark, tmp_path, folder, crash_after_merge_into
+):
     warehouse, live = RevisedWarehouse(folder), Table(folder / "live")
     staged = shared.staged(spark, write_inputs(tmp_path, clean_inputs()), CARBON_INTENSITY)
     warehouse.start_staging({CARBON_INTENSITY: staged})
-    withdrawal = revision(1, "carbon_intensity", "AAA", "2024-12-01", None, hour=5, is_withdrawn=True)
+    withdrawal = revision(
+        1, "carbon_intensity", "AAA", "2024-12-01", None, hour=5, is_withdrawn=True
+    )
     older = revision(2, "carbon_intensity", "AAA", "2024-12-01", 99.0, hour=1)
     crash_after_merge_into(CARBON_INTENSITY.staging_model)
     run_with_crash(
-        folder, RECORD_REVISIONS_SCHEMA, lambda s: consumers.forecast_next_month(s, warehouse, live), [withdrawal], [older]
+        folder, RECORD_REVISIONS_SCHEMA, lambda s: consumers.forecast_next_month(
+            s, warehouse, live
+        ), [withdrawal], [older]
     )
     assert dict(live.read().select("country_code", "predicted").collect()) == {"AAA": 11, "BBB": 12}

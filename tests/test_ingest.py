@@ -15,16 +15,45 @@ from tests.helpers import bag, local_path, record, response, visible_files
 
 GOOD = '{"data": [{"entity_code": "A"}, {}]}'
 BODIES = {
-    "usable": [GOOD, f"\r\n\t {GOOD} \n", '{"seal": "x", "unreadable": 1, "bodies": 2, "data": [{}, {"x": [null]}]}'],
+    "usable": [
+        GOOD,
+        f"\r\n\t {GOOD} \n",
+        '{"seal": "x", "unreadable": 1, "bodies": 2, "data": [{}, {"x": [null]}]}',
+    ],
     "missing": [None],
     "empty": [""],
-    "no_records": ["{}", '{"data": null}', '{"data": []}', '{"Data": [{}]}', '{"a": {"data": [{}]}}'],
+    "no_records": [
+        "{}",
+        '{"data": null}',
+        '{"data": []}',
+        '{"Data": [{}]}',
+        '{"a": {"data": [{}]}}',
+    ],
     "malformed": [
         *(" ", "null", "3", '"text"', "<html></html>", f"[{GOOD}]"),
-        *(GOOD[:-1], GOOD[:-5], GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + " x", GOOD + "]}", GOOD + "}"),
+        *(
+            GOOD[:-1],
+            GOOD[:-5],
+            GOOD + GOOD,
+            f"{GOOD},{GOOD}",
+            GOOD + " x",
+            GOOD + "]}",
+            GOOD + "}",
+        ),
         *('{"data": {}}', '{"data": ""}', '{"data": "[]"}', '{"data": 1}', '{"data": [{}, null]}'),
-        *('{"data": [{}, 1]}', '{"data": [""]}', '{"data": [[]]}', '{"data": [{},]}', "{'data': [{}]}"),
-        *('{data: [{}]}', '{"data": [{"x": NaN}]}', '{"data": [{"x": 01}]}', '{"data": [{"x": "\n"}]}'),
+        *(
+            '{"data": [{}, 1]}',
+            '{"data": [""]}',
+            '{"data": [[]]}',
+            '{"data": [{},]}',
+            "{'data': [{}]}",
+        ),
+        *(
+            '{data: [{}]}',
+            '{"data": [{"x": NaN}]}',
+            '{"data": [{"x": 01}]}',
+            '{"data": [{"x": "\n"}]}',
+        ),
     ],
 }
 
@@ -49,7 +78,9 @@ def test_dataset_and_http_status_come_before_the_body(spark):
         response(3, "demand", "é", http_status=201),
     )
     found = envelopes.audit(log).select("status", "byte_count", "record_count")
-    assert bag(found) == bag([("unknown_dataset", 36, 0), ("http_error", 36, 0), ("http_error", 2, 0)])
+    assert bag(found) == bag(
+        [("unknown_dataset", 36, 0), ("http_error", 36, 0), ("http_error", 2, 0)]
+    )
 
 
 def test_only_a_newer_usable_response_replaces_a_file(spark, folder):
@@ -59,16 +90,32 @@ def test_only_a_newer_usable_response_replaces_a_file(spark, folder):
     late = log_of(spark, response(4, "demand", GOOD, hour=2), response(5, "demand", "{", hour=9))
     for _ in range(2):
         ledger = landing.land(late)
-        assert visible_files(landing.files) == {"demand/all.json": newer.encode(), "emissions/all.json": GOOD.encode()}
-        digests = [(n, hashlib.sha256(body.encode()).hexdigest()) for n, body in ((2, GOOD), (3, newer))]
+        assert visible_files(landing.files) == {
+            "demand/all.json": newer.encode(),
+            "emissions/all.json": GOOD.encode(),
+        }
+        digests = [
+            (n, hashlib.sha256(body.encode()).hexdigest()) for n, body in ((2, GOOD), (3, newer))
+        ]
         assert bag(ledger.select("response_id", "sha256")) == bag(digests)
         assert bag(landing.rejected.read().select("response_id", "status")) == {(5, "malformed"): 1}
 
 
 def test_no_file_name_escapes_the_landing_area_or_hides_a_file(spark, folder):
-    names = ["../../up.json", "/root.json", "_hidden.json", "a.json", "A.json", "a.json.gz", "", "x" * 400]
+    names = [
+        "../../up.json",
+        "/root.json",
+        "_hidden.json",
+        "a.json",
+        "A.json",
+        "a.json.gz",
+        "",
+        "x" * 400,
+    ]
     landing = Landing(folder)
-    landing.land(log_of(spark, *(response(n, "demand", GOOD, file_name=f) for n, f in enumerate(names))))
+    landing.land(
+        log_of(spark, *(response(n, "demand", GOOD, file_name=f) for n, f in enumerate(names)))
+    )
     assert [path.count("/") for path in visible_files(landing.files)] == [1] * len(names)
     assert landing.records()[DEMAND].count() == 2 * len(names)
 
@@ -76,10 +123,19 @@ def test_no_file_name_escapes_the_landing_area_or_hides_a_file(spark, folder):
 def test_a_load_replaces_all_raw_tables_or_none(spark, folder):
     def land(hour, datasets):
         bodies = {d: [record(d, "AAA", "2020-01-01", hour, "Gas")] for d in datasets}
-        landing.land(log_of(spark, *(response(hour * 9 + n, d.name, bodies[d], hour) for n, d in enumerate(bodies))))
+        landing.land(
+            log_of(
+                spark,
+                *(response(hour * 9 + n, d.name, bodies[d], hour) for n, d in enumerate(bodies)),
+            )
+        )
 
     def readings():
-        return [row[d.raw_reading] for d in DATASETS for row in Table(folder / d.raw_table).read().collect()]
+        return [
+            row[d.raw_reading]
+            for d in DATASETS
+            for row in Table(folder / d.raw_table).read().collect()
+        ]
 
     landing = Landing(folder / "landing")
     land(1, DATASETS[1:])

@@ -31,7 +31,10 @@ def test_a_good_run_is_delivered_and_a_bad_one_changes_nothing(spark, tmp_path,
     good = write_inputs(tmp_path / "good", rows)
     for _ in range(2):
         assert_same_rows(run(good, "first"), by_sql(FACT, good))
-    delivered, exported = visible_files(folder / "out/p/latest"), visible_files(folder / "work/exports")
+    delivered, exported = (
+        visible_files(folder / "out/p/latest"),
+        visible_files(folder / "work/exports"),
+    )
     assert delivered == visible_files(folder / "out/p/runs/first")
     assert delivered["landing/demand/all.json"].decode() == rows["api_responses"][1]["payload"]
     assert len({path.rpartition("/")[0] for path in delivered}) == 4 + 12 + 4
@@ -62,7 +65,11 @@ def test_a_stopped_run_resumes_at_its_build_stage(spark, tmp_path):
 def test_a_missing_dataset_fails_the_load_and_skips_the_rest(spark, tmp_path):
     rows = {"api_responses": clean_inputs()["api_responses"][1:]}
     stages = monthly.monthly_refresh_restart(spark, write_inputs(tmp_path, rows)).collect()
-    assert [row[2:] for row in stages] == [("done", 1, 3), ("failed", 2, None), *[("skipped", 0, None)] * 4]
+    assert [row[2:] for row in stages] == [
+        ("done", 1, 3),
+        ("failed", 2, None),
+        *[("skipped", 0, None)] * 4,
+    ]
 
 
 def test_export_totals_equal_those_of_the_marts(spark, odd_dir):
@@ -81,7 +88,11 @@ def test_export_totals_equal_those_of_the_marts(spark, odd_dir):
 
 def test_two_runs_are_published_side_by_side(spark, odd_dir, revised_dir):
     first, second = monthly.EXTRACT_RUN_ID, monthly.REVISED_RUN_ID
-    contents = [(f"runs/{first}", first, odd_dir), (f"runs/{second}", second, revised_dir), ("latest", second, revised_dir)]
+    contents = [
+        (f"runs/{first}", first, odd_dir),
+        (f"runs/{second}", second, revised_dir),
+        ("latest", second, revised_dir),
+    ]
     assert bag(monthly.publish_run(spark, odd_dir)) == bag(
         (location, row["model"], run_id, row["row_count"], row["null_cells"])
         for location, run_id, data_dir in contents
@@ -91,7 +102,11 @@ def test_two_runs_are_published_side_by_side(spark, odd_dir, revised_dir):
 
 
 def test_the_command_line_takes_settings_and_signals_failure(spark, tmp_path):
-    data_dir, settings, output = write_inputs(tmp_path, clean_inputs()), tmp_path / "s.json", tmp_path / "out"
+    data_dir, settings, output = (
+        write_inputs(tmp_path, clean_inputs()),
+        tmp_path / "s.json",
+        tmp_path / "out",
+    )
     settings.write_text(json.dumps({"validation_start": "2024-12-01", "fossil_sources": ["Coal"]}))
     common = ["--data", data_dir, "--settings", str(settings)]
     assert main(["fct_carbon_intensity_forecast", *common, "--output", str(output)]) == 0

@@ -68,7 +68,9 @@ def test_correlations_share_ranks_and_survive_constants(spark):
     found = {row.g: row[1:] for row in grouped_correlations(frame, "a", "b", ["g"]).collect()}
     assert found.pop("tied") == pytest.approx((4, 0.923381, 0.948683), abs=1e-6)
     assert found == {"flat": (2, None, None), "none": (0, None, None)}
-    assert bag(grouped_lines(frame, "a", "b", ["g"]).where("g = 'flat'")) == {("flat", 2, None, None, 1, 1): 1}
+    assert bag(grouped_lines(frame, "a", "b", ["g"]).where("g = 'flat'")) == {
+        ("flat", 2, None, None, 1, 1): 1
+    }
 
 
 @few_examples
@@ -91,7 +93,14 @@ def test_previous_values_equal_a_plain_lag(spark, values):
 
 
 @few_examples
-@given(*[st.lists(st.tuples(st.sampled_from([0, 0, 0, 1, 2, 3, None]), st.integers(0, 2)), min_size=n) for n in (30, 10, 3)])
+@given(
+    *[
+        st.lists(
+            st.tuples(st.sampled_from([0, 0, 0, 1, 2, 3, None]), st.integers(0, 2)), min_size=n
+        )
+        for n in (30, 10, 3)
+    ]
+)
 def test_salted_join_equals_a_plain_one(spark, lefts, rights, lookups):
     left, right, lookup = (
         small_table(spark, rows, f"k int, {name} int")
@@ -104,7 +113,9 @@ def test_salted_join_equals_a_plain_one(spark, lefts, rights, lookups):
 @pytest.mark.parametrize("hot_side", [0, 1])
 def test_salted_join_spreads_copies_of_one_row_evenly(spark, hot_side):
     sides = [spark.range(100).selectExpr("id as k", f"1 as {name}") for name in "lr"]
-    sides[hot_side] = sides[hot_side].union(spark.range(50_000, numPartitions=1).selectExpr("7L", "1"))
+    sides[hot_side] = sides[hot_side].union(
+        spark.range(50_000, numPartitions=1).selectExpr("7L", "1")
+    )
     joined = salted_left_join(*sides, [], ["k"], rows_per_cell=200)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 50_100 and max(sizes) < 10_000
@@ -116,7 +127,13 @@ def test_counting_and_repeating_copies_is_a_round_trip(spark):
 
 
 def test_sorted_index_follows_code_points(spark, unmerged_partitions):
-    codes = [f"C{number}" for number in range(300)] + ["", "a", "É", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
+    codes = [f"C{number}" for number in range(300)] + [
+        "",
+        "a",
+        "É",
+        "\N{GRINNING FACE}",
+        "\N{FULLWIDTH TILDE}",
+    ]
     index, count = sorted_index(small_table(spark, zip(codes * 2), "code string"), "code", "place")
     assert count == len(codes)
     assert dict(index.collect()) == {code: place for place, code in enumerate(sorted(codes))}
@@ -124,6 +141,10 @@ def test_sorted_index_follows_code_points(spark, unmerged_partitions):
 
 def test_squared_steps_run_across_entities_and_partitions(spark, unmerged_partitions):
     random = np.random.default_rng(6)
-    rows = pd.DataFrame({"unit": random.integers(0, 90, 400), "t": random.permutation(400), "x": random.random(400)})
+    rows = pd.DataFrame(
+        {"unit": random.integers(0, 90, 400), "t": random.permutation(400), "x": random.random(400)}
+    )
     expected = (rows.sort_values(["unit", "t"]).x.diff() ** 2).sum()
-    assert sum_of_squared_steps(spark.createDataFrame(rows), "unit", "t", "x") == pytest.approx(expected)
+    assert sum_of_squared_steps(
+        spark.createDataFrame(rows), "unit", "t", "x"
+    ) == pytest.approx(expected)

@@ -17,7 +17,6 @@ from gridpanel.analysis.regressions import (
     Regression,
     regression_rows,
 )
-from gridpanel.datasets import INTENSITY
 from gridpanel.functions.distributions import critical_value, omnibus_statistic, student_p_value
 from gridpanel.operators.fixed_effects import Design, fit_fixed_effects
 from gridpanel.plans import regressions as plans
@@ -70,14 +69,19 @@ def test_coefficients_and_classical_errors(spark, odd_dir, panel):
     assert_allclose(table.coefficient, dense.beta[:14], 1e-8)
     assert_allclose(table.std_error, dense.errors[:14], 1e-8)
     assert_allclose(table.t_value, (dense.beta / dense.errors)[:14], 1e-8)
-    assert_allclose(table.p_value, [tail_by_quadrature(t, dense.n - dense.k) for t in table.t_value], atol=1e-8)
+    assert_allclose(
+        table.p_value, [tail_by_quadrature(t, dense.n - dense.k) for t in table.t_value], atol=1e-8
+    )
     reach = (table.ci_high - table.ci_low) / 2 / table.std_error
     assert_allclose([tail_by_quadrature(t, dense.n - dense.k) for t in reach], 0.05, atol=1e-8)
 
 
 @pytest.mark.parametrize(
     ("plan", "design"),
-    [(plans.intensity_robust_errors, INTENSITY_DESIGN), (plans.emissions_robust_errors, EMISSIONS_DESIGN)],
+    [
+        (plans.intensity_robust_errors, INTENSITY_DESIGN),
+        (plans.emissions_robust_errors, EMISSIONS_DESIGN),
+    ],
 )
 def test_robust_errors_equal_the_double_sum_over_rows(spark, odd_dir, panel, plan, design):
     dense, table = Dense(panel, design), plan(spark, odd_dir).toPandas()
@@ -118,14 +122,18 @@ def test_diagnostics(spark, odd_dir, panel):
         "jarque_bera": n * (skewness**2 / 6 + (kurtosis - 3) ** 2 / 24),
         "omnibus": omnibus_statistic(n, skewness, kurtosis),
     }
-    assert plans.regression_diagnostics(spark, odd_dir).first().asDict() == pytest.approx(expected, 1e-8)
+    assert plans.regression_diagnostics(
+        spark, odd_dir
+    ).first().asDict() == pytest.approx(expected, 1e-8)
 
 
 def test_condition_number_equals_that_of_the_dense_design(spark, odd_dir, panel):
     dense = Dense(panel)
     values = np.linalg.svd(dense.x, compute_uv=False)
     expected = (dense.n, dense.k, values[0], values[-1], values[0] / values[-1])
-    assert tuple(plans.design_condition_number(spark, odd_dir).first()) == pytest.approx(expected, 1e-6)
+    assert tuple(
+        plans.design_condition_number(spark, odd_dir).first()
+    ) == pytest.approx(expected, 1e-6)
 
 
 def test_condition_number_of_a_single_country(rows, panel):
@@ -138,7 +146,9 @@ def test_condition_number_of_a_single_country(rows, panel):
 def test_holdout_is_fitted_on_the_early_years_only(spark, odd_dir, panel):
     dense = Dense(panel, before=DEFAULTS.holdout_start)
     errors = np.where(dense.rows.country_code.isin(dense.codes), dense.residuals, np.nan)
-    found = plans.holdout_predictions(spark, odd_dir).toPandas().sort_values(["country_code", "month"])
+    found = (
+        plans.holdout_predictions(spark, odd_dir).toPandas().sort_values(["country_code", "month"])
+    )
     assert_allclose(found.error, errors, atol=1e-7)
 
     metrics = plans.holdout_metrics(spark, odd_dir).toPandas()
@@ -148,7 +158,9 @@ def test_holdout_is_fitted_on_the_early_years_only(spark, odd_dir, panel):
     assert pd.isna(per_country.r_squared["FLAT"])
     overall = metrics[metrics.country_code.isna()].set_index("split")
     assert overall.observations.sum() == found.error.count()
-    assert overall.r_squared["Testing"] == pytest.approx(1 - (testing.error**2).mean() / testing.actual.var(ddof=0))
+    assert overall.r_squared["Testing"] == pytest.approx(
+        1 - (testing.error**2).mean() / testing.actual.var(ddof=0)
+    )
 
 
 def test_a_country_without_training_rows_gets_no_prediction(rows):
@@ -162,7 +174,9 @@ def test_a_country_without_training_rows_gets_no_prediction(rows):
     ["0D", "length(country_code) / 3", "100 - renewable_share_pct", "month_2 * 0.1 + time_index"],
 )
 def test_dependent_terms_give_no_fit(rows, nuclear_share):
-    regression = Regression(rows.withColumn("nuclear_share_pct", F.expr(f"double({nuclear_share})")))
+    regression = Regression(
+        rows.withColumn("nuclear_share_pct", F.expr(f"double({nuclear_share})"))
+    )
     assert regression.fit is None
     assert regression.coefficients().isEmpty() and regression.country_effects().isEmpty()
 
@@ -172,7 +186,9 @@ def test_robust_errors_without_lags_are_whites(spark):
     x = random.normal(size=40)
     y = 2 * x + random.normal(size=40) * x
     rows = spark.createDataFrame(pd.DataFrame({"x": x, "y": y, "unit": "a", "t": range(40)}))
-    (_, slope, error, *_), = fit_fixed_effects(rows, Design("y", ("x",), "unit", "t")).robust_table(0)
+    (_, slope, error, *_), = fit_fixed_effects(
+        rows, Design("y", ("x",), "unit", "t")
+    ).robust_table(0)
     x, y = x - x.mean(), y - y.mean()
     assert error == pytest.approx(np.sqrt(40 / 38 * np.sum((x * (y - slope * x)) ** 2)) / (x @ x))
 

@@ -40,7 +40,9 @@ def test_merge_replaces_inserts_and_deletes_whole_keys(spark, folder):
 
     table = Table(folder)
     table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4), (None, 5)))
-    changes = replacing(rows(("a", 0), ("b", 0)).select("k"), rows(("a", 7), ("a", 7), (None, 8), ("d", 9)))
+    changes = replacing(
+        rows(("a", 0), ("b", 0)).select("k"), rows(("a", 7), ("a", 7), (None, 8), ("d", 9))
+    )
     for _ in range(2):
         table.merge(changes, ["k"])
         assert bag(table.read()) == {("a", 7): 2, ("c", 4): 2, (None, 8): 1, ("d", 9): 1}
@@ -52,8 +54,16 @@ def test_merge_replaces_inserts_and_deletes_whole_keys(spark, folder):
 def test_an_older_change_loses_also_after_compaction(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
     table = Table(folder)
-    for change in [("a", 5, True), ("b", 5, False), ("b", 6, False), ("a", 4, False), ("b", 1, False)]:
-        table.merge(small_table(spark, [change], "k string, at int, is_deleted boolean"), ["k"], ["at"])
+    for change in [
+        ("a", 5, True),
+        ("b", 5, False),
+        ("b", 6, False),
+        ("a", 4, False),
+        ("b", 1, False),
+    ]:
+        table.merge(
+            small_table(spark, [change], "k string, at int, is_deleted boolean"), ["k"], ["at"]
+        )
     assert bag(table.read()) == {("b", 6): 1}
 
 
@@ -79,14 +89,28 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_csv_round_trip_keeps_awkward_values(spark, folder):
-    texts = ['say "hi", é', "a\nb", "a\r\nb", "a\rb", " padded ", "back\\slash\\", "#1", '""', "NULL"]
+    texts = [
+        'say "hi", é',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        " padded ",
+        "back\\slash\\",
+        "#1",
+        '""',
+        "NULL",
+    ]
     floats = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e-5, None, 0.0, 1e22, 2 / 3, 7.0]
-    values = [(text, date(1500 + 60 * n, 1, 1), x) for n, (text, x) in enumerate(zip(texts, floats))]
+    values = [
+        (text, date(1500 + 60 * n, 1, 1), x) for n, (text, x) in enumerate(zip(texts, floats))
+    ]
     rows = small_table(spark, [("", None, None), *values[::-1]], "text string, day date, x double")
     export_csv({"t": rows}, {"t": ["day"]}, folder)
     assert bag(read_csv(folder / "t", rows.schema)) == bag([*values, (None, None, None)])
     (content,) = visible_files(folder).values()
-    assert [line[0] for line in csv.reader(io.StringIO(content.decode(), newline=""))] == ["text", *texts, ""]
+    assert [
+        line[0] for line in csv.reader(io.StringIO(content.decode(), newline=""))
+    ] == ["text", *texts, ""]
     assert content.endswith(b"\n,,\n")
 
 
@@ -100,7 +124,11 @@ def test_csv_parts_keep_the_order_and_replace_an_earlier_export(spark, folder):
 
 def test_one_empty_table_stops_the_whole_export(spark, folder):
     with pytest.raises(EmptyOutput, match="second"):
-        export_csv({"first": spark.range(3), "second": spark.range(0)}, {"first": ["id"], "second": ["id"]}, folder)
+        export_csv(
+            {"first": spark.range(3), "second": spark.range(0)},
+            {"first": ["id"], "second": ["id"]},
+            folder,
+        )
     assert not list(local_path(folder).iterdir())
 
 
@@ -137,7 +165,9 @@ def test_a_stopped_delivery_is_finished_by_repeating_it(spark, folder, monkeypat
         target.publish(outputs_with(folder, "two"), "r2")
     assert "out/inner/two" not in visible_files(target.latest)
     target.publish(outputs_with(folder, "two"), "r2")
-    assert visible_files(target.latest) == visible_files(target.run_folder("r2")) == {"out/inner/two": b"two"}
+    assert visible_files(target.latest) == visible_files(target.run_folder("r2")) == {
+        "out/inner/two": b"two"
+    }
 
 
 def test_delivery_refuses_what_it_cannot_do(spark, folder):
@@ -153,11 +183,15 @@ def test_delivery_refuses_what_it_cannot_do(spark, folder):
 
 def test_uploads_to_s3_ask_for_encryption(monkeypatch):
     calls = []
-    client = SimpleNamespace(upload_fileobj=lambda _, *where, **options: calls.append((where, options)))
+    client = SimpleNamespace(
+        upload_fileobj=lambda _, *where, **options: calls.append((where, options))
+    )
     monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=lambda _: client))
     # The bucket is made up for the test.
     put_file(io.BytesIO(b"x"), "s3a://example-bucket/runs/r1/file")
-    assert calls == [(("example-bucket", "runs/r1/file"), {"ExtraArgs": {"ServerSideEncryption": "AES256"}})]
+    assert calls == [
+        (("example-bucket", "runs/r1/file"), {"ExtraArgs": {"ServerSideEncryption": "AES256"}})
+    ]
 
 
 def test_a_stage_is_retried_once_and_never_repeated_when_done(folder):

@@ -22,7 +22,11 @@ from tests.helpers import bag, by_sql, clean_inputs, record, write_inputs
 
 # Generation, demand, and the resulting three shares, import dependence and supply gap.
 MIXES = {
-    "IMPORTER": ({"Solar": 2, "Wind": 3, "Gas": 4, "Nuclear": 1, "Net imports": 2}, 12.5, (50, 40, 10, 16, -0.5)),
+    "IMPORTER": (
+        {"Solar": 2, "Wind": 3, "Gas": 4, "Nuclear": 1, "Net imports": 2},
+        12.5,
+        (50, 40, 10, 16, -0.5),
+    ),
     "EXPORTER": ({"Hydro": 5, "Nuclear": 45, "Net imports": -10}, 40, (10, 0, 90, -25, 0)),
     "IMPORTS": ({"Net imports": 3}, 3, (None, None, None, 100, 0)),
     "TIDAL": ({"Wind": 6, "Tidal": 2}, 8, (75, 0, 0, 0, 0)),
@@ -33,7 +37,10 @@ MIXES = {
 
 def test_indicators_by_hand(spark, tmp_path):
     month = "2020-01-01"
-    rows = {DEMAND.raw_table: [], GENERATION.raw_table: [record(GENERATION, "ALONE", month, 1, "Gas")]}
+    rows = {
+        DEMAND.raw_table: [],
+        GENERATION.raw_table: [record(GENERATION, "ALONE", month, 1, "Gas")],
+    }
     for code, (mix, demand, _) in MIXES.items():
         rows[DEMAND.raw_table].append(record(DEMAND, code, month, demand))
         rows[GENERATION.raw_table] += [record(GENERATION, code, month, mix[s], s) for s in mix]
@@ -52,7 +59,9 @@ def test_the_forecast_reaches_across_months_without_a_value(spark):
     rows = [("AAA", date(*month, 1), value) for month, value in series.items()]
     fact = small_table(spark, rows, f"country_code string, month date, {INTENSITY} double")
     found = persistence_forecast(fact).select(PREDICTED, ERROR, "evaluation_split")
-    assert bag(found) == bag([(300, 20, "Training history"), (320, -30, "Validation"), (290, -40, "Final test")])
+    assert bag(found) == bag(
+        [(300, 20, "Training history"), (320, -30, "Validation"), (290, -40, "Final test")]
+    )
 
 
 def test_report_counts_what_the_listings_list(spark, odd_dir):
@@ -89,8 +98,18 @@ def clean_models(spark, tmp_path_factory):
     [
         (FORECAST, PREDICTED, f"{PREDICTED} + 0.01", {"business_rules": 4}),
         (FORECAST, ABSOLUTE_ERROR, "-1D", {"business_rules": 4}),
-        (FORECAST, "squared_error", "if(country_code = 'AAA', 2D, null)", {"business_rules": 2, "not_null": 2}),
-        (FORECAST, "month", "date'2030-01-01'", {"business_rules": 4, "relationships": 4, "grain": 2}),
+        (
+            FORECAST,
+            "squared_error",
+            "if(country_code = 'AAA', 2D, null)",
+            {"business_rules": 2, "not_null": 2},
+        ),
+        (
+            FORECAST,
+            "month",
+            "date'2030-01-01'",
+            {"business_rules": 4, "relationships": 4, "grain": 2},
+        ),
         (FORECAST, "forecast_method", "'Guess'", {"accepted_values": 1}),
         (DIM_MONTH, "calendar_month_number", "calendar_month_number + 2", {"accepted_values": 2}),
         (DIM_MONTH, "month_start", "date(null)", {"not_null": 3}),
@@ -114,14 +133,18 @@ def test_users_can_declare_their_own_rules(clean_models):
 def test_models_can_be_queried_by_name(spark, tmp_path):
     warehouse.build_warehouse(spark, write_inputs(tmp_path, clean_inputs()))
     assert all(spark.catalog.tableExists(name) for name in MODELS)
-    assert spark.sql("select sum(fossil_generation_twh) from int_generation_monthly").first()[0] == 66
+    assert spark.sql(
+        "select sum(fossil_generation_twh) from int_generation_monthly"
+    ).first()[0] == 66
 
 
 def test_the_gate_stops_at_the_first_failure_and_keeps_earlier_marts(spark, tmp_path, folder):
     def outcome(name, dataset=DEMAND, *extra):
         rows = clean_inputs()
         rows[dataset.raw_table] += extra
-        result = warehouse.gated_warehouse_build(spark, write_inputs(tmp_path / name, rows), folder.uri)
+        result = warehouse.gated_warehouse_build(
+            spark, write_inputs(tmp_path / name, rows), folder.uri
+        )
         found = {row.model: row[1:5] for row in result.collect() if row.status != "passed"}
         assert bag(result.select("export_allowed")) == {(not found,): 10}
         return found
@@ -144,6 +167,8 @@ def test_the_forecast_is_built_from_accepted_rows_only(spark, tmp_path, folder):
     rows = clean_inputs()
     rows[GENERATION.raw_table].append(record(GENERATION, "AAA", "2024-11-01", 5.0, "Tidal"))
     quality.quarantine_fact_rows(spark, write_inputs(tmp_path, rows), folder.uri)
-    fact, held, forecast = (Table(folder / "warehouse" / n).read() for n in (FACT, QUARANTINE, FORECAST))
+    fact, held, forecast = (
+        Table(folder / "warehouse" / n).read() for n in (FACT, QUARANTINE, FORECAST)
+    )
     assert (fact.count(), bag(held.select("verdict"))) == (5, {("business_rule",): 1})
     assert bag(forecast.where("country_code = 'AAA'").select(PREDICTED, ERROR)) == {(10, 2): 1}
