@@ -30,13 +30,13 @@ def in_splits(rows: DataFrame, *splits: str) -> DataFrame:
 
 def as_one_fold(rows: DataFrame) -> DataFrame:
     """Prepare rows for a learner that is to fit the training split and predict all of them."""
-    return rows.withColumns({"fold": F.lit(0), "is_training": F.col("split") == TRAINING})
+    return _in_folds(rows, [0]).withColumn("is_training", F.col("split") == TRAINING)
 
 
 def as_expanding_folds(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     """Prepare the training split for a learner: each year is predicted from all before it."""
     year = F.year("month")
-    in_folds = in_splits(rows, TRAINING).withColumn("fold", F.explode(F.lit(list(years))))
+    in_folds = _in_folds(in_splits(rows, TRAINING), years)
     return in_folds.where(year <= F.col("fold")).withColumn("is_training", year < F.col("fold"))
 
 
@@ -105,6 +105,11 @@ def as_series(predictions: DataFrame, *extra: str) -> DataFrame:
     return predictions.select(*COUNTRY_MONTH, F.col(INTENSITY).alias("actual"), *extra, "predicted")
 
 
+def persistence_series(rows: DataFrame) -> DataFrame:
+    """The series of the previous-month forecast, with each row's ``split``."""
+    return as_series(rows.withColumn("predicted", F.col(PERSISTENCE)), "split")
+
+
 def error_intervals(rows: DataFrame, levels: Sequence[int] = (50, 80, 95)) -> DataFrame:
     """Central intervals of the persistence errors in validation, and their final-test coverage."""
     error = F.col(INTENSITY) - F.col(PERSISTENCE)
@@ -125,3 +130,7 @@ def error_intervals(rows: DataFrame, levels: Sequence[int] = (50, 80, 95)) -> Da
     ]
     coverage = in_splits(rows, FINAL_TEST).select(F.inline(F.array(*intervals)))
     return coverage.where("validation_rows > 0")
+
+
+def _in_folds(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
+    return rows.withColumn("fold", F.explode(F.lit(list(folds))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridpanel.analysis import dashboards, panel, trends
 from gridpanel.analysis.study import transition_study
@@ -33,6 +34,15 @@ def fact_table_info(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return panel.table_info(shared.fact(spark, data_dir, settings))
 
 
+def fact_preview(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rows: int = 5
+) -> DataFrame:
+    """The first rows of the fact by country name and month; its other columns break ties."""
+    fact = shared.fact(spark, data_dir, settings)
+    order = dict.fromkeys(("country_name", "month", *fact.columns))
+    return fact.orderBy(*map(F.asc_nulls_last, order)).limit(rows)
+
+
 def panel_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The first six months of every country, to see how each series starts."""
     return panel.preview(shared.panel(spark, data_dir, settings))

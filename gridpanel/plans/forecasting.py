@@ -66,14 +66,26 @@ def naive_baselines(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def persistence_evaluation(
     spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the persistence forecast of the later splits, and score it overall and by country."""
+    """Score the previous-month forecast on validation and final test, overall and by country.
+
+    The final test's actual and forecast series is stored as well.
+    """
     rows = in_splits(model_table(spark, data_dir, settings), VALIDATION, FINAL_TEST)
-    series = as_series(rows.withColumn("predicted", F.col(PERSISTENCE)), "split")
-    stored = Table(work_folder(spark, folder, "job") / STUDY / "persistence_series").replace(series)
-    groups = stored.groupingSets([["split"], ["split", "country_code"]], "split", "country_code")
+    series = materialize(backtest.persistence_series(rows))
+    final_test = Table(work_folder(spark, folder, "job") / STUDY / "final_test_series")
+    final_test.replace(in_splits(series, FINAL_TEST).drop("split"))
+    groups = series.groupingSets([["split"], ["split", "country_code"]], "split", "country_code")
     return groups.agg(*accuracy())
 
 
+def final_test_series(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each country's actual intensity beside its previous-month forecast, over the final test."""
+    rows = in_splits(model_table(spark, data_dir, settings), FINAL_TEST)
+    return backtest.persistence_series(rows).drop("split")
+
+
 def forecast_error_intervals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -41,8 +41,11 @@ def export_csv(
     draft = (folder / "_incoming").unique_child("export")
 
     def write(name: str) -> None:
-        ordered = tables[name].orderBy(*map(F.asc_nulls_last, order[name]))
-        ordered.write.options(**CSV_FORMAT, emptyValue="").csv((draft / name).uri)
+        # With the source partition as last key, the rows of a hot key can span several files.
+        rows = tables[name].withColumn("source_partition", F.spark_partition_id())
+        ordered = rows.orderBy(*map(F.asc_nulls_last, order[name]), "source_partition")
+        writer = ordered.drop("source_partition").write.options(**CSV_FORMAT, emptyValue="")
+        writer.csv((draft / name).uri)
 
     concurrently(spark, write, order)
     for name in order:

@@ -33,6 +33,7 @@ from gridpanel.warehouse.staging import stage
 
 REJECTED_RESPONSES = "rejected_responses"
 LATE_AFTER_HOURS = 24
+LOOKUP_SALTS = 16
 
 
 def ingest_responses(responses: DataFrame, warehouse: Location) -> DataStreamWriter:
@@ -121,16 +122,19 @@ def measure_feed_quality(
         "withdrawals": withdrawn,
         "null_readings": ~withdrawn & F.isnull("reading"),
         "bad_keys": code.isNull() | parse_day("date").isNull(),
-        "unexpected_codes": code.isNotNull() & F.isnull("expected_code"),
+        "unexpected_codes": code.isNotNull() & F.isnull("is_expected"),
         "late_arrivals": delay_micros > LATE_AFTER_HOURS * 3600 * 10**6,
     }
     reading = F.when(~withdrawn, F.col("reading"))
+    # Spark does not split skewed joins in a stateful stream, so each code is salted.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))).alias("salt")
+    lookup = expected.select(F.col("entity_code").alias("country_code"), salts)
     daily = (
         revisions.dropDuplicates(["revision_id"])
-        .withColumns(
-            {"country_code": clean_code("entity_code"), "published_day": utc_day("published_at")}
-        )
-        .join(expected.toDF("expected_code"), code == F.col("expected_code"), "left")
+        .withColumn("country_code", clean_code("entity_code"))
+        .withColumn("published_day", utc_day("published_at"))
+        .withColumn("salt", F.pmod(F.hash("revision_id"), F.lit(LOOKUP_SALTS)))
+        .join(lookup.withColumn("is_expected", F.lit(True)).hint("merge"), lookup.columns, "left")
         .groupBy("dataset", "published_day")
         .agg(
             F.count("*").alias("revisions"),

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -70,3 +71,16 @@ def revised_dir(odd_dir, tmp_path_factory) -> str:
         d.raw_table: [published(d, r) for r in staged if r["dataset"] == d.name] for d in DATASETS
     }
     return write_inputs(tmp_path_factory.mktemp("revised"), rows)
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request) -> Iterator[Callable[[Callable], dict[str, Future]]]:
+    """Start some work for the ``name`` of every selected test of a module, a few at a time.
+
+    On small inputs a plan mostly waits for Spark's scheduler, so this saves minutes.
+    """
+    own = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in own if "name" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -21,10 +21,11 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"), {})
+def results(spark, tmp_path_factory, run_ahead):
+    empty_dir = write_inputs(tmp_path_factory.mktemp("empty"), {})
+    return run_ahead(lambda name: catalog()[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", catalog())
-def test_plan_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(catalog()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_plan_runs_on_empty_tables(results, name):
+    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)
