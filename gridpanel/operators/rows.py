@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 # The most copies of a row that are generated from one input row.
 COPIES_PER_CHUNK = 100_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -72,4 +73,4 @@ def one_row_per_key(df: DataFrame, key: Sequence[str], count: str) -> DataFrame:
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's shuffle width. Naming it keeps Spark from merging small partitions."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS))

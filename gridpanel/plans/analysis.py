@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.analysis import dashboards, panel, trends
 from gridpanel.analysis.study import transition_study
+from gridpanel.layout import TRANSITION_STUDY
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.warehouse.marts import persistence_forecast
@@ -18,7 +19,7 @@ def energy_transition_study(
     """Run the whole study on the stored fact, store its tables, and return a country scorecard."""
     warehouse = shared.warehouse(spark, folder)
     fact = shared.stored_fact(spark, data_dir, warehouse, settings)
-    return transition_study(fact, warehouse.parent / "transition_study", settings)
+    return transition_study(fact, warehouse.parent / TRANSITION_STUDY, settings)
 
 
 def analysis_panel(

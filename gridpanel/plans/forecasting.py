@@ -12,6 +12,7 @@ from gridpanel.forecasting.features import FINAL_TEST, TRAINING, VALIDATION
 from gridpanel.forecasting.models import BOOSTING, FOREST, LINEAR, PROBLEM
 from gridpanel.forecasting.study import forecasting_study
 from gridpanel.functions.measures import accuracy
+from gridpanel.layout import FORECASTING_STUDY
 from gridpanel.operators.penalised import penalised_predictions, separate_ridge_predictions
 from gridpanel.operators.trees.boosting import Boosting
 from gridpanel.operators.trees.forest import Forest
@@ -20,8 +21,6 @@ from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources.scratch import materialize, work_folder
 from gridpanel.sources.tables import Table
 
-STUDY = "forecasting_study"
-
 
 def forecast_model_selection(
     spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS
@@ -29,7 +28,7 @@ def forecast_model_selection(
     """Tune three model families, compare them with the baselines, and test the winner once."""
     warehouse = shared.warehouse(spark, folder)
     fact = shared.stored_fact(spark, data_dir, warehouse, settings)
-    return forecasting_study(fact, warehouse.parent / STUDY, settings)
+    return forecasting_study(fact, warehouse.parent / FORECASTING_STUDY, settings)
 
 
 def lag_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,7 +71,7 @@ def persistence_evaluation(
     """
     rows = in_splits(model_table(spark, data_dir, settings), VALIDATION, FINAL_TEST)
     series = materialize(backtest.persistence_series(rows))
-    final_test = Table(work_folder(spark, folder, "job") / STUDY / "final_test_series")
+    final_test = Table(work_folder(spark, folder, "job") / FORECASTING_STUDY / "final_test_series")
     final_test.replace(in_splits(series, FINAL_TEST).drop("split"))
     groups = series.groupingSets([["split"], ["split", "country_code"]], "split", "country_code")
     return groups.agg(*accuracy())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.errors import IncompleteLanding
+from gridpanel.layout import LANDING, WAREHOUSE
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources import envelopes
@@ -12,7 +13,6 @@ from gridpanel.sources.envelopes import AUDIT_COLUMNS, FILE_KEY
 from gridpanel.sources.inputs import api_responses, expected_countries
 from gridpanel.sources.landing import Landing
 from gridpanel.sources.scratch import work_folder
-from gridpanel.warehouse.monthly import LANDING, WAREHOUSE
 from gridpanel.warehouse.profiles import load_summary
 from gridpanel.warehouse.staging import as_records, scope_records
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.errors import EmptyOutput
+from gridpanel.layout import EXPORTS, WAREHOUSE
 from gridpanel.operators.rows import small_table, stack
 from gridpanel.plans import shared
 from gridpanel.session import concurrently
@@ -22,7 +23,7 @@ from gridpanel.sources.tables import Table
 from gridpanel.warehouse.build import build
 from gridpanel.warehouse.marts import FACT_SCHEMA
 from gridpanel.warehouse.models import FACT, MARTS
-from gridpanel.warehouse.monthly import EXPORTS, WAREHOUSE, MonthlyJob
+from gridpanel.warehouse.monthly import MonthlyJob
 from gridpanel.warehouse.profiles import control_totals, table_shape
 from gridpanel.warehouse.revisions import clean_revisions, latest_revisions, revise
 
@@ -32,7 +33,7 @@ REVISED_RUN_ID = "20261110T000000Z"
 
 
 class _Stop(BaseException):
-    """Ends a run as a kill would: no stage catches it, so nothing is recorded on the way out."""
+    """Ends a run as an interrupt would, leaving its current stage recorded as running."""
 
 
 def monthly_refresh(

@@ -137,4 +137,4 @@ def quarantine_fact_rows(
 
 
 def _models(spark: SparkSession, data_dir: str, settings: Settings) -> Tables:
-    return build.define(shared.all_staged(spark, data_dir), settings)
+    return build.build(shared.all_staged(spark, data_dir), None, settings)

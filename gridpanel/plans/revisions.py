@@ -37,7 +37,7 @@ def incremental_fact_refresh(
     warehouse.start_fact()
     warehouse.upsert(latest)
     warehouse.refresh_fact(latest)
-    return warehouse.fact.read()
+    return warehouse.fact.read(merged_flag="refreshed")
 
 
 def incremental_forecast_refresh(

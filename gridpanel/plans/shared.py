@@ -7,18 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridpanel.analysis.panel import panel_from_staging
+from gridpanel.analysis.panel import panel_from_fact, panel_from_staging
 from gridpanel.datasets import Dataset
 from gridpanel.errors import JobError
+from gridpanel.layout import WAREHOUSE
 from gridpanel.operators.rows import small_table
 from gridpanel.settings import Settings
 from gridpanel.sources.files import Location
-from gridpanel.sources.inputs import raw_table, raw_tables
+from gridpanel.sources.inputs import raw_table, raw_tables, stored_table
 from gridpanel.sources.scratch import work_folder
 from gridpanel.sources.tables import Table
-from gridpanel.warehouse.marts import FACT_COLUMNS, monthly_fact
+from gridpanel.warehouse.marts import monthly_fact
 from gridpanel.warehouse.models import FACT
-from gridpanel.warehouse.monthly import WAREHOUSE
 from gridpanel.warehouse.staging import as_records, stage, stage_all
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,9 @@ def all_staged(spark: SparkSession, data_dir: str) -> dict[Dataset, DataFrame]:
 
 
 def fact(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return monthly_fact(all_staged(spark, data_dir), settings)
+    """The fact as stored if ``data_dir`` is a job folder, otherwise from the raw tables."""
+    stored = stored_table(spark, data_dir, FACT)
+    return monthly_fact(all_staged(spark, data_dir), settings) if stored is None else stored
 
 
 def stored_fact(
@@ -52,10 +54,13 @@ def stored_fact(
     table = Table(tables / FACT)
     if not table.exists():
         table.replace(fact(spark, data_dir, settings))
-    return table.read().select(*FACT_COLUMNS)
+    return table.read()
 
 
 def panel(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The panel, from the stored fact if ``data_dir`` is a job folder."""
+    if (stored := stored_table(spark, data_dir, FACT)) is not None:
+        return panel_from_fact(stored, settings)
     return panel_from_staging(all_staged(spark, data_dir), settings)
 
 

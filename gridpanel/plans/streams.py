@@ -47,7 +47,7 @@ def stream_fact_refresh(
     replay(
         record_revisions(spark, data_dir), lambda stream: consumers.refresh_fact(stream, warehouse)
     )
-    return warehouse.fact.read().where("refreshed").drop("refreshed")
+    return warehouse.fact.read(merged_flag="refreshed").where("refreshed").drop("refreshed")
 
 
 def stream_next_month_forecast(

@@ -46,6 +46,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def modified(self) -> int:
+        """When the file was last written, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def make(self) -> Location:
         self._system.mkdirs(self._path)
         return self

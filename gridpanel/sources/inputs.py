@@ -1,4 +1,8 @@
-"""The input tables, read with fixed schemas."""
+"""The input tables, read with fixed schemas.
+
+``data_dir`` holds ``<table>.parquet`` for each of them. It may also be the folder of a job, whose
+stored tables are then read instead.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridpanel.datasets import DATASETS, Dataset
+from gridpanel.layout import WAREHOUSE
 from gridpanel.session import apply_runtime_defaults
+from gridpanel.sources.files import Location
+from gridpanel.sources.tables import Table
 
 EXPECTED_COUNTRIES_SCHEMA = "entity_code string"
 
@@ -48,6 +55,14 @@ def record_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "record_revisions", RECORD_REVISIONS_SCHEMA)
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The table of this name that a job has stored in ``data_dir``, if there is one."""
+    table = Table(Location(spark, str(data_dir)) / WAREHOUSE / name)
+    return table.read() if table.exists() else None
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
     apply_runtime_defaults(spark)
+    if (stored := stored_table(spark, data_dir, name)) is not None:
+        return stored
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")

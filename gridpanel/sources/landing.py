@@ -17,7 +17,7 @@ from gridpanel.errors import IncompleteLanding
 from gridpanel.operators.rows import union_all
 from gridpanel.session import concurrently, ship_with_tasks
 from gridpanel.sources import envelopes
-from gridpanel.sources.envelopes import AUDIT_COLUMNS, FILE_KEY, USABLE
+from gridpanel.sources.envelopes import AUDIT_COLUMNS, FILE_KEY, RESPONSE_ORDER, USABLE
 from gridpanel.sources.files import Location
 from gridpanel.sources.scratch import materialize
 from gridpanel.sources.tables import Table, store_all
@@ -60,8 +60,9 @@ class Landing:
         landed = [self.ledger.read().select(*audited.columns)] if self.ledger.exists() else []
         current = envelopes.current_responses(union_all([audited, *landed]))
         entries = current.withColumn("stored_name", _stored_name())
-        bodies = entries.join(responses.select("response_id", "payload"), "response_id")
-        schema = entries.withColumn("sha256", F.lit(None).cast("string")).schema
+        identity = [*FILE_KEY, *RESPONSE_ORDER]
+        bodies = entries.join(responses.select(*identity, "payload"), identity)
+        schema = bodies.drop("payload").withColumn("sha256", F.lit(None).cast("string")).schema
         written = bodies.mapInArrow(partial(_write_bodies, self.files.uri), schema)
         unusable = audited.where(F.col("status") != USABLE).select(*AUDIT_COLUMNS)
 

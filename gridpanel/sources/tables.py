@@ -9,9 +9,11 @@ here: that is left to the retention policy of the storage.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +38,25 @@ class Table:
     def exists(self) -> bool:
         return self._journal.last()[0] > 0
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
+    @property
+    def edition(self) -> str:
+        """A name for the last full write, which merges leave as it is."""
+        return "".join(self._state().base)
+
+    def read(self, merged_flag: str | None = None) -> DataFrame:
+        """The table as it is now; later writes do not change the returned frame.
+
+        ``merged_flag`` names a column to add, which tells the rows that a merge wrote.
+        """
         state = self._state()
-        base = self._scan(state.base, state.schema)
+
+        def flagged(rows: DataFrame, is_merged: bool) -> DataFrame:
+            return rows.withColumn(merged_flag, F.lit(is_merged)) if merged_flag else rows
+
+        base = flagged(self._scan(state.base, state.schema), False)
         if not state.changes:
             return base
-        changes = self._scan(state.changes, state.change_schema)
+        changes = flagged(self._scan(state.changes, state.change_schema), True)
         return apply_changes(base, changes, state.key, [*state.order, MERGE_NUMBER])
 
     def create(self, schema: StructType) -> None:
@@ -50,13 +64,18 @@ class Table:
         if not self.exists():
             self._journal.add(1, asdict(_State(schema.jsonValue())))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, origin: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         number, _ = self._journal.last()
-        state = _State(rows.schema.jsonValue(), base=[self._write(rows, "full")])
+        state = _State(rows.schema.jsonValue(), origin, base=[self._write(rows, "full")])
         self._journal.add(number + 1, asdict(state))
         return self._scan(state.base, state.schema)
 
+    def ensure(self, origin: str, rows: Callable[[], DataFrame]) -> None:
+        """Replace the table, unless its last full write came from the same ``origin``."""
+        if not self.exists() or self._state().origin != origin:
+            self.replace(rows(), origin)
+
     def merge(self, changes: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> None:
         """Apply a change set, creating the table if need be. ``is_deleted`` may be left out.
 
@@ -114,6 +133,7 @@ class _State:
     """A journal entry: the folder of the last full write, and those of the change sets since."""
 
     schema: dict[str, Any]
+    origin: str | None = None
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     change_schema: dict[str, Any] | None = None
@@ -121,6 +141,13 @@ class _State:
     order: list[str] = field(default_factory=list)
 
 
+def origin_of(rows: DataFrame) -> str:
+    """A fingerprint of the files that a frame reads, which changes when they are rewritten."""
+    files = sorted(rows.inputFiles())
+    written = [Location(rows.sparkSession, unquote(file)).modified() for file in files[:1]]
+    return hashlib.sha256(repr((files, written)).encode()).hexdigest()
+
+
 def store_all(folder: Location, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace the table of each name in ``folder``, side by side, and return them as stored."""
     stored = concurrently(

@@ -105,8 +105,7 @@ def forecast_next_month(
             history = intensity.read().join(touched, "country_code", "left_semi")
             table.merge(replacing(touched, _last_known_intensity(history)), ["country_code"])
 
-    if not table.exists():
-        table.replace(_last_known_intensity(intensity.read()))
+    table.ensure(intensity.edition, lambda: _last_known_intensity(intensity.read()))
     return revisions.where(
         F.col("dataset") == CARBON_INTENSITY.name
     ).writeStream.foreachBatch(apply)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from gridpanel.operators.rows import SHUFFLE_PARTITIONS, shuffle_partitions
 from gridpanel.sources.files import Location
 from gridpanel.sources.scratch import work_folder
 
@@ -53,4 +55,18 @@ def replay(rows: DataFrame, consumer: Consumer) -> None:
         for number in arriving:
             if (delivery := waiting / f"delivery={number}").exists():
                 delivery.move_to(feed / f"delivery-{number}")
-        catch_up(consumer(stream), folder / "checkpoint")
+        with _at_most_partitions(
+            rows, max(files, rows.sparkSession.sparkContext.defaultParallelism)
+        ):
+            catch_up(consumer(stream), folder / "checkpoint")
+
+
+@contextmanager
+def _at_most_partitions(rows: DataFrame, limit: int) -> Iterator[None]:
+    """Spark never merges a stream's state partitions, and each costs files in every batch."""
+    conf, configured = rows.sparkSession.conf, shuffle_partitions(rows)
+    conf.set(SHUFFLE_PARTITIONS, min(configured, limit))
+    try:
+        yield
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, configured)

@@ -39,28 +39,20 @@ ROLLUPS = (GENERATION_ROLLUP, EMISSIONS_ROLLUP)
 STEPS = (ROLLUPS, (FACT, DIM_COUNTRY), (DIM_MONTH, FORECAST))
 GATED_STEPS = (STAGING_MODELS, (*ROLLUPS, DIM_COUNTRY), (FACT,), (DIM_MONTH,), (FORECAST,))
 
+# These are read again and again, and are far smaller than the raw tables behind them.
+COMPUTED_ONCE = (*ROLLUPS, FACT)
+
 
 def build(
-    staged: Mapping[Dataset, DataFrame], folder: Location, settings: Settings = DEFAULTS
+    staged: Mapping[Dataset, DataFrame], folder: Location | None, settings: Settings = DEFAULTS
 ) -> dict[str, DataFrame]:
-    """All ten models by name. The marts replace those in ``folder`` and are read from there."""
+    """All ten models by name. Given a ``folder``, the marts replace those that are stored there."""
     models = {dataset.staging_model: rows for dataset, rows in staged.items()}
     for step in STEPS:
         models |= _build_step(step, models, folder, settings)
     return models
 
 
-def define(
-    staged: Mapping[Dataset, DataFrame], settings: Settings = DEFAULTS
-) -> dict[str, DataFrame]:
-    """All ten models by name, outside any warehouse. Only the fact is computed right away."""
-    models = {dataset.staging_model: rows for dataset, rows in staged.items()}
-    for name in (name for step in STEPS for name in step):
-        rows = MODELS[name].define(models, settings)
-        models[name] = materialize(rows) if name == FACT else rows
-    return models
-
-
 def check(
     models: Tables,
     expected: DataFrame,
@@ -145,10 +137,13 @@ def quarantine(
 
 
 def _build_step(
-    names: Sequence[str], tables: Tables, folder: Location, settings: Settings
+    names: Sequence[str], tables: Tables, folder: Location | None, settings: Settings
 ) -> dict[str, DataFrame]:
     def build_one(name: str) -> DataFrame:
         rows = MODELS[name].define(tables, settings)
-        return Table(folder / name).replace(rows) if MODELS[name].is_stored else rows
+        if folder is not None and MODELS[name].is_stored:
+            return Table(folder / name).replace(rows)
+        return materialize(rows) if name in COMPUTED_ONCE else rows
 
-    return dict(zip(names, concurrently(folder.spark, build_one, names), strict=True))
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(names, concurrently(spark, build_one, names), strict=True))

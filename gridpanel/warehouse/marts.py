@@ -82,18 +82,27 @@ FORECAST_METHOD = "Previous-month persistence"
 
 
 def monthly_fact(staged: Mapping[Dataset, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
+    """The fact, straight from the staging models."""
+    generation = generation_rollup(staged[GENERATION], settings)
+    emissions = emissions_rollup(staged[EMISSIONS], settings)
+    return join_fact(staged[DEMAND], staged[CARBON_INTENSITY], generation, emissions)
+
+
+def join_fact(
+    demand: DataFrame, intensity: DataFrame, generation: DataFrame, emissions: DataFrame
+) -> DataFrame:
     """Demand, generation mix, emissions, intensity and trade per country and month.
 
     Demand decides which rows exist. Measures without a match are null, and a repeated key
     gives a row for each combination: nothing is deduplicated behind the assertions' back.
     """
-    rollups = [
-        generation_rollup(staged[GENERATION], settings).drop("country_name"),
-        emissions_rollup(staged[EMISSIONS], settings).drop("country_name"),
-    ]
-    intensity = staged[CARBON_INTENSITY].select(*COUNTRY_MONTH, INTENSITY)
-    demand = staged[DEMAND].select(*ROLLUP_KEY, DEMAND.reading)
-    return with_indicators(salted_left_join(demand, intensity, rollups, COUNTRY_MONTH))
+    measures = salted_left_join(
+        demand.select(*ROLLUP_KEY, DEMAND.reading),
+        intensity.select(*COUNTRY_MONTH, INTENSITY),
+        [generation.drop("country_name"), emissions.drop("country_name")],
+        COUNTRY_MONTH,
+    )
+    return with_indicators(measures)
 
 
 def with_indicators(measures: DataFrame) -> DataFrame:

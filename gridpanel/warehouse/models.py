@@ -59,19 +59,19 @@ def _rollup(dataset: Dataset, roll_up: Callable[[DataFrame, Settings], DataFrame
     )
 
 
-def _fact(tables: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
-    return marts.monthly_fact({d: tables[d.staging_model] for d in DATASETS}, settings)
-
-
+FACT_INPUTS = (
+    DEMAND.staging_model,
+    CARBON_INTENSITY.staging_model,
+    GENERATION_ROLLUP,
+    EMISSIONS_ROLLUP,
+)
 STAGING_MODELS = tuple(dataset.staging_model for dataset in DATASETS)
 MODELS = {
     **{dataset.staging_model: _staging(dataset) for dataset in DATASETS},
     GENERATION_ROLLUP: _rollup(GENERATION, rollups.generation_rollup),
     EMISSIONS_ROLLUP: _rollup(EMISSIONS, rollups.emissions_rollup),
     FACT: Model(
-        "marts",
-        (DEMAND.staging_model, CARBON_INTENSITY.staging_model, GENERATION_ROLLUP, EMISSIONS_ROLLUP),
-        _fact,
+        "marts", FACT_INPUTS, lambda tables, _: marts.join_fact(*(tables[n] for n in FACT_INPUTS))
     ),
     DIM_COUNTRY: Model(
         "marts",

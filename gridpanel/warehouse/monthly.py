@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gridpanel.datasets import DATASETS, Dataset
+from gridpanel.layout import EXPORTS, LANDING, WAREHOUSE
 from gridpanel.operators.assertions import Assertion
 from gridpanel.operators.rows import union_all
 from gridpanel.settings import DEFAULTS, Settings
@@ -20,11 +21,9 @@ from gridpanel.sources.tables import Table
 from gridpanel.warehouse.build import ASSERTION_RESULTS, build, check, require_passed
 from gridpanel.warehouse.models import MARTS
 from gridpanel.warehouse.profiles import RAW_REPORTS, validate_raw
-from gridpanel.warehouse.rules import WAREHOUSE_RULES
+from gridpanel.warehouse.rules import EXPECTED_COUNTRIES, WAREHOUSE_RULES
 from gridpanel.warehouse.staging import as_records, stage_all
 
-LANDING, WAREHOUSE, EXPORTS = "landing", "warehouse", "exports"
-
 
 @dataclass(frozen=True)
 class MonthlyJob:
@@ -69,7 +68,8 @@ class MonthlyJob:
 
     def _validate(self) -> int:
         raw = self._raw_tables()
-        validate_raw(as_records(raw), self.expected, self.folder / WAREHOUSE)
+        expected = self._table(EXPECTED_COUNTRIES.table).replace(self.expected)
+        validate_raw(as_records(raw), expected, self.folder / WAREHOUSE)
         return _total_rows(raw.values())
 
     def _build(self) -> int:

@@ -17,7 +17,7 @@ from gridpanel.sources import envelopes
 from gridpanel.sources.envelopes import FILE_KEY
 from gridpanel.sources.files import Location
 from gridpanel.sources.scratch import materialize
-from gridpanel.sources.tables import Table, store_all
+from gridpanel.sources.tables import Table, origin_of
 from gridpanel.warehouse.marts import ACTUAL, PREDICTED, monthly_fact, persistence_forecast
 from gridpanel.warehouse.models import FACT, FORECAST
 from gridpanel.warehouse.staging import record_columns, reports_by_source, stage_records
@@ -90,7 +90,7 @@ class RevisedWarehouse:
     """Stored staging tables and marts that are updated in place of a full rebuild.
 
     Every step writes only the keys that it touches and may be repeated, so a run that stopped
-    anywhere is finished by running it again.
+    anywhere is finished by running it again. A new full extract starts the tables afresh.
     """
 
     folder: Location
@@ -98,7 +98,6 @@ class RevisedWarehouse:
 
     @property
     def fact(self) -> Table:
-        """The fact, with ``refreshed`` true in the country-months that revisions touched."""
         return Table(self.folder / FACT)
 
     @property
@@ -115,24 +114,28 @@ class RevisedWarehouse:
         return Table(self.folder / dataset.staging_model)
 
     def start_staging(self, staged: Mapping[Dataset, DataFrame]) -> None:
-        """Store those of the staging models that are not stored yet."""
-        unrevised = F.lit(None).cast("long")
-        absent = [dataset for dataset in staged if not self.staging(dataset).exists()]
-        store_all(
-            self.folder,
-            {d.staging_model: staged[d].withColumn("revision_id", unrevised) for d in absent},
-        )
+        """Store the staging models, unless those of the same extract are stored already."""
+
+        def start(dataset: Dataset) -> None:
+            rows = staged[dataset].withColumn("revision_id", F.lit(None).cast("long"))
+            self.staging(dataset).ensure(origin_of(rows), lambda: rows)
+
+        concurrently(self.folder.spark, start, staged)
 
     def start_fact(self) -> None:
-        """Build the fact in full from the stored staging tables, unless it is stored already."""
-        if not self.fact.exists():
-            fact = monthly_fact({d: self.staging(d).read() for d in DATASETS}, self.settings)
-            self.fact.replace(fact.withColumn("refreshed", F.lit(False)))
+        """Build the fact in full, unless it was built from the present staging tables."""
+        tables = {dataset: self.staging(dataset) for dataset in DATASETS}
+        self.fact.ensure(
+            self._origin(*tables.values()),
+            lambda: monthly_fact({d: table.read() for d, table in tables.items()}, self.settings),
+        )
 
     def start_forecast(self) -> None:
-        """Build the forecast in full from the stored fact, unless it is stored already."""
-        if not self.forecast.exists():
-            self.forecast.replace(persistence_forecast(self.fact.read(), self.settings))
+        """Build the forecast in full, unless it was built from the present fact."""
+        fact = self.fact
+        self.forecast.ensure(
+            self._origin(fact), lambda: persistence_forecast(fact.read(), self.settings)
+        )
 
     def set_aside(self, cleaned: DataFrame) -> None:
         """Keep the revisions without a usable key for someone to look at."""
@@ -157,7 +160,7 @@ class RevisedWarehouse:
             dataset: self.staging(dataset).read().join(touched, list(COUNTRY_MONTH), "left_semi")
             for dataset in DATASETS
         }
-        rebuilt = monthly_fact(staged, self.settings).withColumn("refreshed", F.lit(True))
+        rebuilt = monthly_fact(staged, self.settings)
         self.fact.merge(replacing(touched.distinct(), rebuilt), COUNTRY_MONTH)
 
     def refresh_forecast(self, latest: DataFrame) -> DataFrame:
@@ -185,6 +188,9 @@ class RevisedWarehouse:
         records = stack({dataset.name: renamed(dataset) for dataset in DATASETS}, "dataset")
         return records.select(*REVISED_COLUMNS, "revision_id")
 
+    def _origin(self, *tables: Table) -> str:
+        return " ".join([*(table.edition for table in tables), repr(self.settings)])
+
 
 def extract_changes(responses: DataFrame) -> DataFrame:
     """The keys that each file's current response adds, revises or drops against the run before."""

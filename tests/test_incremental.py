@@ -1,5 +1,7 @@
 """Incremental and streaming upkeep gives what a full rebuild gives, also across crashes."""
 
+import shutil
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -166,3 +168,20 @@ def test_a_late_older_revision_does_not_undo_a_withdrawal(
         ), [withdrawal], [older]
     )
     assert dict(live.read().select("country_code", "predicted").collect()) == {"AAA": 11, "BBB": 12}
+
+
+def test_revisions_accumulate_until_a_new_extract_arrives(spark, tmp_path, folder):
+    def total_demand():
+        fact = revisions.incremental_fact_refresh(spark, str(tmp_path / "in"), folder.uri)
+        return fact.agg(F.sum("demand_twh"), F.count_if("refreshed")).first()[:]
+
+    def inputs_revising(name, code):
+        revised = {"record_revisions": [revision(1, "demand", code, "2024-10-01", 110.0)]}
+        return write_inputs(tmp_path / name, clean_inputs() | revised)
+
+    inputs_revising("in", "AAA")
+    assert total_demand() == (166, 1)
+    shutil.copy(f"{inputs_revising('later', 'BBB')}/record_revisions.parquet", tmp_path / "in")
+    assert total_demand() == (266, 2)
+    inputs_revising("in", "BBB")
+    assert total_demand() == (166, 1)

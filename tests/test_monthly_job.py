@@ -6,7 +6,7 @@ import pytest
 
 from gridpanel.__main__ import main
 from gridpanel.datasets import DEMAND
-from gridpanel.plans import monthly
+from gridpanel.plans import analysis, monthly, quality
 from gridpanel.sources.delivery import published_run_id
 from gridpanel.warehouse.models import FACT, MARTS
 from tests.helpers import (
@@ -38,6 +38,8 @@ def test_a_good_run_is_delivered_and_a_bad_one_changes_nothing(spark, tmp_path,
     assert delivered == visible_files(folder / "out/p/runs/first")
     assert delivered["landing/demand/all.json"].decode() == rows["api_responses"][1]["payload"]
     assert len({path.rpartition("/")[0] for path in delivered}) == 4 + 12 + 4
+    for plan in (analysis.country_summary, quality.country_set_diff):
+        assert_same_rows(plan(spark, (folder / "work").uri), by_sql(plan.__name__, good))
 
     unexpected = [*rows[DEMAND.raw_table], record(DEMAND, "ZZZ", "2024-10-01", 1)]
     rows["api_responses"].append(response(9, "demand", unexpected, hour=5))
