@@ -10,6 +10,7 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from gridpanel.errors import JobError
 from gridpanel.plans import catalog
 from gridpanel.session import build_session
 from gridpanel.settings import Settings
@@ -46,6 +47,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.addHandler(reported)
     try:
         result = arguments.plan(build_session(arguments.master), arguments.data, **options)
+    except JobError as error:
+        log.error("%s", error)
+        return 1
     finally:
         log.removeHandler(reported)
     if arguments.output:

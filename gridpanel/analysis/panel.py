@@ -123,14 +123,12 @@ def _date_range() -> list[Column]:
 def _with_periods(rows: DataFrame, settings: Settings) -> DataFrame:
     month = F.col("month")
     comparable = month >= F.lit(settings.comparable_start)
-    has_emissions = F.col("total_emissions_mtco2").isNotNull()
+    has_emissions = F.isnotnull("total_emissions_mtco2") & (month <= settings.emissions_end)
     return rows.select(
         "*",
         F.month(month).alias("calendar_month"),
         month_number(month, settings.comparable_start.year).alias("time_index"),
         comparable.alias("in_comparable_period"),
         F.year(month).between(*settings.complete_years).alias("in_complete_years"),
-        (
-            comparable & (month <= settings.emissions_end) & has_emissions
-        ).alias("in_emissions_period"),
+        (comparable & has_emissions).alias("in_emissions_period"),
     )

@@ -141,7 +141,8 @@ def entity_effects(rows: DataFrame, fit: Fit) -> DataFrame:
     gaps = {f"gap_{i}": F.col(term) - base[term] for i, term in enumerate(design.terms)}
     whitening = np.linalg.inv(np.linalg.cholesky(fit.gram))
     from_slopes = sum(F.pow(weighted_sum(list(gaps), weights), 2) for weights in whitening)
-    relative_variance = 1 / F.col("observations") + 1 / base.observations + from_slopes
+    from_means = 1 / F.col("observations") + 1 / base.observations
+    variance = (from_means + from_slopes) * float(fit.residual_variance)
     is_base = F.col(design.entity) == base[design.entity]
     return entities.withColumns(gaps).select(
         design.entity,
@@ -149,9 +150,7 @@ def entity_effects(rows: DataFrame, fit: Fit) -> DataFrame:
         is_base.alias("is_base"),
         intercept.alias("intercept"),
         F.when(is_base, 0.0).otherwise(intercept - float(base_intercept)).alias("effect"),
-        F.when(
-            ~is_base, F.sqrt(relative_variance * float(fit.residual_variance))
-        ).alias("std_error"),
+        F.when(~is_base, F.sqrt(variance)).alias("std_error"),
     )
 
 

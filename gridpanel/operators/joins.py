@@ -61,7 +61,7 @@ def salted_left_join(
     sides.append(columns.select(*right.columns, "cell", F.lit(True).alias("matched")))
     spread = rows.select(*left.columns, "cell", width.alias("width"))
     spread = spread.repartition(shuffle_partitions(left), *key, "cell")
-    # A key with several columns has right rows, so a column that drew none adds nothing.
+    # A grid wider than 1 has right rows, so a cell that drew none must not yield a null match.
     joined = left_join_all(spread, sides, [*key, "cell"]).where("matched or width = 1")
     return joined.drop("cell", "width", "matched")
 

@@ -61,14 +61,13 @@ def audit(responses: DataFrame) -> DataFrame:
         .when(F.array_size(records) > 0, USABLE)
         .otherwise("no_records")
     )
+    record_count = F.when(status == USABLE, F.array_size(records)).otherwise(0)
     # Coming out of a generator, the parsed body is not parsed again by each later filter.
     return responses.withColumn("parsed", F.explode(F.array(outline))).select(
         *responses.columns,
         status.alias("status"),
         F.octet_length(payload).cast("long").alias("byte_count"),
-        F.when(
-            status == USABLE, F.array_size(records)
-        ).otherwise(0).cast("long").alias("record_count"),
+        record_count.cast("long").alias("record_count"),
         records.alias("records"),
     )
 

@@ -15,7 +15,7 @@ from gridpanel.sources.files import Journal
 log = logging.getLogger(__name__)
 
 MAX_ATTEMPTS = 2
-LEASE_SECONDS = 300.0
+LEASE_SECONDS = 120.0
 
 
 @dataclass

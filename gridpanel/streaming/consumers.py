@@ -15,11 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridpanel.datasets import CARBON_INTENSITY, COUNTRY_MONTH, DATASETS, GENERATION, INTENSITY
+from gridpanel.datasets import (
+    CARBON_INTENSITY,
+    COUNTRY_MONTH,
+    DATASETS,
+    GENERATION,
+    INTENSITY,
+    Dataset,
+)
 from gridpanel.functions.cleaning import clean_code, parse_day
 from gridpanel.functions.dates import next_month_start, utc_day
 from gridpanel.operators.changes import replacing
-from gridpanel.operators.rows import small_table
 from gridpanel.session import concurrently, together
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources import envelopes
@@ -38,32 +44,23 @@ LOOKUP_SALTS = 16
 
 def ingest_responses(responses: DataFrame, warehouse: Location) -> DataStreamWriter:
     """Keep the four raw tables at each file's newest usable response, and set the others aside."""
+    rejected = Table(warehouse / REJECTED_RESPONSES)
 
-    def merges(audited: DataFrame) -> list[tuple]:
-        current = envelopes.current_responses(audited)
-        unusable = audited.where(F.col("status") != USABLE).select(*AUDIT_COLUMNS)
-        records = {
-            dataset.raw_table: envelopes.payload_records(
-                current, dataset, "file_name", *RESPONSE_ORDER
-            )
-            for dataset in DATASETS
-        }
-        return [
-            *(
-                (Table(warehouse / name), records[name], ["file_name"], RESPONSE_ORDER)
-                for name in records
-            ),
-            (Table(warehouse / REJECTED_RESPONSES), unusable.distinct(), ["response_id"], ()),
-        ]
+    def records(dataset: Dataset, usable: DataFrame) -> DataFrame:
+        return envelopes.payload_records(usable, dataset, "file_name", *RESPONSE_ORDER)
+
+    def replace_files(audited: DataFrame, dataset: Dataset) -> None:
+        current = records(dataset, envelopes.current_responses(audited))
+        Table(warehouse / dataset.raw_table).merge(current, ["file_name"], RESPONSE_ORDER)
 
     def apply(batch: DataFrame, _: int) -> None:
         with materialized(envelopes.audit(batch).drop("records")) as audited:
-            concurrently(warehouse.spark, lambda merge: Table.merge(*merge), merges(audited))
+            concurrently(warehouse.spark, partial(replace_files, audited), DATASETS)
+            unusable = audited.where(F.col("status") != USABLE).select(*AUDIT_COLUMNS)
+            rejected.merge(unusable.distinct(), ["response_id"])
 
-    for table, rows, *_ in merges(
-        envelopes.audit(small_table(warehouse.spark, [], responses.schema))
-    ):
-        table.create(rows.schema)
+    for dataset in DATASETS:
+        Table(warehouse / dataset.raw_table).create(records(dataset, responses).schema)
     return responses.writeStream.foreachBatch(apply)
 
 
@@ -106,9 +103,8 @@ def forecast_next_month(
             table.merge(replacing(touched, _last_known_intensity(history)), ["country_code"])
 
     table.ensure(intensity.edition, lambda: _last_known_intensity(intensity.read()))
-    return revisions.where(
-        F.col("dataset") == CARBON_INTENSITY.name
-    ).writeStream.foreachBatch(apply)
+    own = revisions.where(F.col("dataset") == CARBON_INTENSITY.name)
+    return own.writeStream.foreachBatch(apply)
 
 
 def measure_feed_quality(

@@ -17,16 +17,14 @@ from gridpanel.sources.scratch import work_folder
 
 type Consumer = Callable[[DataFrame], DataStreamWriter]
 
-BATCHES_BEFORE_RESTART = 2
-BATCHES_AFTER_RESTART = 1
+# The deliveries that arrive before each start of a replayed stream.
+DELIVERIES_PER_START = ((0, 1), (2,))
 
 
 def read_feed(feed: Location, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive anywhere under ``feed``, as a stream."""
-    reader = feed.spark.readStream.schema(schema)
-    return reader.options(
-        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
-    ).parquet(feed.uri)
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    return feed.spark.readStream.schema(schema).options(**options).parquet(feed.uri)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: Location) -> None:
@@ -44,20 +42,20 @@ def replay(rows: DataFrame, consumer: Consumer) -> None:
     All rows are dealt into deliveries without regard to their order. The stream stops after
     the first deliveries and resumes from its checkpoint for the rest, as a scheduled one does.
     """
-    folder = work_folder(rows.sparkSession, None, "replay")
+    spark = rows.sparkSession
+    folder = work_folder(spark, None, "replay")
     waiting, feed = folder / "waiting", (folder / "feed").make()
-    numbers = range(BATCHES_BEFORE_RESTART + BATCHES_AFTER_RESTART)
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(len(numbers))))
+    deliveries = sum(map(len, DELIVERIES_PER_START))
+    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
     dealt.write.partitionBy("delivery").parquet(waiting.uri)
-    files = len(rows.sparkSession.read.schema(dealt.schema).parquet(waiting.uri).inputFiles())
-    stream = read_feed(feed, rows.schema, max(1, math.ceil(files / len(numbers))))
-    for arriving in (numbers[:BATCHES_BEFORE_RESTART], numbers[BATCHES_BEFORE_RESTART:]):
-        for number in arriving:
-            if (delivery := waiting / f"delivery={number}").exists():
-                delivery.move_to(feed / f"delivery-{number}")
-        with _at_most_partitions(
-            rows, max(files, rows.sparkSession.sparkContext.defaultParallelism)
-        ):
+
+    files = len(spark.read.schema(dealt.schema).parquet(waiting.uri).inputFiles())
+    stream = read_feed(feed, rows.schema, max(1, math.ceil(files / deliveries)))
+    with _at_most_partitions(rows, max(files, spark.sparkContext.defaultParallelism)):
+        for arriving in DELIVERIES_PER_START:
+            for number in arriving:
+                if (delivery := waiting / f"delivery={number}").exists():
+                    delivery.move_to(feed / f"delivery-{number}")
             catch_up(consumer(stream), folder / "checkpoint")
 
 

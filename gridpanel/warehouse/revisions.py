@@ -70,11 +70,8 @@ def staging_changes(latest: DataFrame, dataset: Dataset) -> DataFrame:
     measures = [F.col("reading").alias(dataset.reading)]
     if dataset.by_source:
         measures.append(F.col("share_pct").alias(dataset.share))
-    return latest.where(F.col("dataset") == dataset.name).select(
-        "country_name", *dataset.grain, *measures, *REVISION_ORDER, F.col(
-            "is_withdrawn"
-        ).alias(DELETED)
-    )
+    own = latest.where(F.col("dataset") == dataset.name).withColumnRenamed("is_withdrawn", DELETED)
+    return own.select("country_name", *dataset.grain, *measures, *REVISION_ORDER, DELETED)
 
 
 def revise(staged: Mapping[Dataset, DataFrame], latest: DataFrame) -> dict[Dataset, DataFrame]:
