@@ -1,4 +1,4 @@
-"""Declared assertions on named tables: their violations, and a report on all of them.
+"""Declared assertions on named tables: their violations, and how many each has.
 
 A predicate that is null is never a violation; only ``NotNull`` and ``Grain`` see nulls.
 """
@@ -6,14 +6,15 @@ A predicate that is null is never a violation; only ``NotNull`` and ``Grain`` se
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.operators.rows import union_all
+from gridpanel.session import concurrently
 
 type Tables = Mapping[str, DataFrame]
 
@@ -163,16 +164,39 @@ class QueryRule:
 type Assertion = NotNull | Unique | Grain | AcceptedValues | Relationship | RowRule | QueryRule
 
 
-def assertion_report(tables: Tables, assertions: Iterable[Assertion]) -> DataFrame:
-    """One row per assertion with its ``failures``, from a single scan of each model."""
-    by_model, parts = defaultdict(list), []
+class Result(NamedTuple):
+    """The outcome of one assertion."""
+
+    model: str
+    rule: str
+    column_name: str | None
+    failures: int
+    passed: bool
+
+
+RESULT_SCHEMA = "model string, rule string, column_name string, failures bigint, passed boolean"
+
+
+def apply_assertions(tables: Tables, assertions: Sequence[Assertion]) -> list[Result]:
+    """Count the failures of every assertion. Each model is scanned once, by a job of its own."""
+    if not assertions:
+        return []
+    jobs = defaultdict(list)
     for assertion in assertions:
-        if isinstance(assertion, QueryRule):
-            parts.append(_report_rows(assertion.failures(tables), {"failures": assertion}))
-        else:
-            by_model[assertion.model].append(assertion)
-    parts += [_tally_model(tables, model, own) for model, own in by_model.items()]
-    return union_all(parts).withColumn("passed", F.col("failures") == 0)
+        jobs[assertion if isinstance(assertion, QueryRule) else assertion.model].append(assertion)
+
+    def run(own: list[Assertion]) -> list[Result]:
+        is_query = isinstance(own[0], QueryRule)
+        failing = own[0].failures(tables) if is_query else _tally_model(tables, own)
+        (totals,) = failing.selectExpr(
+            *(f"zeroifnull(sum({c}))" for c in failing.columns)
+        ).collect()
+        return [
+            Result(a.model, a.rule, a.column, n, n == 0) for a, n in zip(own, totals, strict=True)
+        ]
+
+    spark = tables[assertions[0].model].sparkSession
+    return list(chain.from_iterable(concurrently(spark, run, jobs.values(), at_once=16)))
 
 
 def null_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -182,10 +206,10 @@ def null_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return incomplete.selectExpr(f"explode(array_compact(array({names}))) as column_name", "*")
 
 
-def _tally_model(tables: Tables, model: str, assertions: Sequence[Assertion]) -> DataFrame:
-    """Count for all assertions at once, with one grouping set for each key that they need."""
-    named = {f"failures_{place}": assertion for place, assertion in enumerate(assertions)}
-    tallies = {name: assertion.tally() for name, assertion in named.items()}
+def _tally_model(tables: Tables, assertions: Sequence[Assertion]) -> DataFrame:
+    """A column of failures for each of a model's assertions, from one grouping set per key."""
+    model = assertions[0].model
+    tallies = {f"failures_{place}": own.tally() for place, own in enumerate(assertions)}
     keys = sorted({tally.by for tally in tallies.values() if tally.by}, key=len) or [()]
     columns = list(dict.fromkeys(column for key in keys for column in key))
 
@@ -212,20 +236,7 @@ def _tally_model(tables: Tables, model: str, assertions: Sequence[Assertion]) ->
                 failing, tally.by[0], tally.excused_by, tables, f"{name}_found"
             )
             failing = failing.withColumn(name, F.when(found, 0).otherwise(F.col(name)))
-    return _report_rows(failing, named)
-
-
-def _report_rows(failing: DataFrame, assertions: Mapping[str, Assertion]) -> DataFrame:
-    """Sum the column of each assertion and turn the sums into rows."""
-    sums = ", ".join(f"coalesce(sum({column}), 0L)" for column in assertions)
-    labels = {
-        "model": [assertion.model for assertion in assertions.values()],
-        "rule": [assertion.rule for assertion in assertions.values()],
-        "column_name": [assertion.column for assertion in assertions.values()],
-    }
-    totals = failing.selectExpr(f"posexplode(array({sums})) as (place, failures)")
-    described = [F.lit(labels[name])[F.col("place")].cast("string").alias(name) for name in labels]
-    return totals.select(*described, "failures")
+    return failing.select(*tallies)
 
 
 def _row_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:

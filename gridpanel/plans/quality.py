@@ -59,7 +59,8 @@ def quality_report(
     """Build the warehouse, apply every assertion, and store and return the failures of each."""
     warehouse = shared.warehouse(spark, folder)
     models = build.build(shared.all_staged(spark, data_dir), warehouse, settings)
-    return build.check(models, expected_countries(spark, data_dir), warehouse, assertions)
+    build.check(models, expected_countries(spark, data_dir), warehouse, assertions)
+    return Table(warehouse / build.ASSERTION_RESULTS).read()
 
 
 def grain_violations(

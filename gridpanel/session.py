@@ -23,6 +23,7 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # One job compiles a few hundred stages, and most of them recur.
     "spark.sql.codegen.cache.maxEntries": "2000",

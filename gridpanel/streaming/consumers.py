@@ -33,7 +33,12 @@ from gridpanel.sources.envelopes import AUDIT_COLUMNS, RESPONSE_ORDER, USABLE
 from gridpanel.sources.files import Location
 from gridpanel.sources.scratch import materialized
 from gridpanel.sources.tables import Table
-from gridpanel.warehouse.revisions import RevisedWarehouse, clean_revisions, latest_revisions
+from gridpanel.warehouse.revisions import (
+    RevisedWarehouse,
+    TouchedKeys,
+    clean_revisions,
+    latest_revisions,
+)
 from gridpanel.warehouse.rollups import ROLLUP_KEY, generation_totals
 from gridpanel.warehouse.staging import stage
 
@@ -99,7 +104,7 @@ def forecast_next_month(
         with materialized(latest_revisions(clean_revisions(batch)).drop("versions")) as latest:
             warehouse.upsert(latest, [CARBON_INTENSITY])
             touched = latest.select("country_code").distinct()
-            history = intensity.read().join(touched, "country_code", "left_semi")
+            history = TouchedKeys(touched).rows_of(intensity)
             table.merge(replacing(touched, _last_known_intensity(history)), ["country_code"])
 
     table.ensure(intensity.edition, lambda: _last_known_intensity(intensity.read()))

@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.datasets import Dataset
 from gridpanel.errors import FailedAssertions
-from gridpanel.operators.assertions import Assertion, Tables, assertion_report
+from gridpanel.operators.assertions import (
+    RESULT_SCHEMA,
+    Assertion,
+    Result,
+    Tables,
+    apply_assertions,
+)
 from gridpanel.operators.rows import small_table
 from gridpanel.session import concurrently
 from gridpanel.settings import DEFAULTS, Settings
@@ -32,7 +38,6 @@ from gridpanel.warehouse.rules import EXPECTED_COUNTRIES, WAREHOUSE_RULES, with_
 
 ASSERTION_RESULTS = "assertion_results"
 QUARANTINE = "quarantined_fact_rows"
-RESULT_SCHEMA = "model string, rule string, column_name string, failures bigint, passed boolean"
 
 # The models of one step do not read each other, so they are built side by side.
 ROLLUPS = (GENERATION_ROLLUP, EMISSIONS_ROLLUP)
@@ -58,14 +63,15 @@ def check(
     expected: DataFrame,
     folder: Location,
     rules: Sequence[Assertion] = WAREHOUSE_RULES,
-) -> DataFrame:
+) -> list[Result]:
     """Apply the assertions to built models, and store and return their results."""
-    report = assertion_report({**models, EXPECTED_COUNTRIES.table: expected}, rules)
-    return Table(folder / ASSERTION_RESULTS).replace(report)
+    results = apply_assertions({**models, EXPECTED_COUNTRIES.table: expected}, rules)
+    _store_results(results, folder)
+    return results
 
 
-def require_passed(results: Sequence[Row]) -> None:
-    """Raise ``FailedAssertions`` unless all of the collected results passed."""
+def require_passed(results: Sequence[Result]) -> None:
+    """Raise ``FailedAssertions`` unless all of the results passed."""
     failed = [f"{r.model} {r.rule} {r.column_name or ''}".strip() for r in results if not r.passed]
     if failed:
         raise FailedAssertions(f"{len(failed)} assertions failed: {', '.join(sorted(failed))}")
@@ -76,7 +82,7 @@ class GatedBuild:
     """The models that a gated build made, and the result of each of their assertions."""
 
     models: dict[str, DataFrame]
-    results: list[Row]
+    results: list[Result]
 
     def status(self, model: str) -> str:
         if model not in self.models:
@@ -111,9 +117,8 @@ def build_gated(
         ready = list(filter(is_ready, step))
         outcome.models.update(_build_step(ready, inputs | outcome.models, folder, settings))
         if due := [rule for rule in rules if rule.model in ready]:
-            outcome.results.extend(assertion_report(inputs | outcome.models, due).collect())
-    results = small_table(folder.spark, outcome.results, RESULT_SCHEMA)
-    Table(folder / ASSERTION_RESULTS).replace(results)
+            outcome.results.extend(apply_assertions(inputs | outcome.models, due))
+    _store_results(outcome.results, folder)
     return outcome
 
 
@@ -125,17 +130,21 @@ def quarantine(
     Accepted rows are stored as the fact and feed the forecast; the rest are stored with their
     verdict as the quarantine. Returns both, read back.
     """
-    judged = materialize(with_verdict(materialize(fact), expected))
-    accepted = judged.where("verdict = 'accepted'").drop("verdict")
+    labelled = materialize(with_verdict(materialize(fact), expected))
+    accepted = labelled.where("verdict = 'accepted'").drop("verdict")
     tables = {
         FACT: accepted,
-        QUARANTINE: judged.where("verdict != 'accepted'"),
+        QUARANTINE: labelled.where("verdict != 'accepted'"),
         FORECAST: persistence_forecast(accepted, settings),
     }
     stored = store_all(folder, tables)
     return stored[FACT].withColumn("verdict", F.lit("accepted")).unionByName(stored[QUARANTINE])
 
 
+def _store_results(results: Sequence[Result], folder: Location) -> None:
+    Table(folder / ASSERTION_RESULTS).replace(small_table(folder.spark, results, RESULT_SCHEMA))
+
+
 def _build_step(
     names: Sequence[str], tables: Tables, folder: Location | None, settings: Settings
 ) -> dict[str, DataFrame]:

@@ -76,7 +76,7 @@ class MonthlyJob:
         models = build(stage_all(self._raw_tables()), self.folder / WAREHOUSE, self.settings)
         if self.after_marts is not None:
             self.after_marts()
-        require_passed(check(models, self.expected, self.folder / WAREHOUSE, self.rules).collect())
+        require_passed(check(models, self.expected, self.folder / WAREHOUSE, self.rules))
         return _total_rows(models[mart] for mart in MARTS)
 
     def _export(self) -> int:

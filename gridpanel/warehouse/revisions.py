@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources import envelopes
 from gridpanel.sources.envelopes import FILE_KEY
 from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import materialize
+from gridpanel.sources.scratch import materialize, materialized
 from gridpanel.sources.tables import Table, origin_of
 from gridpanel.warehouse.marts import ACTUAL, PREDICTED, monthly_fact, persistence_forecast
 from gridpanel.warehouse.models import FACT, FORECAST
@@ -35,6 +36,7 @@ REVISED_COLUMNS = (
 
 # Readings of two extracts that are closer than this count as unchanged.
 READING_TOLERANCE = 1e-9
+MAX_FILTER_CODES = 200
 
 
 def clean_revisions(revisions: DataFrame) -> DataFrame:
@@ -82,6 +84,24 @@ def revise(staged: Mapping[Dataset, DataFrame], latest: DataFrame) -> dict[Datas
     }
 
 
+class TouchedKeys:
+    """The keys that some revisions name, which include ``country_code``.
+
+    If they span only a few countries, as a live batch does, these also become a filter, with
+    which Parquet skips the row groups of all other countries.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.keys = keys
+        codes = keys.select("country_code").distinct().take(MAX_FILTER_CODES + 1)
+        is_few = len(codes) <= MAX_FILTER_CODES
+        self._filter = F.col("country_code").isin([c for (c,) in codes]) if is_few else F.lit(True)
+
+    def rows_of(self, table: Table) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        return table.read().where(self._filter).join(self.keys, self.keys.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class RevisedWarehouse:
     """Stored staging tables and marts that are updated in place of a full rebuild.
@@ -152,22 +172,24 @@ class RevisedWarehouse:
 
     def refresh_fact(self, latest: DataFrame) -> None:
         """Rebuild, from the staging tables, the country-months that the revisions name."""
-        touched = latest.select(*COUNTRY_MONTH)
-        staged = {
-            dataset: self.staging(dataset).read().join(touched, list(COUNTRY_MONTH), "left_semi")
-            for dataset in DATASETS
-        }
-        rebuilt = monthly_fact(staged, self.settings)
-        self.fact.merge(replacing(touched.distinct(), rebuilt), COUNTRY_MONTH)
+        touched = TouchedKeys(latest.select(*COUNTRY_MONTH))
+        with ExitStack() as scope:
+
+            def extract(dataset: Dataset) -> tuple[Dataset, DataFrame]:
+                rows = touched.rows_of(self.staging(dataset))
+                return dataset, scope.enter_context(materialized(rows))
+
+            staged = dict(concurrently(self.folder.spark, extract, DATASETS))
+            rebuilt = monthly_fact(staged, self.settings)
+            self.fact.merge(replacing(touched.keys.distinct(), rebuilt), COUNTRY_MONTH)
 
     def refresh_forecast(self, latest: DataFrame) -> DataFrame:
         """Bring the forecast in line with the fact, and return the rows whose number changed.
 
         A value also predicts its country's next month, so touched countries are redone whole.
         """
-        touched = latest.select("country_code").distinct()
-        old = self.forecast.read().join(touched, "country_code", "left_semi")
-        fact = self.fact.read().join(touched, "country_code", "left_semi")
+        touched = TouchedKeys(latest.select("country_code").distinct())
+        old, fact = touched.rows_of(self.forecast), touched.rows_of(self.fact)
         changes = materialize(count_differences(old, persistence_forecast(fact, self.settings)))
         key = (*COUNTRY_MONTH, ACTUAL, PREDICTED)
         remaining = changes.where("new_rows > 0").withColumnRenamed("new_rows", "copies")

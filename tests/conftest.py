@@ -41,7 +41,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """A sample with enough countries to judge the accuracy of a model."""
+    """A sample with enough countries to measure the accuracy of a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.datasets import CARBON_INTENSITY, DEMAND, GENERATION, INTENSITY
-from gridpanel.operators.assertions import RowRule, assertion_report
+from gridpanel.operators.assertions import RowRule, apply_assertions
 from gridpanel.operators.rows import small_table
 from gridpanel.plans import quality, shared, warehouse
 from gridpanel.settings import DEFAULTS
@@ -119,14 +119,14 @@ def clean_models(spark, tmp_path_factory):
 def test_spoiled_marts_break_exactly_their_rules(clean_models, model, column, spoiled, expected):
     tables = clean_models | {model: clean_models[model].withColumn(column, F.expr(spoiled))}
     rules = {(rule.rule, rule.column): rule for rule in WAREHOUSE_RULES if rule.model == model}
-    failed = assertion_report(tables, rules.values()).where("not passed").collect()
+    failed = [row for row in apply_assertions(tables, [*rules.values()]) if not row.passed]
     assert {row.rule: row.failures for row in failed} == expected
     for row in failed:
         assert rules[row.rule, row.column_name].violations(tables).count() == row.failures
 
 
 def test_users_can_declare_their_own_rules(clean_models):
-    report = assertion_report(clean_models, [RowRule(FACT, "demand_twh > 11", rule="small_demand")])
+    report = apply_assertions(clean_models, [RowRule(FACT, "demand_twh > 11", rule="small_demand")])
     assert bag(report) == {(FACT, "small_demand", None, 2, False): 1}
 
 
