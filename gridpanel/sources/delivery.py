@@ -77,10 +77,11 @@ class Destination:
         """Copy the outputs to a new hidden folder, with tasks that are balanced by bytes."""
         if not outputs:
             raise EmptyOutput(f"run {run_id} has no outputs")
-        draft = (self.root / "_incoming").unique_child(run_id)
-        routes = {f"{source}/": (draft / path / "").uri for path, source in outputs.items()}
+        draft = (self.root / "_incoming").unique_child(run_id).make()
+        target = draft.resolved()
+        routes = {f"{held.resolved()}/": (target / path / "").uri for path, held in outputs.items()}
         reader = self.root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load([source.uri for source in outputs.values()]).select("path", "length")
+        listing = reader.load(list(routes)).select("path", "length")
         copied = listing.mapInArrow(partial(_copy_files, routes), listing.schema)
         totals = copied.agg(F.count("*").alias("files"), F.sum("length").alias("bytes")).first()
         if not totals.files:

@@ -50,6 +50,10 @@ class Location:
         """When the file was last written, in milliseconds since 1970."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def resolved(self) -> Location:
+        """This existing path on the file system that really holds it, behind any mount table."""
+        return Location(self.spark, self._system.resolvePath(self._path).toString())
+
     def make(self) -> Location:
         self._system.mkdirs(self._path)
         return self

@@ -60,14 +60,15 @@ class Landing:
         landed = [self.ledger.read().select(*audited.columns)] if self.ledger.exists() else []
         current = envelopes.current_responses(union_all([audited, *landed]))
         entries = current.withColumn("stored_name", _stored_name())
+        for name in DATASET_NAMES:
+            (self.files / name).make()
+
         identity = [*FILE_KEY, *RESPONSE_ORDER]
         bodies = entries.join(responses.select(*identity, "payload"), identity)
         schema = bodies.drop("payload").withColumn("sha256", F.lit(None).cast("string")).schema
-        written = bodies.mapInArrow(partial(_write_bodies, self.files.uri), schema)
+        written = bodies.mapInArrow(partial(_write_bodies, self.files.resolved().uri), schema)
         unusable = audited.where(F.col("status") != USABLE).select(*AUDIT_COLUMNS)
 
-        for name in DATASET_NAMES:
-            (self.files / name).make()
         merges = [(self.ledger, written, FILE_KEY), (self.rejected, unusable, ["response_id"])]
         concurrently(self.folder.spark, lambda merge: Table.merge(*merge), merges)
         return self.ledger.read()

@@ -222,3 +222,12 @@ def test_the_lease_keeps_other_runs_out_until_it_is_released_or_lapses(folder):
             pass
     with only_active_run(journal, "second"):
         pass
+
+
+def test_delivery_works_behind_a_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
+    local = Location.of(spark, str(tmp_path))
+    outputs_with(local, "one")
+    mounted = Location.of(spark, "viewfs://test/data")
+    Destination.at(spark, mounted, "p").publish({"out": mounted / "one"}, "r1")
+    assert visible_files(local / "p/latest") == {"out/inner/one": b"one"}
