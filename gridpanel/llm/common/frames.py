@@ -1,13 +1,27 @@
-"""Column expressions and join hints for the corpus operators."""
+"""Column expressions, join hints and working tables for the corpus operators."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridpanel.sources.scratch import materialized
+
 # A few numbers a row make this some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+type Store = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def working_tables() -> Iterator[Store]:
+    """Give a function that stores a frame in the shared folder until the block ends."""
+    with ExitStack() as stack:
+        yield lambda df: stack.enter_context(materialized(df))
+
 
 def whole_text(column: Column | str) -> Column:
     """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""

@@ -47,14 +47,14 @@ def text_function(
 ) -> Callable[..., Column]:
     """An Arrow UDF that calls ``compute`` on slices of its arguments, the first being texts."""
 
-    def sliced(batches):
+    def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in _slices(columns[0], slice_bytes):
                 yield compute(*(column[rows] for column in columns))
 
     sliced.__name__ = compute.__name__
-    return F.arrow_udf(sliced, returns, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(sliced, returns)
 
 
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:

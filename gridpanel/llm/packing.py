@@ -82,7 +82,7 @@ def pack_documents(
     encoder = shared_encoder(docs, text_column, tokenizer_path, Lookup(), keep_ids=True)
     run_starts = _run_starts(texts, packing.run_bytes)
 
-    def run_of(ids):
+    def run_of(ids: pa.Array) -> pa.Array:
         known = ids.fill_null(np.iinfo(np.int64).min).to_numpy()
         return pa.array(np.searchsorted(run_starts, known, "right"), pa.int32())
 

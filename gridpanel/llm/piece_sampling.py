@@ -115,7 +115,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_column: str = "piece_ids
     vocabulary = Vocabulary.load(model_path)
     surfaces, prefix = pa.array([*vocabulary.surfaces, b""]), vocabulary.prefix
 
-    def spelled(batches):
+    def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         nothing = len(surfaces) - 1
         for lists in batches:
             offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
@@ -127,7 +127,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_column: str = "piece_ids
                 trimmed = pc.binary_replace_slice(texts, 0, len(prefix), b"")
                 yield pc.if_else(pc.starts_with(texts, prefix), trimmed, texts)
 
-    spell = F.arrow_udf(spelled, "binary", F.ArrowUDFType.SCALAR_ITER)
+    spell = F.arrow_udf(spelled, "binary")
     return rows.withColumn("decoded", F.make_valid_utf8(spell(ids_column).cast("string")))
 
 

@@ -12,15 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.llm.common.frames import whole_text
+from gridpanel.llm.embedding_dedup import near_duplicate_vectors
+from gridpanel.llm.jaccard_join import jaccard_join
 from gridpanel.llm.language_id import LanguageModel, identify_languages, train_language_model
+from gridpanel.llm.license_scan import scan_licenses
+from gridpanel.llm.neighbours import nearest_neighbours
 from gridpanel.llm.packing import Packing, pack_documents
 from gridpanel.llm.piece_sampling import decode_pieces, sample_pieces
+from gridpanel.llm.sharding import assign_shards, shared_line_links
 from gridpanel.llm.token_counts import count_tokens
+from gridpanel.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 FOLDS = 5
+TOXIC_FROM = 0.5
+QUERY_EVERY = 100
 
 
 def sampled_segmentations(
@@ -48,6 +56,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that are linked by a cosine of at least 0.9."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -63,6 +76,50 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the place and wording of each notice."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id", F.size("notices").alias("n_notices"), "licenses", "notices"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by examples that do not include the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of equal bytes that keep equal texts, and texts with common lines, together."""
+    docs = read_table(spark, data_dir, "documents")
+    return assign_shards(docs, shared_line_links(docs), shards=8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by a Jaccard similarity of 0.85 on four words."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), threshold=0.85, shingle_words=4)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is a multiple of a hundred."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), k=10)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of some documents, with a checksum in place of their ids."""
     tokenizer_path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
@@ -82,6 +139,12 @@ def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
     return train_language_model(read_table(spark, data_dir, "documents").where(~held_out()))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def held_out() -> Column:
     """Whether a document is in the fifth from which no model may learn."""
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
