@@ -6,16 +6,20 @@ coefficients describe replacing fossil generation. A model that cannot be fitted
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridpanel.datasets import COUNTRY_MONTH, INTENSITY
 from gridpanel.functions.dates import period_label
+from gridpanel.functions.distributions import f_p_value
 from gridpanel.functions.measures import accuracy
 from gridpanel.operators import fixed_effects
+from gridpanel.operators.entity_inference import TEST_COLUMNS, entity_tests
 from gridpanel.operators.fixed_effects import Design, Fit, fit_fixed_effects
 from gridpanel.operators.rows import small_table
 from gridpanel.settings import DEFAULTS, Settings
@@ -42,6 +46,13 @@ DIAGNOSTICS_SCHEMA = """
     f_statistic double, log_likelihood double, aic double, bic double, durbin_watson double,
     skewness double, kurtosis double, jarque_bera double, omnibus double
 """
+MODEL_TESTS_SCHEMA = """
+    observations bigint, parameters bigint, r_squared double, adj_r_squared double,
+    f_statistic double, f_df1 bigint, f_df2 bigint, f_p_value double, log_likelihood double,
+    aic double, bic double, durbin_watson double, skewness double, kurtosis double,
+    jarque_bera double, jarque_bera_p_value double, omnibus double, omnibus_p_value double,
+    condition_number double
+"""
 CONDITION_SCHEMA = """
     observations bigint, parameters bigint,
     largest_singular_value double, smallest_singular_value double, condition_number double
@@ -92,6 +103,36 @@ class Regression:
         figures = [fixed_effects.diagnostics(self.rows, self.fit, "month")] if self.fit else []
         return self._table([tuple(row.values()) for row in figures], DIAGNOSTICS_SCHEMA)
 
+    def country_tests(self, lags: int | None = None) -> DataFrame:
+        """Tests of the intercept and of each country's term; with ``lags``, under robust errors."""
+        if self.fit is None:
+            return self._table([], f"country_code string, {TEST_COLUMNS}")
+        return entity_tests(self.rows, self.fit, lags).replace("entity", "country", "term")
+
+    def model_tests(self, lags: int | None = None) -> DataFrame:
+        """The diagnostics with their p-values and the condition number.
+
+        With ``lags`` the F test is the robust Wald test of the slopes alone, and Durbin-Watson
+        takes the rows month by month, as the robust errors do.
+        """
+        if (fit := self.fit) is None:
+            return self._table([], MODEL_TESTS_SCHEMA)
+        figures = fixed_effects.diagnostics(self.rows, fit, "month", period_first=lags is not None)
+        degrees = fit.parameters - 1, fit.degrees_of_freedom
+        if lags is not None:
+            figures["f_statistic"] = fit.robust_f_statistic(lags)
+            degrees = len(self.design.terms), len(fit.periods) - 1
+        figures["f_df1"], figures["f_df2"] = degrees
+        if figures["f_statistic"] is not None and all(degrees):
+            figures["f_p_value"] = f_p_value(figures["f_statistic"], *degrees)
+        for name in ("jarque_bera", "omnibus"):
+            if figures[name] is not None:
+                figures[f"{name}_p_value"] = math.exp(-figures[name] / 2)
+        largest, smallest = fixed_effects.extreme_singular_values(self.rows, fit)
+        figures["condition_number"] = largest / smallest
+        names = StructType.fromDDL(MODEL_TESTS_SCHEMA).names
+        return self._table([tuple(map(figures.get, names))], MODEL_TESTS_SCHEMA)
+
     def condition_number(self) -> DataFrame:
         """One row on how close the design, with all its country indicators, is to collinear."""
         if self.fit is None:

@@ -5,6 +5,10 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
+from gridpanel.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # From here on Student's t and the normal distribution agree to about eight digits.
 NORMAL_DEGREES = 1e8
 
@@ -18,10 +22,15 @@ def student_p_value(t: float, degrees: float) -> float:
     """The two-sided tail probability of Student's t. Infinite degrees give the normal one."""
     if degrees >= NORMAL_DEGREES:
         return normal_p_value(t)
-    ratio = t * t / degrees
-    if ratio == 0 or math.isinf(ratio):
-        return float(ratio == 0)
-    a, b = degrees / 2, 0.5
+    return f_p_value(t * t, 1, degrees)
+
+
+def f_p_value(f: float, numerator_degrees: float, denominator_degrees: float) -> float:
+    """The upper tail probability of the F distribution."""
+    ratio = f * numerator_degrees / denominator_degrees
+    if ratio <= 0 or math.isinf(ratio):
+        return float(ratio <= 0)
+    a, b = denominator_degrees / 2, numerator_degrees / 2
     x, complement = 1 / (1 + ratio), ratio / (1 + ratio)
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
     density = math.exp(b * math.log(complement) - a * math.log1p(ratio) - log_beta)

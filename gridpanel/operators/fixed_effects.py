@@ -77,12 +77,31 @@ class Fit:
 
         These hold under correlation across entities, and over time up to ``lags`` periods.
         """
+        return self._table(self.robust_covariance(lags), math.inf)
+
+    @cached_property
+    def influence(self) -> np.ndarray:
+        """How far the residuals of each period pull each coefficient, by term and period."""
         scores = self.moments[:, :-1] @ np.append(-self.coefficients, 1)
-        influence = np.linalg.solve(self.gram, scores.T)
+        return np.linalg.solve(self.gram, scores.T)
+
+    def robust_kernel(self, lags: int) -> np.ndarray:
+        """The Bartlett weight of each pair of periods, with the correction for small samples."""
         bartlett = np.maximum(0, 1 - np.abs(self.periods - self.periods[:, None]) / (lags + 1))
         count = len(self.periods)
         small_sample = count / max(count - 1, 1) * (self.observations - 1) / self.degrees_of_freedom
-        return self._table(small_sample * influence @ bartlett @ influence.T, math.inf)
+        return small_sample * bartlett
+
+    def robust_covariance(self, lags: int) -> np.ndarray:
+        return self.influence @ self.robust_kernel(lags) @ self.influence.T
+
+    def robust_f_statistic(self, lags: int) -> float | None:
+        """The Wald test, per term, of all slopes being 0; None for a singular covariance."""
+        covariance = self.robust_covariance(lags)
+        if not _has_full_rank(covariance):
+            return None
+        wald = self.coefficients @ np.linalg.solve(covariance, self.coefficients)
+        return float(wald) / len(self.design.terms)
 
     def prediction(self, was_fitted: Column) -> Column:
         """The model's value, on rows that include those for which ``was_fitted`` holds.
@@ -122,12 +141,7 @@ def fit_fixed_effects(rows: DataFrame, design: Design) -> Fit | None:
     periods, moments = map(np.array, zip(*sorted(by_period.items()), strict=True))
     observations, entities = map(int, moments[:, 0, :2].sum(axis=0))
     fit = Fit(design, observations, entities, periods.ravel(), moments[:, 2:, 2:])
-
-    spread = fit.gram.diagonal()
-    if not spread.all():
-        return None
-    correlations = fit.gram / np.sqrt(np.outer(spread, spread))
-    return fit if np.linalg.eigvalsh(correlations)[0] > SMALLEST_EIGENVALUE else None
+    return fit if _has_full_rank(fit.gram) else None
 
 
 def entity_effects(rows: DataFrame, fit: Fit) -> DataFrame:
@@ -154,10 +168,13 @@ def entity_effects(rows: DataFrame, fit: Fit) -> DataFrame:
     )
 
 
-def diagnostics(rows: DataFrame, fit: Fit, time: str) -> dict[str, float | None]:
+def diagnostics(
+    rows: DataFrame, fit: Fit, time: str, period_first: bool = False
+) -> dict[str, float | None]:
     """Goodness of fit, information criteria, autocorrelation and normality of the residuals.
 
-    For Durbin-Watson the rows are ordered by entity and ``time``. Undefined values are None.
+    For Durbin-Watson the rows are ordered by entity and ``time``, and with ``period_first`` by
+    period before those. Undefined values are None.
     """
     design = fit.design
     residuals = rows.withColumn("residual", F.col(design.target) - fit.prediction(F.lit(True)))
@@ -168,7 +185,8 @@ def diagnostics(rows: DataFrame, fit: Fit, time: str) -> dict[str, float | None]
         F.kurtosis("residual") + 3,
     )
     sse, sst, skewness, kurtosis = np.array(summary.collect()[0], float)
-    steps = sum_of_squared_steps(residuals, design.entity, time, "residual")
+    series = F.struct(design.period, design.entity) if period_first else F.col(design.entity)
+    steps = sum_of_squared_steps(residuals.withColumn("series", series), "series", time, "residual")
     n, k = fit.observations, fit.parameters
     with np.errstate(all="ignore"):
         log_likelihood = -n / 2 * (np.log(2 * np.pi * sse / n) + 1)
@@ -232,3 +250,11 @@ def _entity_means(rows: DataFrame, design: Design) -> tuple[DataFrame, Row]:
     averages = [F.expr(f"avg(`{name}`) as `{name}`") for name in (*design.terms, design.target)]
     entities = rows.groupBy(design.entity).agg(F.count("*").alias("observations"), *averages)
     return entities, entities.orderBy(design.entity).first()
+
+
+def _has_full_rank(covariance: np.ndarray) -> bool:
+    spread = covariance.diagonal()
+    if (spread <= 0).any():
+        return False
+    correlations = covariance / np.sqrt(np.outer(spread, spread))
+    return np.linalg.eigvalsh(correlations)[0] > SMALLEST_EIGENVALUE

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.analysis import regressions
-from gridpanel.analysis.regressions import EMISSIONS_DESIGN, Regression, regression_rows
+from gridpanel.analysis.regressions import (
+    EMISSIONS_DESIGN,
+    ROBUST_LAGS,
+    Regression,
+    regression_rows,
+)
+from gridpanel.operators.rows import stack
 from gridpanel.plans import shared
+from gridpanel.session import concurrently
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources.scratch import materialize
 
@@ -52,6 +61,20 @@ def design_condition_number(
     return Regression(materialize(_rows(spark, data_dir, settings))).condition_number()
 
 
+def country_term_inference(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test the intercept and every country's term in the intensity and emissions regressions."""
+    return _for_each_fit(spark, data_dir, settings, Regression.country_tests)
+
+
+def regression_model_tests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test the intensity and emissions regressions for joint significance and normal residuals."""
+    return _for_each_fit(spark, data_dir, settings, Regression.model_tests)
+
+
 def holdout_predictions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -66,3 +89,23 @@ def holdout_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def _rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return regression_rows(shared.panel(spark, data_dir, settings))
+
+
+def _for_each_fit(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    report: Callable[[Regression, int | None], DataFrame],
+) -> DataFrame:
+    """Stack a report on the classical fit and the two robust ones, each named after its plan."""
+    panel = materialize(shared.panel(spark, data_dir, settings).where("in_complete_years"))
+    intensity = Regression(regression_rows(panel))
+    emissions = Regression(regression_rows(panel, EMISSIONS_DESIGN), EMISSIONS_DESIGN)
+    concurrently(spark, lambda regression: regression.fit, (intensity, emissions))
+    fits = {
+        "intensity_regression": (intensity, None),
+        "intensity_robust_errors": (intensity, ROBUST_LAGS),
+        "emissions_robust_errors": (emissions, ROBUST_LAGS),
+    }
+    reports = concurrently(spark, lambda name: report(*fits[name]), fits)
+    return stack(dict(zip(fits, reports, strict=True)), "fit")

@@ -17,7 +17,12 @@ from gridpanel.analysis.regressions import (
     Regression,
     regression_rows,
 )
-from gridpanel.functions.distributions import critical_value, omnibus_statistic, student_p_value
+from gridpanel.functions.distributions import (
+    critical_value,
+    f_p_value,
+    omnibus_statistic,
+    student_p_value,
+)
 from gridpanel.operators.fixed_effects import Design, fit_fixed_effects
 from gridpanel.plans import regressions as plans
 from gridpanel.settings import DEFAULTS
@@ -45,11 +50,14 @@ class Dense:
         self.errors = np.sqrt(self.bread.diagonal() * self.sse / (self.n - self.k))
 
     def robust_errors(self):
+        return np.sqrt(self.robust_covariance().diagonal()[: self.terms])
+
+    def robust_covariance(self):
         time, scores = self.rows.time_index.to_numpy(), self.x * self.residuals[:, None]
         meat = scores.T @ np.maximum(0, 1 - abs(time - time[:, None]) / 13) @ scores
         periods = len(set(time))
         factor = periods / (periods - 1) * (self.n - 1) / (self.n - self.k)
-        return np.sqrt((factor * self.bread @ meat @ self.bread).diagonal()[: self.terms])
+        return factor * self.bread @ meat @ self.bread
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +109,67 @@ def test_country_effects_equal_the_indicators(spark, odd_dir, panel):
     assert_allclose(effects.std_error, [np.nan, *dense.errors[15:]], 1e-8)
 
 
+FITS = {
+    "intensity_regression": INTENSITY_DESIGN,
+    "intensity_robust_errors": INTENSITY_DESIGN,
+    "emissions_robust_errors": EMISSIONS_DESIGN,
+}
+
+
+def test_country_terms_are_tested_as_in_the_dense_design(spark, odd_dir, panel):
+    found = plans.country_term_inference(spark, odd_dir).toPandas().sort_values("country_code")
+    for fit, design in FITS.items():
+        dense, table = Dense(panel, design), found[found.fit == fit]
+        errors, degrees = dense.errors, dense.n - dense.k
+        if "robust" in fit:
+            errors, degrees = np.sqrt(dense.robust_covariance().diagonal()), math.inf
+        values, errors = dense.beta[dense.terms :], errors[dense.terms :]
+        assert list(table.country_code) == dense.codes and table.observations.sum() == dense.n
+        assert list(table.term) == ["intercept"] + ["country"] * (len(table) - 1)
+        assert_allclose(table.coefficient, values, 1e-7, 1e-9)
+        assert_allclose(table.std_error, errors, 1e-7)
+        assert_allclose(table.p_value, [student_p_value(t, degrees) for t in values / errors], 1e-5)
+        assert_allclose(table.ci_low, values - critical_value(degrees) * errors, 1e-7, 1e-9)
+
+
+def test_model_tests_equal_those_of_the_dense_design(spark, odd_dir, panel):
+    found = {row.fit: row for row in plans.regression_model_tests(spark, odd_dir).collect()}
+    for fit, design in FITS.items():
+        dense, row = Dense(panel, design), found[fit]
+        e, q, r_squared = dense.residuals, dense.terms, 1 - dense.sse / (dense.n * dense.y.var())
+        degrees = dense.k - 1, dense.n - dense.k
+        f = r_squared / (1 - r_squared) * degrees[1] / degrees[0]
+        if "robust" in fit:
+            e = e[np.argsort(dense.rows.time_index, kind="stable")]
+            slopes = dense.beta[:q]
+            f = slopes @ np.linalg.solve(dense.robust_covariance()[:q, :q], slopes) / q
+            degrees = q, dense.rows.time_index.nunique() - 1
+        assert (row.f_df1, row.f_df2) == degrees
+        assert_allclose(
+            [row.r_squared, row.f_statistic, row.durbin_watson, row.condition_number],
+            [r_squared, f, np.sum(np.diff(e) ** 2) / dense.sse, np.linalg.cond(dense.x)],
+            1e-6,
+        )
+        assert_allclose(
+            [row.f_p_value, row.jarque_bera_p_value, row.omnibus_p_value],
+            [f_p_value(f, *degrees), np.exp(-row.jarque_bera / 2), np.exp(-row.omnibus / 2)],
+            1e-4,
+        )
+
+
+@pytest.mark.parametrize(
+    ("f", "degrees", "tail"),
+    [
+        (3.325835, (5, 10), 0.05),
+        (2.191504, (15, 120), 0.01),
+        (50, (2, 40), 3.5**-20),
+        (1, (9e4, 9e4), 0.5),
+    ],
+)
+def test_f_tail_matches_the_printed_tables_and_closed_forms(f, degrees, tail):
+    assert f_p_value(f, *degrees) == pytest.approx(tail, rel=1e-4, abs=0)
+
+
 def test_diagnostics(spark, odd_dir, panel):
     dense = Dense(panel)
     n, k, e = dense.n, dense.k, dense.residuals
