@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.operators.rows import shuffle_partitions, small_table
+from gridpanel.operators.rows import shuffle_partitions, small_table, union_all
+from gridpanel.sources.scratch import materialize
 
 ROWS_PER_CELL = 1_000_000
-MAX_CELLS_PER_KEY = 4096
-# Only this many keys are salted, which bounds what is broadcast. Any other key yields less
-# than a thousandth of the result, and is joined whole.
-MAX_SALTED_KEYS = 1000
+# The grids of up to this many hot keys are broadcast; more are stored and joined by shuffle.
+MAX_BROADCAST_GRIDS = 10_000
 
 
 def left_join_all(left: DataFrame, others: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
@@ -25,68 +24,71 @@ def left_join_all(left: DataFrame, others: Sequence[DataFrame], key: Sequence[st
 
 def salted_left_join(
     left: DataFrame,
-    right: DataFrame,
-    lookups: Sequence[DataFrame],
+    rights: Sequence[DataFrame],
     key: Sequence[str],
     rows_per_cell: int = ROWS_PER_CELL,
 ) -> DataFrame:
-    """``left`` left-joined with the ``lookups`` and ``right``, whose keys may repeat freely.
+    """``left`` left-joined with all ``rights``, where a key may repeat freely on any side.
 
-    Adaptive execution cannot split the right side of a left join, so the keys of ``left``
-    and ``right`` are counted first. A key that would yield over ``rows_per_cell`` rows gets a
-    grid of cells: each left row goes to one row of the grid and each right row to one
-    column, so that any two meet exactly once. The lookups, which are aggregates with few
-    rows per key, go to every cell. Without such keys this is the plain join.
+    Adaptive execution cannot split the right side of a left join, so the keys of all sides are
+    counted first, which reads each side once more. A key that would yield over ``rows_per_cell``
+    rows gets a grid with an axis for each side. A row goes to one place on its own axis and to
+    all places on the others, so that any combination meets in exactly one cell. Without such keys
+    this is the plain join. Right rows with a null key match nothing and are never shuffled.
     """
-    matchable = right.dropna(subset=list(key))
-    grids = _grids(left, matchable, key, rows_per_cell)
+    sides = [left, *(right.dropna(subset=list(key)) for right in rights)]
+    grids = _grids(sides, key, rows_per_cell)
     if grids is None:
-        return left_join_all(left, [*lookups, matchable], key)
+        return left_join_all(left, sides[1:], key)
 
-    height, width = F.coalesce("height", F.lit(1)), F.coalesce("width", F.lit(1))
-    last_cell = height * width - 1
-    row_start = F.pmod("ticket", height) * width
+    cell = [f"place_{axis}" for axis in range(len(sides))]
+    matched = [f"matched_{axis}" for axis in range(len(sides))]
 
-    def in_cells(df: DataFrame, cells: Column) -> DataFrame:
+    def in_cells(own: int) -> DataFrame:
         same_key = [F.col(name).eqNullSafe(F.col(f"hot_{name}")) for name in key]
-        return df.join(F.broadcast(grids), same_key, "left").withColumn("cell", F.explode(cells))
-
-    rows = in_cells(_with_ticket(left), F.sequence(row_start, row_start + width - 1))
-    columns = in_cells(
-        _with_ticket(matchable), F.sequence(F.pmod("ticket", width), last_cell, width)
+        rows = _with_ticket(sides[own]).join(grids, same_key, "left")
+        for axis, name in enumerate(cell):
+            everywhere = F.explode(F.sequence(F.lit(0), _extent(axis) - 1))
+            place = F.pmod("ticket", _extent(axis)) if axis == own else everywhere
+            rows = rows.withColumn(name, place)
+        note = F.lit(True).alias(matched[own]) if own else F.col("extents")
+        return rows.select(*sides[own].columns, *cell, note)
+
+    spread, *others = map(in_cells, range(len(sides)))
+    spread = spread.repartition(shuffle_partitions(left), *key, *cell)
+    joined = left_join_all(spread, others, [*key, *cell])
+    # An axis longer than 1 has rows, so a cell that drew none of them must not yield a null match.
+    for axis in range(1, len(sides)):
+        joined = joined.where(F.col(matched[axis]) | (_extent(axis) == 1))
+    return joined.drop(*cell, *matched, "extents")
+
+
+def _extent(axis: int) -> Column:
+    return F.coalesce(F.col("extents")[axis], F.lit(1))
+
+
+def _grids(sides: Sequence[DataFrame], key: Sequence[str], rows_per_cell: int) -> DataFrame | None:
+    """The ``extents`` of the grid of each hot key, or None if no key is hot."""
+    keys = union_all(
+        side.select(*key, F.lit(axis).alias("axis")) for axis, side in enumerate(sides)
     )
-    sides = [
-        in_cells(df, F.sequence(F.lit(0), last_cell)).select(*df.columns, "cell") for df in lookups
-    ]
-    sides.append(columns.select(*right.columns, "cell", F.lit(True).alias("matched")))
-    spread = rows.select(*left.columns, "cell", width.alias("width"))
-    spread = spread.repartition(shuffle_partitions(left), *key, "cell")
-    # A grid wider than 1 has right rows, so a cell that drew none must not yield a null match.
-    joined = left_join_all(spread, sides, [*key, "cell"]).where("matched or width = 1")
-    return joined.drop("cell", "width", "matched")
-
-
-def _grids(
-    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_cell: int
-) -> DataFrame | None:
-    """The ``height`` and ``width`` of the grid of each hot key, or None if no key is hot."""
-    hot_key = [F.col(name).alias(f"hot_{name}") for name in key]
-    sides = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))
-    result_rows = F.col("height").cast("double") * F.col("width")
-    sizes = (
-        sides.groupBy(*hot_key)
-        .agg(
-            F.count_if("is_left").alias("height"),
-            F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("width"),
-        )
-        .where(result_rows > rows_per_cell)
+    counts = [F.greatest(F.count_if(F.col("axis") == n), F.lit(1.0)) for n in range(len(sides))]
+    hot = (
+        keys.groupBy(*(F.col(name).alias(f"hot_{name}") for name in key))
+        .agg(F.array(*counts).alias("counts"), reduce(operator.mul, counts).alias("result_rows"))
+        .where(F.col("result_rows") > rows_per_cell)
     )
-    grids = []
-    for *values, lefts, rights in sizes.orderBy(result_rows.desc()).take(MAX_SALTED_KEYS):
-        cells = min(math.ceil(lefts * rights / rows_per_cell), MAX_CELLS_PER_KEY)
-        height = min(math.ceil(math.sqrt(cells * lefts / rights)), cells)
-        grids.append((*values, height, min(math.ceil(cells / height), rights)))
-    return small_table(left.sparkSession, grids, sizes.schema) if grids else None
+    # Small sides go to every cell whole, and the large ones share the rest of its room equally.
+    room = F.lit(float(rows_per_cell))
+    for place in range(len(sides) - 1):
+        room /= F.least(F.sort_array("counts")[place], F.pow(room, 1 / (len(sides) - place)))
+    extents = F.transform("counts", lambda count: F.ceil(count / room))
+    grids = hot.withColumn("extents", extents).drop("counts", "result_rows")
+
+    first = grids.take(MAX_BROADCAST_GRIDS + 1)
+    if len(first) > MAX_BROADCAST_GRIDS:
+        return materialize(grids)
+    return F.broadcast(small_table(grids.sparkSession, first, grids.schema)) if first else None
 
 
 def _with_ticket(df: DataFrame) -> DataFrame:

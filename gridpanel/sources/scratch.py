@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.sources.files import Location
 
+# Computes a frame once, and returns it as read back from storage.
+type Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -19,7 +22,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         system_temp = Location.of(spark, f"file:{tempfile.gettempdir()}")
         folder = system_temp.temporary_child("gridpanel").uri
@@ -51,6 +54,13 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(df, folder)
 
 
+@contextmanager
+def working_tables() -> Iterator[Store]:
+    """Give a ``materialize`` whose tables all last until the block ends."""
+    with ExitStack() as stack:
+        yield lambda df: stack.enter_context(materialized(df))
+
+
 def _write_and_read(df: DataFrame, folder: Location) -> DataFrame:
     df.write.parquet((folder / "rows").uri)
     return df.sparkSession.read.schema(df.schema).parquet((folder / "rows").uri)

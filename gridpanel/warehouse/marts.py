@@ -20,7 +20,9 @@ from gridpanel.functions.dates import period_label, year_month
 from gridpanel.functions.measures import percent
 from gridpanel.operators.joins import salted_left_join
 from gridpanel.operators.ordering import previous_values
+from gridpanel.session import concurrently
 from gridpanel.settings import DEFAULTS, Settings
+from gridpanel.sources.scratch import Store, materialize
 from gridpanel.warehouse.rollups import (
     ROLLUP_KEY,
     SOURCE_GROUPS,
@@ -81,10 +83,15 @@ EVALUATION_SPLITS = ("Training history", "Validation", "Final test")
 FORECAST_METHOD = "Previous-month persistence"
 
 
-def monthly_fact(staged: Mapping[Dataset, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
-    """The fact, straight from the staging models."""
-    generation = generation_rollup(staged[GENERATION], settings)
-    emissions = emissions_rollup(staged[EMISSIONS], settings)
+def monthly_fact(
+    staged: Mapping[Dataset, DataFrame], settings: Settings = DEFAULTS, store: Store = materialize
+) -> DataFrame:
+    """The fact, from the staging models. The rollups are computed once for the join's two reads."""
+    rollups = [
+        generation_rollup(staged[GENERATION], settings),
+        emissions_rollup(staged[EMISSIONS], settings),
+    ]
+    generation, emissions = concurrently(staged[DEMAND].sparkSession, store, rollups)
     return join_fact(staged[DEMAND], staged[CARBON_INTENSITY], generation, emissions)
 
 
@@ -96,12 +103,12 @@ def join_fact(
     Demand decides which rows exist. Measures without a match are null, and a repeated key
     gives a row for each combination: nothing is deduplicated behind the assertions' back.
     """
-    measures = salted_left_join(
-        demand.select(*ROLLUP_KEY, DEMAND.reading),
+    rights = [
+        generation.drop("country_name"),
+        emissions.drop("country_name"),
         intensity.select(*COUNTRY_MONTH, INTENSITY),
-        [generation.drop("country_name"), emissions.drop("country_name")],
-        COUNTRY_MONTH,
-    )
+    ]
+    measures = salted_left_join(demand.select(*ROLLUP_KEY, DEMAND.reading), rights, COUNTRY_MONTH)
     return with_indicators(measures)
 
 

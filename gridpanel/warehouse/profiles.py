@@ -12,6 +12,7 @@ from gridpanel.functions.dates import month_number
 from gridpanel.operators.rows import small_table, stack, union_all
 from gridpanel.session import together
 from gridpanel.sources.files import Location
+from gridpanel.sources.scratch import materialized
 from gridpanel.sources.tables import Table
 
 RAW_REPORTS = ("raw_findings", "raw_country_status", "raw_date_coverage")
@@ -41,32 +42,39 @@ def date_coverage(records: DataFrame) -> DataFrame:
     )
 
 
-def country_status(records: DataFrame, expected: DataFrame) -> DataFrame:
-    """Label each dataset's codes present, missing or unexpected, and count their rows."""
-    seen = records.select("dataset", "entity_code", F.lit(True).alias("is_record"))
-    wanted = expected.select(F.explode(F.lit(list(DATASET_NAMES))), "entity_code", F.lit(False))
+def country_status(records: DataFrame, expected: DataFrame, rows: str = "1L") -> DataFrame:
+    """Label each dataset's codes present, missing or unexpected, and count their rows.
+
+    ``rows`` is a SQL expression for the number of rows that each record stands for.
+    """
+    seen = records.selectExpr("dataset", "entity_code", f"{rows} as rows")
+    wanted = expected.select(F.explode(F.lit(list(DATASET_NAMES))), "entity_code", F.lit(0))
     status = (
-        F.when(F.bool_and("is_record"), "unexpected")
-        .when(F.bool_or("is_record"), "present")
+        F.when(F.min("rows") > 0, "unexpected")
+        .when(F.max("rows") > 0, "present")
         .otherwise("missing")
     )
     return (
         seen.where("entity_code is not null")
         .union(wanted)
         .groupBy("dataset", "entity_code")
-        .agg(status.alias("status"), F.count_if("is_record").alias("row_count"))
+        .agg(status.alias("status"), F.sum("rows").alias("row_count"))
     )
 
 
 def validate_raw(records: DataFrame, expected: DataFrame, folder: Location) -> DataFrame:
-    """Store the findings, country lists and date coverage of raw records; return the findings."""
+    """Store the findings, country lists and date coverage of raw records; return the findings.
+
+    The records are scanned once, into a summary by code and date that answers all three.
+    """
     findings, statuses, coverage = (Table(folder / name) for name in RAW_REPORTS)
+    with materialized(_summary(records)) as summary:
 
-    def report() -> DataFrame:
-        stored = statuses.replace(country_status(records, expected))
-        return findings.replace(_findings(records, stored))
+        def report() -> DataFrame:
+            stored = statuses.replace(country_status(summary, expected, "row_count"))
+            return findings.replace(_findings(summary, stored))
 
-    return together(folder.spark, report, lambda: coverage.replace(date_coverage(records)))[0]
+        return together(folder.spark, report, lambda: coverage.replace(date_coverage(summary)))[0]
 
 
 def sketch_profile(records: DataFrame) -> DataFrame:
@@ -134,20 +142,28 @@ def _null_cells(df: DataFrame) -> str:
     return " + ".join(f"(count(*) - count(`{name}`))" for name in df.columns)
 
 
-def _column_figures(records: DataFrame) -> DataFrame:
-    """Per dataset, the rows, the nulls of each column and the range of each measure."""
+def _summary(records: DataFrame) -> DataFrame:
+    """Per dataset, code and date: rows, repeated keys, nulls and the range of each measure."""
     measures = ("reading", "share_pct")
     columns = ("entity", "entity_code", "date", "series", *measures)
-    figures = [f"count_if({name} is null) as {name}_nulls" for name in columns]
+    figures = ["count(*) as row_count", *(f"count_if({c} is null) as {c}_nulls" for c in columns)]
     for name in measures:
         figures += [f"min({name}) as {name}_minimum", f"max({name}) as {name}_maximum"]
-    return records.groupBy("dataset").agg(F.count("*").alias("row_count"), *map(F.expr, figures))
+    keys = records.groupBy("dataset", "entity_code", "date", "series").agg(*map(F.expr, figures))
+    keys = keys.withColumn("duplicate_key_groups", F.expr("int(row_count > 1)"))
+    return _combined(keys.drop("series"), "dataset", "entity_code", "date")
+
+
+def _combined(figures: DataFrame, *by: str) -> DataFrame:
+    """The figures of larger groups: extremes of the extremes, and sums of the counts."""
+    combine = {"minimum": "min", "maximum": "max"}
+    names = (name for name in figures.columns if name not in by)
+    totals = (f"{combine.get(name.rpartition('_')[2], 'sum')}({name}) as {name}" for name in names)
+    return figures.groupBy(*by).agg(*map(F.expr, totals))
 
 
-def _findings(records: DataFrame, statuses: DataFrame) -> DataFrame:
+def _findings(summary: DataFrame, statuses: DataFrame) -> DataFrame:
     """One row per dataset, check and column."""
-    keys = records.groupBy("dataset", "entity_code", "date", "series").count()
-    repeats = keys.groupBy("dataset").agg(F.expr("count_if(count > 1) as duplicate_key_groups"))
     countries = statuses.groupBy("dataset").agg(
         F.expr("count_if(status != 'missing') as countries"),
         F.expr("count_if(status = 'missing') as missing_countries"),
@@ -155,10 +171,10 @@ def _findings(records: DataFrame, statuses: DataFrame) -> DataFrame:
     )
     found = union_all(
         figures.unpivot("dataset", None, "figure", "finding")
-        for figures in (_column_figures(records), repeats, countries)
+        for figures in (_combined(summary.drop("entity_code", "date"), "dataset"), countries)
     )
     checks = small_table(
-        records.sparkSession,
+        summary.sparkSession,
         [(dataset.name, *check) for dataset in DATASETS for check in _checks(dataset)],
         "dataset string, check_name string, column_name string, figure string, if_empty double",
     )

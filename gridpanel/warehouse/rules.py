@@ -74,7 +74,7 @@ def forecast_mismatches(tables: Tables) -> DataFrame:
     A forecast row is held against every fact row of its key, and listed for each that it fails.
     """
     forecast, expected = map(materialize, _forecast_and_expectation(tables))
-    pairs = salted_left_join(forecast, expected, [], COUNTRY_MONTH).where(~_agrees())
+    pairs = salted_left_join(forecast, [expected], COUNTRY_MONTH).where(~_agrees())
     copies = F.col("copies") * F.coalesce("fact_rows", F.lit(1))
     return repeat_copies(pairs.withColumn("copies", copies).drop("fact_rows"))
 

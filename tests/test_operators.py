@@ -107,20 +107,35 @@ def test_salted_join_equals_a_plain_one(spark, lefts, rights, lookups):
         for name, rows in (("l", lefts), ("r", rights), ("extra", lookups))
     )
     expected = left.join(lookup, "k", "left").join(right, "k", "left")
-    assert bag(salted_left_join(left, right, [lookup], ["k"], rows_per_cell=3)) == bag(expected)
+    assert bag(salted_left_join(left, [lookup, right], ["k"], rows_per_cell=3)) == bag(expected)
 
 
-@pytest.mark.parametrize("hot_side", [0, 1])
+@pytest.mark.parametrize("hot_side", [0, 1, 2])
 def test_salted_join_spreads_copies_of_one_row_evenly(spark, hot_side):
-    sides = [spark.range(100).selectExpr("id as k", f"1 as {name}") for name in "lr"]
+    sides = [spark.range(100).selectExpr("id as k", f"1 as {name}") for name in "lmr"]
     sides[hot_side] = sides[hot_side].union(
         spark.range(50_000, numPartitions=1).selectExpr("7L", "1")
     )
-    joined = salted_left_join(*sides, [], ["k"], rows_per_cell=200)
+    joined = salted_left_join(sides[0], sides[1:], ["k"], rows_per_cell=200)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 50_100 and max(sizes) < 10_000
 
 
+def test_salted_join_splits_more_hot_keys_than_it_may_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("gridpanel.operators.joins.MAX_BROADCAST_GRIDS", 2)
+    left, right = (spark.range(300).selectExpr("id % 5 as k", f"id as {name}") for name in "lr")
+    joined = salted_left_join(left, [right], ["k"], rows_per_cell=100)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("k")
+    spread = tasks.agg(F.count_distinct("l", "r"), F.count("*"), F.count_distinct("task") > 4)
+    assert bag(spread.drop("k")) == {(3600, 3600, True): 5}
+
+
+def test_null_keys_of_the_right_sides_are_dropped_before_the_shuffle(spark, capsys):
+    left, *rights = (spark.range(9).selectExpr("nullif(id, 3) as k", f"1 as {n}") for n in "lmr")
+    salted_left_join(left, rights, ["k"]).explain()
+    assert capsys.readouterr().out.count("Filter atleastnnonnulls") == 2
+
+
 def test_counting_and_repeating_copies_is_a_round_trip(spark):
     rows = small_table(spark, [("a",)] * 11 + [(None,)] * 3 + [("b",)], "x string")
     assert bag(repeat_copies(count_copies(rows), chunk=3)) == bag(rows)
