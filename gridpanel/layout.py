@@ -5,3 +5,4 @@ WAREHOUSE = "warehouse"
 EXPORTS = "exports"
 TRANSITION_STUDY = "transition_study"
 FORECASTING_STUDY = "forecasting_study"
+FORECAST_MODEL = "forecast_model"
