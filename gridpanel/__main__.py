@@ -38,7 +38,8 @@ class _ErrorCount(logging.Handler):
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one plan and show or write its result. The exit code is 1 if it reported a failure."""
     arguments = _parser().parse_args(argv)
-    options = {name: value for name in OPTIONS if (value := getattr(arguments, name, None))}
+    given = {name: getattr(arguments, name, None) for name in OPTIONS}
+    options = {name: value for name, value in given.items() if value is not None}
     if "settings" in options:
         options["settings"] = Settings.from_json(json.loads(Path(options["settings"]).read_bytes()))
 

@@ -23,18 +23,30 @@ def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(
-    table: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The table after any number of change sets, of which the last by ``order`` holds per key."""
-    rows = union_all([table, _versioned(changes.where(~F.col(DELETED)), order)])
-    return _not_superseded(rows, _versioned(changes, order), key).select(*table.columns)
+def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table after one change set."""
+    return merge_changes(table, changes, key).select(*table.columns)
 
 
-def newest_changes(changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Combine several change sets into one that has the same effect."""
-    versioned = _versioned(changes, order)
-    return _not_superseded(versioned, versioned, key).select(*changes.columns)
+def merge_changes(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """The rows to store after a change set, in which ``is_deleted`` may be left out.
+
+    With ``order``, the rows of a key with the highest values there hold, the new ones on a tie.
+    Those columns and the deleted rows are then stored too, so that a late change can lose to them.
+    It takes one anti join with the changed keys, so Spark can broadcast those or split a hot one.
+    """
+    sides = [stored.withColumn("is_new", F.lit(False)), changes.withColumn("is_new", F.lit(True))]
+    rows = union_all(sides).withColumn("row_version", F.struct(*order, "is_new"))
+    changed = rows.where(F.col("is_new") | (F.col(order[0]).isNotNull() if order else False))
+    newest = changed.groupBy(*key).agg(F.max("row_version"))
+    newest = newest.toDF(*(f"changed_{name}" for name in key), "newest_version")
+    same_key = " and ".join(f"`{name}` <=> `changed_{name}`" for name in key)
+    kept = rows.join(newest, F.expr(f"{same_key} and row_version < newest_version"), "left_anti")
+    if DELETED in kept.columns and not order:
+        kept = kept.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+    return kept.drop("is_new", "row_version")
 
 
 def count_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -46,16 +58,3 @@ def count_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
     )
     return counts.where("old_rows != new_rows")
-
-
-def _versioned(changes: DataFrame, order: Sequence[str]) -> DataFrame:
-    return changes.withColumn("row_version", F.struct(*order))
-
-
-def _not_superseded(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One anti join with the changed keys, so Spark can broadcast those or split a hot one."""
-    newest = changes.groupBy(*key).agg(F.max("row_version"))
-    newest = newest.toDF(*(f"changed_{name}" for name in key), "newest_version")
-    same_key = " and ".join(f"`{name}` <=> `changed_{name}`" for name in key)
-    is_older = "row_version is null or row_version < newest_version"
-    return rows.join(newest, F.expr(f"{same_key} and ({is_older})"), "left_anti")

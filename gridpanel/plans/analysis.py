@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.analysis import dashboards, panel, trends
+from gridpanel.analysis.decomposition import decompose_emissions
 from gridpanel.analysis.study import transition_study
 from gridpanel.layout import TRANSITION_STUDY
 from gridpanel.plans import shared
@@ -18,7 +19,7 @@ def energy_transition_study(
 ) -> DataFrame:
     """Run the whole study on the stored fact, store its tables, and return a country scorecard."""
     warehouse = shared.warehouse(spark, folder)
-    fact = shared.stored_fact(spark, data_dir, warehouse, settings)
+    fact = shared.stored_fact(spark, data_dir, warehouse, settings).read()
     return transition_study(fact, warehouse.parent / TRANSITION_STUDY, settings)
 
 
@@ -27,7 +28,7 @@ def analysis_panel(
 ) -> DataFrame:
     """The stored fact without repeated or incomplete keys, with calendar fields and periods."""
     fact = shared.stored_fact(spark, data_dir, shared.warehouse(spark, folder), settings)
-    return panel.panel_from_fact(fact, settings)
+    return panel.panel_from_fact(fact.read(), settings)
 
 
 def fact_table_info(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -85,6 +86,13 @@ def transition_summary(
     return trends.transition_summary(shared.panel(spark, data_dir, settings))
 
 
+def emissions_decomposition(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each country's yearly change in emissions, split into volume, mix and factor effects."""
+    return decompose_emissions(shared.source_totals(spark, data_dir, settings), settings)
+
+
 def seasonal_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

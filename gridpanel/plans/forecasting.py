@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpanel.analysis.panel import panel_from_staging
 from gridpanel.datasets import COUNTRY_MONTH, INTENSITY
-from gridpanel.forecasting import backtest, features, models
+from gridpanel.forecasting import backtest, features, models, monitoring
 from gridpanel.forecasting.backtest import BASELINES, PERSISTENCE, as_series, in_splits
 from gridpanel.forecasting.features import FINAL_TEST, TRAINING, VALIDATION
 from gridpanel.forecasting.models import BOOSTING, FOREST, LINEAR, PROBLEM
 from gridpanel.forecasting.study import forecasting_study
 from gridpanel.functions.measures import accuracy
-from gridpanel.layout import FORECASTING_STUDY
+from gridpanel.layout import FORECAST_MODEL, FORECASTING_STUDY
 from gridpanel.operators.penalised import penalised_predictions, separate_ridge_predictions
 from gridpanel.operators.trees.boosting import Boosting
 from gridpanel.operators.trees.forest import Forest
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
-from gridpanel.sources.scratch import materialize, work_folder
+from gridpanel.sources.inputs import record_revisions
+from gridpanel.sources.scratch import materialize, materialized, work_folder
 from gridpanel.sources.tables import Table
+from gridpanel.warehouse.revisions import clean_revisions, latest_revisions, revise
 
 
 def forecast_model_selection(
@@ -27,7 +30,7 @@ def forecast_model_selection(
 ) -> DataFrame:
     """Tune three model families, compare them with the baselines, and test the winner once."""
     warehouse = shared.warehouse(spark, folder)
-    fact = shared.stored_fact(spark, data_dir, warehouse, settings)
+    fact = shared.stored_fact(spark, data_dir, warehouse, settings).read()
     return forecasting_study(fact, warehouse.parent / FORECASTING_STUDY, settings)
 
 
@@ -100,6 +103,19 @@ def next_month_forecast(
     return models.next_month_forecasts(shared.panel(spark, data_dir, settings), settings)
 
 
+def forecast_monitoring(
+    spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the ridge model of the extract, and score it on the months that revisions add."""
+    model_folder = work_folder(spark, folder, "job") / FORECAST_MODEL
+    staged = shared.all_staged(spark, data_dir)
+    monitoring.store_ridge_model(panel_from_staging(staged, settings), model_folder, settings)
+    revisions = clean_revisions(record_revisions(spark, data_dir))
+    with materialized(latest_revisions(revisions).drop("versions")) as latest:
+        revised = panel_from_staging(revise(staged, latest), settings)
+        return monitoring.monitor(revised, model_folder, settings)
+
+
 def ridge_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Validation forecasts of a ridge model on the features and country indicators."""
     return as_series(LINEAR.predict(_tuning_rows(spark, data_dir, settings), models.RIDGE))

@@ -18,7 +18,7 @@ from gridpanel.sources import inputs
 from gridpanel.sources.csv_export import export_csv, read_csv
 from gridpanel.sources.delivery import DEFAULT_PREFIX, Destination, published_run_id
 from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import materialize, work_folder
+from gridpanel.sources.scratch import materialized, shared_folder, work_folder
 from gridpanel.sources.tables import Table
 from gridpanel.warehouse.build import build
 from gridpanel.warehouse.marts import FACT_SCHEMA
@@ -48,15 +48,24 @@ def monthly_refresh(
     """Land, load, validate, build, test, export and publish; return the fact as delivered.
 
     A missing dataset, a failed assertion or an empty mart is logged and gives no rows; nothing
-    is then exported or delivered. Giving the ``run_id`` of a stopped run resumes it. With a
-    ``folder`` but no ``destination``, nothing is published and the export is returned. Without
-    a ``folder`` the run is a rehearsal, which publishes inside its own working folder.
+    is then exported or delivered. The run is named after the UTC time; giving the ``run_id`` of a
+    stopped run resumes it. Without a ``destination`` nothing is published, and the export is
+    returned.
     """
     job = _monthly_job(spark, data_dir, folder, destination, prefix, settings)
-    stages = job.run(run_id or (None if folder else EXTRACT_RUN_ID))
-    if stages[-1].status != "done":
+    if job.run(run_id)[-1].status != "done":
         return small_table(spark, [], FACT_SCHEMA)
-    return job.exported(FACT, job.destination.latest if job.destination else job.folder)
+    return job.delivered(FACT) if job.destination else job.exported(FACT)
+
+
+def rehearse_monthly_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Try the whole monthly job, delivery included, in working folders that are not kept."""
+    destination = work_folder(spark, None, "published").uri
+    return monthly_refresh(
+        spark, data_dir, destination=destination, run_id=EXTRACT_RUN_ID, settings=settings
+    )
 
 
 def monthly_refresh_restart(
@@ -70,7 +79,8 @@ def monthly_refresh_restart(
     def stop() -> None:
         raise _Stop
 
-    job = _monthly_job(spark, data_dir, None, None, DEFAULT_PREFIX, settings)
+    destination = work_folder(spark, None, "published").uri
+    job = _monthly_job(spark, data_dir, None, destination, DEFAULT_PREFIX, settings)
     with suppress(_Stop):
         replace(job, after_marts=stop).run(EXTRACT_RUN_ID)
     stages = enumerate(job.run(EXTRACT_RUN_ID), start=1)
@@ -91,12 +101,12 @@ def export_marts_csv(
     root = work_folder(spark, folder, "export")
     models = build(shared.all_staged(spark, data_dir), root / WAREHOUSE, settings)
     try:
-        export_csv(models, MARTS, root / EXPORTS)
+        export = export_csv(models, MARTS, root / EXPORTS)
     except EmptyOutput as error:
         return shared.refused(
             spark, error, stack({FACT: control_totals(models[FACT])}, "mart").schema
         )
-    exported = {mart: read_csv(root / EXPORTS / mart, models[mart].schema) for mart in MARTS}
+    exported = {mart: read_csv(export / mart, models[mart].schema) for mart in MARTS}
     return stack({mart: control_totals(rows) for mart, rows in exported.items()}, "mart")
 
 
@@ -105,27 +115,31 @@ def publish_run(
     data_dir: str,
     destination: str | None = None,
     prefix: str = DEFAULT_PREFIX,
-    run_id: str = EXTRACT_RUN_ID,
-    revised_run_id: str = REVISED_RUN_ID,
+    run_id: str | None = None,
+    revised_run_id: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the marts of the extract, then those after its revisions, as two runs.
 
-    Returns the shape of each mart as found in both run folders and in ``latest``.
+    The ``destination`` is required, and the runs are named after the UTC time unless ids are
+    given. Returns the shape of each mart as found in both run folders and in ``latest``.
     """
-    scratch = work_folder(spark, None, "publish")
-    target = Destination.at(spark, destination or scratch / "published", prefix)
+    target = Destination.at(spark, destination, prefix)
     staged = shared.all_staged(spark, data_dir)
-    latest = materialize(
-        latest_revisions(clean_revisions(inputs.record_revisions(spark, data_dir)))
-    )
-    runs = {run_id: staged, revised_run_id: revise(staged, latest)}
-    models, *_ = concurrently(spark, lambda run: build(runs[run], scratch / run, settings), runs)
-    for run in runs:
-        marts = {
-            f"{WAREHOUSE}/{mart}": Table(scratch / run / mart).parquet_folder() for mart in MARTS
-        }
-        target.publish(marts, run)
+    revisions = latest_revisions(clean_revisions(inputs.record_revisions(spark, data_dir)))
+    origin = f"{shared.extract(spark, data_dir)} {settings}"
+    revised_origin = f"{origin} {inputs.state(spark, data_dir, 'record_revisions').fingerprint}"
+
+    def marts(built: Location) -> dict[str, Location]:
+        return {f"{WAREHOUSE}/{mart}": Table(built / mart).parquet_folder() for mart in MARTS}
+
+    with shared_folder(spark).scoped_child("marts") as work, materialized(revisions) as latest:
+        versions = {"extract": staged, "revised": revise(staged, latest)}
+        models, _ = concurrently(spark, lambda v: build(versions[v], work / v, settings), versions)
+        runs = [
+            target.publish(marts(work / "extract"), run_id, origin),
+            target.publish(marts(work / "revised"), revised_run_id, revised_origin),
+        ]
 
     def shape(folder: Location, mart: str) -> DataFrame:
         rows = spark.read.schema(models[mart].schema).parquet((folder / WAREHOUSE / mart).uri)
@@ -137,6 +151,15 @@ def publish_run(
     return stack(found, "location")
 
 
+def rehearse_publish_run(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Try publishing two runs, to a working folder that is not kept."""
+    destination = work_folder(spark, None, "published").uri
+    run_ids = EXTRACT_RUN_ID, REVISED_RUN_ID
+    return publish_run(spark, data_dir, destination, DEFAULT_PREFIX, *run_ids, settings)
+
+
 def _monthly_job(
     spark: SparkSession,
     data_dir: str,
@@ -145,12 +168,13 @@ def _monthly_job(
     prefix: str,
     settings: Settings,
 ) -> MonthlyJob:
-    target = Destination.at(spark, destination, prefix) if destination else None
-    root = work_folder(spark, folder, "monthly")
-    if folder is None and target is None:
-        target = Destination.at(spark, root / "published", prefix)
-    responses, expected = (
+    target = None if destination is None else Destination.at(spark, destination, prefix)
+    files = inputs.state(spark, data_dir, "api_responses", "expected_countries")
+    return MonthlyJob(
         inputs.api_responses(spark, data_dir),
         inputs.expected_countries(spark, data_dir),
+        f"{files.fingerprint} {settings}",
+        work_folder(spark, folder, "monthly"),
+        target,
+        settings,
     )
-    return MonthlyJob(responses, expected, root, target, settings)

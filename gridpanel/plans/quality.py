@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridpanel.datasets import COUNTRY_MONTH, DEMAND, INTENSITY
+from gridpanel.datasets import COUNTRY_MONTH, DATASETS, DEMAND, INTENSITY
 from gridpanel.operators.assertions import Assertion, Tables
 from gridpanel.operators.rows import stack
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
-from gridpanel.sources.inputs import expected_countries, raw_tables
+from gridpanel.sources.inputs import expected_countries, raw_table, raw_tables
 from gridpanel.sources.tables import Table
-from gridpanel.warehouse import build, marts, profiles, rules
+from gridpanel.warehouse import build, by_source, marts, profiles, rules
 from gridpanel.warehouse.models import DIM_COUNTRY, DIM_MONTH, FACT, FORECAST
 from gridpanel.warehouse.staging import as_records
 
@@ -49,6 +49,14 @@ def monthly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.month_gaps(shared.all_staged(spark, data_dir))
 
 
+def reconcile_reported_totals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Hold the provider's own totals and intensity against the sums of its single sources."""
+    raw = {d: raw_table(spark, data_dir, d) for d in DATASETS if d is not DEMAND}
+    return by_source.reconcile_totals(raw, settings)
+
+
 def quality_report(
     spark: SparkSession,
     data_dir: str,
@@ -117,23 +125,27 @@ def forecast_rule_violations(
 ) -> DataFrame:
     """The rows of the stored forecast that disagree with the stored fact.
 
-    Either of the two is built first if the folder does not hold it.
+    A job folder is checked in place. A forecast that is absent or older than the fact is built
+    first, in ``folder``.
     """
     warehouse = shared.warehouse(spark, folder)
-    fact, forecast = (
-        shared.stored_fact(spark, data_dir, warehouse, settings),
-        Table(warehouse / FORECAST),
-    )
-    if not forecast.exists():
-        forecast.replace(marts.persistence_forecast(fact, settings))
-    return rules.forecast_mismatches({FACT: fact, FORECAST: forecast.read()})
+    fact = shared.stored_fact(spark, data_dir, warehouse, settings)
+    forecast = Table(fact.folder.parent / FORECAST)
+    if not forecast.exists() or forecast.modified < fact.modified:
+        forecast = Table(warehouse / FORECAST)
+        forecast.replace(marts.persistence_forecast(fact.read(), settings))
+    return rules.forecast_mismatches({FACT: fact.read(), FORECAST: forecast.read()})
 
 
 def quarantine_fact_rows(
     spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the fact without the rows that fail an assertion; return all rows with a verdict."""
-    fact, expected = shared.fact(spark, data_dir, settings), expected_countries(spark, data_dir)
+    """Store the fact without the rows that fail an assertion; return all rows with a verdict.
+
+    It always starts from the raw tables, since a stored fact may already lack the held rows.
+    """
+    fact = marts.monthly_fact(shared.all_staged(spark, data_dir), settings)
+    expected = expected_countries(spark, data_dir)
     return build.quarantine(fact, expected, shared.warehouse(spark, folder), settings)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridpanel.datasets import COUNTRY_MONTH
 from gridpanel.plans import shared
 from gridpanel.session import together
 from gridpanel.settings import DEFAULTS, Settings
@@ -37,7 +39,10 @@ def incremental_fact_refresh(
     warehouse.start_fact()
     warehouse.upsert(latest)
     warehouse.refresh_fact(latest)
-    return warehouse.fact.read(merged_flag="refreshed")
+    fact = warehouse.fact.read()
+    touched = latest.select(*COUNTRY_MONTH, F.lit(True).alias("touched")).distinct()
+    flagged = fact.join(touched, list(COUNTRY_MONTH), "left")
+    return flagged.select(*fact.columns, F.isnotnull("touched").alias("refreshed"))
 
 
 def incremental_forecast_refresh(
@@ -60,10 +65,11 @@ def run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _prepare(spark: SparkSession, data_dir: str, warehouse: RevisedWarehouse) -> DataFrame:
     """Make sure that the staging tables are stored, and work out the revisions to apply."""
     cleaned = revisions.clean_revisions(record_revisions(spark, data_dir))
+    staged = shared.all_staged(spark, data_dir)
     latest, *_ = together(
         spark,
         lambda: materialize(revisions.latest_revisions(cleaned).drop("versions")),
         lambda: warehouse.set_aside(cleaned),
-        lambda: warehouse.start_staging(shared.all_staged(spark, data_dir)),
+        lambda: warehouse.start_staging(staged, shared.extract(spark, data_dir)),
     )
     return latest

@@ -8,21 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridpanel.analysis.panel import panel_from_fact, panel_from_staging
-from gridpanel.datasets import Dataset
+from gridpanel.datasets import DATASETS, EMISSIONS, GENERATION, Dataset
 from gridpanel.errors import JobError
 from gridpanel.layout import WAREHOUSE
 from gridpanel.operators.rows import small_table
 from gridpanel.settings import Settings
+from gridpanel.sources import inputs
 from gridpanel.sources.files import Location
 from gridpanel.sources.inputs import raw_table, raw_tables, stored_table
 from gridpanel.sources.scratch import work_folder
 from gridpanel.sources.tables import Table
+from gridpanel.warehouse import by_source
 from gridpanel.warehouse.marts import monthly_fact
 from gridpanel.warehouse.models import FACT
 from gridpanel.warehouse.staging import as_records, stage, stage_all
 
 log = logging.getLogger(__name__)
 
+RAW_TABLES = tuple(dataset.raw_table for dataset in DATASETS)
+
 
 def warehouse(spark: SparkSession, folder: str | None) -> Location:
     """Where the stored tables lie, inside the given folder or inside a new working folder."""
@@ -41,26 +45,38 @@ def all_staged(spark: SparkSession, data_dir: str) -> dict[Dataset, DataFrame]:
     return stage_all(raw_tables(spark, data_dir))
 
 
+def source_totals(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    generation, emissions = (staged(spark, data_dir, d) for d in (GENERATION, EMISSIONS))
+    return by_source.source_totals(generation, emissions, settings)
+
+
+def extract(spark: SparkSession, data_dir: str) -> str:
+    """A fingerprint of the raw tables, which changes when any of their files does."""
+    return inputs.state(spark, data_dir, *RAW_TABLES).fingerprint
+
+
 def fact(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The fact as stored if ``data_dir`` is a job folder, otherwise from the raw tables."""
-    stored = stored_table(spark, data_dir, FACT)
-    return monthly_fact(all_staged(spark, data_dir), settings) if stored is None else stored
+    stored = _job_fact(spark, data_dir)
+    return stored.read() if stored else monthly_fact(all_staged(spark, data_dir), settings)
+
 
+def stored_fact(spark: SparkSession, data_dir: str, tables: Location, settings: Settings) -> Table:
+    """The fact of ``data_dir`` if that is a job folder, and otherwise the one in ``tables``.
 
-def stored_fact(
-    spark: SparkSession, data_dir: str, tables: Location, settings: Settings
-) -> DataFrame:
-    """The fact of a warehouse, which is first built from the raw tables if it has none."""
-    table = Table(tables / FACT)
-    if not table.exists():
-        table.replace(fact(spark, data_dir, settings))
-    return table.read()
+    The latter is built anew unless it comes from these very raw tables and settings.
+    """
+    if stored := _job_fact(spark, data_dir):
+        return stored
+    table, origin = Table(tables / FACT), f"{extract(spark, data_dir)} {settings}"
+    table.ensure(origin, lambda: monthly_fact(all_staged(spark, data_dir), settings))
+    return table
 
 
 def panel(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The panel, from the stored fact if ``data_dir`` is a job folder."""
-    if (stored := stored_table(spark, data_dir, FACT)) is not None:
-        return panel_from_fact(stored, settings)
+    if stored := _job_fact(spark, data_dir):
+        return panel_from_fact(stored.read(), settings)
     return panel_from_staging(all_staged(spark, data_dir), settings)
 
 
@@ -68,3 +84,12 @@ def refused(spark: SparkSession, error: JobError, schema: StructType | str) -> D
     """Log why a job did nothing, and give its result without rows."""
     log.error("%s", error)
     return small_table(spark, [], schema)
+
+
+def _job_fact(spark: SparkSession, data_dir: str) -> Table | None:
+    """The fact that a job has stored in ``data_dir``, unless the raw tables there are newer."""
+    stored = stored_table(spark, data_dir, FACT)
+    if stored and all(inputs.location(spark, data_dir, name).exists() for name in RAW_TABLES):
+        is_stale = inputs.state(spark, data_dir, *RAW_TABLES).modified > stored.modified
+        return None if is_stale else stored
+    return stored

@@ -1,17 +1,22 @@
-"""Backfills of the streaming jobs: each replays an input table and returns the stored result."""
+"""The streaming jobs: each catches up with an input table and returns what it has stored.
+
+Given the same ``folder``, a later call goes on where the last one stopped.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridpanel.datasets import CARBON_INTENSITY, DATASETS, GENERATION
+from gridpanel.datasets import CARBON_INTENSITY, COUNTRY_MONTH, DATASETS, GENERATION
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
-from gridpanel.sources.inputs import api_responses, expected_countries, raw_table, record_revisions
-from gridpanel.sources.tables import Table
+from gridpanel.sources import inputs
+from gridpanel.sources.inputs import API_RESPONSES_SCHEMA, RECORD_REVISIONS_SCHEMA
+from gridpanel.sources.tables import Table, by_month
 from gridpanel.streaming import consumers
-from gridpanel.streaming.feeds import replay
-from gridpanel.warehouse.revisions import RevisedWarehouse
+from gridpanel.streaming.consumers import BY_COUNTRY
+from gridpanel.streaming.feeds import follow
+from gridpanel.warehouse.revisions import RevisedWarehouse, clean_revisions
 from gridpanel.warehouse.staging import as_records
 
 
@@ -20,8 +25,11 @@ def stream_landing_ingest(
 ) -> DataFrame:
     """Stream API responses into raw tables that hold each file's newest usable records."""
     warehouse = shared.warehouse(spark, folder) / "streamed"
-    replay(
-        api_responses(spark, data_dir), lambda stream: consumers.ingest_responses(stream, warehouse)
+    follow(
+        inputs.location(spark, data_dir, "api_responses"),
+        API_RESPONSES_SCHEMA,
+        lambda stream, origin: consumers.ingest_responses(stream, warehouse, origin),
+        warehouse,
     )
     raw = {dataset: Table(warehouse / dataset.raw_table).read() for dataset in DATASETS}
     return as_records(raw, "file_name", "response_id")
@@ -31,9 +39,14 @@ def stream_generation_rollup(
     spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Stream generation records into running totals per country, month and source group."""
-    totals = Table(shared.warehouse(spark, folder) / "generation_totals")
-    records = raw_table(spark, data_dir, GENERATION)
-    replay(records, lambda stream: consumers.roll_up_generation(stream, totals, settings))
+    totals = Table(shared.warehouse(spark, folder) / "generation_totals", by_month("month"))
+    follow(
+        inputs.location(spark, data_dir, GENERATION.raw_table),
+        GENERATION.raw_schema,
+        lambda stream, origin: consumers.roll_up_generation(stream, totals, settings, origin),
+        totals.folder,
+        depends_on=repr(settings),
+    )
     return totals.read()
 
 
@@ -42,29 +55,49 @@ def stream_fact_refresh(
 ) -> DataFrame:
     """Stream revisions into the stored staging tables and fact; return the refreshed fact rows."""
     warehouse = RevisedWarehouse(shared.warehouse(spark, folder), settings)
-    warehouse.start_staging(shared.all_staged(spark, data_dir))
+    warehouse.start_staging(shared.all_staged(spark, data_dir), shared.extract(spark, data_dir))
     warehouse.start_fact()
-    replay(
-        record_revisions(spark, data_dir), lambda stream: consumers.refresh_fact(stream, warehouse)
+    follow(
+        inputs.location(spark, data_dir, "record_revisions"),
+        RECORD_REVISIONS_SCHEMA,
+        lambda stream, _: consumers.refresh_fact(stream, warehouse),
+        warehouse.fact.folder,
+        depends_on=warehouse.fact.edition,
     )
-    return warehouse.fact.read(merged_flag="refreshed").where("refreshed").drop("refreshed")
+    revised = clean_revisions(inputs.record_revisions(spark, data_dir)).where("has_key")
+    fact = warehouse.fact.read()
+    return fact.join(revised, list(COUNTRY_MONTH), "left_semi").select(*fact.columns)
 
 
 def stream_next_month_forecast(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Stream intensity revisions into a live persistence forecast of each country's next month."""
-    warehouse = RevisedWarehouse(shared.warehouse(spark, folder))
-    warehouse.start_staging({CARBON_INTENSITY: shared.staged(spark, data_dir, CARBON_INTENSITY)})
-    forecast = Table(warehouse.folder / "live_forecast")
-    revisions = record_revisions(spark, data_dir)
-    replay(revisions, lambda stream: consumers.forecast_next_month(stream, warehouse, forecast))
+    warehouse = RevisedWarehouse(shared.warehouse(spark, folder) / "live", partitioning=BY_COUNTRY)
+    warehouse.start_staging(
+        {CARBON_INTENSITY: shared.staged(spark, data_dir, CARBON_INTENSITY)},
+        inputs.state(spark, data_dir, CARBON_INTENSITY.raw_table).fingerprint,
+    )
+    forecast = Table(warehouse.folder / "next_month_forecast", BY_COUNTRY)
+    follow(
+        inputs.location(spark, data_dir, "record_revisions"),
+        RECORD_REVISIONS_SCHEMA,
+        lambda stream, _: consumers.forecast_next_month(stream, warehouse, forecast),
+        forecast.folder,
+        depends_on=warehouse.staging(CARBON_INTENSITY).edition,
+    )
     return forecast.read()
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream revisions into daily counts of withdrawals, gaps, bad keys and late arrivals."""
-    daily = Table(shared.warehouse(spark, folder) / "feed_quality")
-    revisions, expected = record_revisions(spark, data_dir), expected_countries(spark, data_dir)
-    replay(revisions, lambda stream: consumers.measure_feed_quality(stream, expected, daily))
+    daily = Table(shared.warehouse(spark, folder) / "feed_quality", by_month("published_day"))
+    expected = inputs.expected_countries(spark, data_dir)
+    follow(
+        inputs.location(spark, data_dir, "record_revisions"),
+        RECORD_REVISIONS_SCHEMA,
+        lambda stream, origin: consumers.measure_feed_quality(stream, expected, daily, origin),
+        daily.folder,
+        depends_on=inputs.state(spark, data_dir, "expected_countries").fingerprint,
+    )
     return daily.read()

@@ -12,7 +12,9 @@ from gridpanel.operators.rows import small_table, stack
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources.inputs import expected_countries, raw_tables
-from gridpanel.warehouse import marts, rollups
+from gridpanel.sources.scratch import materialized
+from gridpanel.sources.tables import Table
+from gridpanel.warehouse import by_source, marts, rollups
 from gridpanel.warehouse.build import build, build_gated
 from gridpanel.warehouse.models import MODELS
 from gridpanel.warehouse.profiles import table_shape
@@ -108,6 +110,15 @@ def fct_country_monthly_energy(
     return shared.fact(spark, data_dir, settings)
 
 
+def fct_country_source_monthly(
+    spark: SparkSession, data_dir: str, folder: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store and return the generation, emissions, share and emission factor of each single fuel."""
+    table = Table(shared.warehouse(spark, folder) / by_source.SOURCE_FACT)
+    with materialized(shared.source_totals(spark, data_dir, settings)) as totals:
+        return table.replace(by_source.source_fact(totals, settings))
+
+
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries of the star schema with their names."""
     return marts.country_dimension(shared.staged(spark, data_dir, DEMAND))

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RUNTIME_DEFAULTS = {
+SESSION_DEFAULTS = {
     # The raw tables compress to about four bytes a row, so a file of a few megabytes is
     # already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
@@ -18,9 +18,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The not-null filters that Spark infers from joins would clean every raw key a second time.
     "spark.sql.constraintPropagation.enabled": "false",
-}
-
-STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -36,18 +33,9 @@ def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for these jobs. Under ``spark-submit``, leave ``master`` unset."""
-    options = {**STARTUP_DEFAULTS, **(config or {})}
+    options = {**SESSION_DEFAULTS, **(config or {})}
     builder = SparkSession.builder.appName("gridpanel").config(map=options)
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_runtime_defaults(spark)
-    return spark
-
-
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Set those of ``RUNTIME_DEFAULTS`` on which the session has no opinion of its own."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def ship_with_tasks(module_name: str) -> None:

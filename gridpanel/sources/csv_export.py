@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from gridpanel.errors import EmptyOutput
 from gridpanel.session import concurrently
-from gridpanel.sources.files import Location
+from gridpanel.sources.files import Journal, Location
 
 # RFC 4180 quoting, with text kept exactly as it is.
 CSV_FORMAT = {
@@ -26,11 +26,11 @@ CSV_FORMAT = {
 
 def export_csv(
     tables: Mapping[str, DataFrame], order: Mapping[str, Sequence[str]], folder: Location
-) -> None:
-    """Write each table named in ``order`` to ``folder/<name>``, sorted with nulls last.
+) -> Location:
+    """Write each table named in ``order``, sorted with nulls last, to a new folder in ``folder``.
 
-    A table is range-partitioned into files whose names keep its order. Earlier exports are
-    replaced only after all tables are written, and an empty table stops all of them.
+    A table is range-partitioned into files whose names keep its order. The export is returned,
+    and becomes the ``current_export`` once all tables are written; an empty one stops them all.
     """
     spark = folder.spark
     is_empty = concurrently(spark, lambda name: tables[name].isEmpty(), order)
@@ -38,18 +38,26 @@ def export_csv(
     if empty:
         raise EmptyOutput(f"nothing to export in {', '.join(empty)}")
 
-    draft = (folder / "_incoming").unique_child("export")
+    export = folder.unique_child("export")
 
     def write(name: str) -> None:
         # With the source partition as last key, the rows of a hot key can span several files.
         rows = tables[name].withColumn("source_partition", F.spark_partition_id())
         ordered = rows.orderBy(*map(F.asc_nulls_last, order[name]), "source_partition")
         writer = ordered.drop("source_partition").write.options(**CSV_FORMAT, emptyValue="")
-        writer.csv((draft / name).uri)
+        writer.csv((export / name).uri)
 
     concurrently(spark, write, order)
-    for name in order:
-        (draft / name).take_place_of(folder / name)
+    Journal(folder / "_manifest").append({"folder": export.name, "tables": list(order)})
+    return export
+
+
+def current_export(folder: Location) -> Location:
+    """The last export that was finished in ``folder``, which has a subfolder for each table."""
+    _, manifest = Journal(folder / "_manifest").last()
+    if manifest is None:
+        raise FileNotFoundError(f"nothing has been exported to {folder}")
+    return folder / manifest["folder"]
 
 
 def read_csv(folder: Location, schema: StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -11,17 +12,16 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from gridpanel.errors import EmptyOutput
+from gridpanel.errors import EmptyOutput, RunIdTaken
 from gridpanel.session import ship_with_tasks
-from gridpanel.sources.files import Location
-from gridpanel.sources.task_files import S3_ENCRYPTION, S3_SCHEMES, open_file, put_file
+from gridpanel.sources.files import Journal, Location
+from gridpanel.sources.listing import list_files, snapshot
+from gridpanel.sources.task_files import S3_ENCRYPTION, S3_SCHEMES, TaskFiles
 
 ship_with_tasks(__name__)
 
 DEFAULT_PREFIX = "gridpanel"
-MANIFEST = "_run.json"
 
 
 def checked_run_id(run_id: str | None = None) -> str:
@@ -53,55 +53,89 @@ class Destination:
 
     @property
     def latest(self) -> Location:
+        """A copy of the current run at a fixed path. It is refilled during a delivery."""
         return self.root / "latest"
 
     def run_folder(self, run_id: str) -> Location:
         return self.root / "runs" / run_id
 
-    def publish(self, outputs: Mapping[str, Location], run_id: str | None = None) -> str:
+    def current(self) -> Location | None:
+        """The run that the manifest of ``latest`` names, which is whole at any moment."""
+        run_id = published_run_id(self.latest)
+        return self.run_folder(run_id) if run_id else None
+
+    def publish(
+        self, outputs: Mapping[str, Location], run_id: str | None = None, origin: str | None = None
+    ) -> str:
         """Copy each output folder to its relative path in the run folder and in ``latest``.
 
-        Both are filled out of sight and then renamed, so neither ever mixes two runs or shows
-        half of one. A run folder that exists is final: publishing its id again only brings
-        ``latest`` in line with it. Returns the run id.
+        Tasks write every file to its final path, and the manifests are committed after the run
+        is whole; no folder is renamed. A run with a manifest is final. Publishing its id again
+        makes it the current one, or raises ``RunIdTaken`` if its ``origin`` was another; by
+        default that is the fingerprint of the output files. Returns the run id.
         """
-        run_id = checked_run_id(run_id)
-        run = self.run_folder(run_id)
-        if not run.exists():
-            self._gather(outputs, run_id).move_to(run)
-        if published_run_id(self.latest) != run_id:
-            self._gather({"": run}, run_id).take_place_of(self.latest)
+        run_id = checked_run_id(run_id) if run_id else self._unused_run_id()
+        files = snapshot(list_files(list(outputs.values()))) if outputs else None
+        if files is None or not files.total_bytes:
+            raise EmptyOutput(f"run {run_id} has no output files")
+        run, origin = self.run_folder(run_id), origin or files.fingerprint
+        _, manifest = _manifest(run).last()
+        if manifest is None:
+            self._fill(run, outputs)
+            manifest = {"run_id": run_id, "origin": origin, "bytes": files.total_bytes}
+            _manifest(run).add(1, manifest)
+        elif manifest["origin"] != origin:
+            raise RunIdTaken(f"run {run_id} is already published, from other data")
+
+        if _manifest(self.latest).last()[1] != manifest | {"copied": True}:
+            _manifest(self.latest).append(manifest | {"copied": False})
+            self._fill(self.latest, {"": run})
+            _manifest(self.latest).append(manifest | {"copied": True})
+        return run_id
+
+    def _unused_run_id(self) -> str:
+        while self.run_folder(run_id := checked_run_id()).exists():
+            time.sleep(0.2)
         return run_id
 
-    def _gather(self, outputs: Mapping[str, Location], run_id: str) -> Location:
-        """Copy the outputs to a new hidden folder, with tasks that are balanced by bytes."""
-        if not outputs:
-            raise EmptyOutput(f"run {run_id} has no outputs")
-        draft = (self.root / "_incoming").unique_child(run_id).make()
-        target = draft.resolved()
-        routes = {f"{held.resolved()}/": (target / path / "").uri for path, held in outputs.items()}
-        reader = self.root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load(list(routes)).select("path", "length")
-        copied = listing.mapInArrow(partial(_copy_files, routes), listing.schema)
-        totals = copied.agg(F.count("*").alias("files"), F.sum("length").alias("bytes")).first()
-        if not totals.files:
-            raise EmptyOutput(f"the outputs of run {run_id} hold no files")
-        (draft / MANIFEST).create_json({"run_id": run_id, **totals.asDict()})
-        return draft
+    def _fill(self, folder: Location, outputs: Mapping[str, Location]) -> None:
+        """Make a folder hold just the outputs. What it held before is kept in ``_superseded``."""
+        if folder.exists() and any(name[0] not in "_." for name in folder.children()):
+            aside = (self.root.resolved() / "_superseded").unique_child(folder.name)
+            _transfer({"": folder}, aside, keep=False)
+        _transfer(outputs, folder.make().resolved(), keep=True)
 
 
 def published_run_id(folder: Location) -> str | None:
-    """The run whose data lies in a run folder or in ``latest``, if any."""
-    manifest = folder / MANIFEST
-    return manifest.read_json()["run_id"] if manifest.exists() else None
+    """The run that the manifest of a run folder or of ``latest`` names, if it has one."""
+    _, manifest = _manifest(folder).last()
+    return manifest and manifest["run_id"]
+
+
+def _manifest(folder: Location) -> Journal:
+    return Journal(folder / "_manifest")
+
+
+def _transfer(sources: Mapping[str, Location], target: Location, keep: bool) -> None:
+    """Copy or move folders to their paths in ``target``, with tasks that are balanced by bytes."""
+    sources = {path: source.resolved() for path, source in sources.items()}
+    routes = {f"{source}/": (target / path / "").uri for path, source in sources.items()}
+    listing = list_files(list(sources.values())).select("path")
+    done = listing.mapInArrow(partial(_transfer_files, routes, keep), listing.schema)
+    done.write.format("noop").mode("append").save()
 
 
-def _copy_files(
-    routes: Mapping[str, str], batches: Iterator[pa.RecordBatch]
+def _transfer_files(
+    routes: Mapping[str, str], keep: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles()
     for batch in batches:
         for path in batch["path"].to_pylist():
             source = max((folder for folder in routes if path.startswith(folder)), key=len)
-            with open_file(path) as content:
-                put_file(content, routes[source] + path.removeprefix(source))
+            new_path = routes[source] + path.removeprefix(source)
+            if keep:
+                with files.open(path) as content:
+                    files.put(content, new_path)
+            else:
+                files.move(path, new_path)
         yield batch

@@ -46,6 +46,13 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
+    def children(self) -> list[str]:
+        """The names in this folder, which must be few."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+
     def modified(self) -> int:
         """When the file was last written, in milliseconds since 1970."""
         return self._system.getFileStatus(self._path).getModificationTime()
@@ -78,17 +85,11 @@ class Location:
             self._system.delete(child._path, True)
 
     def move_to(self, target: Location) -> None:
-        """Rename this file or folder. The target must not exist."""
+        """Rename this file. The target must not exist."""
         target.parent.make()
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}")
 
-    def take_place_of(self, target: Location) -> None:
-        """Rename this finished folder to ``target``, keeping an older one in ``_superseded``."""
-        if target.exists():
-            target.move_to((target.parent / "_superseded").unique_child(target.name))
-        self.move_to(target)
-
     def read_json(self) -> Any:
         stream = self._system.open(self._path)
         try:
@@ -138,5 +139,13 @@ class Journal:
         """Write the next entry; raises ``FileExistsError`` if another writer was first."""
         self._entry(number).create_json(value)
 
+    def append(self, value: Any) -> None:
+        """Write an entry after the last one."""
+        self.add(self.last()[0] + 1, value)
+
+    def modified(self) -> int:
+        """When the last entry was written, in milliseconds since 1970."""
+        return self._entry(self.last()[0]).modified()
+
     def _entry(self, number: int) -> Location:
         return self.folder / f"{number:010d}.json"

@@ -1,7 +1,7 @@
 """The input tables, read with fixed schemas.
 
 ``data_dir`` holds ``<table>.parquet`` for each of them. It may also be the folder of a job, whose
-stored tables are then read instead.
+stored tables stand in for those that are not there.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from gridpanel.datasets import DATASETS, Dataset
 from gridpanel.layout import WAREHOUSE
-from gridpanel.session import apply_runtime_defaults
 from gridpanel.sources.files import Location
+from gridpanel.sources.listing import Snapshot, list_files, snapshot
 from gridpanel.sources.tables import Table
 
 EXPECTED_COUNTRIES_SCHEMA = "entity_code string"
@@ -55,14 +55,23 @@ def record_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "record_revisions", RECORD_REVISIONS_SCHEMA)
 
 
-def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
     """The table of this name that a job has stored in ``data_dir``, if there is one."""
     table = Table(Location(spark, str(data_dir)) / WAREHOUSE / name)
-    return table.read() if table.exists() else None
+    return table if table.exists() else None
+
+
+def location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """The Parquet file or folder of an input table."""
+    given = Location(spark, f"{data_dir}/{name}.parquet")
+    stored = None if given.exists() else stored_table(spark, data_dir, name)
+    return stored.parquet_folder() if stored else given
+
+
+def state(spark: SparkSession, data_dir: str, *names: str) -> Snapshot:
+    """The files of some input tables as they are now."""
+    return snapshot(list_files([location(spark, data_dir, name) for name in names]))
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
-    apply_runtime_defaults(spark)
-    if (stored := stored_table(spark, data_dir, name)) is not None:
-        return stored
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(location(spark, data_dir, name).uri)

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from gridpanel.datasets import DATASET_NAMES, DATASETS, Dataset
 from gridpanel.errors import IncompleteLanding
-from gridpanel.operators.rows import union_all
-from gridpanel.session import concurrently, ship_with_tasks
+from gridpanel.session import ship_with_tasks, together
 from gridpanel.sources import envelopes
 from gridpanel.sources.envelopes import AUDIT_COLUMNS, FILE_KEY, RESPONSE_ORDER, USABLE
 from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import materialize
+from gridpanel.sources.scratch import working_tables
 from gridpanel.sources.tables import Table, store_all
-from gridpanel.sources.task_files import open_file, put_file
+from gridpanel.sources.task_files import TaskFiles
 
 ship_with_tasks(__name__)
 
@@ -54,23 +53,26 @@ class Landing:
         The choice is made on the audit alone, so only the bodies that won are read again.
         """
         audited = envelopes.with_date_range(envelopes.audit(responses))
-        audited = materialize(
-            audited.select(*AUDIT_COLUMNS, "fetched_at", "first_date", "last_date")
-        )
-        landed = [self.ledger.read().select(*audited.columns)] if self.ledger.exists() else []
-        current = envelopes.current_responses(union_all([audited, *landed]))
-        entries = current.withColumn("stored_name", _stored_name())
+        identity = [*FILE_KEY, *RESPONSE_ORDER]
         for name in DATASET_NAMES:
             (self.files / name).make()
-
-        identity = [*FILE_KEY, *RESPONSE_ORDER]
-        bodies = entries.join(responses.select(*identity, "payload"), identity)
-        schema = bodies.drop("payload").withColumn("sha256", F.lit(None).cast("string")).schema
-        written = bodies.mapInArrow(partial(_write_bodies, self.files.resolved().uri), schema)
-        unusable = audited.where(F.col("status") != USABLE).select(*AUDIT_COLUMNS)
-
-        merges = [(self.ledger, written, FILE_KEY), (self.rejected, unusable, ["response_id"])]
-        concurrently(self.folder.spark, lambda merge: Table.merge(*merge), merges)
+        with working_tables() as store:
+            audited = store(audited.select(*AUDIT_COLUMNS, "fetched_at", "first_date", "last_date"))
+            known = audited.where(F.col("status") == USABLE)
+            if self.ledger.exists():
+                landed = self.ledger.read().select(*audited.columns)
+                known = known.unionByName(landed.join(known, identity, "left_anti"))
+            entries = envelopes.current_responses(known).withColumn("stored_name", _stored_name())
+
+            bodies = entries.join(responses.select(*identity, "payload"), identity)
+            schema = bodies.drop("payload").withColumn("sha256", F.lit(None).cast("string")).schema
+            written = bodies.mapInArrow(partial(_write_bodies, self.files.resolved().uri), schema)
+            unusable = audited.where(F.col("status") != USABLE).select(*AUDIT_COLUMNS)
+            together(
+                self.folder.spark,
+                lambda: self.ledger.merge(store(written), FILE_KEY),
+                lambda: self.rejected.merge(unusable, ["response_id"]),
+            )
         return self.ledger.read()
 
     def records(self) -> dict[Dataset, DataFrame]:
@@ -80,7 +82,8 @@ class Landing:
     def inspect(self, read_content: bool = False) -> DataFrame:
         """The ledger with each file's ``state``: intact, missing (or empty), or altered.
 
-        Sizes come from a listing; ``read_content`` also compares every file's digest.
+        A file that never landed but lies among the others is added as unlisted. Sizes come from
+        a listing; ``read_content`` also compares every file's digest.
         """
         reader = self.folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         found = reader.load(self.files.uri).select(
@@ -90,14 +93,16 @@ class Landing:
         )
         state = (
             F.when(F.col("found").isNull(), "missing")
+            .when(F.col("response_id").isNull(), "unlisted")
             .when(F.col("found") == F.col("sha256" if read_content else "byte_count"), "intact")
             .otherwise("altered")
         )
-        entries = self.ledger.read().join(found, ["dataset", "stored_name"], "left")
-        return entries.withColumn("state", state).drop("found")
+        entries = self.ledger.read().join(found, ["dataset", "stored_name"], "full")
+        name = F.coalesce("file_name", "stored_name")
+        return entries.withColumns({"file_name": name, "state": state}).drop("found")
 
     def load(self, warehouse: Location) -> dict[Dataset, DataFrame]:
-        """Replace the four raw tables with the landed records, or none if a file is lacking."""
+        """Replace the four raw tables with the landed records, or none if a file is amiss."""
         states = set(map(tuple, self.inspect().select("dataset", "state").distinct().collect()))
         problems = [
             f"{name} has no file" for name in DATASET_NAMES if (name, "intact") not in states
@@ -118,24 +123,25 @@ def _stored_name() -> Column:
 
 
 def _write_bodies(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles()
     for batch in batches:
-        files = zip(batch["dataset"], batch["stored_name"], batch["payload"], strict=True)
+        bodies = zip(batch["dataset"], batch["stored_name"], batch["payload"], strict=True)
         digests = [
-            _write_body(f"{folder}/{dataset}", str(name), payload.as_buffer().to_pybytes())
-            for dataset, name, payload in files
+            _write_body(files, f"{folder}/{dataset}", str(name), payload.as_buffer().to_pybytes())
+            for dataset, name, payload in bodies
         ]
         yield batch.drop_columns("payload").append_column("sha256", pa.array(digests, pa.string()))
 
 
-def _write_body(folder: str, name: str, body: bytes) -> str:
+def _write_body(files: TaskFiles, folder: str, name: str, body: bytes) -> str:
     """Store one body and return its digest. A body that it replaces is kept, out of sight."""
     try:
-        with open_file(f"{folder}/{name}") as stream:
+        with files.open(f"{folder}/{name}") as stream:
             before = stream.read()
     except FileNotFoundError:
         before = None
     if before != body:
         if before:
-            put_file(BytesIO(before), f"{folder}/_superseded/{hashlib.sha256(before).hexdigest()}")
-        put_file(BytesIO(body), f"{folder}/{name}")
+            files.put(BytesIO(before), f"{folder}/_superseded/{hashlib.sha256(before).hexdigest()}")
+        files.put(BytesIO(body), f"{folder}/{name}")
     return hashlib.sha256(body).hexdigest()

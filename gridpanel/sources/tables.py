@@ -1,39 +1,50 @@
 """Parquet tables that can be replaced and merged into without a reader seeing half a write.
 
-Spark's own overwrite deletes the old files first, and plain Parquet has no ``MERGE``. So each
-write goes to a new folder, and a journal entry then names the folders that make up the table.
-A merge stores only its change set, which costs as much as the change and not as the table;
-readers apply it with a join. Folders that the last entry no longer names are never deleted
-here: that is left to the retention policy of the storage.
+Spark's own overwrite deletes the old files first. Here each write goes to a new folder, and a
+journal entry then names the folder of each partition. A merge reads and rewrites only the
+partitions that it touches, and a read is a plain scan. Folders that the last entry no longer
+names are never deleted here: that is left to the retention policy of the storage.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridpanel.operators.changes import DELETED, apply_changes, newest_changes
+from gridpanel.operators.changes import DELETED, merge_changes
 from gridpanel.operators.rows import small_table
 from gridpanel.session import concurrently
 from gridpanel.sources.files import Journal, Location
 
-# At this many change sets a merge rewrites them as one, which keeps reads from slowing down.
-MAX_CHANGE_SETS = 16
-MERGE_NUMBER = "merge_number"
+PARTITION = "part"
+WHOLE = f"{PARTITION}=0"
+
+
+def by_month(column: str) -> str:
+    """A partitioning with one partition for each calendar month of a date."""
+    return f"coalesce(year(`{column}`) * 100 + month(`{column}`), 0)"
+
+
+def by_hash(expression: str, buckets: int) -> str:
+    """A partitioning into a fixed number of buckets."""
+    return f"pmod(hash({expression}), {buckets})"
 
 
 @dataclass(frozen=True)
 class Table:
-    """The table that is stored in ``folder``. It has one writer at a time."""
+    """The table that is stored in ``folder``. It has one writer at a time.
+
+    ``partitioning`` is a SQL expression of the merge key that gives each row's partition. It takes
+    effect when the table is written in full, and readers need not know it.
+    """
 
     folder: Location
+    partitioning: str | None = None
 
     def exists(self) -> bool:
         return self._journal.last()[0] > 0
@@ -41,70 +52,74 @@ class Table:
     @property
     def edition(self) -> str:
         """A name for the last full write, which merges leave as it is."""
-        return "".join(self._state().base)
+        return self._state().edition
 
-    def read(self, merged_flag: str | None = None) -> DataFrame:
-        """The table as it is now; later writes do not change the returned frame.
+    @property
+    def modified(self) -> int:
+        """When the table last changed, in milliseconds since 1970."""
+        return self._journal.modified()
 
-        ``merged_flag`` names a column to add, which tells the rows that a merge wrote.
-        """
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its partitions; later writes do not change the returned frame."""
         state = self._state()
+        rows = self._scan(state, partitions)
+        live = rows.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in rows.columns else rows
+        return live.select(*state.columns)
 
-        def flagged(rows: DataFrame, is_merged: bool) -> DataFrame:
-            return rows.withColumn(merged_flag, F.lit(is_merged)) if merged_flag else rows
-
-        base = flagged(self._scan(state.base, state.schema), False)
-        if not state.changes:
-            return base
-        changes = flagged(self._scan(state.changes, state.change_schema), True)
-        return apply_changes(base, changes, state.key, [*state.order, MERGE_NUMBER])
-
-    def create(self, schema: StructType) -> None:
-        """Make the table exist, without rows, unless it does already."""
-        if not self.exists():
-            self._journal.add(1, asdict(_State(schema.jsonValue())))
+    def partitions_of(self, keys: DataFrame) -> list[str]:
+        """The partitions in which rows with these keys belong."""
+        if (partitioning := self._state().partitioning) is None:
+            return [WHOLE]
+        values = keys.selectExpr(partitioning).distinct().collect()
+        return [f"{PARTITION}={value}" for (value,) in values]
 
     def replace(self, rows: DataFrame, origin: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        number, _ = self._journal.last()
-        state = _State(rows.schema.jsonValue(), origin, base=[self._write(rows, "full")])
-        self._journal.add(number + 1, asdict(state))
-        return self._scan(state.base, state.schema)
+        self._replace(rows, origin)
+        return self.read()
 
     def ensure(self, origin: str, rows: Callable[[], DataFrame]) -> None:
         """Replace the table, unless its last full write came from the same ``origin``."""
         if not self.exists() or self._state().origin != origin:
-            self.replace(rows(), origin)
+            self._replace(rows(), origin)
 
-    def merge(self, changes: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> None:
+    def create(self, schema: StructType, origin: str | None = None) -> None:
+        """Start the table without rows, unless it was started from the same ``origin``."""
+        if not self.exists() or self._state().origin != origin:
+            self._start(schema, origin, {})
+
+    def merge(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        partitions: Collection[str] | None = None,
+    ) -> None:
         """Apply a change set, creating the table if need be. ``is_deleted`` may be left out.
 
-        With ``order``, a change yields to an earlier merge of its key that has higher values
-        in those columns, so changes may arrive in any order. Merging twice is harmless.
+        With ``order``, a change yields to an earlier one of its key that has higher values in
+        those columns, so changes may arrive in any order. Merging twice is harmless. ``changes``
+        is read several times; naming ``partitions`` that cover it saves one of them.
         """
+        if not self.exists():
+            self.create(changes.drop(DELETED).schema)
+        touched = set(self.partitions_of(changes) if partitions is None else partitions)
+        if not touched:
+            return
         number, entry = self._journal.last()
-        state = _State(**entry) if entry else _State(changes.drop(DELETED).schema.jsonValue())
-        if state.changes and (state.key, state.order) != (list(key), list(order)):
-            raise ValueError(f"{self.folder} is merged by {state.key} in order of {state.order}")
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        changes = changes.withColumns({DELETED: deleted, MERGE_NUMBER: F.lit(number + 1)})
-        state.key, state.order, state.change_schema = (
-            list(key),
-            list(order),
-            changes.schema.jsonValue(),
-        )
-        if len(state.changes) >= MAX_CHANGE_SETS:
-            changes = self._scan(state.changes, state.change_schema).union(changes)
-            changes = newest_changes(changes, key, [*order, MERGE_NUMBER])
-            state.changes.clear()
-        state.changes.append(self._write(changes, "changes"))
+        state = _State(**entry)
+        rows = merge_changes(self._scan(state, touched), changes, key, order)
+        untouched = {name: path for name, path in state.parts.items() if name not in touched}
+        state.parts = untouched | self._write(rows, state.partitioning)
+        state.schema = rows.schema.jsonValue()
         self._journal.add(number + 1, asdict(state))
 
     def parquet_folder(self) -> Location:
         """A folder of plain Parquet files with the whole table, for tools that read files."""
         state = self._state()
-        is_plain = state.base and not state.changes
-        return self.folder / (state.base[0] if is_plain else self._write(self.read(), "copy"))
+        is_plain = not state.partitioning and len(state.schema["fields"]) == len(state.columns)
+        parts = state.parts if is_plain and state.parts else self._write(self.read(), None)
+        return self.folder / parts[WHOLE]
 
     @property
     def _journal(self) -> Journal:
@@ -116,36 +131,45 @@ class Table:
             raise FileNotFoundError(f"no table is stored in {self.folder}")
         return _State(**entry)
 
-    def _write(self, rows: DataFrame, label: str) -> str:
-        target = self.folder.unique_child(label)
-        rows.write.parquet(target.uri)
-        return target.name
-
-    def _scan(self, names: Sequence[str], schema: dict[str, Any]) -> DataFrame:
-        spark, struct = self.folder.spark, StructType.fromJson(schema)
-        if not names:
-            return small_table(spark, [], struct)
-        return spark.read.schema(struct).parquet(*((self.folder / name).uri for name in names))
+    def _replace(self, rows: DataFrame, origin: str | None) -> None:
+        self._start(rows.schema, origin, self._write(rows, self.partitioning))
+
+    def _start(self, schema: StructType, origin: str | None, parts: dict[str, str]) -> None:
+        edition = self.folder.unique_child("edition").name
+        state = _State(edition, origin, schema.names, schema.jsonValue(), self.partitioning, parts)
+        self._journal.append(asdict(state))
+
+    def _write(self, rows: DataFrame, partitioning: str | None) -> dict[str, str]:
+        target = self.folder.unique_child("rows")
+        if partitioning is None:
+            rows.write.parquet(target.uri)
+            return {WHOLE: target.name}
+        placed = rows.withColumn(PARTITION, F.expr(partitioning)).hint("rebalance", PARTITION)
+        placed.write.partitionBy(PARTITION).parquet(target.uri)
+        names = (name for name in target.children() if name.startswith(f"{PARTITION}="))
+        return {name: f"{target.name}/{name}" for name in names}
+
+    def _scan(self, state: _State, partitions: Collection[str] | None) -> DataFrame:
+        spark, schema = self.folder.spark, StructType.fromJson(state.schema)
+        names = state.parts.keys() & (state.parts if partitions is None else partitions)
+        paths = [(self.folder / state.parts[name]).uri for name in sorted(names)]
+        if not paths:
+            return small_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(*paths)
 
 
 @dataclass
 class _State:
-    """A journal entry: the folder of the last full write, and those of the change sets since."""
+    """A journal entry. The stored ``schema`` may have more than the table's ``columns``: the
+    order of each merged row, and the marks of deleted keys.
+    """
 
+    edition: str
+    origin: str | None
+    columns: list[str]
     schema: dict[str, Any]
-    origin: str | None = None
-    base: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    change_schema: dict[str, Any] | None = None
-    key: list[str] = field(default_factory=list)
-    order: list[str] = field(default_factory=list)
-
-
-def origin_of(rows: DataFrame) -> str:
-    """A fingerprint of the files that a frame reads, which changes when they are rewritten."""
-    files = sorted(rows.inputFiles())
-    written = [Location(rows.sparkSession, unquote(file)).modified() for file in files[:1]]
-    return hashlib.sha256(repr((files, written)).encode()).hexdigest()
+    partitioning: str | None
+    parts: dict[str, str]
 
 
 def store_all(folder: Location, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -9,8 +9,8 @@ from __future__ import annotations
 import posixpath
 import shutil
 import uuid
-from typing import BinaryIO
-from urllib.parse import quote
+from functools import cached_property
+from typing import Any, BinaryIO
 
 from pyarrow import fs
 
@@ -23,40 +23,53 @@ S3_ENCRYPTION = "AES256"
 COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
 
-def open_file(uri: str) -> BinaryIO:
-    """Open a file for reading; raises ``FileNotFoundError`` if there is none."""
-    system, path = _resolve(uri)
-    return system.open_input_file(path)
-
-
-def put_file(content: BinaryIO, uri: str) -> None:
-    """Store a file so that it appears whole or not at all, however often a task is retried."""
-    scheme, _, rest = uri.partition("://")
-    if scheme in S3_SCHEMES:
-        _upload_encrypted(content, *rest.split("/", 1))
-        return
-    system, path = _resolve(uri)
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
-        shutil.copyfileobj(content, stream, COPY_BUFFER_BYTES)
-    system.move(draft, path)
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    scheme = "s3" if scheme in S3_SCHEMES else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
-
-
-def _upload_encrypted(content: BinaryIO, bucket: str, key: str) -> None:
-    """Arrow cannot ask for server-side encryption, so uploads to S3 go through boto3."""
-    try:
-        import boto3
-    except ImportError as error:
-        raise ImportError("writing to S3 needs boto3 on the executors") from error
-    encryption = {"ServerSideEncryption": S3_ENCRYPTION}
-    boto3.client("s3").upload_fileobj(content, bucket, key, ExtraArgs=encryption)
+class TaskFiles:
+    """The connections of one task, each opened once for all of its files."""
+
+    def __init__(self) -> None:
+        self._systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def open(self, uri: str) -> BinaryIO:
+        """Open a file for reading; raises ``FileNotFoundError`` if there is none."""
+        system, path = self._resolve(uri)
+        return system.open_input_file(path)
+
+    def put(self, content: BinaryIO, uri: str) -> None:
+        """Store a file so that it appears whole or not at all, however often a task is retried."""
+        scheme, _, rest = uri.partition("://")
+        if scheme in S3_SCHEMES:
+            encryption = {"ServerSideEncryption": S3_ENCRYPTION}
+            self._s3.upload_fileobj(content, *rest.split("/", 1), ExtraArgs=encryption)
+            return
+        system, path = self._resolve(uri)
+        folder = posixpath.dirname(path)
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        system.create_dir(folder)
+        with system.open_output_stream(draft, compression=None) as stream:
+            shutil.copyfileobj(content, stream, COPY_BUFFER_BYTES)
+        system.move(draft, path)
+
+    def move(self, uri: str, new_uri: str) -> None:
+        """Move a file within its file system, unless an earlier attempt has done so."""
+        (system, path), (_, new_path) = self._resolve(uri), self._resolve(new_uri)
+        if system.get_file_info(path).is_file:
+            system.create_dir(posixpath.dirname(new_path))
+            system.move(path, new_path)
+
+    def _resolve(self, uri: str) -> tuple[fs.FileSystem, str]:
+        scheme, _, rest = uri.partition(":")
+        host, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
+        root = f"{'s3' if scheme in S3_SCHEMES else scheme}://{host}/"
+        if root not in self._systems:
+            self._systems[root] = fs.FileSystem.from_uri(root)
+        system, base = self._systems[root]
+        return system, f"{base.rstrip('/')}/{path}"
+
+    @cached_property
+    def _s3(self) -> Any:
+        """Arrow cannot ask for server-side encryption, so uploads to S3 go through boto3."""
+        try:
+            import boto3
+        except ImportError as error:
+            raise ImportError("writing to S3 needs boto3 on the executors") from error
+        return boto3.client("s3")

@@ -4,6 +4,9 @@ Each function takes a streaming frame from any source and returns a writer that
 checkpoint and a trigger. Every batch ends in a merge of whole values by key, so a batch that is
 replayed after a crash changes nothing. There are no watermarks: a correction may come years
 late and must still count, so state is kept for every key.
+
+A table that is filled from one stream alone is emptied when ``origin`` changes. Give a new one
+with each new checkpoint.
 """
 
 from __future__ import annotations
@@ -32,31 +35,37 @@ from gridpanel.sources import envelopes
 from gridpanel.sources.envelopes import AUDIT_COLUMNS, RESPONSE_ORDER, USABLE
 from gridpanel.sources.files import Location
 from gridpanel.sources.scratch import materialized
-from gridpanel.sources.tables import Table
+from gridpanel.sources.tables import Table, by_hash
 from gridpanel.warehouse.revisions import (
     RevisedWarehouse,
-    TouchedKeys,
     clean_revisions,
     latest_revisions,
+    rows_with_keys,
 )
 from gridpanel.warehouse.rollups import ROLLUP_KEY, generation_totals
 from gridpanel.warehouse.staging import stage
 
 REJECTED_RESPONSES = "rejected_responses"
+BY_COUNTRY = by_hash("country_code", 32)
+BY_FILE = by_hash("file_name", 256)
+BY_ARRIVAL = by_hash("response_id div 100000", 256)
 LATE_AFTER_HOURS = 24
 LOOKUP_SALTS = 16
 
 
-def ingest_responses(responses: DataFrame, warehouse: Location) -> DataStreamWriter:
+def ingest_responses(
+    responses: DataFrame, warehouse: Location, origin: str | None = None
+) -> DataStreamWriter:
     """Keep the four raw tables at each file's newest usable response, and set the others aside."""
-    rejected = Table(warehouse / REJECTED_RESPONSES)
+    rejected = Table(warehouse / REJECTED_RESPONSES, BY_ARRIVAL)
+    raw = {d: Table(warehouse / d.raw_table, BY_FILE) for d in DATASETS}
 
     def records(dataset: Dataset, usable: DataFrame) -> DataFrame:
         return envelopes.payload_records(usable, dataset, "file_name", *RESPONSE_ORDER)
 
     def replace_files(audited: DataFrame, dataset: Dataset) -> None:
-        current = records(dataset, envelopes.current_responses(audited))
-        Table(warehouse / dataset.raw_table).merge(current, ["file_name"], RESPONSE_ORDER)
+        with materialized(records(dataset, envelopes.current_responses(audited))) as current:
+            raw[dataset].merge(current, ["file_name"], RESPONSE_ORDER)
 
     def apply(batch: DataFrame, _: int) -> None:
         with materialized(envelopes.audit(batch).drop("records")) as audited:
@@ -65,17 +74,18 @@ def ingest_responses(responses: DataFrame, warehouse: Location) -> DataStreamWri
             rejected.merge(unusable.distinct(), ["response_id"])
 
     for dataset in DATASETS:
-        Table(warehouse / dataset.raw_table).create(records(dataset, responses).schema)
+        raw[dataset].create(records(dataset, responses).schema, origin)
+    rejected.create(envelopes.audit(responses).select(*AUDIT_COLUMNS).schema, origin)
     return responses.writeStream.foreachBatch(apply)
 
 
 def roll_up_generation(
-    raw: DataFrame, table: Table, settings: Settings = DEFAULTS
+    raw: DataFrame, table: Table, settings: Settings = DEFAULTS, origin: str | None = None
 ) -> DataStreamWriter:
     """Keep running totals of raw generation records per country, month and source group."""
     by_month = stage(raw, GENERATION).groupBy(*ROLLUP_KEY)
     totals = by_month.agg(*generation_totals(settings), F.count("*").alias("record_count"))
-    return _upserting(totals, table, ROLLUP_KEY)
+    return _upserting(totals, table, ROLLUP_KEY, origin)
 
 
 def refresh_fact(revisions: DataFrame, warehouse: RevisedWarehouse) -> DataStreamWriter:
@@ -97,14 +107,18 @@ def refresh_fact(revisions: DataFrame, warehouse: RevisedWarehouse) -> DataStrea
 def forecast_next_month(
     revisions: DataFrame, warehouse: RevisedWarehouse, table: Table
 ) -> DataStreamWriter:
-    """Keep each country's persistence forecast in step with the stored, revised intensity."""
-    intensity = warehouse.staging(CARBON_INTENSITY)
+    """Keep each country's persistence forecast in step with the stored, revised intensity.
+
+    If the warehouse is partitioned ``BY_COUNTRY``, a batch reads only the partitions it touches.
+    """
+    intensity, can_prune = warehouse.staging(CARBON_INTENSITY), warehouse.partitioning == BY_COUNTRY
 
     def apply(batch: DataFrame, _: int) -> None:
         with materialized(latest_revisions(clean_revisions(batch)).drop("versions")) as latest:
             warehouse.upsert(latest, [CARBON_INTENSITY])
             touched = latest.select("country_code").distinct()
-            history = TouchedKeys(touched).rows_of(intensity)
+            partitions = intensity.partitions_of(touched) if can_prune else None
+            history = rows_with_keys(intensity, touched, partitions)
             table.merge(replacing(touched, _last_known_intensity(history)), ["country_code"])
 
     table.ensure(intensity.edition, lambda: _last_known_intensity(intensity.read()))
@@ -113,7 +127,7 @@ def forecast_next_month(
 
 
 def measure_feed_quality(
-    revisions: DataFrame, expected: DataFrame, table: Table
+    revisions: DataFrame, expected: DataFrame, table: Table, origin: str | None = None
 ) -> DataStreamWriter:
     """Keep daily counts of what is wrong with arriving revisions; a repeat counts once."""
     withdrawn, code = F.col("is_withdrawn"), F.col("country_code")
@@ -143,15 +157,20 @@ def measure_feed_quality(
             F.max(reading).alias("max_reading"),
         )
     )
-    return _upserting(daily, table, ["dataset", "published_day"])
+    return _upserting(daily, table, ["dataset", "published_day"], origin)
 
 
-def _upserting(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
+def _upserting(
+    totals: DataFrame, table: Table, key: Sequence[str], origin: str | None
+) -> DataStreamWriter:
     """Write the groups of a streaming aggregation that each batch changes."""
-    table.create(totals.schema)
-    return totals.writeStream.outputMode("update").foreachBatch(
-        lambda rows, _: table.merge(rows, key)
-    )
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with materialized(batch) as rows:
+            table.merge(rows, key)
+
+    table.create(totals.schema, origin)
+    return totals.writeStream.outputMode("update").foreachBatch(apply)
 
 
 def _last_known_intensity(intensity: DataFrame) -> DataFrame:

@@ -1,30 +1,30 @@
-"""Running a stream over a folder of arriving files, and replaying a stored table as one."""
+"""Running a stream over the files of a table, from a checkpoint that outlives the process."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from gridpanel.operators.rows import SHUFFLE_PARTITIONS, shuffle_partitions
-from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import work_folder
+from gridpanel.operators.rows import SHUFFLE_PARTITIONS
+from gridpanel.sources.files import Journal, Location
+from gridpanel.sources.listing import Snapshot, list_files, snapshot
 
-type Consumer = Callable[[DataFrame], DataStreamWriter]
+# Takes the stream and the name of its checkpoint, which changes when the stream starts afresh.
+type Consumer = Callable[[DataFrame, str], DataStreamWriter]
 
-# The deliveries that arrive before each start of a replayed stream.
-DELIVERIES_PER_START = ((0, 1), (2,))
+MIN_BATCHES = 2
+MAX_BATCH_BYTES = 8 << 30
+BYTES_PER_STATE_PARTITION = 4 << 20
 
 
-def read_feed(feed: Location, schema: StructType | str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``feed``, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return feed.spark.readStream.schema(schema).options(**options).parquet(feed.uri)
+def read_feed(feed: Location, schema: StructType | str, **options: str | int) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``feed``, however old, as a stream."""
+    reader = feed.spark.readStream.schema(schema).options(**options)
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(feed.uri)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: Location) -> None:
@@ -36,35 +36,68 @@ def catch_up(writer: DataStreamWriter, checkpoint: Location) -> None:
         query.stop()
 
 
-def replay(rows: DataFrame, consumer: Consumer) -> None:
-    """Backfill a consumer from a stored table, in several batches and across a restart.
+def follow(
+    source: Location,
+    schema: StructType | str,
+    consumer: Consumer,
+    folder: Location,
+    depends_on: str = "",
+) -> None:
+    """Hand a consumer the files of a table that it has not had, in batches of bounded bytes.
 
-    All rows are dealt into deliveries without regard to their order. The stream stops after
-    the first deliveries and resumes from its checkpoint for the rest, as a scheduled one does.
+    The checkpoint lies in ``folder``, beside what the consumer stores, so a later call resumes a
+    stopped one and takes up files that were added. If a known file is rewritten or gone, or
+    ``depends_on`` changes, the stream starts afresh. A new stream stops after its first file and
+    resumes from the checkpoint, so that one which cannot resume fails before a long backfill.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, None, "replay")
-    waiting, feed = folder / "waiting", (folder / "feed").make()
-    deliveries = sum(map(len, DELIVERIES_PER_START))
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(waiting.uri)
-
-    files = len(spark.read.schema(dealt.schema).parquet(waiting.uri).inputFiles())
-    stream = read_feed(feed, rows.schema, max(1, math.ceil(files / deliveries)))
-    with _at_most_partitions(rows, max(files, spark.sparkContext.defaultParallelism)):
-        for arriving in DELIVERIES_PER_START:
-            for number in arriving:
-                if (delivery := waiting / f"delivery={number}").exists():
-                    delivery.move_to(feed / f"delivery-{number}")
-            catch_up(consumer(stream), folder / "checkpoint")
-
-
-@contextmanager
-def _at_most_partitions(rows: DataFrame, limit: int) -> Iterator[None]:
-    """Spark never merges a stream's state partitions, and each costs files in every batch."""
-    conf, configured = rows.sparkSession.conf, shuffle_partitions(rows)
-    conf.set(SHUFFLE_PARTITIONS, min(configured, limit))
-    try:
-        yield
-    finally:
-        conf.set(SHUFFLE_PARTITIONS, configured)
+    start, now = _resumed_or_new(source, folder / "_stream", depends_on)
+    feed = source if source.is_folder() else _in_several_files(source, schema, start)
+    feed = Location(_session_for(folder.spark, now.total_bytes), feed.uri)
+    checkpoint = start / "checkpoint"
+    if now.total_bytes and not checkpoint.exists():
+        (first,) = list_files([feed]).agg(F.min(F.substring_index("path", "/", -1))).first()
+        catch_up(consumer(read_feed(feed, schema, pathGlobFilter=first), start.name), checkpoint)
+    batch_bytes = min(now.total_bytes // MIN_BATCHES + 1, MAX_BATCH_BYTES)
+    stream = read_feed(feed, schema, maxBytesPerTrigger=batch_bytes)
+    catch_up(consumer(stream, start.name), checkpoint)
+
+
+def _resumed_or_new(
+    source: Location, folder: Location, depends_on: str
+) -> tuple[Location, Snapshot]:
+    """The folder of the stream's present start, and the state of the source."""
+    files, journal = list_files([source]), Journal(folder / "journal")
+    now, (_, last) = snapshot(files), journal.last()
+    start = folder.unique_child("start")
+    if last is not None and last["depends_on"] == depends_on:
+        known = snapshot(files.where(F.col("modified") <= last["modified"]))
+        if known.fingerprint == last["fingerprint"]:
+            start = folder / last["start"]
+    journal.append({"start": start.name, "depends_on": depends_on, **now._asdict()})
+    return start, now
+
+
+def _in_several_files(file: Location, schema: StructType | str, folder: Location) -> Location:
+    """A batch is at least one file, so a table that is a single file is cut up, once."""
+    journal = Journal(folder / "cut")
+    _, name = journal.last()
+    if name is None:
+        name = folder.unique_child("files").name
+        rows = file.spark.read.schema(schema).parquet(file.uri)
+        rows.repartition(MIN_BATCHES).write.parquet((folder / name).uri)
+        journal.append(name)
+    return folder / name
+
+
+def _session_for(spark: SparkSession, source_bytes: int) -> SparkSession:
+    """A copy of the session with no more state partitions than the source is worth.
+
+    Spark never merges those, and each costs files in every batch.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    worth = max(spark.sparkContext.defaultParallelism, source_bytes // BYTES_PER_STATE_PARTITION)
+    session.conf.set(SHUFFLE_PARTITIONS, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), worth))
+    return session

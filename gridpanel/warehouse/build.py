@@ -21,7 +21,7 @@ from gridpanel.operators.rows import small_table
 from gridpanel.session import concurrently
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import materialize
+from gridpanel.sources.scratch import materialize, materialized
 from gridpanel.sources.tables import Table, store_all
 from gridpanel.warehouse.marts import persistence_forecast
 from gridpanel.warehouse.models import (
@@ -130,14 +130,11 @@ def quarantine(
     Accepted rows are stored as the fact and feed the forecast; the rest are stored with their
     verdict as the quarantine. Returns both, read back.
     """
-    labelled = materialize(with_verdict(materialize(fact), expected))
-    accepted = labelled.where("verdict = 'accepted'").drop("verdict")
-    tables = {
-        FACT: accepted,
-        QUARANTINE: labelled.where("verdict != 'accepted'"),
-        FORECAST: persistence_forecast(accepted, settings),
-    }
-    stored = store_all(folder, tables)
+    with materialized(fact) as rows, materialized(with_verdict(rows, expected)) as labelled:
+        accepted = labelled.where("verdict = 'accepted'").drop("verdict")
+        held = labelled.where("verdict != 'accepted'")
+        stored = store_all(folder, {FACT: accepted, QUARANTINE: held})
+    Table(folder / FORECAST).replace(persistence_forecast(stored[FACT], settings))
     return stored[FACT].withColumn("verdict", F.lit("accepted")).unionByName(stored[QUARANTINE])
 
 

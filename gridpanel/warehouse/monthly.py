@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gridpanel.datasets import DATASETS, Dataset
+from gridpanel.errors import RunIdTaken
 from gridpanel.layout import EXPORTS, LANDING, WAREHOUSE
 from gridpanel.operators.assertions import Assertion
 from gridpanel.operators.rows import union_all
 from gridpanel.settings import DEFAULTS, Settings
-from gridpanel.sources.csv_export import export_csv, read_csv
+from gridpanel.sources.csv_export import current_export, export_csv, read_csv
 from gridpanel.sources.delivery import Destination, checked_run_id
 from gridpanel.sources.files import Journal, Location
 from gridpanel.sources.landing import Landing
@@ -29,12 +30,14 @@ from gridpanel.warehouse.staging import as_records, stage_all
 class MonthlyJob:
     """The job that works in ``folder``. Its stages hand over through storage alone.
 
-    Without a ``destination`` there is no publish stage. ``after_marts`` is called inside the
-    build stage, when the marts are stored but not yet tested.
+    ``origin`` is a fingerprint of the inputs, by which a resumed run is told from one that reuses
+    an id for other data. Without a ``destination`` there is no publish stage. ``after_marts`` is
+    called inside the build stage, when the marts are stored but not yet tested.
     """
 
     responses: DataFrame
     expected: DataFrame
+    origin: str
     folder: Location
     destination: Destination | None = None
     settings: Settings = DEFAULTS
@@ -54,11 +57,22 @@ class MonthlyJob:
         if self.destination is not None:
             work["publish"] = lambda: self._publish(run_id)
         with only_active_run(Journal(self.folder / "_lease"), run_id):
-            return resume_stages(Journal(self.folder / "_runs" / run_id), work)
-
-    def exported(self, mart: str, root: Location) -> DataFrame:
-        """A mart as read from its CSV under ``root``: the job's folder or a published run."""
-        return read_csv(root / EXPORTS / mart, self._table(mart).read().schema)
+            state = self.folder / "_runs" / run_id
+            if not (state / "origin.json").exists():
+                (state / "origin.json").create_json(self.origin)
+            if (state / "origin.json").read_json() != self.origin:
+                raise RunIdTaken(f"run {run_id} was started on other data")
+            return resume_stages(Journal(state), work)
+
+    def exported(self, mart: str) -> DataFrame:
+        """A mart as read from the CSV in the job's folder."""
+        return read_csv(
+            current_export(self.folder / EXPORTS) / mart, self._table(mart).read().schema
+        )
+
+    def delivered(self, mart: str) -> DataFrame:
+        """A mart as read from the CSV under ``latest``."""
+        return read_csv(self.destination.latest / EXPORTS / mart, self._table(mart).read().schema)
 
     def _land(self) -> int:
         return Landing(self.folder / LANDING).land(self.responses).count()
@@ -81,14 +95,15 @@ class MonthlyJob:
 
     def _export(self) -> int:
         export_csv({mart: self._table(mart).read() for mart in MARTS}, MARTS, self.folder / EXPORTS)
-        return _total_rows(self.exported(mart, self.folder) for mart in MARTS)
+        return _total_rows(map(self.exported, MARTS))
 
     def _publish(self, run_id: str) -> int:
         tables = [*(d.raw_table for d in DATASETS), *RAW_REPORTS, *MARTS, ASSERTION_RESULTS]
         outputs = {f"{WAREHOUSE}/{name}": self._table(name).parquet_folder() for name in tables}
-        outputs |= {LANDING: Landing(self.folder / LANDING).files, EXPORTS: self.folder / EXPORTS}
-        self.destination.publish(outputs, run_id)
-        return _total_rows(self.exported(mart, self.destination.latest) for mart in MARTS)
+        outputs[LANDING] = Landing(self.folder / LANDING).files
+        outputs[EXPORTS] = current_export(self.folder / EXPORTS)
+        self.destination.publish(outputs, run_id, self.origin)
+        return _total_rows(map(self.delivered, MARTS))
 
     def _table(self, name: str) -> Table:
         return Table(self.folder / WAREHOUSE / name)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +16,8 @@ from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources import envelopes
 from gridpanel.sources.envelopes import FILE_KEY
 from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import materialize, materialized
-from gridpanel.sources.tables import Table, origin_of
+from gridpanel.sources.scratch import materialize, materialized, working_tables
+from gridpanel.sources.tables import Table, by_hash, by_month
 from gridpanel.warehouse.marts import ACTUAL, PREDICTED, monthly_fact, persistence_forecast
 from gridpanel.warehouse.models import FACT, FORECAST
 from gridpanel.warehouse.staging import record_columns, reports_by_source, stage_records
@@ -36,7 +35,8 @@ REVISED_COLUMNS = (
 
 # Readings of two extracts that are closer than this count as unchanged.
 READING_TOLERANCE = 1e-9
-MAX_FILTER_CODES = 200
+# Ids that are close together arrive together, so they share a partition.
+UNUSABLE_PARTITIONING = by_hash("revision_id div 1000000", 256)
 
 
 def clean_revisions(revisions: DataFrame) -> DataFrame:
@@ -78,74 +78,61 @@ def staging_changes(latest: DataFrame, dataset: Dataset) -> DataFrame:
 
 def revise(staged: Mapping[Dataset, DataFrame], latest: DataFrame) -> dict[Dataset, DataFrame]:
     """The staging models after the revisions, without storing anything."""
-    return {
-        d: apply_changes(rows, staging_changes(latest, d), d.grain, REVISION_ORDER)
-        for d, rows in staged.items()
-    }
+    return {d: apply_changes(staged[d], staging_changes(latest, d), d.grain) for d in staged}
 
 
-class TouchedKeys:
-    """The keys that some revisions name, which include ``country_code``.
-
-    If they span only a few countries, as a live batch does, these also become a filter, with
-    which Parquet skips the row groups of all other countries.
-    """
-
-    def __init__(self, keys: DataFrame):
-        self.keys = keys
-        codes = keys.select("country_code").distinct().take(MAX_FILTER_CODES + 1)
-        is_few = len(codes) <= MAX_FILTER_CODES
-        self._filter = F.col("country_code").isin([c for (c,) in codes]) if is_few else F.lit(True)
-
-    def rows_of(self, table: Table) -> DataFrame:
-        """The stored rows that have one of the keys."""
-        return table.read().where(self._filter).join(self.keys, self.keys.columns, "left_semi")
+def rows_with_keys(table: Table, keys: DataFrame, partitions: Sequence[str] | None) -> DataFrame:
+    """The stored rows that have one of the keys, which all lie in the given partitions."""
+    return table.read(partitions).join(keys, keys.columns, "left_semi")
 
 
 @dataclass(frozen=True)
 class RevisedWarehouse:
     """Stored staging tables and marts that are updated in place of a full rebuild.
 
-    Every step writes only the keys that it touches and may be repeated, so a run that stopped
-    anywhere is finished by running it again. A new full extract starts the tables afresh.
+    Every step reads and rewrites only the months that it touches and may be repeated, so a run
+    that stopped anywhere is finished by running it again. Revisions add up from run to run, until
+    a new full extract starts the tables afresh.
     """
 
     folder: Location
     settings: Settings = DEFAULTS
+    partitioning: str = by_month("month")
 
     @property
     def fact(self) -> Table:
-        return Table(self.folder / FACT)
+        return Table(self.folder / FACT, self.partitioning)
 
     @property
     def forecast(self) -> Table:
-        return Table(self.folder / FORECAST)
+        return Table(self.folder / FORECAST, self.partitioning)
 
     @property
     def unusable(self) -> Table:
         """The revisions that have no usable key, each once."""
-        return Table(self.folder / "unusable_revisions")
+        return Table(self.folder / "unusable_revisions", UNUSABLE_PARTITIONING)
 
     def staging(self, dataset: Dataset) -> Table:
         """A staging model with the ``revision_id`` that wrote each row, null for the others."""
-        return Table(self.folder / dataset.staging_model)
+        return Table(self.folder / dataset.staging_model, self.partitioning)
 
-    def start_staging(self, staged: Mapping[Dataset, DataFrame]) -> None:
-        """Store the staging models, unless those of the same extract are stored already."""
+    def start_staging(self, staged: Mapping[Dataset, DataFrame], extract: str) -> None:
+        """Store the staging models, unless those of the extract with this name are stored."""
 
         def start(dataset: Dataset) -> None:
             rows = staged[dataset].withColumn("revision_id", F.lit(None).cast("long"))
-            self.staging(dataset).ensure(origin_of(rows), lambda: rows)
+            self.staging(dataset).ensure(extract, lambda: rows)
 
         concurrently(self.folder.spark, start, staged)
 
     def start_fact(self) -> None:
         """Build the fact in full, unless it was built from the present staging tables."""
         tables = {dataset: self.staging(dataset) for dataset in DATASETS}
-        self.fact.ensure(
-            self._origin(*tables.values()),
-            lambda: monthly_fact({d: table.read() for d, table in tables.items()}, self.settings),
-        )
+        with working_tables() as store:
+            self.fact.ensure(
+                self._origin(*tables.values()),
+                lambda: monthly_fact({d: tables[d].read() for d in tables}, self.settings, store),
+            )
 
     def start_forecast(self) -> None:
         """Build the forecast in full, unless it was built from the present fact."""
@@ -156,9 +143,8 @@ class RevisedWarehouse:
 
     def set_aside(self, cleaned: DataFrame) -> None:
         """Keep the revisions without a usable key for someone to look at."""
-        self.unusable.merge(
-            cleaned.where("not has_key").drop("has_key").distinct(), ["revision_id"]
-        )
+        with materialized(cleaned.where("not has_key").drop("has_key").distinct()) as rows:
+            self.unusable.merge(rows, ["revision_id"])
 
     def upsert(self, latest: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> None:
         """Merge revisions into the staging tables. One older than the stored one has no effect."""
@@ -172,24 +158,20 @@ class RevisedWarehouse:
 
     def refresh_fact(self, latest: DataFrame) -> None:
         """Rebuild, from the staging tables, the country-months that the revisions name."""
-        touched = TouchedKeys(latest.select(*COUNTRY_MONTH))
-        with ExitStack() as scope:
-
-            def extract(dataset: Dataset) -> tuple[Dataset, DataFrame]:
-                rows = touched.rows_of(self.staging(dataset))
-                return dataset, scope.enter_context(materialized(rows))
-
-            staged = dict(concurrently(self.folder.spark, extract, DATASETS))
-            rebuilt = monthly_fact(staged, self.settings)
-            self.fact.merge(replacing(touched.keys.distinct(), rebuilt), COUNTRY_MONTH)
+        touched, months = latest.select(*COUNTRY_MONTH), self.fact.partitions_of(latest)
+        staged = {d: rows_with_keys(self.staging(d), touched, months) for d in DATASETS}
+        with working_tables() as store:
+            rebuilt = store(monthly_fact(staged, self.settings, store))
+            self.fact.merge(replacing(touched, rebuilt), COUNTRY_MONTH, (), months)
 
     def refresh_forecast(self, latest: DataFrame) -> DataFrame:
         """Bring the forecast in line with the fact, and return the rows whose number changed.
 
-        A value also predicts its country's next month, so touched countries are redone whole.
+        A value also predicts its country's next known month, however much later that is. So the
+        touched countries are read whole, and the months in which they differ are rewritten.
         """
-        touched = TouchedKeys(latest.select("country_code").distinct())
-        old, fact = touched.rows_of(self.forecast), touched.rows_of(self.fact)
+        touched = latest.select("country_code").distinct()
+        old, fact = (rows_with_keys(table, touched, None) for table in (self.forecast, self.fact))
         changes = materialize(count_differences(old, persistence_forecast(fact, self.settings)))
         key = (*COUNTRY_MONTH, ACTUAL, PREDICTED)
         remaining = changes.where("new_rows > 0").withColumnRenamed("new_rows", "copies")

@@ -36,13 +36,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample of the input tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A sample with enough countries to measure the accuracy of a model."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture
@@ -84,3 +84,9 @@ def run_ahead(request) -> Iterator[Callable[[Callable], dict[str, Future]]]:
     pool = ThreadPoolExecutor(4)
     yield lambda work: {name: pool.submit(work, name) for name in names}
     pool.shutdown(cancel_futures=True)
+
+
+def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

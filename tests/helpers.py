@@ -86,18 +86,24 @@ def clean_inputs() -> dict[str, list[dict]]:
     }
 
 
-def write_inputs(folder: Path, rows: Mapping[str, Sequence[dict]], base: str | None = None) -> str:
-    """Write all input tables: those in the folder ``base``, if given, followed by ``rows``."""
+def write_inputs(
+    folder: Path, rows: Mapping[str, Sequence[dict]], base: str | None = None, folders: bool = False
+) -> str:
+    """Write all input tables: those in the folder ``base``, if given, followed by ``rows``.
+
+    Each is a single file, or with ``folders`` a folder to which more files can be added.
+    """
     schemas = {dataset.raw_table: dataset.raw_schema for dataset in DATASETS} | {
         "expected_countries": StructType.fromDDL(inputs.EXPECTED_COUNTRIES_SCHEMA),
         "api_responses": StructType.fromDDL(inputs.API_RESPONSES_SCHEMA),
         "record_revisions": StructType.fromDDL(inputs.RECORD_REVISIONS_SCHEMA),
     }
-    folder.mkdir(parents=True, exist_ok=True)
     for name, schema in schemas.items():
         own = pq.read_table(f"{base}/{name}.parquet").to_pylist() if base else []
         table = pa.Table.from_pylist([*own, *rows.get(name, [])], to_arrow_schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet" / ("first.parquet" if folders else "")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, path)
     return str(folder)
 
 

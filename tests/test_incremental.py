@@ -3,6 +3,7 @@
 import shutil
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from gridpanel.sources.tables import Table
 from gridpanel.streaming import consumers
 from gridpanel.streaming.feeds import catch_up, read_feed
 from gridpanel.warehouse.models import FACT, FORECAST
-from gridpanel.warehouse.revisions import RevisedWarehouse
+from gridpanel.warehouse.revisions import RevisedWarehouse, clean_revisions, latest_revisions
 from tests.helpers import (
     assert_same_rows,
     bag,
     by_sql,
     clean_inputs,
+    local_path,
     record,
     response,
     revision,
@@ -91,7 +93,7 @@ def run_with_crash(folder, schema, consumer, first, *later):
         folder.spark.createDataFrame(
             rows, schema
         ).coalesce(1).write.mode("append").parquet(feed.uri)
-        catch_up(consumer(read_feed(feed, schema, files_per_batch=1)), folder / "checkpoint")
+        catch_up(consumer(read_feed(feed, schema, maxFilesPerTrigger=1)), folder / "checkpoint")
 
     feed = folder / "feed"
     with pytest.raises(StreamingQueryException, match="crashed"):
@@ -156,7 +158,7 @@ def test_a_late_older_revision_does_not_undo_a_withdrawal(
 ):
     warehouse, live = RevisedWarehouse(folder), Table(folder / "live")
     staged = shared.staged(spark, write_inputs(tmp_path, clean_inputs()), CARBON_INTENSITY)
-    warehouse.start_staging({CARBON_INTENSITY: staged})
+    warehouse.start_staging({CARBON_INTENSITY: staged}, "first")
     withdrawal = revision(
         1, "carbon_intensity", "AAA", "2024-12-01", None, hour=5, is_withdrawn=True
     )
@@ -182,6 +184,52 @@ def test_revisions_accumulate_until_a_new_extract_arrives(spark, tmp_path, folde
     inputs_revising("in", "AAA")
     assert total_demand() == (166, 1)
     shutil.copy(f"{inputs_revising('later', 'BBB')}/record_revisions.parquet", tmp_path / "in")
-    assert total_demand() == (266, 2)
+    assert total_demand() == (266, 1)
     inputs_revising("in", "BBB")
     assert total_demand() == (166, 1)
+
+
+def test_a_revision_of_one_month_reads_and_writes_only_that_month(spark, tmp_path, folder, capsys):
+    warehouse = RevisedWarehouse(folder)
+    warehouse.start_staging(
+        shared.all_staged(spark, write_inputs(tmp_path, clean_inputs())), "first"
+    )
+    warehouse.start_fact()
+    before = {path: path.read_bytes() for path in local_path(folder).rglob("*.parquet")}
+    for path in before:
+        if path.parent.name != "part=202411":
+            path.write_bytes(b"unreadable on purpose")
+
+    revised = [revision(1, "demand", "AAA", "2024-11-01", 111.0)]
+    latest = latest_revisions(
+        clean_revisions(spark.createDataFrame(revised, RECORD_REVISIONS_SCHEMA))
+    )
+    warehouse.upsert(latest)
+    warehouse.refresh_fact(latest)
+    written = set(local_path(folder).rglob("*.parquet")) - set(before)
+    assert {path.parent.name for path in written} == {"part=202411"}
+
+    for path, content in before.items():
+        path.write_bytes(content)
+    for table in (warehouse.fact, warehouse.staging(DEMAND)):
+        assert table.read().agg(F.sum("demand_twh")).first()[0] == 166
+        table.read().explain()
+        assert "Join" not in capsys.readouterr().out
+
+
+def test_a_later_call_resumes_a_crashed_stream_and_takes_up_only_new_files(
+    spark, tmp_path, folder, crash_after_merge_into
+):
+    def records_counted():
+        totals = streams.stream_generation_rollup(spark, data_dir, folder.uri)
+        return totals.agg(F.sum("record_count")).first()[0]
+
+    data_dir = write_inputs(tmp_path, clean_inputs(), folders=True)
+    table, source = Table(folder / "warehouse/generation_totals"), f"{GENERATION.raw_table}.parquet"
+    crash_after_merge_into("generation_totals")
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        records_counted()
+    edition = table.edition
+    assert records_counted() == 12
+    pq.write_table(pq.read_table(tmp_path / source)[:5], tmp_path / source / "added.parquet")
+    assert records_counted() == 17 and table.edition == edition

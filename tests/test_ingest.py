@@ -7,11 +7,20 @@ import pytest
 
 from gridpanel.datasets import DATASETS, DEMAND
 from gridpanel.errors import IncompleteLanding
+from gridpanel.plans import ingest
 from gridpanel.sources import envelopes
 from gridpanel.sources.inputs import API_RESPONSES_SCHEMA
 from gridpanel.sources.landing import Landing
 from gridpanel.sources.tables import Table
-from tests.helpers import bag, local_path, record, response, visible_files
+from tests.helpers import (
+    bag,
+    clean_inputs,
+    local_path,
+    record,
+    response,
+    visible_files,
+    write_inputs,
+)
 
 GOOD = '{"data": [{"entity_code": "A"}, {}]}'
 BODIES = {
@@ -155,3 +164,25 @@ def test_a_load_replaces_all_raw_tables_or_none(spark, folder):
     with pytest.raises(IncompleteLanding, match="emissions"):
         landing.load(folder)
     assert readings() == [3.0] * 4
+
+
+def test_a_stray_file_stops_the_load_and_the_check_finds_all_damage(
+    spark, tmp_path, folder, caplog
+):
+    data_dir, files = write_inputs(tmp_path, clean_inputs()), local_path(folder / "landing/files")
+    assert ingest.load_raw_tables(spark, data_dir, folder.uri).count() == 4
+    (files / "demand/copy.json").write_bytes((files / "demand/all.json").read_bytes())
+    assert ingest.load_raw_tables(spark, data_dir, folder.uri).isEmpty()
+    assert "a file of demand is unlisted" in caplog.text
+
+    (files / "emissions/all.json").write_text("")
+    same_size = (files / "generation/all.json").read_text().replace("Wind", "Coal")
+    (files / "generation/all.json").write_text(same_size)
+    found = ingest.verify_landing(spark, data_dir, folder.uri)
+    assert set(found.select("dataset", "file_name", "state").collect()) == {
+        ("generation", "all.json", "altered"),
+        ("demand", "all.json", "intact"),
+        ("demand", "copy.json", "unlisted"),
+        ("emissions", "all.json", "missing"),
+        ("carbon_intensity", "all.json", "intact"),
+    }

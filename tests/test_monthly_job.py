@@ -6,6 +6,7 @@ import pytest
 
 from gridpanel.__main__ import main
 from gridpanel.datasets import DEMAND
+from gridpanel.errors import RunIdTaken
 from gridpanel.plans import analysis, monthly, quality
 from gridpanel.sources.delivery import published_run_id
 from gridpanel.warehouse.models import FACT, MARTS
@@ -52,6 +53,43 @@ def test_a_good_run_is_delivered_and_a_bad_one_changes_nothing(spark, tmp_path,
     assert not (folder / "out/p/runs/second").exists()
 
 
+def inputs_with_demand_doubled():
+    rows = clean_inputs()
+    rows[DEMAND.raw_table] = [
+        r | {"demand_twh": 2 * r["demand_twh"]} for r in rows[DEMAND.raw_table]
+    ]
+    rows["api_responses"].append(response(9, "demand", rows[DEMAND.raw_table], hour=5))
+    return rows
+
+
+@pytest.mark.parametrize(("plan", "runs"), [(monthly.monthly_refresh, 2), (monthly.publish_run, 4)])
+def test_each_call_delivers_its_own_data_under_a_new_run_id(spark, tmp_path, folder, plan, runs):
+    def delivered_demand():
+        fact = spark.read.parquet((folder / "gridpanel/latest/warehouse" / FACT).uri)
+        return fact.groupBy().sum("demand_twh").first()[0]
+
+    old, new = tmp_path / "old", tmp_path / "new"
+    for place, rows, demand in (
+        (old, clean_inputs(), 66), (new, inputs_with_demand_doubled(), 132)
+    ):
+        plan(spark, write_inputs(place, rows), destination=folder.uri)
+        assert delivered_demand() == demand
+    run_ids = sorted((folder / "gridpanel/runs").children())
+    assert len(run_ids) == runs and published_run_id(folder / "gridpanel/latest") == run_ids[-1]
+    with pytest.raises(ValueError, match="destination"):
+        plan(spark, str(new), destination="")
+
+
+def test_publishing_needs_a_destination_and_a_run_id_stands_for_its_data(spark, tmp_path, folder):
+    with pytest.raises(ValueError, match="destination"):
+        monthly.publish_run(spark, write_inputs(tmp_path, {}))
+    monthly.monthly_refresh(spark, str(tmp_path), folder.uri, run_id="august")
+    with pytest.raises(RunIdTaken):
+        monthly.monthly_refresh(
+            spark, write_inputs(tmp_path, clean_inputs()), folder.uri, run_id="august"
+        )
+
+
 def test_a_stopped_run_resumes_at_its_build_stage(spark, tmp_path):
     stages = monthly.monthly_refresh_restart(spark, write_inputs(tmp_path, clean_inputs()))
     assert list(map(tuple, stages.collect())) == [
@@ -95,7 +133,7 @@ def test_two_runs_are_published_side_by_side(spark, odd_dir, revised_dir):
         (f"runs/{second}", second, revised_dir),
         ("latest", second, revised_dir),
     ]
-    assert bag(monthly.publish_run(spark, odd_dir)) == bag(
+    assert bag(monthly.rehearse_publish_run(spark, odd_dir)) == bag(
         (location, row["model"], run_id, row["row_count"], row["null_cells"])
         for location, run_id, data_dir in contents
         for row in by_sql("build_warehouse", data_dir).to_pylist()

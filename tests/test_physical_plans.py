@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from gridpanel.plans import catalog
+from gridpanel.plans import catalog, shared
+from gridpanel.sources.inputs import expected_countries
+from gridpanel.warehouse.profiles import validate_raw
 
 
 @pytest.fixture
@@ -36,8 +38,9 @@ def explain(spark, odd_dir, capsys):
         ("mix_correlations", 5),
         ("model_table", 5),
         ("country_leaders", 6),
-        ("fct_country_monthly_energy", 6),
-        ("fct_carbon_intensity_forecast", 7),
+        ("fct_country_monthly_energy", 4),
+        ("fct_carbon_intensity_forecast", 5),
+        ("emissions_decomposition", 4),
         ("encode_features", 3),
         ("ridge_forecast", 1),
         ("next_month_forecast", 3),
@@ -63,3 +66,24 @@ def test_a_body_is_parsed_once(explain, query):
 @pytest.mark.parametrize("query", ["extract_summary", "country_leaders"])
 def test_limits_per_group_apply_before_the_shuffle(explain, query):
     assert re.search("WindowGroupLimit.*Partial", explain(query))
+
+
+def test_reading_leaves_the_settings_of_the_session_alone(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.constraintPropagation.enabled")
+    before = session.conf.getAll
+    catalog()["stg_electricity_demand"](session, odd_dir).count()
+    assert session.conf.getAll == before
+
+
+def test_validation_scans_the_raw_records_once(spark, odd_dir, folder):
+    records, scanned = shared.raw_records(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    counted = records.mapInArrow(counting, records.schema)
+    validate_raw(counted, expected_countries(spark, odd_dir), folder)
+    assert scanned.value == records.count()

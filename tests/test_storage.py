@@ -10,17 +10,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from gridpanel.errors import EmptyOutput, RunInProgress
+from gridpanel.errors import EmptyOutput, RunIdTaken, RunInProgress
 from gridpanel.operators.changes import replacing
 from gridpanel.operators.rows import small_table
-from gridpanel.sources import tables
-from gridpanel.sources.csv_export import export_csv, read_csv
+from gridpanel.sources import delivery
+from gridpanel.sources.csv_export import current_export, export_csv, read_csv
 from gridpanel.sources.delivery import Destination, checked_run_id, published_run_id
 from gridpanel.sources.files import Journal, Location
 from gridpanel.sources.run_state import only_active_run, resume_stages
 from gridpanel.sources.scratch import materialize, shared_folder
-from gridpanel.sources.tables import Table
-from gridpanel.sources.task_files import put_file
+from gridpanel.sources.tables import Table, by_hash
+from gridpanel.sources.task_files import TaskFiles
 from tests.helpers import bag, local_path, visible_files
 
 
@@ -34,11 +34,12 @@ def test_a_failed_replace_leaves_the_old_table(spark, folder):
     assert (table.read().count(), first.count()) == (1, 3)
 
 
-def test_merge_replaces_inserts_and_deletes_whole_keys(spark, folder):
+@pytest.mark.parametrize("partitioning", [None, by_hash("k", 64)])
+def test_merge_replaces_inserts_and_deletes_whole_keys(spark, folder, partitioning):
     def rows(*values):
         return small_table(spark, values, "k string, x int")
 
-    table = Table(folder)
+    table = Table(folder, partitioning)
     table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4), (None, 5)))
     changes = replacing(
         rows(("a", 0), ("b", 0)).select("k"), rows(("a", 7), ("a", 7), (None, 8), ("d", 9))
@@ -47,12 +48,9 @@ def test_merge_replaces_inserts_and_deletes_whole_keys(spark, folder):
         table.merge(changes, ["k"])
         assert bag(table.read()) == {("a", 7): 2, ("c", 4): 2, (None, 8): 1, ("d", 9): 1}
     assert bag(spark.read.parquet(table.parquet_folder().uri)) == bag(table.read())
-    with pytest.raises(ValueError, match="is merged by"):
-        table.merge(changes, ["x"])
 
 
-def test_an_older_change_loses_also_after_compaction(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+def test_an_older_change_loses_also_to_a_deletion(spark, folder):
     table = Table(folder)
     for change in [
         ("a", 5, True),
@@ -105,8 +103,8 @@ def test_csv_round_trip_keeps_awkward_values(spark, folder):
         (text, date(1500 + 60 * n, 1, 1), x) for n, (text, x) in enumerate(zip(texts, floats))
     ]
     rows = small_table(spark, [("", None, None), *values[::-1]], "text string, day date, x double")
-    export_csv({"t": rows}, {"t": ["day"]}, folder)
-    assert bag(read_csv(folder / "t", rows.schema)) == bag([*values, (None, None, None)])
+    export = export_csv({"t": rows}, {"t": ["day"]}, folder)
+    assert bag(read_csv(export / "t", rows.schema)) == bag([*values, (None, None, None)])
     (content,) = visible_files(folder).values()
     assert [
         line[0] for line in csv.reader(io.StringIO(content.decode(), newline=""))
@@ -117,7 +115,10 @@ def test_csv_round_trip_keeps_awkward_values(spark, folder):
 def test_csv_parts_keep_the_order_and_replace_an_earlier_export(spark, folder):
     export_csv({"t": spark.range(5)}, {"t": ["id"]}, folder)
     export_csv({"t": spark.range(400_000).selectExpr("xxhash64(id) as id")}, {"t": ["id"]}, folder)
-    parts = [content.split() for content in visible_files(folder).values()]
+    broken = spark.range(100).selectExpr("if(id = 99, raise_error('broken'), id) as id")
+    with pytest.raises(Exception, match="broken"):
+        export_csv({"t": spark.range(1), "u": broken}, {"t": ["id"], "u": ["id"]}, folder)
+    parts = [content.split() for content in visible_files(current_export(folder)).values()]
     numbers = [int(line) for part in parts for line in part[1:]]
     assert len(parts) > 1 and len(numbers) == 400_000 and numbers == sorted(numbers)
 
@@ -140,8 +141,10 @@ def outputs_with(folder: Location, name: str) -> dict[str, Location]:
 def test_a_new_run_replaces_latest_and_leaves_earlier_runs(spark, folder):
     target = Destination.at(spark, folder, "/a/b/")
     target.publish(outputs_with(folder, "one"), "r1")
-    target.publish(outputs_with(folder, "two.gz"), "r2")
-    target.publish(outputs_with(folder, "three"), "r2")
+    second = outputs_with(folder, "two.gz")
+    assert [target.publish(second, "r2") for _ in range(2)] == ["r2", "r2"]
+    with pytest.raises(RunIdTaken):
+        target.publish(outputs_with(folder, "three"), "r2")
     assert visible_files(folder / "a/b") == {
         "runs/r1/out/inner/one": b"one",
         "runs/r2/out/inner/two.gz": b"two.gz",
@@ -150,24 +153,34 @@ def test_a_new_run_replaces_latest_and_leaves_earlier_runs(spark, folder):
     assert published_run_id(target.latest) == "r2"
 
 
-@pytest.mark.parametrize("stop_before", ["r2", "latest"])
-def test_a_stopped_delivery_is_finished_by_repeating_it(spark, folder, monkeypatch, stop_before):
-    target, move = Destination.at(spark, folder), Location.move_to
+@pytest.mark.parametrize("steps_done", range(6))
+def test_a_reader_gets_one_whole_run_wherever_a_delivery_stops(
+    spark, folder, monkeypatch, steps_done
+):
+    target, steps = Destination.at(spark, folder), iter(range(steps_done))
     target.publish(outputs_with(folder, "one"), "r1")
 
-    def failing_move(source, goal):
-        if goal.name == stop_before:
-            raise OSError("stopped")
-        move(source, goal)
+    def stopping(step):
+        def counted(*arguments, **options):
+            if next(steps, None) is None:
+                raise OSError("stopped")
+            step(*arguments, **options)
+
+        return counted
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Location, "move_to", failing_move)
-        target.publish(outputs_with(folder, "two"), "r2")
-    assert "out/inner/two" not in visible_files(target.latest)
-    target.publish(outputs_with(folder, "two"), "r2")
-    assert visible_files(target.latest) == visible_files(target.run_folder("r2")) == {
-        "out/inner/two": b"two"
-    }
+        patch.setattr(delivery, "_transfer", stopping(delivery._transfer))
+        patch.setattr(Journal, "add", stopping(Journal.add))
+        target.publish(outputs_with(folder, "two"), "r2", "same data")
+    name = "two" if steps_done > 2 else "one"
+    assert visible_files(target.current()) == {f"out/inner/{name}": name.encode()}
+    assert len(visible_files(target.latest)) <= 1
+
+    target.publish(outputs_with(folder, "rebuilt"), "r2", "same data")
+    name = "two" if steps_done > 1 else "rebuilt"
+    assert target.current() == target.run_folder("r2")
+    for place in (target.current(), target.latest):
+        assert visible_files(place) == {f"out/inner/{name}": name.encode()}
 
 
 def test_delivery_refuses_what_it_cannot_do(spark, folder):
@@ -181,15 +194,18 @@ def test_delivery_refuses_what_it_cannot_do(spark, folder):
     assert re.fullmatch(r"\d{8}T\d{6}Z", checked_run_id())
 
 
-def test_uploads_to_s3_ask_for_encryption(monkeypatch):
+def test_uploads_to_s3_share_a_client_and_ask_for_encryption(monkeypatch):
     calls = []
     client = SimpleNamespace(
         upload_fileobj=lambda _, *where, **options: calls.append((where, options))
     )
-    monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=lambda _: client))
-    # The bucket is made up for the test.
-    put_file(io.BytesIO(b"x"), "s3a://example-bucket/runs/r1/file")
-    assert calls == [
+    clients = [client]
+    monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=lambda _: clients.pop()))
+    files = TaskFiles()
+    for _ in range(2):
+        # The bucket is made up for the test.
+        files.put(io.BytesIO(b"x"), "s3a://example-bucket/runs/r1/file")
+    assert calls == 2 * [
         (("example-bucket", "runs/r1/file"), {"ExtraArgs": {"ServerSideEncryption": "AES256"}})
     ]
 
