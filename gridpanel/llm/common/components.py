@@ -7,12 +7,14 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.common.frames import Store
+from gridpanel.sources.scratch import Store
 
 
 def fingerprint(content: Column | str) -> Column:
     """128 bits that stand for a value, as the fields ``first`` and ``second``."""
-    return F.struct(F.xxhash64(content).alias("first"), F.xxhash64(F.lit(1), content).alias("second"))
+    return F.struct(
+        F.xxhash64(content).alias("first"), F.xxhash64(F.lit(1), content).alias("second")
+    )
 
 
 def copy_classes(items: DataFrame, store: Store) -> DataFrame:
@@ -20,7 +22,9 @@ def copy_classes(items: DataFrame, store: Store) -> DataFrame:
 
     An item without a fingerprint is a class of its own.
     """
-    classes = items.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    classes = items.groupBy("fingerprint").agg(
+        F.min("id").alias("node"), F.count("*").alias("copies")
+    )
     members = items.join(store(classes), "fingerprint", "left")
     return store(
         members.withColumns(
@@ -46,7 +50,7 @@ def label_members(members: DataFrame, findings: DataFrame, store: Store) -> Data
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` that can reach a smaller one over two-column edges, with the smallest as ``root``.
+    """Each ``node`` that reaches a smaller one over the edges, with the smallest as ``root``.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left,
     which takes a logarithmic number of steps even on a long chain. A hub's neighbours are never

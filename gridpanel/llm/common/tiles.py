@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.common.frames import Store
+from gridpanel.sources.scratch import Store
 
 FINDING_SCHEMA = "node long, root long, links long"
 

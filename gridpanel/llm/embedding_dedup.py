@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from gridpanel.llm.common.arrays import list_array, mix, utf8_bytes
 from gridpanel.llm.common.components import copy_classes, fingerprint, label_members
-from gridpanel.llm.common.frames import Store, with_fields, working_tables
+from gridpanel.llm.common.frames import with_fields
 from gridpanel.llm.common.tiles import clique_findings, tile_findings
 from gridpanel.llm.common.vectors import matrices, vectors_by_id
-from gridpanel.sources.scratch import materialize
+from gridpanel.sources.scratch import Store, materialize, working_tables
 
 SKETCH_BITS = 256
 # The most centres of dense groups that are sent to the tasks; other groups are compared in full.
@@ -128,7 +128,7 @@ class Hyperplanes:
     def first_links(
         self, left: pa.Table, right: pa.Table, in_question: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a tile whose cosine reaches the threshold, and that met in no earlier table."""
+        """The pairs whose cosine reaches the threshold, and that met in no earlier table."""
         if not in_question.any():
             return np.nonzero(in_question)
         ours, theirs = (_rescaled(next(matrices(side["vector"]))[1]) for side in (left, right))

@@ -31,10 +31,10 @@ from gridpanel.llm.common.components import (
     fingerprint,
     label_members,
 )
-from gridpanel.llm.common.frames import Store, broadcast_if_small, whole_text, working_tables
+from gridpanel.llm.common.frames import broadcast_if_small, whole_text
 from gridpanel.llm.common.tiles import clique_findings, tile_findings
 from gridpanel.llm.shingles import HAS_WORD, shingle_sets
-from gridpanel.sources.scratch import materialize
+from gridpanel.sources.scratch import Store, materialize, working_tables
 
 # The first pass looks at this many times the share of shingles that may go unmatched.
 SCREENED_SLACKS = 1.5
@@ -104,7 +104,9 @@ def drop_near_duplicates(
     All columns stay as they are. Of rows that share an id one stays; rows without an id, and
     texts without words, are compared with nothing and stay.
     """
-    classes = jaccard_join(docs, threshold, shingle_words, id_column=id_column, text_column=text_column)
+    classes = jaccard_join(
+        docs, threshold, shingle_words, id_column=id_column, text_column=text_column
+    )
     surplus = classes.where(F.col(id_column) != F.col("component_id")).select(id_column)
     kept = docs.join(broadcast_if_small(surplus), id_column, "anti")
     ids = docs.select(id_column).dropna().groupBy(id_column).agg(F.count("*").alias("rows"))
@@ -116,7 +118,9 @@ def drop_near_duplicates(
     return kept.select(*(kept[f"`{name}`"] for name in docs.columns))
 
 
-def _reaches[Counts: (Column, np.ndarray)](overlap: Counts, sizes: Counts, least: Fraction) -> Counts:
+def _reaches[Counts: (Column, np.ndarray)](
+    overlap: Counts, sizes: Counts, least: Fraction
+) -> Counts:
     """Whether two sets with this overlap and this sum of sizes are similar enough."""
     return overlap * (least.numerator + least.denominator) >= sizes * least.numerator
 
@@ -124,7 +128,9 @@ def _reaches[Counts: (Column, np.ndarray)](overlap: Counts, sizes: Counts, least
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``node``, ``copies`` and ``text`` of some members; a repeated row comes repeatedly."""
     wanted = members.select("id", "copies", F.col("fingerprint.first").alias("hash"))
-    found = texts.withColumn("hash", F.xxhash64("text")).join(broadcast_if_small(wanted), ["id", "hash"])
+    found = texts.withColumn("hash", F.xxhash64("text")).join(
+        broadcast_if_small(wanted), ["id", "hash"]
+    )
     return found.select(F.col("id").alias("node"), "copies", "text")
 
 
@@ -136,7 +142,9 @@ def _loners(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
     """
     sets = shingle_sets(texts, width, float(SCREENED_SLACKS * (1 - least)))
     holders = sets.select("node", "size", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    holders = holders.agg(F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("n"))
+    holders = holders.agg(
+        F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("n")
+    )
     own = holders.where(F.col("n") == 1).groupBy("node", "size").count()
     matchable = (F.col("size") - F.col("count")) * least.denominator
     return own.where(matchable < F.col("size") * least.numerator).select("node", "size")
@@ -172,7 +180,7 @@ def _findings(
 
 
 def _rare_overlaps(postings: DataFrame, least: Fraction) -> DataFrame:
-    """The ``overlap`` of nodes ``a`` and ``b`` in each rare ``fragment``, and their summed ``sizes``.
+    """The ``overlap`` of nodes ``a`` and ``b`` in each rare ``fragment``, and their ``sizes``.
 
     Shingles with the same holders are counted together, and pairs whose sizes are too far apart
     are never formed.
@@ -221,7 +229,7 @@ def _pair_findings(
 
 
 def _crowds(tails: DataFrame, least: Fraction, store: Store) -> DataFrame:
-    """The documents that could link by common shingles alone, in a ``group`` with all such partners.
+    """Documents that could link by common shingles alone, in a ``group`` with such partners.
 
     Two of them must share a shingle among the first ones of their tails: so many that the rest
     would not be overlap enough.
@@ -236,7 +244,9 @@ def _crowds(tails: DataFrame, least: Fraction, store: Store) -> DataFrame:
     return store(crowded.join(roots, "node", "left").select("node", "size", "typicality", group))
 
 
-def _against_centres(sets: DataFrame, crowds: DataFrame, least: Fraction, store: Store) -> DataFrame:
+def _against_centres(
+    sets: DataFrame, crowds: DataFrame, least: Fraction, store: Store
+) -> DataFrame:
     """Each member of a crowd as its symmetric ``difference`` from the most typical member.
 
     Two sets differ exactly where their differences do, and those are short. Members within half
@@ -251,7 +261,9 @@ def _against_centres(sets: DataFrame, crowds: DataFrame, least: Fraction, store:
     centre = F.when(is_of_use, F.col("shingles")).otherwise(F.array()).alias("centre")
     centres = store(typical.where(F.col("members") > 1).join(sets, "node").select("group", centre))
 
-    difference = F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"))
+    difference = F.concat(
+        F.array_except("shingles", "centre"), F.array_except("centre", "shingles")
+    )
     sizes = F.col("size") + F.size("centre")
     is_close = _reaches(sizes - F.size("difference"), 2 * sizes, (1 + least) / 2)
     return (

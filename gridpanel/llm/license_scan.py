@@ -134,7 +134,9 @@ class LicenseScanner:
                 verdict = "variant" if missing or added else "exact"
                 verdict = "altered" if LIMITING_WORDS.intersection(missing + added) else verdict
                 span = places[start][0], places[stop - 1][1]
-                found.append(Notice(*self._templates[number][:2], verdict, *span, saved, missing, added))
+                found.append(
+                    Notice(*self._templates[number][:2], verdict, *span, saved, missing, added)
+                )
         return sorted(found, key=lambda notice: notice.start)
 
     def _read(self, text: str) -> tuple[list[str], list[tuple[int, int]], list[int]]:
@@ -175,7 +177,9 @@ class LicenseScanner:
         saved = plain - np.array(primed, np.int64)
         shares = saved / self._utmost_savings
         best = np.argsort(-shares, kind="stable")[: self._winners]
-        return [(int(number), int(saved[number])) for number in best if shares[number] >= MIN_SAVING]
+        return [
+            (int(number), int(saved[number])) for number in best if shares[number] >= MIN_SAVING
+        ]
 
     def _confirm(
         self, words: list[str], start: int, stop: int, number: int, saved: int
@@ -212,7 +216,9 @@ class LicenseScanner:
     def _utmost_savings(self) -> np.ndarray:
         plain, *primed = self._compressors
         wordings = [" ".join(words).encode() for words in self._wordings]
-        savings = [len(plain.compress(w)) - len(own.compress(w)) for w, own in zip(wordings, primed)]
+        savings = [
+            len(plain.compress(w)) - len(own.compress(w)) for w, own in zip(wordings, primed)
+        ]
         return np.maximum(savings, 1)
 
 

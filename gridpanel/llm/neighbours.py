@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridpanel.llm.common.arrays import BestK
 from gridpanel.llm.common.vectors import matrices, vectors_by_id
 
+RELAXATION = 1.5
 # Bounds are loosened by this share, so that rounding never prunes a true neighbour.
 ROUNDING = 1e-9
 
@@ -21,7 +22,7 @@ def nearest_neighbours(
     rows: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    relaxation: float = 1.5,
+    relaxation: float = RELAXATION,
     leaf_size: int = 128,
     shard_values: int = 1 << 20,
     block_values: int = 1 << 21,
@@ -60,7 +61,9 @@ def nearest_neighbours(
     shards = _parts(rows, vector_column, shard_values)
     blocks = _parts(queries, vector_column, block_values)
     indexed = _deal(vectors_by_id(rows, id_column, vector_column), "shard", shards, "block", blocks)
-    asked = _deal(vectors_by_id(queries, id_column, vector_column), "block", blocks, "shard", shards)
+    asked = _deal(
+        vectors_by_id(queries, id_column, vector_column), "block", blocks, "shard", shards
+    )
     cell = "length", "shard", "block"
     found = indexed.groupBy(*cell).cogroup(asked.groupBy(*cell))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
@@ -72,7 +75,7 @@ def nearest_neighbours(
 
 
 class _Split(NamedTuple):
-    """The points of ``inner`` lie at most ``radius`` from the vantage point, the others at least."""
+    """``inner`` lies at most ``radius`` from the vantage point, and ``outer`` at least."""
 
     vantage: np.ndarray
     radius: float
@@ -95,7 +98,7 @@ class VantageTree:
         """
 
         def walk(node: _Split | np.ndarray, who: np.ndarray, bounds: np.ndarray, away: bool) -> int:
-            """A bound is the least distance to the node's points, or -1 on the way to one's leaf."""
+            """A bound is the least distance to the node, or -1 on the way to one's own leaf."""
             is_leaf = not isinstance(node, _Split)
             wanted = bounds * relaxation <= best.worst[who] if away else bounds < 0
             if is_leaf and away:
@@ -128,7 +131,7 @@ class VantageTree:
     def _scan(
         self, leaf: np.ndarray, who: np.ndarray, ids: np.ndarray, queries: np.ndarray, best: BestK
     ) -> None:
-        """Estimate all distances by a matrix product, and measure those that could be good enough."""
+        """Estimate all distances by a matrix product, and measure the promising ones."""
         points, k = self._points[leaf], best.costs.shape[1]
         lengths = (queries * queries).sum(axis=1)[:, None] + (points * points).sum(axis=1)
         is_other = ids[:, None] != self._ids[leaf]

@@ -13,8 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpanel.llm.common.frames import Store, broadcast_if_small, working_tables
-from gridpanel.sources.scratch import materialize
+from gridpanel.llm.common.frames import broadcast_if_small
+from gridpanel.sources.scratch import Store, materialize, working_tables
 
 # Requests are summed for each pair of shards, so the number of shards bounds what is collected.
 MAX_SHARDS = 128
@@ -72,8 +72,12 @@ def shared_line_links(
     A line's bytes are divided among its links, so a paragraph of two documents weighs much and a
     footer of thousands little. Rows without an id or a text have no links.
     """
-    lines = docs.select(F.col(id_column).alias("id"), F.explode(F.split(text_column, "\n")).alias("line"))
-    lines = lines.select("id", F.xxhash64("line").alias("line"), F.octet_length("line").alias("bytes"))
+    lines = docs.select(
+        F.col(id_column).alias("id"), F.explode(F.split(text_column, "\n")).alias("line")
+    )
+    lines = lines.select(
+        "id", F.xxhash64("line").alias("line"), F.octet_length("line").alias("bytes")
+    )
     with working_tables() as store:
         lines = store(lines.where(F.col("id").isNotNull() & (F.col("bytes") >= min_bytes)))
         hubs = lines.groupBy("line").agg(F.min("id").alias("hub"), F.count("*").alias("holders"))
@@ -93,7 +97,9 @@ def write_shards(
     _, checksum, _ = _measures(text_column)
     texts = docs.select(F.col(id_column).alias("id"), checksum, F.col(text_column).alias("text"))
     texts = texts.toDF("id", "checksum", "text").dropDuplicates(["id", "checksum"])
-    is_same = manifest[id_column].eqNullSafe(texts["id"]) & (F.col("text_crc32") == F.col("checksum"))
+    is_same = manifest[id_column].eqNullSafe(texts["id"]) & (
+        F.col("text_crc32") == F.col("checksum")
+    )
     rows = manifest.join(texts, is_same).select(
         "shard", "slot", manifest[id_column], F.col("text").alias(text_column)
     )
@@ -118,7 +124,9 @@ def admit_moves(
         loads[source] -= size
         loads[target] += size
     while True:
-        breach, shard = max((max(loads[s] - capacities[s], floors[s] - loads[s]), s) for s in shards)
+        breach, shard = max(
+            (max(loads[s] - capacities[s], floors[s] - loads[s]), s) for s in shards
+        )
         if breach <= 0:
             return {route: lots[-1][0] for route, lots in routes.items() if lots}, loads
         is_over = loads[shard] > capacities[shard]
@@ -196,7 +204,9 @@ def _propagate(
         lots = asked.dropna(subset="rank").groupBy("shard", "target", "rank").sum("size")
         lowest_ranks, loads = admit_moves(sorted(lots.collect()), loads, slack)
         quotas = _literal_map({a * shards + b: rank for (a, b), rank in lowest_ranks.items()})
-        is_admitted = F.col("rank") >= quotas[(F.col("shard") * shards + F.col("target")).cast("long")]
+        is_admitted = F.col("rank") >= quotas[
+            (F.col("shard") * shards + F.col("target")).cast("long")
+        ]
         shard = F.when(is_admitted, F.col("target")).otherwise(F.col("shard"))
         state = asked.withColumn("shard", shard).drop("target", "rank")
     return state.drop("bond")

@@ -54,7 +54,9 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
 
     # Blanks after each text complete the shingle of a short one.
     words = np.zeros(len(starts) + width * len(bounds), np.uint64)
-    words[np.arange(len(starts)) + width * owners_of(first_word)] = hash_spans(data, starts, lengths)
+    words[np.arange(len(starts)) + width * owners_of(first_word)] = hash_spans(
+        data, starts, lengths
+    )
     windows = words
     for shift in range(1, width):
         windows = (windows[:-1] ^ windows[:-1] >> 32) * GOLDEN + words[shift:]

@@ -43,9 +43,9 @@ with recursive words as (
     from documents
 ),
 shingles as (
-    select distinct doc_id, unnest(
-        list_transform(range(1, greatest(len(w) - 2, 2)), lambda i: array_to_string(w[i:i + 3], ' '))
-    ) as shingle
+    select distinct doc_id, unnest(list_transform(
+        range(1, greatest(len(w) - 2, 2)), lambda i: array_to_string(w[i:i + 3], ' ')
+    )) as shingle
     from words
     where len(w) > 0
 ),

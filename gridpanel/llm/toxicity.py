@@ -29,8 +29,9 @@ from gridpanel.llm.common.arrays import (
     spans,
     utf8_bytes,
 )
-from gridpanel.llm.common.frames import broadcast_if_small, whole_text, with_fields, working_tables
+from gridpanel.llm.common.frames import broadcast_if_small, whole_text, with_fields
 from gridpanel.llm.common.tasks import Shared, text_function, text_slices
+from gridpanel.sources.scratch import working_tables
 
 IN_WORD = byte_class((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
 SCORE_SCHEMA = """
@@ -141,7 +142,9 @@ def train_toxicity_model(
         texts = docs.select(key, whole_text(text_column).alias("text"))
         texts = texts.withColumn("hash", F.xxhash64("text"))
         drawn = store(_draw(texts, marks, settings.max_examples))
-        examples = store(texts.join(broadcast_if_small(drawn), ["id", "hash"]).dropDuplicates(["hash"]))
+        examples = store(
+            texts.join(broadcast_if_small(drawn), ["id", "hash"]).dropDuplicates(["hash"])
+        )
 
         model = _index(examples, _vocabulary(examples, settings), settings)
         shared = Shared(docs.sparkSession, model)
@@ -191,7 +194,9 @@ def _vocabulary(examples: DataFrame, settings: Neighbourhood) -> TfIdf:
 
     names = ["word", "holders", "toxic"]
     total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    counts = examples.select("text", "label").mapInArrow(count_holders, "word long, holders long, toxic long")
+    counts = examples.select("text", "label").mapInArrow(
+        count_holders, "word long, holders long, toxic long"
+    )
     counts = counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in names[1:]))
     toxic, clean = F.col("toxic"), F.col("holders") - F.col("toxic")
     chosen = (
@@ -219,7 +224,7 @@ def _g_statistic(toxic: Column, clean: Column, toxic_total: int, clean_total: in
 
 
 def _index(examples: DataFrame, tf_idf: TfIdf, settings: Neighbourhood) -> ToxicityModel:
-    """Index the examples that have a vocabulary word, ordered so that a block holds similar ones."""
+    """Index the examples that have a vocabulary word, with similar ones in the same block."""
     shared = Shared(examples.sparkSession, tf_idf)
 
     def vector(texts: pa.Array) -> pa.Array:

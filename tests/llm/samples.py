@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "  Leading and  doubled   spaces, then trailing.  ",
     "It's THEY'RE we'll 'quoted', a.b,c... ,.x 3.14, 1,000.",
     "x<|endoftext|>y <|startoftext|>. <|ENDOFTEXT|>",
-    "ΟΔΟΣ İstanbul J̌ é ́lone .́ ﬁ ß",
-    "no break em\u0085next line​zero\x1c\x00nul",
-    "日本語のテキスト。中文，没有空格 👩‍👩‍👧 𝔘𝔫𝔦 �",
+    "ΟΔΟΣ İstanbul J\u030c e\u0301 \u0301lone .\u0301 ﬁ ß",
+    "no\u00a0break\u2003em\u0085next\u2028line\u200bzero\x1c\x00nul",
+    "日本語のテキスト。中文，没有空格 👩\u200d👩\u200d👧 𝔘𝔫𝔦 �",
     "▁marks ▁ like▁the▁space▁",
     "line one\nline two\r\n\r\n  indented\n",
     "a" * 9000,

@@ -11,6 +11,7 @@ from gridpanel.llm.common.arrays import BestK, HashIndex, hash_spans, utf8_bytes
 from gridpanel.llm.common.components import connected_components
 from gridpanel.llm.common.tiles import tile_findings
 from gridpanel.operators.rows import small_table
+from gridpanel.sources.scratch import working_tables
 from tests.llm.samples import components
 
 
@@ -42,7 +43,7 @@ def test_best_k_breaks_ties_by_item_across_offers():
 def test_components_of_a_shuffled_chain_a_hub_and_loops(spark):
     chain = random.Random(1).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 199)), (70, 70)] * 2
-    with frames.working_tables() as store:
+    with working_tables() as store:
         table = small_table(spark, edges, "a long, b long")
         found = dict(connected_components(table, store).collect())
     roots, _ = components(200, edges)
@@ -56,9 +57,9 @@ def test_tiles_cover_each_open_pair_once_and_never_pair_the_blocks_of_a_clique(s
         return np.nonzero(in_question)
 
     rows = spark.range(400).selectExpr(
-        "id as node", "0L as group", "1L as copies", "1 as weight", "if(id < 350, 7L, null) as clique"
+        "id node", "0L group", "1L copies", "1 weight", "if(id < 350, 7L, null) clique"
     )
-    with frames.working_tables() as store:
+    with working_tables() as store:
         findings = tile_findings(rows, all_linked, 30, store)
         links = dict(findings.groupBy("node").agg(F.sum("links")).collect())
     assert links == {node: 50 if node < 350 else 399 for node in range(400)}

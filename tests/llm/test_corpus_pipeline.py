@@ -19,7 +19,9 @@ def corpus_dir(tmp_path_factory):
     """Ids below 120 are clean but for each fourth; the later ones must all go."""
     rng, folder = random.Random(20), tmp_path_factory.mktemp("corpus")
     languages = rng.choices(list(SYLLABLES), k=120)
-    texts = [prose(rng, 120, SYLLABLES[lang]) + RUDE * (n % 4 == 0) for n, lang in enumerate(languages)]
+    texts = [
+        prose(rng, 120, SYLLABLES[lang]) + RUDE * (n % 4 == 0) for n, lang in enumerate(languages)
+    ]
     texts += [texts[1], texts[2].upper() + " one more", texts[3] + RUDE, None, "", "12 34 !!"]
     table = {"doc_id": range(len(texts)), "text": texts, "lang": languages + [None] * 6}
     pq.write_table(pa.table(table), folder / "documents.parquet")

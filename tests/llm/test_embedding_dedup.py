@@ -20,7 +20,9 @@ def clustered_vectors():
     arc = np.zeros((8, 24))
     arc[:, 0], arc[:, 1] = np.cos(np.arange(8) * 0.4), np.sin(np.arange(8) * 0.4)
     crowds = tight + 0.1 * rng.normal(size=(200, 24)), loose + 0.33 * rng.normal(size=(50, 24))
-    return rng.permutation(np.vstack([noise, *crowds, arc, noise[:20], 3 * noise[:5], crowds[0][:9]]))
+    return rng.permutation(
+        np.vstack([noise, *crowds, arc, noise[:20], 3 * noise[:5], crowds[0][:9]])
+    )
 
 
 def test_equals_brute_force_with_buckets_split_into_tiles(spark):
@@ -28,7 +30,9 @@ def test_equals_brute_force_with_buckets_split_into_tiles(spark):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     roots, degrees = components(len(units), np.argwhere(np.triu(units @ units.T >= 0.9, 1)))
     expected = [(n, degrees[n], root, n == root) for n, root in enumerate(roots)]
-    found = near_duplicate_vectors(embeddings(spark, vectors.tolist()), miss_rate=1e-7, bucket_size=16)
+    found = near_duplicate_vectors(
+        embeddings(spark, vectors.tolist()), miss_rate=1e-7, bucket_size=16
+    )
     assert bag(found) == bag(expected)
 
 
@@ -41,7 +45,8 @@ def test_pairs_at_the_threshold_are_missed_no_more_often_than_promised(buckets):
     met = 0
     for a, b in zip(*(planes.signs(pa.array(side.tolist())).to_pylist() for side in sides)):
         distance = (int.from_bytes(a["sketch"]) ^ int.from_bytes(b["sketch"])).bit_count()
-        met += bool(set(a["buckets"]) & set(b["buckets"])) and distance <= planes.max_sketch_distance
+        if set(a["buckets"]) & set(b["buckets"]):
+            met += distance <= planes.max_sketch_distance
     assert met / count > 0.97
 
 

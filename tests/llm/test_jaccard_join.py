@@ -21,7 +21,9 @@ def brute_force(texts, percent, width):
         sets.append({tuple(words[start : start + width]) for start in starts})
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
     links = [
-        (a, b) for a, b, n in overlaps if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
+        (a, b) for a, b, n in overlaps if n and 100 * n >= percent * (
+            len(sets[a]) + len(sets[b]) - n
+        )
     ]
     return list(zip(range(len(sets)), map(len, sets), *components(len(sets), links)))
 
@@ -58,7 +60,9 @@ def test_equals_brute_force_however_the_work_is_shaped(
 ):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     texts = hard_corpus()
-    found = jaccard_join(documents(spark, texts), percent / 100, width, max_rare_holders, block_docs)
+    found = jaccard_join(
+        documents(spark, texts), percent / 100, width, max_rare_holders, block_docs
+    )
     assert bag(found) == bag(brute_force(texts, percent, width))
 
 
@@ -69,7 +73,9 @@ def test_a_tie_links_and_null_ids_repeated_ids_and_clashing_columns_are_defined(
     rows = [(1, words(20, "a")), (2, words(17, "a")), (3, words(20, "b")), (4, words(16, "b"))]
     rows += [rows[0], rows[2], (None, words(20, "b")), (5, None), (6, None), (7, "p"), (7, "q")]
     docs = small_table(spark, rows, "doc_id long, text string")
-    docs = docs.select(*(F.lit(0).alias(name) for name in ("id", "node", "component_id", "a.b")), "*")
+    docs = docs.select(
+        *(F.lit(0).alias(name) for name in ("id", "node", "component_id", "a.b")), "*"
+    )
     expected = [(1, 20, 1, 1), (2, 17, 1, 1), (3, 20, 3, 0), (4, 16, 4, 0), (7, 1, 7, 0)]
     assert bag(jaccard_join(docs, 0.85, 1)) == bag([*expected, (5, 0, 5, 0), (6, 0, 6, 0)])
     kept = drop_near_duplicates(docs, 0.85, 1)

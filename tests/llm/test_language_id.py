@@ -33,14 +33,20 @@ def test_posteriors_equal_naive_bayes_by_hand(spark):
     def by_hand(text):
         joint = {
             lang: sizes[lang]
-            * math.prod((own[g] + 0.1) / (own.total() + 0.1 * len(seen)) for g in ngrams(text) if g in seen)
+            * math.prod(
+                (own[g] + 0.1) / (own.total() + 0.1 * len(seen)) for g in ngrams(text) if g in seen
+            )
             for lang, own in counts.items()
         }
-        return max(joint, key=joint.get), pytest.approx(max(joint.values()) / sum(joint.values()), 1e-4)
+        return max(joint, key=joint.get), pytest.approx(
+            max(joint.values()) / sum(joint.values()), 1e-4
+        )
 
     texts = ["ka", "KA, 12 ta!", "r", "Ré", "ПО", "x"]
     noise = [(None, "zu zu"), ("dd", None), ("dd", "123")]
-    model = train_language_model(small_table(spark, training + noise, LABELLED), CharacterNgrams(bits=20))
+    model = train_language_model(
+        small_table(spark, training + noise, LABELLED), CharacterNgrams(bits=20)
+    )
     scored = identify_languages(documents(spark, texts), model)
     assert [row[2:] for row in sorted(scored.collect())] == list(map(by_hand, texts))
     plan = physical_plan(scored)
@@ -62,7 +68,9 @@ def test_odd_texts_and_the_whole_of_a_long_one(spark):
 
 def test_ties_repeated_rows_clashing_columns_and_no_rows(spark):
     training = small_table(spark, [("zz", "same"), ("yy", "same")], LABELLED)
-    docs = training.select("text", F.lit(1).alias("lang_pred"), F.lit(None).cast("long").alias("doc_id"))
+    docs = training.select(
+        "text", F.lit(1).alias("lang_pred"), F.lit(None).cast("long").alias("doc_id")
+    )
     model = train_language_model(training)
     assert bag(identify_languages(docs, model)) == {("same", None, "yy", 0.5): 2}
     assert identify_languages(docs.limit(0), model).collect() == []

@@ -38,7 +38,10 @@ def test_every_template_is_found_exactly_in_prose_and_in_comments(scanner):
         ("Licensed under Apache License version 2", [("Apache-2.0", "variant", ["the"], [])]),
         ("It is not licensed under the MIT License.", [("MIT", "altered", [], ["not"])]),
         (MIT_GRANT.replace("sublicense, ", ""), [("MIT", "variant", ["sublicense"], [])]),
-        (MIT_GRANT.replace("and/or sell", "and/or never sell"), [("MIT", "altered", [], ["never"])]),
+        (
+            MIT_GRANT.replace("and/or sell", "and/or never sell"),
+            [("MIT", "altered", [], ["never"])],
+        ),
         ("Licensed under the Apache License, Version 1.1.", []),
         ("Licensed under the Invented License.", []),
         ("The driving license was reserved for all, with permission.", []),
@@ -86,5 +89,7 @@ def test_query_agrees_with_a_plain_search_on_the_sample(spark, larger_sample_dir
     verbatim = [{t.license for t in TEMPLATES if t.wording.lower() in text} for text in texts]
     found = column(queries.license_notices(spark, larger_sample_dir), "licenses")
     assert any(verbatim)
-    assert all(expected <= set(licenses) for expected, licenses in zip(verbatim, found, strict=True))
+    assert all(
+        expected <= set(licenses) for expected, licenses in zip(verbatim, found, strict=True)
+    )
     assert sum(map(len, found)) <= 1.1 * sum(map(len, verbatim))

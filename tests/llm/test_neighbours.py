@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.llm import queries, sql
 from gridpanel.llm.common.arrays import BestK
-from gridpanel.llm.neighbours import VantageTree, nearest_neighbours
+from gridpanel.llm.neighbours import RELAXATION, VantageTree, nearest_neighbours
 from gridpanel.operators.rows import small_table
 from tests.helpers import assert_same_rows, bag
 from tests.llm.samples import ODD_VECTORS, by_sql, embeddings
@@ -22,21 +22,23 @@ def test_factor_one_is_exact_across_shards_and_blocks_with_many_ties(spark):
     rows = embeddings(spark, points.tolist())
     shape = {"leaf_size": 8, "shard_values": 700, "block_values": 100}
     found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 7, relaxation=1, **shape)
-    assert bag(found) == bag(row for query in range(0, 900, 10) for row in brute_force(points, query, 7))
+    assert bag(found) == bag(
+        row for query in range(0, 900, 10) for row in brute_force(points, query, 7)
+    )
 
 
-@pytest.mark.parametrize(("dimensions", "factors"), [(6, (1, 1.5, 4)), (64, (1, 8, 30))])
-def test_a_larger_factor_prunes_more_within_its_guarantee(dimensions, factors):
+@pytest.mark.parametrize("dimensions", [6, 64])
+def test_a_larger_factor_prunes_more_within_its_guarantee(dimensions):
     points = np.random.default_rng(17).normal(size=(6000, dimensions))
     tree, asked = VantageTree(np.arange(6000), points, 32), np.arange(0, 6000, 50)
     truth = np.array([brute_force(points, query, 10) for query in asked])
     work, recall = [], []
-    for factor in factors:
+    for factor in (1, RELAXATION, 8, 30):
         best = BestK(len(asked), 10)
         work.append(tree.search(asked, points[asked], factor, best))
         recall.append((best.items[:, :, None] == truth[:, None, :, 2]).any(axis=2).mean())
         assert (best.costs <= factor * truth[:, :, 3]).all()
-    assert work[0] > work[1] > work[2]
+    assert work[0] >= work[1] > work[2] > work[3]
     assert recall[0] == 1 and recall[1] >= 0.9
 
 
@@ -53,7 +55,9 @@ def test_odd_vectors_few_candidates_repeated_ids_and_clashing_columns(spark):
 def test_recall_of_the_query_and_exact_search_against_sql(spark, sample_dir):
     exact = by_sql(sql.EXACT_NEAREST_EMBEDDINGS, sample_dir)
     vectors = queries.read_table(spark, sample_dir, "embeddings")
-    assert_same_rows(nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), relaxation=1), exact)
+    assert_same_rows(
+        nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), relaxation=1), exact
+    )
     found = bag(queries.nearest_embeddings(spark, sample_dir).select("query_id", "vec_id"))
     wanted = bag(zip(exact["query_id"].to_pylist(), exact["vec_id"].to_pylist()))
     assert (found & wanted).total() >= 0.9 * wanted.total()

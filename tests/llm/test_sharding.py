@@ -29,7 +29,9 @@ def loads_of(rows):
 
 @settings(deadline=None)
 @given(
-    st.dictionaries(st.tuples(st.integers(0, 2), st.integers(1, 2), st.integers(0, 5)), st.integers(1, 40)),
+    st.dictionaries(
+        st.tuples(st.integers(0, 2), st.integers(1, 2), st.integers(0, 5)), st.integers(1, 40)
+    ),
     st.lists(st.integers(900, 1100), min_size=3, max_size=3),
 )
 def test_quotas_keep_every_shard_within_its_bounds(lots, loads):
@@ -53,7 +55,9 @@ def test_opposite_moves_make_room_for_each_other():
 def test_propagation_cuts_far_fewer_links_and_keeps_sizes_even(spark):
     rng = random.Random(18)
     docs = documents(spark, [prose(rng, rng.randint(5, 40)) for _ in range(2400)])
-    pairs = [pair for first in range(0, 2400, 4) for pair in combinations(range(first, first + 4), 2)]
+    pairs = [
+        pair for first in range(0, 2400, 4) for pair in combinations(range(first, first + 4), 2)
+    ]
     links = small_table(spark, [(a, b, 1.0) for a, b in pairs], LINKS)
 
     def share_cut(steps):
@@ -71,23 +75,29 @@ def test_a_text_in_a_third_of_the_rows_is_split_and_odd_rows_are_all_written(spa
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id"), (None, "no id")]
     docs = small_table(spark, rows, "doc_id long, text string")
     docs = docs.withColumns({name: F.lit("x") for name in ("id", "size", "shard", "unit")})
-    odd_links = [(1, None, 1.0), (1, 9999, 1.0), (2, 2, 1.0), (4, 5, None), (6, 7, 1.0), (6, 7, 1.0)]
+    odd_links = [
+        (1, None, 1.0), (1, 9999, 1.0), (2, 2, 1.0), (4, 5, None), (6, 7, 1.0), (6, 7, 1.0)
+    ]
     manifest = assign_shards(docs, small_table(spark, odd_links, LINKS), steps=1)
     placed = manifest.collect()
     contents = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert bag(row[:3] for row in placed) == bag((n, len(c) + 1, zlib.crc32(c)) for n, c in contents)
+    measures = [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in contents]
+    assert bag(row[:3] for row in placed) == bag(measures)
     loads = loads_of(placed)
     assert len(loads) == 8 and max(loads) < 1.02 * min(loads)
 
     write_shards(docs, manifest, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert bag(written.select("doc_id", "text")) == bag(rows)
-    assert bag(written.select("doc_id", "shard", "slot")) == bag(manifest.select("doc_id", "shard", "slot"))
+    place = "doc_id", "shard", "slot"
+    assert bag(written.select(*place)) == bag(manifest.select(*place))
 
 
 def test_links_by_shared_lines_weigh_less_the_more_documents_share_them(spark):
     pair, footer = "p" * 40, "f" * 60
-    docs = documents(spark, [f"{pair}\n{footer}", f"{footer}\n{pair}\nshort", f"short\n{footer}", None])
+    docs = documents(
+        spark, [f"{pair}\n{footer}", f"{footer}\n{pair}\nshort", f"short\n{footer}", None]
+    )
     assert bag(shared_line_links(docs)) == bag([(1, 0, 40.0), (1, 0, 30.0), (2, 0, 30.0)])
 
 
@@ -98,9 +108,13 @@ def test_no_rows(spark):
 
 def test_query_keeps_equal_texts_together_without_python(spark, larger_sample_dir, monkeypatch):
     plans, write = [], scratch._write_and_read
-    monkeypatch.setattr(scratch, "_write_and_read", lambda df, to: plans.append(physical_plan(df)) or write(df, to))
+    monkeypatch.setattr(
+        scratch, "_write_and_read", lambda df, to: plans.append(physical_plan(df)) or write(df, to)
+    )
     rows = queries.document_shards(spark, larger_sample_dir).collect()
     loads = loads_of(rows)
     assert len(loads) == 8 and max(loads) < 1.011 * min(loads)
-    assert len({(row.text_crc32, row.shard) for row in rows}) == len({row.text_crc32 for row in rows})
-    assert plans and not any(word in plan for plan in plans for word in ("Python", "Arrow", "Cartesian"))
+    assert len({(r.text_crc32, r.shard) for r in rows}) == len({r.text_crc32 for r in rows})
+    assert plans and not any(
+        word in plan for plan in plans for word in ("Python", "Arrow", "Cartesian")
+    )

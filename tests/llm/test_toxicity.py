@@ -39,7 +39,9 @@ def training(spark):
 @pytest.mark.parametrize(("k", "block_size"), [(1, 1), (5, 8), (400, 64)])
 def test_block_max_search_is_exact_with_ties(k, block_size):
     rng = np.random.default_rng(11)
-    rows, asked = (rng.integers(1, 4, (n, 30)) * (rng.random((n, 30)) < 0.08) / 4 for n in (300, 80))
+    rows, asked = (
+        rng.integers(1, 4, (n, 30)) * (rng.random((n, 30)) < 0.08) / 4 for n in (300, 80)
+    )
     found, products = BlockMaxIndex(sparse(rows), 30, block_size).search(sparse(asked), k)
     for scores, ours, our_scores in zip(asked @ rows.T, found, products):
         expected = [row for row in np.argsort(-scores, kind="stable")[:k] if scores[row] > 0]
@@ -67,7 +69,9 @@ def test_evidence_is_the_nearest_by_tf_idf_cosine_over_all_words(spark, training
 
     asked = [rude(random.Random(seed)).upper() for seed in range(5)]
     model = train_toxicity_model(docs, labels, Neighbourhood(min_lift=0, min_significance=0))
-    for text, evidence in zip(asked, column(score_toxicity(documents(spark, asked), model), "evidence")):
+    for text, evidence in zip(
+        asked, column(score_toxicity(documents(spark, asked), model), "evidence")
+    ):
         ours = vector(text)
         cosines = [sum(w * ours[word] for word, w in vector(other).items()) for other in texts]
         nearest = np.argsort(cosines)[::-1][:3]
@@ -82,7 +86,8 @@ def test_scores_of_unseen_odd_and_very_long_texts(spark, training):
     clean = [*ODD_TEXTS, prose(rng, 60), prose(rng, 5000)]
     scored = score_toxicity(documents(spark, toxic + clean), train_toxicity_model(docs, labels))
     scores = column(scored, "toxicity")
-    assert all(0.5 < score <= 1 for score in scores[:3]) and all(0 <= score < 0.1 for score in scores[3:])
+    assert all(0.5 < score <= 1 for score in scores[:3])
+    assert all(0 <= score < 0.1 for score in scores[3:])
     plan = physical_plan(scored)
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
@@ -110,7 +115,7 @@ def test_no_examples_or_one_class_flag_nothing(training):
 
 def test_held_out_accuracy_and_calibration_on_the_sample(spark, larger_sample_dir):
     labels = queries.read_table(spark, larger_sample_dir, "labels")
-    rows = queries.toxicity_scores(spark, larger_sample_dir).join(labels, "doc_id").where("held_out")
-    rows = rows.select("toxic", "predicted", "score").toPandas()
+    rows = queries.toxicity_scores(spark, larger_sample_dir).join(labels, "doc_id")
+    rows = rows.where("held_out").select("toxic", "predicted", "score").toPandas()
     assert (rows.toxic == rows.predicted).mean() > 0.95
     assert ((rows.toxic - rows.score) ** 2).mean() < rows.toxic.var() / 2
