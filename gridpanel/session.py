@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The not-null filters that Spark infers from joins would clean every raw key a second time.
     "spark.sql.constraintPropagation.enabled": "false",
+    # A table has a folder for each month, which are too few to be worth a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "300",
     "spark.ui.enabled": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
