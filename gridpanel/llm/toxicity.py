@@ -52,10 +52,10 @@ class Neighbourhood:
     by the text's number of vocabulary words, so that one stray word counts for less than many.
     """
 
-    k: int = 15
+    k: int = 31
     doubt: float = 4.0
     evidence: int = 3
-    min_lift: float = 4.0
+    min_lift: float = 16.0
     min_significance: float = 15.0
     max_examples: int = 30_000
     max_terms: int = 100_000
