@@ -174,7 +174,7 @@ def _pack_stretch(
     ids, doc_bounds, sentence_ends = _token_stream(docs["text"], encoder, packing.end_id)
     positions, penalties = _possible_cuts(doc_bounds, sentence_ends, packing)
     cuts = np.array(cheapest_cuts(positions.tolist(), penalties.tolist(), packing.window))
-    bounds = np.union1d(cuts, doc_bounds)
+    bounds = _merged(cuts, doc_bounds)
     starts = bounds[:-1]
     doc = np.searchsorted(doc_bounds, starts, "right") - 1
     sequence = np.searchsorted(cuts, starts, "right") - 1
@@ -216,7 +216,7 @@ def _possible_cuts(
     doc_bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions at which a sequence may end, in order, and the penalty of each."""
-    natural = np.union1d(doc_bounds, sentence_ends)
+    natural = _merged(doc_bounds, sentence_ends)
     lengths, step = np.diff(natural), max(1, packing.window // CUTS_PER_WINDOW)
     is_long = lengths > min(packing.window, packing.truncation_penalty)
     inner_cuts = np.where(is_long, (lengths - 1) // step, 0)
@@ -226,3 +226,9 @@ def _possible_cuts(
     penalties[np.searchsorted(positions, sentence_ends)] = packing.split_penalty
     penalties[np.searchsorted(positions, doc_bounds)] = 0
     return positions, penalties
+
+
+def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The distinct values of two sorted arrays of positions, in order."""
+    both = np.sort(np.concatenate([first, second]), kind="stable")
+    return both[np.diff(both, prepend=-1) > 0]

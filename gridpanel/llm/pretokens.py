@@ -44,7 +44,8 @@ LOCAL_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 IS_LETTER = byte_class(string.ascii_letters.encode())
-WORDS_PER_CALL = 1024
+# The code points of Latin, Greek and Cyrillic, whose letters never combine with each other.
+SIMPLE_SCRIPTS = range(0x500)
 # A cache is also emptied when it holds this many ids for each pre-token that it has room for.
 IDS_PER_ENTRY = 8
 
@@ -149,13 +150,32 @@ class PreTokenEncoder:
 
     def _tokenise(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The number of tokens of each pre-token, and their ids end to end."""
-        lengths, ids = np.zeros(len(words), np.int64), []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            part = [word.decode() for word in words[start : start + WORDS_PER_CALL]]
-            tokens = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            np.add.at(lengths, start + np.array(tokens.word_ids, np.int64), 1)
-            ids += tokens.ids
-        return lengths, np.array(ids, np.int32)
+        lengths, ids = [], []
+        merge, letters = self._tokenizer.model.tokenize, frozenset(map(chr, self._spellings))
+        for word in map(bytes.decode, words):
+            if letters.issuperset(word):
+                tokens = [token.id for token in merge(word.translate(self._spellings))]
+            else:
+                tokens = self._tokenizer.encode(word, add_special_tokens=False).ids
+            lengths.append(len(tokens))
+            ids += tokens
+        return np.array(lengths, np.int64), np.array(ids, np.int32)
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """How the model spells each simple letter, if its tokenizer splits texts into words.
+
+        A word of such letters is normalised letter by letter and not split any further, so it can
+        go straight to the model, which takes a third of the time.
+        """
+        tokenizer, spellings = self._tokenizer, {}
+        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        added = tokenizer.get_added_tokens_decoder().values()
+        if self._cut is _cut_words and not any(token.content.isalpha() for token in added):
+            for letter in filter(str.isalpha, map(chr, SIMPLE_SCRIPTS)):
+                if (normal := normalise(letter)).isalpha():
+                    [(spellings[ord(letter)], _)] = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        return spellings
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

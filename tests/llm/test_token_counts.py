@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from gridpanel.llm import queries
 from gridpanel.llm.common.arrays import offsets_of
-from gridpanel.llm.pretokens import Lookup, PreTokenEncoder
+from gridpanel.llm.pretokens import SIMPLE_SCRIPTS, Lookup, PreTokenEncoder
 from gridpanel.llm.token_counts import count_tokens
 from gridpanel.operators.rows import small_table
 from tests.helpers import bag
@@ -21,7 +21,8 @@ from tests.llm.samples import ODD_TEXTS, column, documents, physical_plan, prose
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TRICKY = st.lists(
-    st.sampled_from([*" \n\t.,'aZ9éΣ́ \x1f", "'s", "the", "<|endoftext|>"]) | st.characters(codec="utf-8")
+    st.sampled_from([*" \n\t.,'aZ9éΣ\u0301\u00a0\x1f", "'s", "the", "<|endoftext|>"])
+    | st.characters(codec="utf-8")
 ).map("".join)
 
 
@@ -52,6 +53,13 @@ def test_cutting_into_pretokens_never_changes_the_ids(vocabulary, texts):
     assert our_ids(encoder_with_tiny_cache(vocabulary), texts) == library_ids(vocabulary, texts)
 
 
+def test_words_of_any_two_simple_letters():
+    letters, rng = [chr(code) for code in SIMPLE_SCRIPTS], random.Random(0)
+    texts = [letter + rng.choice(letters) + letter for letter in letters * 5]
+    encoder = encoder_with_tiny_cache(VOCABULARIES[0])
+    assert our_ids(encoder, texts) == library_ids(VOCABULARIES[0], texts)
+
+
 def test_a_tokenizer_of_unknown_kind_gets_whole_texts():
     definition = json.loads(library(VOCABULARIES[0]).to_str())
     definition["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "x"}
@@ -64,7 +72,9 @@ def test_a_tokenizer_of_unknown_kind_gets_whole_texts():
 )
 def test_counts_of_odd_and_very_long_texts(spark, vocabulary, lookup):
     texts = [*ODD_TEXTS, prose(random.Random(1), 160_000), *ODD_TEXTS]
-    counted = count_tokens(documents(spark, texts), queries.tokenizer_file(vocabulary), lookup=lookup)
+    counted = count_tokens(
+        documents(spark, texts), queries.tokenizer_file(vocabulary), lookup=lookup
+    )
     assert column(counted, "n_tokens") == list(map(len, library_ids(vocabulary, texts)))
     assert "Exchange" not in physical_plan(counted)
 
@@ -75,7 +85,8 @@ def test_repeated_rows_null_ids_broken_bytes_and_a_clashing_column(spark):
     docs = small_table(spark, rows, "doc_id long, raw binary, n_tokens string")
     docs = docs.selectExpr("doc_id", "string(raw) as text", "n_tokens")
     broken = len(library_ids(VOCABULARIES[0], ["a �"])[0])
-    assert bag(count_tokens(docs, path).drop("text")) == bag([(None, 2), (1, 1), (1, 1), (2, broken)])
+    expected = [(None, 2), (1, 1), (1, 1), (2, broken)]
+    assert bag(count_tokens(docs, path).drop("text")) == bag(expected)
     assert count_tokens(docs.limit(0), path).collect() == []
 
 
