@@ -30,12 +30,17 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP each Python task waits for delayed acknowledgements. On a cluster this is left to its
+# administrators, as it needs a short path for the sockets.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for these jobs. Under ``spark-submit``, leave ``master`` unset."""
-    options = {**SESSION_DEFAULTS, **(config or {})}
+    is_local = master is not None and master.partition("[")[0] == "local"
+    options = {**SESSION_DEFAULTS, **(LOCAL_DEFAULTS if is_local else {}), **(config or {})}
     builder = SparkSession.builder.appName("gridpanel").config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()
 
