@@ -33,8 +33,10 @@ def copy_classes(items: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def label_members(members: DataFrame, findings: DataFrame, store: Store) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to the result of ``copy_classes``.
+def label_members(
+    members: DataFrame, findings: DataFrame, store: Store, facts: DataFrame | None = None
+) -> DataFrame:
+    """Add ``n_links``, ``component_id`` and any ``facts`` of every node to ``copy_classes``.
 
     A finding says that ``node`` is connected with ``root`` and has so many more ``links``. Each
     node that is connected with another must have a finding of its own.
@@ -42,6 +44,8 @@ def label_members(members: DataFrame, findings: DataFrame, store: Store) -> Data
     findings = store(findings)
     roots = connected_components(findings.select("node", "root"), store)
     nodes = findings.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
+    if facts is not None:
+        nodes = facts.join(nodes, "node", "left")
     labels = {
         "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
         "component_id": F.coalesce("root", "node"),

@@ -73,22 +73,16 @@ def jaccard_join(
         members = copy_classes(store(items.agg(F.min("fingerprint").alias("fingerprint"))), store)
         firsts = members.where(F.col("fingerprint").isNotNull() & (F.col("id") == F.col("node")))
 
-        loners = store(_loners(_texts_of(firsts, texts), shingle_words, least))
-        others = _texts_of(store(firsts.join(loners, "node", "anti")), texts)
-        sets = store(shingle_sets(others.dropDuplicates(["node"]), shingle_words))
+        nodes = firsts.select("node", "copies", F.col("fingerprint.first").alias("hash"))
+        nodes = store(nodes.join(_loners(texts, shingle_words, least), "hash", "left"))
+        sets = store(shingle_sets(_texts_of(nodes.where("size is null"), texts), shingle_words))
         findings = _findings(sets, least, max_rare_holders, block_docs, store)
 
-        sizes = loners.union(sets.select("node", "size"))
-        labelled = label_members(members, findings, store)
+        sizes = nodes.select("node", "size").dropna().union(sets.select("node", "size"))
+        labelled = label_members(members, findings, store, sizes)
+        n_shingles = F.coalesce("size", F.lit(0)).alias("n_shingles")
         return materialize(
-            store(labelled)
-            .join(sizes, "node", "left")
-            .select(
-                F.col("id").alias(id_column),
-                F.coalesce("size", F.lit(0)).alias("n_shingles"),
-                "component_id",
-                "n_links",
-            )
+            labelled.select(F.col("id").alias(id_column), n_shingles, "component_id", "n_links")
         )
 
 
@@ -125,29 +119,28 @@ def _reaches[Counts: (Column, np.ndarray)](
     return overlap * (least.numerator + least.denominator) >= sizes * least.numerator
 
 
-def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``node``, ``copies`` and ``text`` of some members; a repeated row comes repeatedly."""
-    wanted = members.select("id", "copies", F.col("fingerprint.first").alias("hash"))
-    found = texts.withColumn("hash", F.xxhash64("text")).join(
-        broadcast_if_small(wanted), ["id", "hash"]
-    )
-    return found.select(F.col("id").alias("node"), "copies", "text")
-
-
 def _loners(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """The ``node`` and ``size`` of documents with so many shingles of their own that none can link.
+    """The ``hash`` and ``size`` of texts with too many shingles of their own to link with another.
 
     A part of the hash range is enough to prove this for most of them, so only that part is
-    shuffled. The rest go through the join like any other document.
+    shuffled. The rest go through the join like any other text.
     """
-    sets = shingle_sets(texts, width, float(SCREENED_SLACKS * (1 - least)))
-    holders = sets.select("node", "size", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    holders = holders.agg(
-        F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("n")
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text")
+    sets = shingle_sets(hashed, width, float(SCREENED_SLACKS * (1 - least)))
+    postings = sets.select("hash", "size", F.explode("shingles").alias("shingle"))
+    holders = postings.groupBy("shingle").agg(
+        F.min("hash").alias("hash"), F.max("hash").alias("last"), F.min("size").alias("size")
     )
-    own = holders.where(F.col("n") == 1).groupBy("node", "size").count()
+    own = holders.where(F.col("hash") == F.col("last")).groupBy("hash", "size").count()
     matchable = (F.col("size") - F.col("count")) * least.denominator
-    return own.where(matchable < F.col("size") * least.numerator).select("node", "size")
+    return own.where(matchable < F.col("size") * least.numerator).select("hash", "size")
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``node``, ``copies`` and ``text`` of some nodes, each once."""
+    wanted = broadcast_if_small(nodes.select("node", "copies", "hash"))
+    keyed = texts.select(F.col("id").alias("node"), F.xxhash64("text").alias("hash"), "text")
+    return keyed.join(wanted, ["node", "hash"]).drop("hash").dropDuplicates(["node"])
 
 
 def _findings(
