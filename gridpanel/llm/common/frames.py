@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A few numbers a row make this some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+HOTTEST_KEYS = 10_000
 
 
 def whole_text(column: Column | str) -> Column:
@@ -23,6 +24,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, key: str, frequency: str) -> DataFrame:
+    """The rows whose ``key`` is not in a stored table of frequent keys.
+
+    If that table is too large to broadcast, its hottest keys still are. Any key that is then
+    shuffled has less than one in ``HOTTEST_KEYS`` of the rows.
+    """
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), key, "anti")
+    hottest = keys.orderBy(F.desc(frequency), key).limit(HOTTEST_KEYS)
+    return rows.join(F.broadcast(hottest), key, "anti").join(keys, key, "anti")
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of the same name."""
     names = df.select(struct).schema[0].dataType.names

@@ -44,7 +44,9 @@ def tile_findings(
         first, second = compare(tile.take(left), tile.take(right), in_question)
         return _summarise(tile, left[first], right[second])
 
-    tiles = _deal(rows, block_weight, store).groupBy("group", "low", "high")
+    # Rows that are dealt by group alone would do for Spark, and leave all its tiles in one task.
+    tile = "group", "low", "high"
+    tiles = _deal(rows, block_weight, store).repartition(*tile).groupBy(*tile)
     return tiles.applyInArrow(findings, FINDING_SCHEMA)
 
 

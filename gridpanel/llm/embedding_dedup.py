@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.llm.common.arrays import list_array, mix, utf8_bytes
 from gridpanel.llm.common.components import copy_classes, fingerprint, label_members
-from gridpanel.llm.common.frames import with_fields
+from gridpanel.llm.common.frames import with_fields, without_keys
 from gridpanel.llm.common.tiles import clique_findings, tile_findings
 from gridpanel.llm.common.vectors import matrices, vectors_by_id
 from gridpanel.sources.scratch import Store, materialize, working_tables
@@ -166,7 +166,7 @@ def _suspects(entries: DataFrame, crowded: DataFrame, planes: Hyperplanes) -> Da
     def with_close_sketch(bucket: pa.Table) -> pa.Table:
         return planes.with_close_sketch(bucket)
 
-    small_buckets = entries.join(crowded, "group", "anti").groupBy("group")
+    small_buckets = without_keys(entries, crowded, "group", "size").groupBy("group")
     screened = small_buckets.applyInArrow(with_close_sketch, "node long, group long")
     unscreened = entries.join(crowded, "group", "semi").select("node", "group")
     return screened.union(unscreened).groupBy("node").agg(F.collect_list("group").alias("groups"))

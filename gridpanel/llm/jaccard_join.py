@@ -31,7 +31,7 @@ from gridpanel.llm.common.components import (
     fingerprint,
     label_members,
 )
-from gridpanel.llm.common.frames import broadcast_if_small, whole_text
+from gridpanel.llm.common.frames import broadcast_if_small, whole_text, without_keys
 from gridpanel.llm.common.tiles import clique_findings, tile_findings
 from gridpanel.llm.shingles import HAS_WORD, shingle_sets
 from gridpanel.sources.scratch import Store, materialize, working_tables
@@ -68,8 +68,7 @@ def jaccard_join(
         F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text")
     ).dropna(subset="id")
     with working_tables() as store:
-        identity = F.when(F.col("text").rlike(HAS_WORD), fingerprint("text")).alias("fingerprint")
-        items = texts.select("id", identity).groupBy("id")
+        items = texts.select("id", _identity(F.col("text")).alias("fingerprint")).groupBy("id")
         members = copy_classes(store(items.agg(F.min("fingerprint").alias("fingerprint"))), store)
         firsts = members.where(F.col("fingerprint").isNotNull() & (F.col("id") == F.col("node")))
 
@@ -95,8 +94,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id in each component of ``jaccard_join``.
 
-    All columns stay as they are. Of rows that share an id one stays; rows without an id, and
-    texts without words, are compared with nothing and stay.
+    All columns stay as they are. Of rows that share an id, one with the text that was compared
+    stays. Rows without an id, and texts without words, are compared with nothing and stay.
     """
     classes = jaccard_join(
         docs, threshold, shingle_words, id_column=id_column, text_column=text_column
@@ -107,11 +106,17 @@ def drop_near_duplicates(
     repeated = materialize(ids.where(F.col("rows") > 1).select(id_column))
     if not repeated.isEmpty():
         repeated = broadcast_if_small(repeated)
-        once = kept.join(repeated, id_column, "semi").dropDuplicates([id_column])
-        kept = kept.join(repeated, id_column, "anti").unionByName(once)
+        identity = _identity(whole_text(text_column))
+        compared = F.min_by(F.struct("*"), F.struct(identity.isNull(), identity)).alias("row")
+        once = kept.join(repeated, id_column, "semi").groupBy(id_column).agg(compared)
+        kept = kept.join(repeated, id_column, "anti").unionByName(once.select("row.*"))
     return kept.select(*(kept[f"`{name}`"] for name in docs.columns))
 
 
+def _identity(text: Column) -> Column:
+    return F.when(text.rlike(HAS_WORD), fingerprint(text))
+
+
 def _reaches[Counts: (Column, np.ndarray)](
     overlap: Counts, sizes: Counts, least: Fraction
 ) -> Counts:
@@ -149,10 +154,10 @@ def _findings(
     """All links between the sets, each counted once at both of its ends."""
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     counted = postings.groupBy("shingle").agg(F.count("*").alias("holders"))
-    common = broadcast_if_small(store(counted.where(F.col("holders") > max_rare_holders)))
+    common = store(counted.where(F.col("holders") > max_rare_holders))
     in_order = F.array_sort(F.collect_list(F.struct("holders", "shingle")))["shingle"]
     tails = store(
-        postings.join(common, "shingle")
+        postings.join(broadcast_if_small(common), "shingle")
         .groupBy("node", "size")
         .agg(in_order.alias("tail"), (F.sum("holders") / F.col("size")).alias("typicality"))
     )
@@ -163,7 +168,7 @@ def _findings(
         .join(crowds.select("node", "group"), "node", "left")
         .fillna({"tail_size": 0})
     )
-    overlaps = _rare_overlaps(postings.join(common, "shingle", "anti"), least)
+    overlaps = _rare_overlaps(without_keys(postings, common, "shingle", "holders"), least)
     between = _pair_findings(overlaps, nodes, tails, least)
 
     weight = F.greatest(F.size("difference"), F.lit(BLOCK_SHINGLES // block_docs))

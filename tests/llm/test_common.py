@@ -65,6 +65,17 @@ def test_tiles_cover_each_open_pair_once_and_never_pair_the_blocks_of_a_clique(s
     assert links == {node: 50 if node < 350 else 399 for node in range(400)}
 
 
+def test_the_tiles_of_one_group_go_to_many_tasks_when_nothing_is_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(200).selectExpr("id node", "id div 200 group", "1L copies", "1 weight")
+    with working_tables() as store:
+        rows = store(rows.withColumn("clique", F.lit(None).cast("long")))
+        findings = tile_findings(rows, lambda left, right, pairs: np.nonzero(pairs), 20, store)
+        assert findings.select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_only_small_tables_are_marked_for_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 3)
     small, large = spark.range(3), spark.range(4)

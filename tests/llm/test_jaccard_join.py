@@ -59,6 +59,7 @@ def test_equals_brute_force_however_the_work_is_shaped(
     spark, monkeypatch, percent, width, max_rare_holders, block_docs, broadcast_rows
 ):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(frames, "HOTTEST_KEYS", 20)
     texts = hard_corpus()
     found = jaccard_join(
         documents(spark, texts), percent / 100, width, max_rare_holders, block_docs
