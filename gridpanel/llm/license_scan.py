@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property
 from typing import NamedTuple
@@ -45,6 +45,8 @@ COMPRESSION_LEVEL = 6
 MIN_SAVING = 0.2
 # A block reaches this many words further from its cues than any template does.
 MARGIN_WORDS = 8
+# Text is split into words only near cues, allowing this many characters for each word.
+CHARACTERS_PER_WORD = 50
 
 
 def scan_licenses(
@@ -115,7 +117,7 @@ class LicenseScanner:
         self._templates, self._min_agreement, self._winners = templates, min_agreement, winners
         self._wordings, self._reach = [], 0
         for template in templates:
-            words, _, cued = self._read(template.wording)
+            words, _, cued = self._read(template.wording, 0, len(template.wording))
             if not cued:
                 raise ValueError(f"no cue occurs in a template of {template.license}")
             farthest = max(min(abs(place - cue) for cue in cued) for place in range(len(words)))
@@ -124,8 +126,14 @@ class LicenseScanner:
         self._longest = max(map(len, self._wordings), default=0) * 3 // 2 + 1
 
     def notices(self, text: str) -> list[Notice]:
-        """The best matches of all blocks, as far as they do not overlap."""
-        words, places, cued = self._read(text)
+        """The notices of a whole text, in their order."""
+        cues = (hit.start() for hit in self.cue.finditer(text))
+        regions = _around(cues, *(CHARACTERS_PER_WORD * n for n in (self._reach, self._longest)))
+        return [notice for region in regions for notice in self._notices_in(text, *region)]
+
+    def _notices_in(self, text: str, first: int, end: int) -> list[Notice]:
+        """The best matches of all blocks of a region, as far as they do not overlap."""
+        words, places, cued = self._read(text, first, end)
         matches = [match for block in self._blocks(cued) for match in self._matches(words, *block)]
         taken, found = bytearray(len(words)), []
         for _, number, start, stop, saved, missing, added in sorted(matches):
@@ -139,23 +147,19 @@ class LicenseScanner:
                 )
         return sorted(found, key=lambda notice: notice.start)
 
-    def _read(self, text: str) -> tuple[list[str], list[tuple[int, int]], list[int]]:
-        """The normalised words of a text, their spans, and the numbers of those that hold a cue."""
-        places = [match.span() for match in WORD.finditer(text)]
-        words = [text[start:end].lower().removesuffix(".0") for start, end in places]
-        cued = [bisect_left(places, (hit.start() + 1,)) - 1 for hit in self.cue.finditer(text)]
+    def _read(self, text: str, first: int, end: int) -> tuple[list[str], list[tuple], list[int]]:
+        """The normalised words of a region, their spans, and the numbers of those with a cue."""
+        places = [match.span() for match in WORD.finditer(text, first, end)]
+        words = [text[start:stop].lower().removesuffix(".0") for start, stop in places]
+        hits = self.cue.finditer(text, first, end)
+        cued = [bisect_left(places, (hit.start() + 1,)) - 1 for hit in hits]
         for place in cued:
             words[place] = words[place].replace("licenc", "licens")
         return words, places, cued
 
     def _blocks(self, cued: list[int]) -> Iterator[tuple[int, int]]:
         """The words around the cues; a long run is cut into blocks that overlap by a notice."""
-        runs: list[list[int]] = []
-        for place in cued:
-            if not runs or place + self._reach - runs[-1][1] > self._longest:
-                runs.append([max(0, place - self._reach), 0])
-            runs[-1][1] = place + self._reach + 1
-        for first, end in runs:
+        for first, end in _around(cued, self._reach, self._longest):
             for start in range(first, max(first + 1, end - self._longest), self._longest):
                 yield start, min(end, start + 2 * self._longest)
 
@@ -222,6 +226,16 @@ class LicenseScanner:
         return np.maximum(savings, 1)
 
 
+def _around(places: Iterable[int], reach: int, gap: int) -> list[list[int]]:
+    """The ranges within ``reach`` of rising places, joined for places up to ``gap`` apart."""
+    runs: list[list[int]] = []
+    for place in places:
+        if not runs or place + reach - runs[-1][1] > max(gap, 2 * reach):
+            runs.append([max(0, place - reach), 0])
+        runs[-1][1] = place + reach + 1
+    return runs
+
+
 def _aligned_runs(
     wording: list[str], words: list[str], start: int, stop: int
 ) -> list[tuple[int, int, int]]:

@@ -38,6 +38,8 @@ from gridpanel.llm.common.tasks import SLICE_BYTES, Shared, text_function
 SPACE_MARK = "▁"
 # A longer stretch without a space gets a piece boundary about this often.
 MAX_WORD_BYTES = 4096
+# A lattice takes about 200 bytes for each byte of its words.
+LATTICE_BYTES = 1 << 17
 # How far the log weight of a byte piece lies below that of any other way to write a character.
 FALLBACK_GAP = 100.0
 
@@ -174,23 +176,34 @@ class PieceSampler:
         _, distinct, word_of, _ = np.unique_all(hash_spans(data, starts, lengths))
         longest_first = np.argsort(-lengths[distinct])
         distinct, word_of = distinct[longest_first], np.argsort(longest_first)[word_of]
-        lattice = self._lattice(data, starts[distinct], lengths[distinct])
-        chances = self._filter_forward(lattice)
 
         # The random number at a byte depends only on the seed and on the byte's place in its text.
         streams = mix(seeds) - bounds[:-1].astype(np.uint64) * GOLDEN
         streams = streams[owners_of(np.searchsorted(starts, bounds))]
-        nodes, last_bytes = lattice.columns[lengths - 1] + word_of, starts + lengths - 1
         ends_here = np.full(len(data), -1, np.int32)
+        for words in slices_within(offsets_of(lengths[distinct]), LATTICE_BYTES):
+            lattice = self._lattice(data, starts[distinct[words]], lengths[distinct[words]])
+            own = np.flatnonzero((word_of >= words.start) & (word_of < words.stop))
+            nodes = lattice.columns[lengths[own] - 1] + word_of[own] - words.start
+            last_bytes = starts[own] + lengths[own] - 1
+            for places, pieces in self._sample_backward(lattice, nodes, last_bytes, streams[own]):
+                ends_here[places] = pieces
+        ends = np.flatnonzero(ends_here >= 0)
+        return list_array(np.searchsorted(ends, bounds), ends_here[ends])
+
+    def _sample_backward(
+        self, lattice: _Lattice, nodes: np.ndarray, last_bytes: np.ndarray, streams: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Draw pieces from the ends of words to their starts; yield each with its last byte."""
+        chances = self._filter_forward(lattice)
         while len(nodes):
             uniform = (mix(streams + last_bytes.view(np.uint64) * GOLDEN) >> 32) / 2.0**32
             edges = _draw(lattice.first_edge[nodes], chances, uniform)
-            ends_here[last_bytes] = pieces = lattice.piece[edges]
+            pieces = lattice.piece[edges]
+            yield last_bytes, pieces
             nodes, last_bytes = lattice.source[edges], last_bytes - self._sizes[pieces]
             going = np.flatnonzero(nodes >= 0)
             nodes, last_bytes, streams = nodes[going], last_bytes[going], streams[going]
-        ends = np.flatnonzero(ends_here >= 0)
-        return list_array(np.searchsorted(ends, bounds), ends_here[ends])
 
     def _lattice(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> _Lattice:
         """Walk the trie from every byte of every word at once."""
