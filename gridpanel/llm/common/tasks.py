@@ -14,6 +14,22 @@ from gridpanel.llm.common.arrays import slices_within, utf8_bytes
 
 # Working memory is a small multiple of this, or of the longest text if that is longer.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few slices at a time, unless the session sets a limit of its own.
+
+    Batches are buffered several times over outside the heap, and by default are up to 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, 4 * SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, since a worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 class Shared[Value]:
@@ -40,6 +56,7 @@ def text_slices(
     for batch in batches:
         for rows in _slices(batch["text"], slice_bytes):
             yield batch[rows]
+    release_memory()
 
 
 def text_function(
@@ -52,6 +69,7 @@ def text_function(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in _slices(columns[0], slice_bytes):
                 yield compute(*(column[rows] for column in columns))
+        release_memory()
 
     sliced.__name__ = compute.__name__
     return F.arrow_udf(sliced, returns)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.llm.common.arrays import byte_class, offsets_of, ranges, utf8_bytes
 from gridpanel.llm.common.frames import whole_text
+from gridpanel.llm.common.tasks import release_memory
 from gridpanel.llm.pretokens import Lookup, PreTokenEncoder, shared_encoder
 
 PIECE_SCHEMA = """
@@ -93,6 +94,7 @@ def pack_documents(
             pieces = _pack_stretch(stretch, encoder.value, packing, sequence_id)
             sequence_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+        release_memory()
 
     return (
         texts.withColumn("run", F.arrow_udf(run_of, "int")("id"))

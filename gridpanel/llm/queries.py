@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.llm.common.frames import whole_text
+from gridpanel.llm.common.tasks import limit_batches
 from gridpanel.llm.embedding_dedup import near_duplicate_vectors
 from gridpanel.llm.jaccard_join import jaccard_join
 from gridpanel.llm.language_id import LanguageModel, identify_languages, train_language_model
@@ -151,6 +152,8 @@ def held_out() -> Column:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table, in a session that is fit for passing long texts to Python."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
