@@ -14,6 +14,7 @@ from gridpanel.llm.common.arrays import BestK
 from gridpanel.llm.common.vectors import matrices, vectors_by_id
 
 RELAXATION = 1.5
+MIN_SHARDS = 4
 # Bounds are loosened by this share, so that rounding never prunes a true neighbour.
 ROUNDING = 1e-9
 
@@ -23,7 +24,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     relaxation: float = RELAXATION,
-    leaf_size: int = 128,
+    leaf_size: int = 64,
     shard_values: int = 1 << 20,
     block_values: int = 1 << 21,
     id_column: str = "vec_id",
@@ -58,7 +59,7 @@ def nearest_neighbours(
         found = query_ids[query], best.items[query, place], best.costs[query, place]
         return pa.table(found, ["query_id", "id", "score"])
 
-    shards = _parts(rows, vector_column, shard_values)
+    shards = max(MIN_SHARDS, _parts(rows, vector_column, shard_values))
     blocks = _parts(queries, vector_column, block_values)
     indexed = _deal(vectors_by_id(rows, id_column, vector_column), "shard", shards, "block", blocks)
     asked = _deal(

@@ -106,13 +106,18 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join pieces into ``ids`` padded to the window, with ``n_tokens`` and ``piece_offsets``."""
+    """Join pieces into ``ids`` padded to the window, with ``n_tokens`` and ``piece_offsets``.
+
+    A sequence whose length is a power of two can be batched as it is, and is not padded.
+    """
+    length = F.sum("length")
+    padded = F.when(F.bit_count(length) == 1, length).otherwise(window).cast("int")
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(parts["ids"], F.lit(b""), lambda done, part: F.concat(done, part))
     return pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"),
+        length.alias("n_tokens"),
         parts["offset"].alias("piece_offsets"),
-        F.rpad(ids, 4 * window, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        F.rpad(ids, 4 * padded, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
     )
 
 

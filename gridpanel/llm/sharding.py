@@ -40,7 +40,7 @@ def assign_shards(
     ``links`` has two document ids and a positive weight. The size is the bytes of the text plus
     one, and slots number a shard's documents from 0 in a shuffled order. No move takes a shard
     further than ``slack`` from the mean size. Equal texts share a shard unless together they
-    exceed one, in which case each moves by itself.
+    exceed one, in which case each id moves by itself.
 
     A null text is empty. Every row gets a slot, also a repeated one or one without an id. Links
     with a null or unknown end are ignored, and repeated ones add up. A unit stays where it is on a
@@ -72,12 +72,9 @@ def shared_line_links(
     A line's bytes are divided among its links, so a paragraph of two documents weighs much and a
     footer of thousands little. Rows without an id or a text have no links.
     """
-    lines = docs.select(
-        F.col(id_column).alias("id"), F.explode(F.split(text_column, "\n")).alias("line")
-    )
-    lines = lines.select(
-        "id", F.xxhash64("line").alias("line"), F.octet_length("line").alias("bytes")
-    )
+    line = F.explode(F.split(text_column, "\n")).alias("line")
+    lines = docs.select(F.col(id_column).alias("id"), line)
+    lines = lines.selectExpr("id", "xxhash64(line) as line", "octet_length(line) as bytes")
     with working_tables() as store:
         lines = store(lines.where(F.col("id").isNotNull() & (F.col("bytes") >= min_bytes)))
         hubs = lines.groupBy("line").agg(F.min("id").alias("hub"), F.count("*").alias("holders"))
@@ -95,14 +92,10 @@ def write_shards(
 ) -> None:
     """Write ids and texts to a new folder, as Parquet in ``shard=<n>`` with slots in file order."""
     _, checksum, _ = _measures(text_column)
-    texts = docs.select(F.col(id_column).alias("id"), checksum, F.col(text_column).alias("text"))
-    texts = texts.toDF("id", "checksum", "text").dropDuplicates(["id", "checksum"])
-    is_same = manifest[id_column].eqNullSafe(texts["id"]) & (
-        F.col("text_crc32") == F.col("checksum")
-    )
-    rows = manifest.join(texts, is_same).select(
-        "shard", "slot", manifest[id_column], F.col("text").alias(text_column)
-    )
+    texts = docs.select(id_column, checksum, text_column).toDF("own_id", "checksum", text_column)
+    is_same = [F.col(id_column).eqNullSafe(F.col("own_id")), F.expr("text_crc32 = checksum")]
+    joined = manifest.join(texts.dropDuplicates(["own_id", "checksum"]), is_same)
+    rows = joined.select("shard", "slot", id_column, text_column)
     rows.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
