@@ -26,8 +26,8 @@ MIN_SIMILARITY = 0.8
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not.
 
-    Each row is judged by its text alone, so repeated rows share their fate. A null or empty text
-    is judged like any other without a telling word.
+    Each row is scored by its text alone, so repeated rows share their fate. A null or empty text
+    is scored like any other without a telling word.
     """
     model = queries.toxicity_model(spark, sf_dir)
     is_clean = F.col("toxicity") < queries.TOXIC_FROM
@@ -37,8 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the corpus's languages.
 
-    That includes null texts and those without a letter. Each row is judged by its text alone. If
-    no document states a language there is nothing to judge by, and all stay.
+    That includes null texts and those without a letter. Each row is scored by its text alone. If
+    no document states a language there is nothing to go by, and all stay.
     """
     model = queries.language_model(spark, sf_dir)
     if not model.languages:
