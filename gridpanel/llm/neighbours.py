@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from gridpanel.llm.common.vectors import matrices, vectors_by_id
 
 RELAXATION = 1.5
 MIN_SHARDS = 4
+QUERIES_PER_WALK = 2048
 # Bounds are loosened by this share, so that rounding never prunes a true neighbour.
 ROUNDING = 1e-9
 
@@ -25,8 +27,8 @@ def nearest_neighbours(
     k: int = 10,
     relaxation: float = RELAXATION,
     leaf_size: int = 64,
-    shard_values: int = 1 << 20,
-    block_values: int = 1 << 21,
+    shard_values: int = 1 << 22,
+    block_values: int = 1 << 22,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -94,7 +96,7 @@ class VantageTree:
     def search(self, ids: np.ndarray, queries: np.ndarray, relaxation: float, best: BestK) -> int:
         """Offer the neighbours of all queries to ``best``; return how many pairs were compared.
 
-        The queries walk the tree together, twice: first each to its own leaf, which gives it a
+        Many queries walk the tree together, twice: first each to its own leaf, which gives it a
         search radius, and then to the other leaves that this radius does not rule out.
         """
 
@@ -116,8 +118,9 @@ class VantageTree:
             compared = walk(node.inner, who, np.where(is_inside, bounds, across), away)
             return compared + walk(node.outer, who, np.where(is_inside, across, bounds), away)
 
-        everyone, at_home = np.arange(len(queries)), np.full(len(queries), -1.0)
-        return sum(walk(self._root, everyone, at_home, away) for away in (False, True))
+        parties = np.array_split(np.arange(len(queries)), len(queries) // QUERIES_PER_WALK + 1)
+        walks = product(parties, (False, True))
+        return sum(walk(self._root, who, np.full(len(who), -1.0), away) for who, away in walks)
 
     def _grow(self, members: np.ndarray) -> _Split | np.ndarray:
         """Split at the median distance from the member that lies farthest from the last vantage."""
