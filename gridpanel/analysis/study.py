@@ -12,14 +12,18 @@ from gridpanel.operators.joins import left_join_all
 from gridpanel.session import concurrently
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import materialize
+from gridpanel.sources.scratch import materialized
 from gridpanel.sources.tables import Table, store_all
 
 
 def transition_study(fact: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every table of the study in ``folder``, and return a scorecard per country."""
-    panel = materialize(panel_from_fact(fact, settings))
+    with materialized(panel_from_fact(fact, settings)) as panel:
+        _store_tables(fact, panel, folder, settings)
+    return scorecard(folder)
+
 
+def _store_tables(fact: DataFrame, panel: DataFrame, folder: Location, settings: Settings) -> None:
     def descriptive() -> dict[str, DataFrame]:
         return {
             "fact_table_info": table_info(fact),
@@ -54,7 +58,6 @@ def transition_study(fact: DataFrame, folder: Location, settings: Settings = DEF
 
     chapters = (descriptive, intensity, emissions, holdout)
     concurrently(folder.spark, lambda chapter: store_all(folder, chapter()), chapters)
-    return scorecard(folder)
 
 
 def scorecard(folder: Location) -> DataFrame:

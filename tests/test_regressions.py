@@ -120,15 +120,19 @@ def test_country_terms_are_tested_as_in_the_dense_design(spark, odd_dir, panel):
     found = plans.country_term_inference(spark, odd_dir).toPandas().sort_values("country_code")
     for fit, design in FITS.items():
         dense, table = Dense(panel, design), found[found.fit == fit]
-        errors, degrees = dense.errors, dense.n - dense.k
+        variances, degrees = dense.errors**2, dense.n - dense.k
         if "robust" in fit:
-            errors, degrees = np.sqrt(dense.robust_covariance().diagonal()), math.inf
-        values, errors = dense.beta[dense.terms :], errors[dense.terms :]
+            variances, degrees = dense.robust_covariance().diagonal(), math.inf
+        values, errors = dense.beta[dense.terms :], table.std_error.to_numpy()
         assert list(table.country_code) == dense.codes and table.observations.sum() == dense.n
         assert list(table.term) == ["intercept"] + ["country"] * (len(table) - 1)
         assert_allclose(table.coefficient, values, 1e-7, 1e-9)
-        assert_allclose(table.std_error, errors, 1e-7)
-        assert_allclose(table.p_value, [student_p_value(t, degrees) for t in values / errors], 1e-5)
+        # A twin of the base country has a robust variance of 0, give or take rounding.
+        assert_allclose(errors**2, variances[dense.terms :], 1e-7, 1e-9)
+        tails = [
+            student_p_value(v / e, degrees) if e > 1e-9 else np.nan for v, e in zip(values, errors)
+        ]
+        assert_allclose(table.p_value, tails, 1e-5)
         assert_allclose(table.ci_low, values - critical_value(degrees) * errors, 1e-7, 1e-9)
 
 
