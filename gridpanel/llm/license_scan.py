@@ -45,6 +45,7 @@ COMPRESSION_LEVEL = 6
 MIN_SAVING = 0.2
 # A block reaches this many words further from its cues than any template does.
 MARGIN_WORDS = 8
+NARROW_REACHES = (2, 6, 12)
 # Text is split into words only near cues, allowing this many characters for each word.
 CHARACTERS_PER_WORD = 50
 
@@ -158,7 +159,13 @@ class LicenseScanner:
         return words, places, cued
 
     def _blocks(self, cued: list[int]) -> Iterator[tuple[int, int]]:
-        """The words around the cues; a long run is cut into blocks that overlap by a notice."""
+        """The words around the cues; a long run is cut into blocks that overlap by a notice.
+
+        The few bytes that a short template saves can be lost in the noise of a large block, so
+        each cue also gets narrow blocks of its own.
+        """
+        for reach in NARROW_REACHES:
+            yield from ((max(0, place - reach), place + reach + 1) for place in cued)
         for first, end in _around(cued, self._reach, self._longest):
             for start in range(first, max(first + 1, end - self._longest), self._longest):
                 yield start, min(end, start + 2 * self._longest)

@@ -52,6 +52,13 @@ def test_wording_differences_decide(scanner, text, expected):
     assert found == expected
 
 
+def test_the_shortest_notice_is_never_lost_in_varied_prose(scanner):
+    rng, syllables = random.Random(22), "re er ser ved ing tion all gh ts th ou st ed es"
+    for _ in range(1500):
+        text = f"{prose(rng, 60, syllables)} All rights reserved. {prose(rng, 60, syllables)}"
+        assert len(scanner.notices(text)) == 1, text
+
+
 def test_a_long_run_of_notices_is_found_whole_and_in_order(scanner):
     chosen = random.Random(8).choices(TEMPLATES, k=120)
     found = scanner.notices("\n".join(template.wording for template in chosen))
