@@ -1,24 +1,34 @@
-"""Nearest neighbours by Euclidean distance, from a vantage-point tree for each shard."""
+"""Nearest neighbours by Euclidean distance, from a vantage-point tree for each shard.
+
+The tree of a bounded sample cuts the space into regions, and each region is one shard or, if it
+is crowded, several. A query's neighbours in the sample bound the distance of its true ones, so it
+is sent only to the regions within that distance.
+"""
 
 from __future__ import annotations
 
 import math
-from itertools import product
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpanel.llm.common.arrays import BestK
+from gridpanel.llm.common.arrays import BestK, list_array
+from gridpanel.llm.common.frames import broadcast_if_small
+from gridpanel.llm.common.tasks import Shared
 from gridpanel.llm.common.vectors import matrices, vectors_by_id
+from gridpanel.llm.vantage_tree import QUERIES_PER_WALK, VantageTree
+from gridpanel.sources.scratch import materialize, working_tables
 
 RELAXATION = 1.5
-MIN_SHARDS = 4
-QUERIES_PER_WALK = 2048
-# Bounds are loosened by this share, so that rounding never prunes a true neighbour.
-ROUNDING = 1e-9
+MIN_REGIONS = 4
+MAX_REGIONS = 2048
+SAMPLES_PER_REGION = 32
+
+# Takes a tree, ids and vectors; returns where the regions of each start, and those end to end.
+type Placement = Callable[[VantageTree, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def nearest_neighbours(
@@ -29,6 +39,7 @@ def nearest_neighbours(
     leaf_size: int = 64,
     shard_values: int = 1 << 22,
     block_values: int = 1 << 22,
+    sample_values: int = 1 << 22,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -39,8 +50,9 @@ def nearest_neighbours(
     that many times as far as the true one of its rank. The score is the exact distance in double
     precision, ties go to the smaller id, and a query never finds the row with its own integer id.
 
-    Every row is indexed. A task builds the tree of one shard, of about ``shard_values``
-    components, and searches it for one block of queries, of about ``block_values``.
+    Every row is indexed; only the borders of the regions are fitted on a sample, of at most
+    ``sample_values`` components. A task builds the tree of one shard, of up to about
+    ``shard_values``, and searches it for one block of queries, of up to about ``block_values``.
 
     Rows and queries take no part if they have no id, or a vector that is null, empty or zero or
     has a null or non-finite component. Those that share an id count once, with the least of their
@@ -61,110 +73,95 @@ def nearest_neighbours(
         found = query_ids[query], best.items[query, place], best.costs[query, place]
         return pa.table(found, ["query_id", "id", "score"])
 
-    shards = max(MIN_SHARDS, _parts(rows, vector_column, shard_values))
-    blocks = _parts(queries, vector_column, block_values)
-    indexed = _deal(vectors_by_id(rows, id_column, vector_column), "shard", shards, "block", blocks)
-    asked = _deal(
-        vectors_by_id(queries, id_column, vector_column), "block", blocks, "shard", shards
-    )
-    cell = "length", "shard", "block"
-    found = indexed.groupBy(*cell).cogroup(asked.groupBy(*cell))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return (
-        found.applyInArrow(search, "query_id long, id long, score double")
-        .select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
-        .where(F.col("rank") <= k)
-    )
-
-
-class _Split(NamedTuple):
-    """``inner`` lies at most ``radius`` from the vantage point, and ``outer`` at least."""
-
-    vantage: np.ndarray
-    radius: float
-    inner: _Split | np.ndarray
-    outer: _Split | np.ndarray
-
-
-class VantageTree:
-    """A balanced tree of distance splits, whose leaves hold the positions of their points."""
-
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int) -> None:
-        self._ids, self._points, self._leaf_size = ids, points, leaf_size
-        self._root = self._grow(np.arange(len(points)))
-
-    def search(self, ids: np.ndarray, queries: np.ndarray, relaxation: float, best: BestK) -> int:
-        """Offer the neighbours of all queries to ``best``; return how many pairs were compared.
-
-        Many queries walk the tree together, twice: first each to its own leaf, which gives it a
-        search radius, and then to the other leaves that this radius does not rule out.
-        """
-
-        def walk(node: _Split | np.ndarray, who: np.ndarray, bounds: np.ndarray, away: bool) -> int:
-            """A bound is the least distance to the node, or -1 on the way to one's own leaf."""
-            is_leaf = not isinstance(node, _Split)
-            wanted = bounds * relaxation <= best.worst[who] if away else bounds < 0
-            if is_leaf and away:
-                wanted &= bounds >= 0
-            who, bounds = who[wanted], bounds[wanted]
-            if not len(who):
-                return 0
-            if is_leaf:
-                self._scan(node, who, ids[who], queries[who], best)
-                return len(node) * len(who)
-            reach = _distances(queries[who], node.vantage)
-            gap = np.abs(reach - node.radius) - ROUNDING * (reach + node.radius)
-            across, is_inside = np.fmax(np.maximum(bounds, 0), gap), reach < node.radius
-            compared = walk(node.inner, who, np.where(is_inside, bounds, across), away)
-            return compared + walk(node.outer, who, np.where(is_inside, across, bounds), away)
-
-        parties = np.array_split(np.arange(len(queries)), len(queries) // QUERIES_PER_WALK + 1)
-        walks = product(parties, (False, True))
-        return sum(walk(self._root, who, np.full(len(who), -1.0), away) for who, away in walks)
-
-    def _grow(self, members: np.ndarray) -> _Split | np.ndarray:
-        """Split at the median distance from the member that lies farthest from the last vantage."""
-        if len(members) <= self._leaf_size:
-            return members
-        vantage = self._points[members[-1]]
-        reach = _distances(self._points[members], vantage)
-        order, half = np.argsort(reach, kind="stable"), len(members) // 2
-        inner, outer = members[order[:half]], members[order[half:]]
-        return _Split(vantage, reach[order[half]], self._grow(inner), self._grow(outer))
-
-    def _scan(
-        self, leaf: np.ndarray, who: np.ndarray, ids: np.ndarray, queries: np.ndarray, best: BestK
-    ) -> None:
-        """Estimate all distances by a matrix product, and measure the promising ones."""
-        points, k = self._points[leaf], best.costs.shape[1]
-        lengths = (queries * queries).sum(axis=1)[:, None] + (points * points).sum(axis=1)
-        is_other = ids[:, None] != self._ids[leaf]
-        squares = np.where(is_other, lengths - 2 * queries @ points.T, np.inf)
-        limits = best.worst[who] ** 2
-        if len(leaf) > k:
-            limits = np.fmin(limits, np.partition(squares + ROUNDING * lengths, k - 1)[:, k - 1])
-        query, point = np.nonzero(is_other & ~(squares - ROUNDING * lengths > limits[:, None]))
-        for start in range(0, len(query), k * len(queries)):
-            part = slice(start, start + k * len(queries))
-            exact = _distances(queries[query[part]], points[point[part]])
-            best.offer(who[query[part]], self._ids[leaf[point[part]]], exact)
-
-
-def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(first - second).sum(axis=1))
-
-
-def _parts(rows: DataFrame, vector_column: str, values_per_part: int) -> int:
-    values = rows.agg(F.sum(F.array_size(vector_column))).first()[0]
-    return max(1, math.ceil((values or 0) / values_per_part))
-
-
-def _deal(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each usable vector into one of its own parts, and repeat it for each part opposite."""
-    return vectors.dropna(subset="vector").withColumns(
-        {
-            "length": F.size("vector"),
-            own: F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int"),
-            other: F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))),
+    def usable(table: DataFrame) -> DataFrame:
+        return vectors_by_id(table, id_column, vector_column).dropna(subset="vector")
+
+    with working_tables() as store:
+        points = store(usable(rows))
+        regions = Regions(points, shard_values, sample_values)
+        placed, routed = regions.place(points), store(regions.route(usable(queries), k))
+        shards = _parts(placed, shard_values, "shards")
+        grid = shards.join(_parts(routed, block_values, "blocks"), ["length", "region"])
+        grid = broadcast_if_small(store(grid))
+
+        cell = "length", "region", "shard", "block"
+        indexed = _deal(placed, grid, "shard", "block").groupBy(*cell)
+        found = indexed.cogroup(_deal(routed, grid, "block", "shard").groupBy(*cell))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
+        return materialize(
+            found.applyInArrow(search, "query_id long, id long, score double")
+            .select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
+            .where(F.col("rank") <= k)
+        )
+
+
+class Regions:
+    """A division of the space into the leaves of a sample's tree, one tree for each length.
+
+    Vectors of a length that the sample lacks are all in one region.
+    """
+
+    def __init__(self, points: DataFrame, region_values: int, sample_values: int) -> None:
+        values, longest = points.agg(F.sum(F.size("vector")), F.max(F.size("vector"))).first()
+        count = min(max(math.ceil((values or 0) / region_values), MIN_REGIONS), MAX_REGIONS)
+        size = min(count * SAMPLES_PER_REGION, sample_values // (longest or 1))
+        sample = points.orderBy(F.xxhash64("id"), "id").limit(size).toArrow().sort_by("id")
+        ids = sample["id"].to_numpy()
+        trees = {
+            matrix.shape[1]: VantageTree(ids[positions], matrix, SAMPLES_PER_REGION)
+            for positions, matrix in matrices(sample["vector"])
         }
-    )
+        self._trees = Shared(points.sparkSession, trees)
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """Add ``regions``, a list of the one region in which each vector lies."""
+        return self._with_regions(
+            points, lambda tree, ids, matrix: (np.arange(len(ids) + 1), tree.leaves_of(matrix))
+        )
+
+    def route(self, queries: DataFrame, k: int) -> DataFrame:
+        """Add the ``regions`` that can hold any of the ``k`` nearest points of each query."""
+        return self._with_regions(
+            queries, lambda tree, ids, matrix: tree.leaves_near(ids, matrix, k)
+        )
+
+    def _with_regions(self, vectors: DataFrame, placement: Placement) -> DataFrame:
+        trees = self._trees
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), QUERIES_PER_WALK):
+                    yield from locate_slice(batch.slice(start, QUERIES_PER_WALK))
+
+        def locate_slice(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for positions, matrix in matrices(batch["vector"]):
+                rows = batch.take(positions)
+                if tree := trees.value.get(matrix.shape[1]):
+                    offsets, regions = placement(tree, rows["id"].to_numpy(), matrix)
+                else:
+                    offsets, regions = np.arange(len(rows) + 1), np.zeros(len(rows), np.int32)
+                yield rows.append_column("regions", list_array(offsets, regions))
+
+        schema = vectors.selectExpr("*", "array(0) as regions").schema
+        return vectors.mapInArrow(locate, schema.toNullable())
+
+
+def _by_region(vectors: DataFrame) -> DataFrame:
+    length, region = F.size("vector").alias("length"), F.explode("regions").alias("region")
+    return vectors.select("id", "vector", length, region)
+
+
+def _parts(vectors: DataFrame, values_per_part: int, name: str) -> DataFrame:
+    """Into how many parts the vectors of each region have to be cut."""
+    parts = F.ceil(F.sum("length") / values_per_part).alias(name)
+    return _by_region(vectors).groupBy("length", "region").agg(parts)
+
+
+def _deal(vectors: DataFrame, grid: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each vector into one of a region's own parts, and repeat it for each part opposite."""
+    parts = {
+        own: F.pmod(F.xxhash64("id"), F.col(f"{own}s")),
+        other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)),
+    }
+    dealt = _by_region(vectors).join(grid, ["length", "region"]).withColumns(parts)
+    return dealt.drop("shards", "blocks")

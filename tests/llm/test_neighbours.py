@@ -4,10 +4,11 @@ from pyspark.sql import functions as F
 
 from gridpanel.llm import queries, sql
 from gridpanel.llm.common.arrays import BestK
-from gridpanel.llm.neighbours import RELAXATION, VantageTree, nearest_neighbours
+from gridpanel.llm.neighbours import RELAXATION, Regions, nearest_neighbours
+from gridpanel.llm.vantage_tree import VantageTree
 from gridpanel.operators.rows import small_table
 from tests.helpers import assert_same_rows, bag
-from tests.llm.samples import ODD_VECTORS, by_sql, embeddings
+from tests.llm.samples import ODD_VECTORS, by_sql, column, embeddings
 
 
 def brute_force(points, query, k):
@@ -16,17 +17,32 @@ def brute_force(points, query, k):
     return [(query, rank, n, distances[n]) for rank, n in enumerate(nearest, 1)]
 
 
-def test_factor_one_is_exact_across_shards_and_blocks_with_many_ties(spark):
+@pytest.mark.parametrize("sample_values", [0, 1 << 22])
+def test_factor_one_is_exact_across_shards_and_blocks_with_many_ties(spark, sample_values):
     points = np.random.default_rng(16).integers(1, 7, (900, 3)).astype(float)
     points[::3] = points[0]
     rows = embeddings(spark, points.tolist())
     shape = {"leaf_size": 8, "shard_values": 700, "block_values": 100}
+    shape["sample_values"] = sample_values
     found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 7, relaxation=1, **shape)
     assert bag(found) == bag(
         row for query in range(0, 900, 10) for row in brute_force(points, query, 7)
     )
 
 
+def test_clustered_queries_go_to_few_regions_which_hold_all_their_neighbours(spark):
+    rng = np.random.default_rng(18)
+    points = rng.normal(size=(60, 8))[rng.integers(60, size=8000)] + rng.normal(0, 0.02, (8000, 8))
+    rows = embeddings(spark, points.tolist()).toDF("id", "vector")
+    regions = Regions(rows, region_values=1000, sample_values=1 << 20)
+    homes = [home for (home,) in column(regions.place(rows), "regions")]
+    routes = column(regions.route(rows.where("id % 50 = 0"), 10), "regions")
+    assert len(set(homes)) == 64 and np.mean([len(route) for route in routes]) < 10
+    for query, route in zip(range(0, 8000, 50), routes, strict=True):
+        assert len(route) == len(set(route))
+        assert {homes[found] for _, _, found, _ in brute_force(points, query, 10)} <= set(route)
+
+
 @pytest.mark.parametrize("dimensions", [6, 64])
 def test_a_larger_factor_prunes_more_within_its_guarantee(dimensions):
     points = np.random.default_rng(17).normal(size=(6000, dimensions))
