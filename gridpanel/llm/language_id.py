@@ -25,6 +25,8 @@ SLICE_BYTES = 1 << 17
 # The multiplier of Fibonacci hashing in 32 bits.
 MULTIPLIER = np.uint32(0x9E3779B1)
 BLANK = ord(" ")
+# The share of a language's n-grams that is expected in buckets which no training text filled.
+NOVEL_SHARE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probs: np.ndarray
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
+    def predict(self, texts: pa.Array, open_set: bool) -> pa.StructArray:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         offsets, buckets, counts = self.ngrams.count(texts)
         filled = np.flatnonzero(np.diff(offsets))
@@ -96,7 +98,11 @@ class LanguageModel:
             sums = [np.add.reduceat(row[buckets] * counts, starts) for row in self.log_probs]
             joint = np.column_stack(sums) + self.log_priors
             best[filled] = joint.argmax(axis=1)
-            scores[filled] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            if open_set:
+                unknown = -np.log(self.log_probs.shape[1]) * np.add.reduceat(counts, starts)
+                joint = np.column_stack([joint, unknown])
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+            scores[filled] = odds[:, : len(self.languages)].max(axis=1) / odds.sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "lang_score"])
 
@@ -141,17 +147,21 @@ def train_language_model(
     counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + smoothing
-    log_probs = np.zeros(counts.shape, np.float32)
+    log_probs = np.full(counts.shape, np.log(NOVEL_SHARE / buckets), np.float32)
     log_probs[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     priors = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
     return LanguageModel(ngrams, languages, np.log(priors), log_probs)
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+    docs: DataFrame, model: LanguageModel, text_column: str = "text", open_set: bool = False
 ) -> DataFrame:
     """Add ``lang_pred`` for each whole text, and its posterior probability ``lang_score``.
 
+    Among the learned languages alone, any long text is certain to be in one. With ``open_set``
+    they also compete with an unknown language in which all n-grams are equally likely, so that
+    foreign scripts and random letters score near 0.
+
     A text that is null or has no letter is ``und`` with score 0, and so is every text under a
     model that had nothing to learn from. A tie goes to the first language in alphabetical order.
     Every row is kept, also a repeated one or one with nulls, and so is every column except
@@ -160,7 +170,7 @@ def identify_languages(
     shared = Shared(docs.sparkSession, model)
 
     def language(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
+        return shared.value.predict(texts, open_set)
 
     predict = text_function(language, "lang_pred string, lang_score double", SLICE_BYTES)
     return with_fields(docs, predict(whole_text(text_column)))

@@ -66,6 +66,19 @@ def test_odd_texts_and_the_whole_of_a_long_one(spark):
     assert rows[0][2:] == ("und", 0.0) and rows[-1].lang_pred == "cc"
 
 
+def test_an_open_set_doubts_foreign_texts_but_not_a_foreign_quotation(spark):
+    rng = random.Random(7)
+    training = [(lang, prose(rng, 400, parts)) for lang, parts in SYLLABLES.items()]
+    model = train_language_model(small_table(spark, training, LABELLED))
+    own = [prose(rng, 50, SYLLABLES["bb"]), prose(rng, 50, SYLLABLES["aa"]) + " “日本語のテキスト”"]
+    foreign = [prose(rng, 300, "λο γα θε νι"), "".join(rng.choices("bcdfghjkqwx ", k=2000))]
+    docs = documents(spark, own + foreign)
+    closed, opened = (identify_languages(docs, model, open_set=flag) for flag in (False, True))
+    assert column(opened, "lang_pred") == column(closed, "lang_pred")
+    assert min(column(closed, "lang_score")) > 0.8
+    assert column(opened, "lang_score") == pytest.approx([1, 1, 0, 0], abs=1e-6)
+
+
 def test_ties_repeated_rows_clashing_columns_and_no_rows(spark):
     training = small_table(spark, [("zz", "same"), ("yy", "same")], LABELLED)
     docs = training.select(
