@@ -23,7 +23,8 @@ def corpus_dir(tmp_path_factory):
         prose(rng, 120, SYLLABLES[lang]) + RUDE * (n % 4 == 0) for n, lang in enumerate(languages)
     ]
     texts += [texts[1], texts[2].upper() + " one more", texts[3] + RUDE, None, "", "12 34 !!"]
-    table = {"doc_id": range(len(texts)), "text": texts, "lang": languages + [None] * 6}
+    texts += [prose(rng, 300, "λο γα θε νι"), "".join(rng.choices("bcdfgjqvxy ", k=2000))]
+    table = {"doc_id": range(len(texts)), "text": texts, "lang": languages + [None] * 8}
     pq.write_table(pa.table(table), folder / "documents.parquet")
     labels = {"doc_id": range(100), "toxic": [int(n % 4 == 0) for n in range(100)]}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
