@@ -30,6 +30,7 @@ from gridpanel.llm.license_templates import (
     CUES,
     DECISIVE_WORDS,
     LIMITING_WORDS,
+    SHORT_NAMES,
     TEMPLATES,
     Template,
 )
@@ -65,6 +66,7 @@ def scan_licenses(
     ``exact``, ``variant``, or ``altered`` if a word such as "not" or "only" differs. Case,
     punctuation, line breaks and comment marks do not count. The best ``winners`` of a block are
     compared, and need ``min_agreement`` of their words. Every template must hold one of ``cues``.
+    Of an SPDX tag only the first licence is read, without a suffix such as ``-or-later``.
 
     A null or empty text has no notices, and a tie goes to the earlier template. Every row is kept,
     also a repeated one or one with nulls, and so is every column except earlier ones of these two
@@ -210,7 +212,7 @@ class LicenseScanner:
         agreement = len(found) / max(len(wording), stop - start)
         versions = (place for place in range(len(wording)) if _is_version(wording, place))
         is_other = DECISIVE_WORDS.intersection(missing + added) or not found.issuperset(versions)
-        if is_other or agreement < self._min_agreement:
+        if is_other or SHORT_NAMES.intersection(missing) or agreement < self._min_agreement:
             return None
         cost = len(missing) + len(added) - len(found)
         return _Match(cost, number, start, stop, saved, missing, added)

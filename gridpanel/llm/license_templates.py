@@ -84,7 +84,7 @@ _BSD_THIRD_CLAUSE = (
     "permission."
 )
 
-TEMPLATES = (
+_NOTICES = (
     *(
         Template(spdx, category, f"{verb} under {name}.")
         for spdx, category, name in _NAMES
@@ -113,6 +113,12 @@ TEMPLATES = (
     Template("LicenseRef-All-Rights-Reserved", RESTRICTED, "All rights reserved."),
 )
 
+# Source files often name their licence only in a machine-readable tag.
+_TAGS = dict.fromkeys(
+    Template(spdx, category, f"SPDX-License-Identifier: {spdx}") for spdx, category, _ in _NOTICES
+)
+TEMPLATES = (*_NOTICES, *_TAGS)
+
 # Parts of words of which every template holds one; only text near them is examined.
 CUES = tuple("licens licenc copyright reserved permission redistribut unencumbered cc0".split())
 
@@ -124,5 +130,8 @@ DECISIVE_WORDS = frozenset(
     """.split()
 )
 
+# Short names that a notice may add to a licence's full name, but that a tag must not lack.
+SHORT_NAMES = frozenset("gpl lgpl agpl mpl unlicense".split())
+
 # Words that reverse or narrow a grant: a notice that lacks or adds one is marked as altered.
 LIMITING_WORDS = frozenset("no not never non none neither nor only except without".split())

@@ -44,6 +44,12 @@ def test_every_template_is_found_exactly_in_prose_and_in_comments(scanner):
         ),
         ("Licensed under the Apache License, Version 1.1.", []),
         ("Licensed under the Invented License.", []),
+        ("// SPDX-License-Identifier: LGPL-3.0-or-later", [("LGPL-3.0", "exact", [], [])]),
+        ("// SPDX-License-Identifier: EPL-2.0", []),
+        (
+            "Licensed under the GNU General Public License (GPL), version 3.",
+            [("GPL-3.0", "variant", [], ["gpl"])],
+        ),
         ("The driving license was reserved for all, with permission.", []),
     ],
 )
