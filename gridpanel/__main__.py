@@ -7,9 +7,11 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from gridpanel.errors import JobError
 from gridpanel.plans import catalog
 from gridpanel.session import build_session
@@ -25,6 +27,8 @@ OPTIONS = {
     "settings": "a JSON file with source groups and dates that replace the defaults",
 }
 
+type Plans = Mapping[str, Callable[..., DataFrame]]
+
 
 class _ErrorCount(logging.Handler):
     """Counts logged errors, by which a job reports that it refused to go on."""
@@ -35,9 +39,9 @@ class _ErrorCount(logging.Handler):
         self.errors += record.levelno >= logging.ERROR
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, plans: Plans | None = None) -> int:
     """Run one plan and show or write its result. The exit code is 1 if it reported a failure."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(plans or catalog()).parse_args(argv)
     given = {name: getattr(arguments, name, None) for name in OPTIONS}
     options = {name: value for name, value in given.items() if value is not None}
     if "settings" in options:
@@ -60,10 +64,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return int(reported.errors > 0)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(plans: Plans) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridpanel", description="Run a job or query by name.")
     commands = parser.add_subparsers(required=True, metavar="plan")
-    for name, plan in catalog().items():
+    for name, plan in plans.items():
         about = inspect.getdoc(plan)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(plan=plan)
