@@ -20,6 +20,11 @@ class SparseRows(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
 
+    def take(self, rows: slice) -> SparseRows:
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        entries = slice(offsets[0], offsets[-1])
+        return SparseRows(offsets - offsets[0], self.terms[entries], self.weights[entries])
+
 
 class BlockMaxIndex:
     """Posting lists cut at the bounds of blocks of rows, with the top weight of each such part."""
@@ -27,7 +32,8 @@ class BlockMaxIndex:
     def __init__(self, rows: SparseRows, term_count: int, block_size: int = 64) -> None:
         self._block_size, self._blocks = block_size, (len(rows.offsets) - 1) // block_size + 1
         by_term = np.argsort(rows.terms, kind="stable")
-        block, self._place = np.divmod(owners_of(rows.offsets)[by_term], block_size)
+        block, place = np.divmod(owners_of(rows.offsets)[by_term], block_size)
+        self._place = place.astype(np.min_scalar_type(block_size))
         self._weights = rows.weights[by_term]
         parts, starts = np.unique(rows.terms[by_term] * self._blocks + block, return_index=True)
         self._part_offsets = np.append(starts, len(by_term))
@@ -80,3 +86,26 @@ class BlockMaxIndex:
             cells = np.flatnonzero(products)
             visit, place = due[cells // self._block_size], cells % self._block_size
             best.offer(query[visit], block[visit] * self._block_size + place, -products[cells])
+
+
+class SegmentedIndex:
+    """Block-max indexes over runs of rows, each with at most ``postings`` postings or one row.
+
+    Building and searching take several times the memory that an index keeps, so both go through
+    one segment at a time.
+    """
+
+    def __init__(self, rows: SparseRows, term_count: int, postings: int) -> None:
+        self._segments = [
+            (run.start, BlockMaxIndex(rows.take(run), term_count))
+            for run in slices_within(rows.offsets, postings)
+        ]
+
+    def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """What ``BlockMaxIndex.search`` finds in all rows, merged from each segment's best."""
+        best = BestK(len(queries.offsets) - 1, k)
+        for first_row, segment in self._segments:
+            rows, products = segment.search(queries, k)
+            found = np.nonzero(products)
+            best.offer(found[0], first_row + rows[found], -products[found])
+        return best.items, np.maximum(-best.costs, 0)

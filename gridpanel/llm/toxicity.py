@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.block_max import BlockMaxIndex, SparseRows
+from gridpanel.llm.block_max import SegmentedIndex, SparseRows
 from gridpanel.llm.common.arrays import (
     HashIndex,
     byte_class,
@@ -45,8 +45,8 @@ class Neighbourhood:
 
     It is fitted on at most ``max_examples`` distinct labelled texts, drawn by a hash. A word joins
     the vocabulary if toxic examples hold it at least ``min_lift`` times as often as clean ones,
-    with a G statistic of at least ``min_significance``; with both 0 every word does. The most
-    significant ``max_terms`` are taken, as far as their postings fit into ``max_postings``.
+    with a G statistic of at least ``min_significance``; with both 0 every word does. All such
+    words are indexed, in segments of ``segment_postings`` postings, whose size changes no result.
 
     Each of the ``k`` neighbours weighs its squared cosine. Against them stands ``doubt``, divided
     by the text's number of vocabulary words, so that one stray word counts for less than many.
@@ -58,8 +58,7 @@ class Neighbourhood:
     min_lift: float = 16.0
     min_significance: float = 15.0
     max_examples: int = 30_000
-    max_terms: int = 100_000
-    max_postings: int = 2_000_000
+    segment_postings: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,7 @@ class ToxicityModel:
 
     settings: Neighbourhood
     tf_idf: TfIdf
-    index: BlockMaxIndex
+    index: SegmentedIndex
     ids: np.ndarray
     labels: np.ndarray
     calibration: tuple[float, float] = (0.0, -np.inf)
@@ -203,11 +202,9 @@ def _vocabulary(examples: DataFrame, settings: Neighbourhood) -> TfIdf:
         counts.where(toxic * (total - toxic_total) >= settings.min_lift * clean * toxic_total)
         .withColumn("g", _g_statistic(toxic, clean, toxic_total, total - toxic_total))
         .where(F.col("g") >= settings.min_significance)
-        .orderBy(F.desc("g"), "word")
-        .limit(settings.max_terms)
         .toArrow()
+        .sort_by([("g", "descending"), ("word", "ascending")])
     )
-    chosen = chosen.filter(np.cumsum(chosen["holders"].to_numpy()) <= settings.max_postings)
     idf = 1 + np.log((1 + total) / (1 + chosen["holders"].to_numpy()))
     return TfIdf(HashIndex.of(chosen["word"].to_numpy().view(np.uint64)), idf)
 
@@ -239,7 +236,7 @@ def _index(examples: DataFrame, tf_idf: TfIdf, settings: Neighbourhood) -> Toxic
     lists = rows["entries"].combine_chunks()
     weights, terms = (column.to_numpy() for column in lists.flatten().flatten())
     vectors = SparseRows(offsets_of(lists.value_lengths().to_numpy()), terms, weights)
-    index = BlockMaxIndex(vectors, len(tf_idf.idf))
+    index = SegmentedIndex(vectors, len(tf_idf.idf), settings.segment_postings)
     return ToxicityModel(settings, tf_idf, index, rows["id"].to_numpy(), rows["label"].to_numpy())
 
 

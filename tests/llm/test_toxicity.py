@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.llm import queries
-from gridpanel.llm.block_max import BlockMaxIndex, SparseRows
+from gridpanel.llm.block_max import BlockMaxIndex, SegmentedIndex, SparseRows
 from gridpanel.llm.common.arrays import BestK, offsets_of
 from gridpanel.llm.toxicity import Neighbourhood, score_toxicity, train_toxicity_model
 from gridpanel.operators.rows import small_table
@@ -49,6 +49,16 @@ def test_block_max_search_is_exact_with_ties(k, block_size):
         assert our_scores[our_scores > 0].tolist() == scores[expected].tolist()
 
 
+@pytest.mark.parametrize("postings", [1, 100, 10_000])
+def test_segments_find_what_one_index_finds(postings):
+    rng = np.random.default_rng(14)
+    rows, asked = (
+        sparse(rng.integers(1, 4, (n, 30)) * (rng.random((n, 30)) < 0.08) / 4) for n in (300, 80)
+    )
+    expected = BlockMaxIndex(rows, 30).search(asked, 5)
+    np.testing.assert_array_equal(SegmentedIndex(rows, 30, postings).search(asked, 5), expected)
+
+
 def test_block_max_search_skips_blocks_that_cannot_win(monkeypatch):
     offered, offer = [], BestK.offer
     monkeypatch.setattr(BestK, "offer", lambda *args: (offered.extend(args[2]), offer(*args)))
@@ -107,6 +117,23 @@ def test_the_sample_of_examples_is_bounded_and_ignores_repeats_and_nulls(spark,
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+@pytest.mark.parametrize(("copies", "words"), [(100, 20_001), (15, 100_001)])
+def test_toxic_near_copies_do_not_crowd_out_other_telling_words(spark, copies, words):
+    rng = random.Random(13)
+    # A made-up text whose words all outrank the rude ones.
+    repeated = " ".join(f"w{n}" for n in range(words))
+    toxic = [f"{prose(rng, 60)} {' '.join(RUDE)}" for _ in range(10)]
+    toxic += [f"{repeated} copy{n}" for n in range(copies)]
+    texts = toxic + [prose(rng, 60) for _ in range(200)]
+    labels = small_table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    asked = documents(spark, [" ".join(RUDE), repeated, prose(rng, 60)])
+    abusive, copy, clean = sorted(score_toxicity(asked, model).collect())
+    assert [example.example_id < 10 for example in abusive.evidence] == [True] * 3
+    assert min(abusive.toxicity, copy.toxicity) > 0.5 > clean.toxicity
+    assert len(model.tf_idf.idf) == words + len(RUDE)
+
+
 def test_no_examples_or_one_class_flag_nothing(training):
     _, docs, labels = training
     for few in (labels.limit(0), labels.where("toxic = 0")):
