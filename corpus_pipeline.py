@@ -37,9 +37,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the corpus's languages.
 
-    That includes foreign scripts, random letters, null texts and those without a letter. Each row
-    is scored by its text alone. If no document states a language there is nothing to go by, and
-    all stay.
+    That includes texts that fit their likeliest language far worse than its own texts do, null
+    texts and those without a letter. Each row is scored by its text alone. If no document states a
+    language there is nothing to go by, and all stay.
     """
     model = queries.language_model(spark, sf_dir)
     if not model.languages:

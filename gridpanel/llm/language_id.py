@@ -27,6 +27,10 @@ MULTIPLIER = np.uint32(0x9E3779B1)
 BLANK = ord(" ")
 # The share of a language's n-grams that is expected in buckets which no training text filled.
 NOVEL_SHARE = 1e-3
+# Names and quotations may lower a text's fit by this share of its language's lead over chance.
+MISFIT_SHARE = 1 / 3
+# The fit of a short text is uncertain, so it may be lower again by so many standard errors.
+STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
@@ -82,12 +86,18 @@ class CharacterNgrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log prior of each language, and a row of log probabilities of the buckets for each."""
+    """The log prior of each language, and a row of log probabilities of the buckets for each.
+
+    ``fit_means`` and ``fit_spreads`` are the mean and standard deviation of the log probability
+    that each language gives to an n-gram of its own.
+    """
 
     ngrams: CharacterNgrams
     languages: list[str]
     log_priors: np.ndarray
     log_probs: np.ndarray
+    fit_means: np.ndarray
+    fit_spreads: np.ndarray
 
     def predict(self, texts: pa.Array, open_set: bool) -> pa.StructArray:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -99,13 +109,20 @@ class LanguageModel:
             joint = np.column_stack(sums) + self.log_priors
             best[filled] = joint.argmax(axis=1)
             if open_set:
-                unknown = -np.log(self.log_probs.shape[1]) * np.add.reduceat(counts, starts)
+                unknown = self._unknown(best[filled], np.add.reduceat(counts, starts))
                 joint = np.column_stack([joint, unknown])
             odds = np.exp(joint - joint.max(axis=1, keepdims=True))
             scores[filled] = odds[:, : len(self.languages)].max(axis=1) / odds.sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "lang_score"])
 
+    def _unknown(self, best: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The joint log probability that texts of ``sizes`` n-grams must beat to be in ``best``."""
+        chance, means = -np.log(self.log_probs.shape[1]), self.fit_means[best]
+        least = (means - MISFIT_SHARE * (means - chance)) * sizes
+        least -= STANDARD_ERRORS * self.fit_spreads[best] * np.sqrt(sizes)
+        return np.maximum(least + self.log_priors[best], chance * sizes)
+
 
 def train_language_model(
     docs: DataFrame,
@@ -150,7 +167,7 @@ def train_language_model(
     log_probs = np.full(counts.shape, np.log(NOVEL_SHARE / buckets), np.float32)
     log_probs[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     priors = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
-    return LanguageModel(ngrams, languages, np.log(priors), log_probs)
+    return LanguageModel(ngrams, languages, np.log(priors), log_probs, *_own_fit(counts, smoothing))
 
 
 def identify_languages(
@@ -159,8 +176,9 @@ def identify_languages(
     """Add ``lang_pred`` for each whole text, and its posterior probability ``lang_score``.
 
     Among the learned languages alone, any long text is certain to be in one. With ``open_set``
-    they also compete with an unknown language in which all n-grams are equally likely, so that
-    foreign scripts and random letters score near 0.
+    its mean log-likelihood per n-gram must also reach a threshold that is calibrated for the
+    predicted language, so that unlearned languages in any script and random letters score near 0.
+    A close relative of a learned language, or a text of a few words, can still reach it.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text under a
     model that had nothing to learn from. A tie goes to the first language in alphabetical order.
@@ -174,3 +192,18 @@ def identify_languages(
 
     predict = text_function(language, "lang_pred string, lang_score double", SLICE_BYTES)
     return with_fields(docs, predict(whole_text(text_column)))
+
+
+def _own_fit(counts: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and standard deviation of the log probability of each language's own n-grams.
+
+    Each n-gram is left out of its own count, lest little training text set the bar too high.
+    """
+    means, spreads, totals = np.zeros(len(counts)), np.zeros(len(counts)), counts.sum(axis=0)
+    for language, row in enumerate(counts):
+        own, is_novel = row[row > 0], totals[row > 0] == 1
+        probs = (own - 1 + smoothing) / (own.sum() - 1 + smoothing * np.count_nonzero(totals))
+        logs, shares = np.log(np.where(is_novel, NOVEL_SHARE / len(row), probs)), own / own.sum()
+        means[language] = shares @ logs
+        spreads[language] = np.sqrt(shares @ (logs - means[language]) ** 2)
+    return means, spreads

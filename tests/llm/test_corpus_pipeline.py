@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridpanel.operators.rows import small_table
-from tests.llm.samples import column, prose
+from tests.llm.samples import column, documents, prose
 
 # Two made-up languages, and made-up words that stand in for abuse.
 SYLLABLES = {"aa": "ka ri mo ta lu", "bb": "zen ush ol wi ep"}
@@ -58,6 +58,21 @@ def test_filters_keep_columns_whatever_their_names(spark, corpus_dir, stage, exp
     assert apply(spark, docs.limit(0), corpus_dir).collect() == []
 
 
+def test_unlearned_languages_in_a_learned_script_are_dropped(spark, larger_sample_dir):
+    # Made up for this test: Italian, Dutch and Indonesian sentences, and a hex dump.
+    sentences = [
+        "Negli ultimi anni molte famiglie hanno scelto di installare pannelli sui tetti. ",
+        "In de afgelopen jaren hebben veel gezinnen zonnepanelen op het dak van hun huis gelegd. ",
+        "Dalam beberapa tahun terakhir banyak keluarga memasang panel surya di atap rumah. ",
+    ]
+    foreign = [sentence * 10 for sentence in sentences] + [random.Random(22).randbytes(2000).hex()]
+    own = pq.read_table(f"{larger_sample_dir}/documents.parquet")["text"].to_pylist()
+    own = [text for text in own if any(map(str.isalpha, text or ""))]
+    docs = documents(spark, own + foreign)
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, larger_sample_dir)
+    assert column(kept, "doc_id") == list(range(len(own)))
+
+
 def test_packing_takes_odd_rows_and_no_rows(spark, corpus_dir):
     rows = [(1, None, 9), (1, None, 9), (None, "", None)]
     docs = small_table(spark, rows, "doc_id long, text string, length int")
