@@ -3,7 +3,7 @@
 A text is cut where its tokenizer is known to cut too, so the tokens of the text are those of
 its pre-tokens in a row. Frequent pre-tokens are found in a broadcast hash table, and the others
 in a cache of each worker, which asks the tokenizer for what it has not seen. Pre-tokens are told
-apart by a 64-bit hash, and are never shuffled.
+apart by a 64-bit hash. Only the most frequent ones of each partition of a sample are shuffled.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridpanel.llm.common.arrays import (
@@ -95,7 +96,7 @@ class PreTokenEncoder:
         return Encoded(np.searchsorted(starts, bounds), starts + lengths, counts, ids)
 
     def most_frequent(self, batches: Iterator[pa.RecordBatch], size: int) -> pa.RecordBatch:
-        """The ``key`` and the ``ids`` of the most frequent short pre-tokens of some texts."""
+        """The ``word`` and the ``count`` of the most frequent short pre-tokens of some texts."""
         counts: Counter[bytes] = Counter()
         for batch in text_slices(batches):
             data, bounds = utf8_bytes(batch["text"])
@@ -105,14 +106,19 @@ class PreTokenEncoder:
             counts.update({word: count for word, count in words if len(word) <= 64})
             if len(counts) > 4 * size:
                 counts = Counter(dict(counts.most_common(2 * size)))
-        words = [word for word, count in counts.most_common(size) if count > 1]
+        top = dict(counts.most_common(size))
+        columns = [pa.array(top.keys(), pa.binary()), pa.array(top.values(), pa.int64())]
+        return pa.record_batch(columns, ["word", "count"])
+
+    def entries(self, words: list[bytes]) -> pa.RecordBatch:
+        """The ``key`` and the ``ids`` of some pre-tokens."""
         data, bounds = utf8_bytes(pa.array(words, pa.binary()))
         keys = hash_spans(data, bounds[:-1], np.diff(bounds)).view(np.int64)
         lengths, ids = self._tokenise(words)
         return pa.record_batch({"key": keys, "ids": list_array(offsets_of(lengths), ids)})
 
     def set_frequent(self, table: pa.Table) -> None:
-        """Make a result of ``most_frequent`` the first tier."""
+        """Make a result of ``entries`` the first tier."""
         ids = table["ids"].combine_chunks()
         self._frequent = HashIndex.of(table["key"].to_numpy().view(np.uint64))
         self._offsets = offsets_of(ids.value_lengths().to_numpy()).astype(np.int32)
@@ -197,8 +203,14 @@ def shared_encoder(
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield encoder.most_frequent(batches, lookup.table_size)
 
-    frequent = sample.repartition(1).mapInArrow(most_frequent, "key long, ids array<int>")
-    encoder.set_frequent(frequent.toArrow())
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield encoder.entries(batch["word"].to_pylist())
+
+    counts = sample.mapInArrow(most_frequent, "word binary, count long")
+    counts = counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
+    frequent = counts.orderBy(F.desc("count"), "word").limit(lookup.table_size)
+    encoder.set_frequent(frequent.mapInArrow(entries, "key long, ids array<int>").toArrow())
     return Shared(docs.sparkSession, encoder)
 
 

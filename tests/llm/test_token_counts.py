@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gridpanel.llm import queries
+from gridpanel.llm import pretokens, queries
 from gridpanel.llm.common.arrays import offsets_of
-from gridpanel.llm.pretokens import SIMPLE_SCRIPTS, Lookup, PreTokenEncoder
+from gridpanel.llm.pretokens import SIMPLE_SCRIPTS, Lookup, PreTokenEncoder, shared_encoder
 from gridpanel.llm.token_counts import count_tokens
 from gridpanel.operators.rows import small_table
 from tests.helpers import bag
@@ -79,6 +79,20 @@ def test_counts_of_odd_and_very_long_texts(spark, vocabulary, lookup):
     assert "Exchange" not in physical_plan(counted)
 
 
+def test_frequent_pretokens_are_counted_in_each_partition_and_added_up(spark, monkeypatch):
+    def cut_one_text(data, bounds, cut=pretokens._cut_words):
+        assert len(bounds) == 2, "the texts of several partitions met in one task"
+        return cut(data, bounds)
+
+    monkeypatch.setattr(pretokens, "_cutting_rule", lambda definition: cut_one_text)
+    text = "concat('all all all ', if(id < 3, 'most most ', ''), if(id < 2, 'some ', ''), id)"
+    docs = spark.range(0, 4, 1, 4).selectExpr(f"{text} as text")
+    path = queries.tokenizer_file(VOCABULARIES[0])
+    for size, words in [(2, "all most"), (10, "all most some")]:
+        encoder = shared_encoder(docs, "text", path, Lookup(size), keep_ids=True).value
+        assert encoder._ids.tolist() == library_ids(VOCABULARIES[0], [words])[0]
+
+
 def test_repeated_rows_null_ids_broken_bytes_and_a_clashing_column(spark):
     path = queries.tokenizer_file(VOCABULARIES[0])
     rows = [(None, b"a b", "x"), (1, b"a", "x"), (1, b"a", None), (2, b"a \xff", "x")]
