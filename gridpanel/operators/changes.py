@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridpanel.operators.key_filter import split_by_keys
 from gridpanel.operators.rows import union_all
 
 DELETED = "is_deleted"
@@ -37,6 +38,16 @@ def merge_changes(
     Those columns and the deleted rows are then stored too, so that a late change can lose to them.
     It takes one anti join with the changed keys, so Spark can broadcast those or split a hot one.
     """
+    kept = newest_rows(stored, changes, key, order)
+    if DELETED in kept.columns and not order:
+        return kept.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+    return kept
+
+
+def newest_rows(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that hold for each key, deleted ones included. Two change sets so become one."""
     sides = [stored.withColumn("is_new", F.lit(False)), changes.withColumn("is_new", F.lit(True))]
     rows = union_all(sides).withColumn("row_version", F.struct(*order, "is_new"))
     changed = rows.where(F.col("is_new") | (F.col(order[0]).isNotNull() if order else False))
@@ -44,11 +55,17 @@ def merge_changes(
     newest = newest.toDF(*(f"changed_{name}" for name in key), "newest_version")
     same_key = " and ".join(f"`{name}` <=> `changed_{name}`" for name in key)
     kept = rows.join(newest, F.expr(f"{same_key} and row_version < newest_version"), "left_anti")
-    if DELETED in kept.columns and not order:
-        kept = kept.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
     return kept.drop("is_new", "row_version")
 
 
+def merge_few_changes(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """``merge_changes`` that scans the stored rows once more, to shuffle only those in question."""
+    candidates, others = split_by_keys(stored, changes.select(*key))
+    return union_all([others, merge_changes(candidates, changes, key, order)])
+
+
 def count_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that occur a different number of times, with ``old_rows`` and ``new_rows``."""
     sides = old.withColumn("is_new", F.lit(False)).unionByName(

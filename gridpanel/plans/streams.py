@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.datasets import CARBON_INTENSITY, COUNTRY_MONTH, DATASETS, GENERATION
+from gridpanel.operators.key_filter import with_keys
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources import inputs
@@ -65,8 +66,7 @@ def stream_fact_refresh(
         depends_on=warehouse.fact.edition,
     )
     revised = clean_revisions(inputs.record_revisions(spark, data_dir)).where("has_key")
-    fact = warehouse.fact.read()
-    return fact.join(revised, list(COUNTRY_MONTH), "left_semi").select(*fact.columns)
+    return with_keys(warehouse.fact.read(), revised.select(*COUNTRY_MONTH))
 
 
 def stream_next_month_forecast(

@@ -2,27 +2,32 @@
 
 Spark's own overwrite deletes the old files first. Here each write goes to a new folder, and a
 journal entry then names the folder of each partition. A merge reads and rewrites only the
-partitions that it touches, and a read is a plain scan. Folders that the last entry no longer
+partitions that it touches. A few changes to a large partition are stored beside it as its patch,
+which a read applies; otherwise a read is a plain scan. Folders that the last entry no longer
 names are never deleted here: that is left to the retention policy of the storage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from gridpanel.operators.changes import DELETED, merge_changes
-from gridpanel.operators.rows import small_table
-from gridpanel.session import concurrently
+from gridpanel.operators.changes import DELETED, merge_changes, merge_few_changes, newest_rows
+from gridpanel.operators.rows import small_table, union_all
+from gridpanel.session import concurrently, together
 from gridpanel.sources.files import Journal, Location
 
 PARTITION = "part"
 WHOLE = f"{PARTITION}=0"
+# A partition is rewritten if it is smaller than this, or once its changes exceed this share of it.
+# So the rows that merges rewrite are in proportion to the changes, however large the table is.
+MIN_PATCHED_ROWS = 4_000
+MAX_PATCH_SHARE = 0.25
 
 
 def by_month(column: str) -> str:
@@ -108,10 +113,26 @@ class Table:
             return
         number, entry = self._journal.last()
         state = _State(**entry)
-        rows = merge_changes(self._scan(state, touched), changes, key, order)
-        untouched = {name: path for name, path in state.parts.items() if name not in touched}
-        state.parts = untouched | self._write(rows, state.partitioning)
-        state.schema = rows.schema.jsonValue()
+        if state.patches and (state.key, state.order) != (list(key), list(order)):
+            touched, patched = touched | state.patches.keys(), set()
+        else:
+            patched = self._worth_patching(state, touched, changes)
+        rewritten = touched - patched
+        is_patch = _partition_name(state.partitioning).isin(*patched) if patched else F.lit(False)
+        rows = merge_changes(self._scan(state, rewritten), changes.where(~is_patch), key, order)
+
+        def write_patches() -> dict[str, str]:
+            newest = newest_rows(self._patches(state, patched), changes.where(is_patch), key, order)
+            return self._write(newest, state.partitioning)
+
+        parts, patches = together(
+            self.folder.spark,
+            lambda: self._write(rows, state.partitioning) if rewritten else {},
+            lambda: write_patches() if patched else {},
+        )
+        state.parts = _without(state.parts, rewritten) | parts
+        state.patches = _without(state.patches, touched) | patches
+        state.schema, state.key, state.order = rows.schema.jsonValue(), list(key), list(order)
         self._journal.add(number + 1, asdict(state))
 
     def parquet_folder(self) -> Location:
@@ -150,18 +171,46 @@ class Table:
         return {name: f"{target.name}/{name}" for name in names}
 
     def _scan(self, state: _State, partitions: Collection[str] | None) -> DataFrame:
-        spark, schema = self.folder.spark, StructType.fromJson(state.schema)
-        names = state.parts.keys() & (state.parts if partitions is None else partitions)
-        paths = [(self.folder / state.parts[name]).uri for name in sorted(names)]
+        schema = StructType.fromJson(state.schema)
+        names = set(state.parts if partitions is None else partitions)
+        patched = names & state.patches.keys()
+        plain = self._files(state.parts, names - patched, schema)
+        if not patched:
+            return plain
+        stored, patches = self._files(state.parts, patched, schema), self._patches(state, patched)
+        return union_all([plain, merge_few_changes(stored, patches, state.key, state.order)])
+
+    def _patches(self, state: _State, partitions: set[str]) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
+        if DELETED not in schema.names:
+            schema.add(DELETED, BooleanType())
+        return self._files(state.patches, partitions, schema)
+
+    def _files(self, folders: Mapping[str, str], names: set[str], schema: StructType) -> DataFrame:
+        paths = [(self.folder / folders[name]).uri for name in sorted(names & folders.keys())]
         if not paths:
-            return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(*paths)
+            return small_table(self.folder.spark, [], schema)
+        return self.folder.spark.read.schema(schema).parquet(*paths)
+
+    def _worth_patching(self, state: _State, touched: set[str], changes: DataFrame) -> set[str]:
+        """The large partitions whose earlier and new changes together are few."""
+
+        def sizes(rows: DataFrame) -> dict[str, int]:
+            return dict(rows.groupBy(_partition_name(state.partitioning)).count().collect())
+
+        if state.partitioning is None or touched.isdisjoint(state.parts):
+            return set()
+        stored = sizes(self._files(state.parts, touched, StructType.fromJson(state.schema)))
+        large = {name for name, size in stored.items() if size >= MIN_PATCHED_ROWS}
+        changed = sizes(union_all([self._patches(state, large), changes])) if large else {}
+        return {name for name in large if changed.get(name, 0) <= MAX_PATCH_SHARE * stored[name]}
 
 
 @dataclass
 class _State:
     """A journal entry. The stored ``schema`` may have more than the table's ``columns``: the
-    order of each merged row, and the marks of deleted keys.
+    order of each merged row, and the marks of deleted keys. ``key`` and ``order`` are those by
+    which the ``patches`` apply.
     """
 
     edition: str
@@ -170,6 +219,17 @@ class _State:
     schema: dict[str, Any]
     partitioning: str | None
     parts: dict[str, str]
+    patches: dict[str, str] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    order: list[str] = field(default_factory=list)
+
+
+def _partition_name(partitioning: str) -> Column:
+    return F.concat(F.lit(f"{PARTITION}="), F.expr(partitioning).cast("string"))
+
+
+def _without(folders: Mapping[str, str], names: Collection[str]) -> dict[str, str]:
+    return {name: path for name, path in folders.items() if name not in names}
 
 
 def store_all(folder: Location, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

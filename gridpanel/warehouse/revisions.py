@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.datasets import COUNTRY_MONTH, DATASET_NAMES, DATASETS, Dataset
 from gridpanel.operators.changes import DELETED, apply_changes, count_differences, replacing
+from gridpanel.operators.key_filter import with_keys
 from gridpanel.operators.rows import repeat_copies, stack
 from gridpanel.session import concurrently
 from gridpanel.settings import DEFAULTS, Settings
@@ -83,7 +84,7 @@ def revise(staged: Mapping[Dataset, DataFrame], latest: DataFrame) -> dict[Datas
 
 def rows_with_keys(table: Table, keys: DataFrame, partitions: Sequence[str] | None) -> DataFrame:
     """The stored rows that have one of the keys, which all lie in the given partitions."""
-    return table.read(partitions).join(keys, keys.columns, "left_semi")
+    return with_keys(table.read(partitions), keys)
 
 
 @dataclass(frozen=True)
@@ -158,9 +159,16 @@ class RevisedWarehouse:
 
     def refresh_fact(self, latest: DataFrame) -> None:
         """Rebuild, from the staging tables, the country-months that the revisions name."""
-        touched, months = latest.select(*COUNTRY_MONTH), self.fact.partitions_of(latest)
-        staged = {d: rows_with_keys(self.staging(d), touched, months) for d in DATASETS}
         with working_tables() as store:
+            touched = store(latest.select(*COUNTRY_MONTH).distinct())
+            months = self.fact.partitions_of(touched)
+
+            def touched_rows(dataset: Dataset) -> DataFrame:
+                rows = rows_with_keys(self.staging(dataset), touched, months)
+                # The fact reads twice what it does not roll up first.
+                return rows if dataset.by_source else store(rows)
+
+            staged = dict(zip(DATASETS, concurrently(self.folder.spark, touched_rows, DATASETS)))
             rebuilt = store(monthly_fact(staged, self.settings, store))
             self.fact.merge(replacing(touched, rebuilt), COUNTRY_MONTH, (), months)
 
