@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.datasets import COUNTRY_MONTH
+from gridpanel.operators.key_filter import split_by_keys
+from gridpanel.operators.rows import union_all
 from gridpanel.plans import shared
 from gridpanel.session import together
 from gridpanel.settings import DEFAULTS, Settings
@@ -41,7 +43,8 @@ def incremental_fact_refresh(
     warehouse.refresh_fact(latest)
     fact = warehouse.fact.read()
     touched = latest.select(*COUNTRY_MONTH, F.lit(True).alias("touched")).distinct()
-    flagged = fact.join(touched, list(COUNTRY_MONTH), "left")
+    candidates, others = split_by_keys(fact, latest.select(*COUNTRY_MONTH))
+    flagged = union_all([others, candidates.join(touched, list(COUNTRY_MONTH), "left")])
     return flagged.select(*fact.columns, F.isnotnull("touched").alias("refreshed"))
 
 

@@ -74,3 +74,10 @@ def test_a_stream_does_not_rewrite_large_months_in_each_batch(spark, wide_dir, f
     assert bag(refreshed.select("country_code", "demand_twh")) == {("C1", 8.0): 1}
     for table in (FACT, DEMAND.staging_model):
         assert rows_ever_written(folder / "warehouse" / table) < 1.1 * COUNTRIES
+
+
+def test_marking_refreshed_rows_does_not_shuffle_the_fact(spark, wide_dir):
+    fact = catalog()["incremental_fact_refresh"](spark, wide_dir)
+    assert shuffled_rows(fact) < COUNTRIES / 10
+    expected = {(False, 1.0): COUNTRIES - 2, (True, 8.0): 1}
+    assert bag(fact.select("refreshed", "demand_twh")) == expected
