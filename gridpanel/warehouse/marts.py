@@ -146,20 +146,25 @@ def month_dimension(rows: DataFrame) -> DataFrame:
 
 def persistence_forecast(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict each known intensity by the country's previous one, however far back it lies."""
-    error = F.col(INTENSITY) - F.col("previous")
+    return with_errors(persistence_pairs(fact), settings)
+
+
+def persistence_pairs(fact: DataFrame) -> DataFrame:
+    """The key, the actual and the predicted value of each row of ``persistence_forecast``."""
+    pairs = previous_values(fact, *COUNTRY_MONTH, INTENSITY).where(F.col("previous").isNotNull())
+    return pairs.toDF(*COUNTRY_MONTH, ACTUAL, PREDICTED)
+
+
+def with_errors(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Complete ``persistence_pairs`` to forecast rows; any other columns follow."""
+    error = F.col(ACTUAL) - F.col(PREDICTED)
     cutoffs = (settings.validation_start, settings.test_start)
     columns = {
-        ACTUAL: F.col(INTENSITY),
-        PREDICTED: F.col("previous"),
         ERROR: error,
         ABSOLUTE_ERROR: F.abs(error),
         "squared_error": error * error,
         "evaluation_split": period_label("month", EVALUATION_SPLITS, cutoffs),
         "forecast_method": F.lit(FORECAST_METHOD),
     }
-    return (
-        previous_values(fact, *COUNTRY_MONTH, INTENSITY)
-        .where(F.col("previous").isNotNull())
-        .withColumns(columns)
-        .select(*FORECAST_COLUMNS)
-    )
+    others = (name for name in pairs.columns if name not in FORECAST_COLUMNS)
+    return pairs.withColumns(columns).select(*FORECAST_COLUMNS, *others)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.datasets import COUNTRY_MONTH, DATASET_NAMES, DATASETS, Dataset
 from gridpanel.operators.changes import DELETED, apply_changes, count_differences, replacing
-from gridpanel.operators.key_filter import with_keys
+from gridpanel.operators.key_filter import split_by_keys, with_keys
 from gridpanel.operators.rows import repeat_copies, stack
 from gridpanel.session import concurrently
 from gridpanel.settings import DEFAULTS, Settings
@@ -19,7 +19,14 @@ from gridpanel.sources.envelopes import FILE_KEY
 from gridpanel.sources.files import Location
 from gridpanel.sources.scratch import materialize, materialized, working_tables
 from gridpanel.sources.tables import Table, by_hash, by_month
-from gridpanel.warehouse.marts import ACTUAL, PREDICTED, monthly_fact, persistence_forecast
+from gridpanel.warehouse.marts import (
+    ACTUAL,
+    PREDICTED,
+    monthly_fact,
+    persistence_forecast,
+    persistence_pairs,
+    with_errors,
+)
 from gridpanel.warehouse.models import FACT, FORECAST
 from gridpanel.warehouse.staging import record_columns, reports_by_source, stage_records
 
@@ -179,9 +186,12 @@ class RevisedWarehouse:
         touched countries are read whole, and the months in which they differ are rewritten.
         """
         touched = latest.select("country_code").distinct()
-        old, fact = (rows_with_keys(table, touched, None) for table in (self.forecast, self.fact))
-        changes = materialize(count_differences(old, persistence_forecast(fact, self.settings)))
+        old, fact = (split_by_keys(t.read(), touched)[0] for t in (self.forecast, self.fact))
+        # The other columns follow from the key, so only the rows that differ need them.
         key = (*COUNTRY_MONTH, ACTUAL, PREDICTED)
+        differing = count_differences(old.select(*key), persistence_pairs(fact))
+        differing = differing.join(touched, "country_code", "left_semi")
+        changes = materialize(with_errors(differing, self.settings))
         remaining = changes.where("new_rows > 0").withColumnRenamed("new_rows", "copies")
         rows = repeat_copies(remaining.drop("old_rows"))
         self.forecast.merge(replacing(changes.select(*key), rows), key)
