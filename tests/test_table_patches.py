@@ -81,3 +81,10 @@ def test_marking_refreshed_rows_does_not_shuffle_the_fact(spark, wide_dir):
     assert shuffled_rows(fact) < COUNTRIES / 10
     expected = {(False, 1.0): COUNTRIES - 2, (True, 8.0): 1}
     assert bag(fact.select("refreshed", "demand_twh")) == expected
+
+
+def test_an_upsert_leaves_untouched_rows_where_they_are(spark, wide_dir, folder):
+    records = catalog()["upsert_revisions"](spark, wide_dir, folder.uri)
+    demand = records.where("dataset = 'demand'").select("reading", "revision_id")
+    assert bag(demand) == {(1.0, None): COUNTRIES - 2, (8.0, 1): 1}
+    assert rows_ever_written(folder / "warehouse" / DEMAND.staging_model) < 1.1 * COUNTRIES
