@@ -25,8 +25,8 @@ def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after one change set."""
-    return merge_changes(table, changes, key).select(*table.columns)
+    """The table after one change set, which is read several times."""
+    return merge_few_changes(table, changes, key).select(*table.columns)
 
 
 def merge_changes(

@@ -126,7 +126,8 @@ def publish_run(
     """
     target = Destination.at(spark, destination, prefix)
     staged = shared.all_staged(spark, data_dir)
-    revisions = latest_revisions(clean_revisions(inputs.record_revisions(spark, data_dir)))
+    cleaned = clean_revisions(inputs.record_revisions(spark, data_dir))
+    revisions = latest_revisions(cleaned).drop("versions")
     origin = f"{shared.extract(spark, data_dir)} {settings}"
     revised_origin = f"{origin} {inputs.state(spark, data_dir, 'record_revisions').fingerprint}"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -120,6 +121,16 @@ def visible_files(location: Location) -> dict[str, bytes]:
     return {str(path): (root / path).read_bytes() for path in sorted(shown)}
 
 
+@contextmanager
+def without_automatic_broadcasts(spark):
+    """Plan joins as for tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def by_sql(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition of this name gives on a folder of input tables."""
     with duckdb.connect() as database:
