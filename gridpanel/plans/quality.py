@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.datasets import COUNTRY_MONTH, DATASETS, DEMAND, INTENSITY
 from gridpanel.operators.assertions import Assertion, Tables
+from gridpanel.operators.labels import common_values
 from gridpanel.operators.rows import stack
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
@@ -24,7 +25,8 @@ def validate_raw_tables(spark: SparkSession, data_dir: str, folder: str | None =
     The findings are stored together with the country lists and the date coverage.
     """
     records, expected = shared.raw_records(spark, data_dir), expected_countries(spark, data_dir)
-    return profiles.validate_raw(records, expected, shared.warehouse(spark, folder))
+    warehouse = shared.warehouse(spark, folder)
+    return profiles.validate_raw(records, expected, warehouse, common_values(records, "series"))
 
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:

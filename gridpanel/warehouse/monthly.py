@@ -11,6 +11,7 @@ from gridpanel.datasets import DATASETS, Dataset
 from gridpanel.errors import RunIdTaken
 from gridpanel.layout import EXPORTS, LANDING, WAREHOUSE
 from gridpanel.operators.assertions import Assertion
+from gridpanel.operators.labels import common_values
 from gridpanel.operators.rows import union_all
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources.csv_export import current_export, export_csv, read_csv
@@ -83,7 +84,8 @@ class MonthlyJob:
     def _validate(self) -> int:
         raw = self._raw_tables()
         expected = self._table(EXPECTED_COUNTRIES.table).replace(self.expected)
-        validate_raw(as_records(raw), expected, self.folder / WAREHOUSE)
+        records = as_records(raw)
+        validate_raw(records, expected, self.folder / WAREHOUSE, common_values(records, "series"))
         return _total_rows(raw.values())
 
     def _build(self) -> int:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpanel.datasets import COUNTRY_MONTH, DATASET_NAMES, DATASETS, Dataset
 from gridpanel.functions.dates import month_number
+from gridpanel.operators.labels import SLOT, common_values, with_slots
 from gridpanel.operators.rows import small_table, stack, union_all
 from gridpanel.session import together
 from gridpanel.sources.files import Location
@@ -62,13 +63,16 @@ def country_status(records: DataFrame, expected: DataFrame, rows: str = "1L") ->
     )
 
 
-def validate_raw(records: DataFrame, expected: DataFrame, folder: Location) -> DataFrame:
+def validate_raw(
+    records: DataFrame, expected: DataFrame, folder: Location, common_series: Sequence[str] = ()
+) -> DataFrame:
     """Store the findings, country lists and date coverage of raw records; return the findings.
 
-    The records are scanned once, into a summary by code and date that answers all three.
+    The records are scanned once, into a summary by code and date that answers all three. Naming
+    the ``common_series`` changes no finding, but saves shuffling a row for each of their records.
     """
     findings, statuses, coverage = (Table(folder / name) for name in RAW_REPORTS)
-    with materialized(_summary(records)) as summary:
+    with materialized(_summary(records, common_series)) as summary:
 
         def report() -> DataFrame:
             stored = statuses.replace(country_status(summary, expected, "row_count"))
@@ -142,15 +146,20 @@ def _null_cells(df: DataFrame) -> str:
     return " + ".join(f"(count(*) - count(`{name}`))" for name in df.columns)
 
 
-def _summary(records: DataFrame) -> DataFrame:
+def _summary(records: DataFrame, common_series: Sequence[str]) -> DataFrame:
     """Per dataset, code and date: rows, repeated keys, nulls and the range of each measure."""
     measures = ("reading", "share_pct")
-    columns = ("entity", "entity_code", "date", "series", *measures)
+    columns = ("entity", "entity_code", "date", *measures)
     figures = ["count(*) as row_count", *(f"count_if({c} is null) as {c}_nulls" for c in columns)]
     for name in measures:
         figures += [f"min({name}) as {name}_minimum", f"max({name}) as {name}_maximum"]
-    keys = records.groupBy("dataset", "entity_code", "date", "series").agg(*map(F.expr, figures))
-    keys = keys.withColumn("duplicate_key_groups", F.expr("int(row_count > 1)"))
+    repeated = (f"int(count_if({SLOT} = {slot}) > 1)" for slot in range(len(common_series) + 1))
+    figures += [
+        f"count_if(series is null and {SLOT} = 0) as series_nulls",
+        f"{' + '.join(repeated)} as duplicate_key_groups",
+    ]
+    slotted = with_slots(records, "series", common_series)
+    keys = slotted.groupBy("dataset", "entity_code", "date", "series").agg(*map(F.expr, figures))
     return _combined(keys.drop("series"), "dataset", "entity_code", "date")
 
 
