@@ -1,6 +1,11 @@
 """Applying revisions to models that are not stored."""
 
+from gridpanel.analysis.panel import panel_from_staging
+from gridpanel.datasets import GENERATION
 from gridpanel.operators.changes import apply_changes
+from gridpanel.plans import shared
+from gridpanel.sources.inputs import record_revisions
+from gridpanel.warehouse.revisions import clean_revisions, latest_revisions, revise
 from tests import helpers
 
 
@@ -11,3 +16,16 @@ def test_rows_that_no_change_names_are_not_shuffled(spark):
     with helpers.without_automatic_broadcasts(spark):
         assert helpers.shuffled_rows(changed) < 1000
     assert helpers.bag(changed.select("x")) == {(0,): 19_995, (1,): 9}
+
+
+def test_a_revised_panel_rolls_sources_up_before_its_shuffle(spark, tmp_path):
+    sources = [helpers.record(GENERATION, "AAA", "2024-11-01", 1.0, f"S{n}") for n in range(3000)]
+    revised = [helpers.revision(1, "generation", "AAA", "2024-11-01", 6.0, series="S1")]
+    rows = helpers.clean_inputs() | {GENERATION.raw_table: sources, "record_revisions": revised}
+    data_dir = helpers.write_inputs(tmp_path, rows)
+    latest = latest_revisions(clean_revisions(record_revisions(spark, data_dir)))
+    panel = panel_from_staging(revise(shared.all_staged(spark, data_dir), latest))
+    supply = panel.select("electricity_supply_twh").dropna()
+    with helpers.without_automatic_broadcasts(spark):
+        assert helpers.shuffled_rows(supply) < 300
+    assert helpers.bag(supply) == {(3005.0,): 1}
