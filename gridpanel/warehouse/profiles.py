@@ -21,6 +21,8 @@ RAW_REPORTS = ("raw_findings", "raw_country_status", "raw_date_coverage")
 # Sketches of 2^14 registers count within about 1%; quantiles are off by at most 0.05% in rank.
 SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2000
+# So many date texts are marked by a bit each; any others are kept as text.
+COMMON_DATES = 1024
 
 
 def load_summary(records: DataFrame) -> DataFrame:
@@ -34,12 +36,29 @@ def load_summary(records: DataFrame) -> DataFrame:
 
 
 def date_coverage(records: DataFrame) -> DataFrame:
-    """The range and number of date texts for each dataset and code as written."""
-    dates = records.select("dataset", "entity_code", "date").distinct()
-    return dates.groupBy("dataset", "entity_code").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count("date").alias("distinct_dates"),
+    """The range and number of date texts for each dataset and code as written.
+
+    Countries share their dates, so a first scan numbers the frequent ones. A task then holds one
+    word of bits for every 64 of a code's dates, in place of a row for each.
+    """
+    common = common_values(records, "date", COMMON_DATES)
+    places = small_table(records.sparkSession, enumerate(common), "place int, date string")
+    dates = records.select("dataset", "entity_code", "date")
+    word, rare = F.expr("place div 64 as word"), F.expr("if(place is null, date, null) as rare")
+    words = (
+        dates.join(F.broadcast(places), "date", "left")
+        .groupBy("dataset", "entity_code", word, rare)
+        .agg(
+            F.min("place").alias("lowest"),
+            F.max("place").alias("highest"),
+            F.expr("bit_count(bit_or(shiftleft(1L, place % 64))) as marked"),
+        )
+    )
+    texts = F.lit(common).cast("array<string>")
+    return words.groupBy("dataset", "entity_code").agg(
+        F.min(F.coalesce("rare", F.get(texts, "lowest"))).alias("first_date"),
+        F.max(F.coalesce("rare", F.get(texts, "highest"))).alias("last_date"),
+        (F.count("rare") + F.zeroifnull(F.sum("marked"))).alias("distinct_dates"),
     )
 
 
