@@ -14,6 +14,7 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridpanel.operators.labels import SLOT, common_values, with_slots
 from gridpanel.session import concurrently
 
 type Tables = Mapping[str, DataFrame]
@@ -178,7 +179,10 @@ RESULT_SCHEMA = "model string, rule string, column_name string, failures bigint,
 
 
 def apply_assertions(tables: Tables, assertions: Sequence[Assertion]) -> list[Result]:
-    """Count the failures of every assertion. Each model is scanned once, by a job of its own."""
+    """Count the failures of every assertion. Each model is scanned once, by a job of its own.
+
+    Only the text column that ends a key of three or more is read beforehand, for its common values.
+    """
     if not assertions:
         return []
     jobs = defaultdict(list)
@@ -215,7 +219,18 @@ def _tally_model(tables: Tables, assertions: Sequence[Assertion]) -> DataFrame:
 
     flags = [f"({tally.suspect}) as {name}" for name, tally in tallies.items()]
     suspects = tables[model].selectExpr(*(f"`{column}`" for column in columns), *flags)
-    counts = [F.expr(f"count_if({name}) as {name}") for name in tallies]
+    counters = {name: {name: name} for name in tallies}
+    label = keys[-1][-1] if len(keys[-1]) > 2 else None
+    if (label, "string") in suspects.dtypes and (label,) not in keys:
+        common = common_values(suspects, label)
+        suspects, slots = with_slots(suspects, label, common), range(len(common) + 1)
+        for name in (name for name, tally in tallies.items() if label in tally.by):
+            counters[name] = {f"{name}_{slot}": f"{name} and {SLOT} = {slot}" for slot in slots}
+    counts = [
+        F.expr(f"count_if({condition}) as {counter}")
+        for own in counters.values()
+        for counter, condition in own.items()
+    ]
     if columns:
         groups = suspects.groupingSets(keys, *columns).agg(F.grouping_id().alias("level"), *counts)
     else:
@@ -225,8 +240,11 @@ def _tally_model(tables: Tables, assertions: Sequence[Assertion]) -> DataFrame:
         # Every grouping set covers all rows, so rules without a key share the coarsest.
         key = tally.by or keys[0]
         level = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in key)
-        amount = name if tally.per_row else "1L"
-        return f"if(level = {level} and {name} >= {tally.min_rows}, {amount}, 0L)"
+        amounts = (
+            f"if({counter} >= {tally.min_rows}, {counter if tally.per_row else '1L'}, 0L)"
+            for counter in counters[name]
+        )
+        return f"if(level = {level}, {' + '.join(amounts)}, 0L)"
 
     failing = groups.withColumns({name: F.expr(failures(name, tallies[name])) for name in tallies})
     failing = failing.where(" or ".join(f"{name} > 0" for name in tallies))
