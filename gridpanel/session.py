@@ -45,6 +45,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, options: Mapping[str, str | int]) -> SparkSession:
+    """A copy of the session with some SQL options changed, which leaves the caller's alone."""
+    session = spark.newSession()
+    own = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**own, **options}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

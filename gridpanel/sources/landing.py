@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from gridpanel.datasets import DATASET_NAMES, DATASETS, Dataset
 from gridpanel.errors import IncompleteLanding
-from gridpanel.session import ship_with_tasks, together
+from gridpanel.operators.rows import small_table
+from gridpanel.session import session_with, ship_with_tasks, together
 from gridpanel.sources import envelopes
 from gridpanel.sources.envelopes import AUDIT_COLUMNS, FILE_KEY, RESPONSE_ORDER, USABLE
 from gridpanel.sources.files import Location
@@ -25,6 +26,8 @@ from gridpanel.sources.task_files import TaskFiles
 ship_with_tasks(__name__)
 
 PLAIN_FILE_NAME = r"\A[a-z0-9][a-z0-9_.-]{0,150}\.json\z"
+# A worker holds several copies of a batch of bodies. A longer body is a batch of its own.
+BODY_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,8 @@ class Landing:
 
             bodies = entries.join(responses.select(*identity, "payload"), identity)
             schema = bodies.drop("payload").withColumn("sha256", F.lit(None).cast("string")).schema
-            written = bodies.mapInArrow(partial(_write_bodies, self.files.resolved().uri), schema)
+            write = partial(_write_bodies, self.files.resolved().uri)
+            written = _in_small_batches(bodies).mapInArrow(write, schema)
             unusable = audited.where(F.col("status") != USABLE).select(*AUDIT_COLUMNS)
             together(
                 self.folder.spark,
@@ -122,6 +126,12 @@ def _stored_name() -> Column:
     return F.when(name.rlike(PLAIN_FILE_NAME), name).otherwise(by_digest)
 
 
+def _in_small_batches(bodies: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which hands Python few bytes at a time."""
+    options = {"spark.sql.execution.arrow.maxBytesPerBatch": BODY_BATCH_BYTES}
+    return small_table(session_with(bodies.sparkSession, options), [], bodies.schema).union(bodies)
+
+
 def _write_bodies(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = TaskFiles()
     for batch in batches:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gridpanel.operators.rows import SHUFFLE_PARTITIONS
+from gridpanel.session import session_with
 from gridpanel.sources.files import Journal, Location
 from gridpanel.sources.listing import Snapshot, list_files, snapshot
 
@@ -94,10 +95,6 @@ def _session_for(spark: SparkSession, source_bytes: int) -> SparkSession:
 
     Spark never merges those, and each costs files in every batch.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
     worth = max(spark.sparkContext.defaultParallelism, source_bytes // BYTES_PER_STATE_PARTITION)
-    session.conf.set(SHUFFLE_PARTITIONS, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), worth))
-    return session
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), worth)
+    return session_with(spark, {SHUFFLE_PARTITIONS: partitions})
