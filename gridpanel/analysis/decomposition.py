@@ -16,7 +16,8 @@ def decompose_emissions(sources: DataFrame, settings: Settings = DEFAULTS) -> Da
     Each month of ``source_totals`` is compared with the same date a year earlier, and every change
     is weighted by the mean of the other terms. A source that one side lacks has no share there,
     and the emission factor of the other side. Shares are divided out only after the sums over
-    sources, so the job is three aggregations without a join or window.
+    sources, so the job is three aggregations without a join or window. One shuffle by country and
+    day of the year, before the rows are doubled, serves the first two.
     """
     generation, emissions = F.col(GENERATION.reading), F.col(EMISSIONS.reading)
     usable = sources.where(
@@ -24,12 +25,11 @@ def decompose_emissions(sources: DataFrame, settings: Settings = DEFAULTS) -> Da
         & (generation > NEGLIGIBLE)
         & emissions.isNotNull()
     )
+    by_day = usable.withColumn("day", F.month("month") * 100 + F.day("month"))
+    by_day = by_day.repartition("country_code", "day")
     # A row is the later side of its own year's comparison, and the earlier side of the next one.
-    sides = usable.withColumn("is_later", F.explode(F.lit([True, False]))).withColumns(
-        {
-            "calendar_year": F.year("month") + F.when(F.col("is_later"), 0).otherwise(1),
-            "day": F.month("month") * 100 + F.day("month"),
-        }
+    sides = by_day.withColumn("is_later", F.explode(F.lit([True, False]))).withColumn(
+        "calendar_year", F.year("month") + F.when(F.col("is_later"), 0).otherwise(1)
     )
 
     def side(value: Column, is_later: bool) -> Column:

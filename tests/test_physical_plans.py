@@ -40,7 +40,7 @@ def explain(spark, odd_dir, capsys):
         ("country_leaders", 6),
         ("fct_country_monthly_energy", 4),
         ("fct_carbon_intensity_forecast", 5),
-        ("emissions_decomposition", 4),
+        ("emissions_decomposition", 3),
         ("encode_features", 3),
         ("ridge_forecast", 1),
         ("next_month_forecast", 3),
