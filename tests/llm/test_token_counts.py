@@ -85,6 +85,8 @@ def test_frequent_pretokens_are_counted_in_each_partition_and_added_up(spark, mo
         return cut(data, bounds)
 
     monkeypatch.setattr(pretokens, "_cutting_rule", lambda definition: cut_one_text)
+    # Unpickling an encoder here gives its class a copy of ``__init__`` that keeps the patched rule.
+    monkeypatch.setattr(PreTokenEncoder, "__init__", PreTokenEncoder.__init__)
     text = "concat('all all all ', if(id < 3, 'most most ', ''), if(id < 2, 'some ', ''), id)"
     docs = spark.range(0, 4, 1, 4).selectExpr(f"{text} as text")
     path = queries.tokenizer_file(VOCABULARIES[0])
