@@ -21,6 +21,7 @@ from gridpanel.operators.changes import DELETED, merge_changes, merge_few_change
 from gridpanel.operators.rows import small_table, union_all
 from gridpanel.session import concurrently, together
 from gridpanel.sources.files import Journal, Location
+from gridpanel.sources.partitioned import write_partitioned
 
 PARTITION = "part"
 WHOLE = f"{PARTITION}=0"
@@ -156,20 +157,25 @@ class Table:
         return _State(**entry)
 
     def _replace(self, rows: DataFrame, origin: str | None) -> None:
-        self._start(rows.schema, origin, self._write(rows, self.partitioning))
+        self._start(rows.schema, origin, self._write(rows, self.partitioning, in_full=True))
 
     def _start(self, schema: StructType, origin: str | None, parts: dict[str, str]) -> None:
         edition = self.folder.unique_child("edition").name
         state = _State(edition, origin, schema.names, schema.jsonValue(), self.partitioning, parts)
         self._journal.append(asdict(state))
 
-    def _write(self, rows: DataFrame, partitioning: str | None) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, partitioning: str | None, in_full: bool = False
+    ) -> dict[str, str]:
         target = self.folder.unique_child("rows")
         if partitioning is None:
             rows.write.parquet(target.uri)
             return {WHOLE: target.name}
-        placed = rows.withColumn(PARTITION, F.expr(partitioning)).hint("rebalance", PARTITION)
-        placed.write.partitionBy(PARTITION).parquet(target.uri)
+        placed = rows.withColumn(PARTITION, F.expr(partitioning))
+        if in_full:
+            write_partitioned(placed, PARTITION, target.uri)
+        else:
+            placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(target.uri)
         names = (name for name in target.children() if name.startswith(f"{PARTITION}="))
         return {name: f"{target.name}/{name}" for name in names}
 

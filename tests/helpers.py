@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -160,6 +160,18 @@ def shuffled_rows(df: DataFrame) -> int:
     return below(df._jdf.queryExecution().executedPlan())
 
 
+def shuffles_of_writes(monkeypatch) -> dict[str, int]:
+    """From now on, note by path how many rows are shuffled for each Parquet write."""
+    write, shuffled = DataFrameWriter.parquet, {}
+
+    def counting(writer, path):
+        shuffled[path] = shuffled_rows(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return shuffled
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:

@@ -50,6 +50,25 @@ def test_merge_replaces_inserts_and_deletes_whole_keys(spark, folder, partitioni
     assert bag(spark.read.parquet(table.parquet_folder().uri)) == bag(table.read())
 
 
+def test_a_partitioned_table_keeps_awkward_values(spark, folder, monkeypatch):
+    monkeypatch.setattr("gridpanel.sources.partitioned.PACKING_BYTES", 1)
+    # The text is made up for the test, and partly not valid UTF-8 on purpose.
+    rows = spark.range(0, 24_000, 1, 2).selectExpr(
+        "nullif(id % 12, 5) as k",
+        "get(array('', ' é ', string(x'ff00')), int(id % 4)) as text",
+        "get(array(double('nan'), -0.0D, double('-inf')), int(id % 4)) as x",
+        "date_add(date'0001-01-01', int(id % 12) * 300000) as day",
+        "timestamp_micros(id % 12 * 123456789012345) as at",
+        "if(id % 3 = 0, null, named_struct('n', 1, 'list', array(id % 2))) as nested",
+        "if(id % 4 = 0, null, map('a', 1.25)) as amounts",
+    )
+    stored = Table(folder, "k").replace(rows)
+    shown = ["hex(text)", *(f"string({name})" for name in rows.columns if name != "text")]
+    assert stored.dtypes == rows.dtypes
+    assert bag(stored.selectExpr(*shown)) == bag(rows.selectExpr(*shown))
+    assert len(stored.inputFiles()) == 12
+
+
 def test_an_older_change_loses_also_to_a_deletion(spark, folder):
     table = Table(folder)
     for change in [

@@ -10,7 +10,15 @@ from gridpanel.operators.rows import small_table
 from gridpanel.plans import catalog
 from gridpanel.sources.tables import Table, by_hash
 from gridpanel.warehouse.models import FACT
-from tests.helpers import bag, local_path, record, revision, shuffled_rows, write_inputs
+from tests.helpers import (
+    bag,
+    local_path,
+    record,
+    revision,
+    shuffled_rows,
+    shuffles_of_writes,
+    write_inputs,
+)
 
 COUNTRIES = 5000
 
@@ -88,3 +96,9 @@ def test_an_upsert_leaves_untouched_rows_where_they_are(spark, wide_dir, folder)
     demand = records.where("dataset = 'demand'").select("reading", "revision_id")
     assert bag(demand) == {(1.0, None): COUNTRIES - 2, (8.0, 1): 1}
     assert rows_ever_written(folder / "warehouse" / DEMAND.staging_model) < 1.1 * COUNTRIES
+
+
+def test_an_upsert_does_not_shuffle_the_staged_rows_one_by_one(spark, wide_dir, monkeypatch):
+    shuffled = shuffles_of_writes(monkeypatch)
+    assert catalog()["upsert_revisions"](spark, wide_dir).count() == 4 * COUNTRIES - 1
+    assert sum(shuffled.values()) < COUNTRIES / 10
