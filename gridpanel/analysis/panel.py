@@ -22,9 +22,13 @@ from gridpanel.datasets import (
 )
 from gridpanel.functions.dates import month_number
 from gridpanel.operators.joins import left_join_all
+from gridpanel.operators.key_filter import split_by_keys
 from gridpanel.operators.rows import one_row_per_key
+from gridpanel.session import concurrently
 from gridpanel.settings import DEFAULTS, Settings
+from gridpanel.sources.scratch import Store, materialize
 from gridpanel.warehouse.marts import EMISSIONS_COLUMNS, with_indicators
+from gridpanel.warehouse.revisions import revise
 from gridpanel.warehouse.rollups import ROLLUP_KEY, emissions_totals, generation_totals
 
 
@@ -66,6 +70,28 @@ def panel_from_staging(
     return _with_periods(with_indicators(single), settings)
 
 
+def revise_panel(
+    panel: DataFrame,
+    staged: Mapping[Dataset, DataFrame],
+    latest: DataFrame,
+    settings: Settings = DEFAULTS,
+    store: Store = materialize,
+) -> DataFrame:
+    """The ``panel`` of ``staged``, or some of its columns, after the latest revisions.
+
+    A row depends on its own country-month alone, so only those in question are built anew.
+    """
+    touched = store(latest.select(*COUNTRY_MONTH).distinct())
+
+    def in_question(dataset: Dataset) -> tuple[Dataset, DataFrame]:
+        return dataset, store(split_by_keys(staged[dataset], touched)[0])
+
+    candidates = dict(concurrently(panel.sparkSession, in_question, staged))
+    rebuilt = panel_from_staging(revise(candidates, latest), settings)
+    _, untouched = split_by_keys(panel, touched)
+    return untouched.unionByName(rebuilt.select(*panel.columns))
+
+
 def country_series() -> WindowSpec:
     """Each country's rows in time order."""
     return Window.partitionBy("country_code").orderBy("month")

@@ -28,6 +28,8 @@ HISTORY_FEATURES = {
     "import_dependence_lag_1": ("net_import_dependence_pct", 1, 1),
 }
 FEATURES = (*HISTORY_FEATURES, "target_month_sin", "target_month_cos")
+# All that the target and the predictors need of the panel.
+PANEL_COLUMNS = (*COUNTRY_MONTH, *dict.fromkeys(name for name, _, _ in HISTORY_FEATURES.values()))
 
 
 def lag_features(panel: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def lag_features(panel: DataFrame) -> DataFrame:
     Lags count rows, not calendar months, and a row with null measures keeps its place.
     """
     rows = panel.withColumns(_features("month", rows_ahead=0))
-    return rows.select("country_name", *COUNTRY_MONTH, INTENSITY, *FEATURES)
+    name = ["country_name"] if "country_name" in panel.columns else []
+    return rows.select(*name, *COUNTRY_MONTH, INTENSITY, *FEATURES)
 
 
 def next_month_features(panel: DataFrame) -> DataFrame:

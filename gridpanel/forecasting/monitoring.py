@@ -22,9 +22,11 @@ FORECASTS = ("persistence", "ridge")
 
 
 def store_ridge_model(panel: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> None:
-    """Fit the ridge forecast on all history; store it, and how far each country's history went."""
+    """Fit the ridge forecast on all history; store it, and how far each country's history went.
+
+    ``panel`` is read twice.
+    """
     with working_tables() as store:
-        panel = store(panel)
         model = fit_penalised(store(model_table(panel, settings)), PROBLEM, RIDGE)
         last_months = panel.groupBy("country_code").agg(F.max("month").alias("last_month"))
         tables = {FEATURE_WEIGHTS: model.features, COUNTRY_WEIGHTS: model.entities}

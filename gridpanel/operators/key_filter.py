@@ -20,7 +20,8 @@ MAX_BLOCKS = 1 << 18
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The candidates, which may have one of the keys, and the rows that surely have none.
 
-    Null keys equal each other. Neither part is shuffled; ``keys`` is read twice.
+    Null keys equal each other. Neither part is shuffled; ``keys`` is read twice. A row's key alone
+    decides its part, so tables with keys of the same types are split alike by the same ``keys``.
     """
     key = keys.columns
     keys = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))

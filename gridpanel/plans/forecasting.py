@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.analysis.panel import panel_from_staging
+from gridpanel.analysis.panel import panel_from_staging, revise_panel
 from gridpanel.datasets import COUNTRY_MONTH, INTENSITY
 from gridpanel.forecasting import backtest, features, models, monitoring
 from gridpanel.forecasting.backtest import BASELINES, PERSISTENCE, as_series, in_splits
@@ -20,9 +20,9 @@ from gridpanel.operators.trees.forest import Forest
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources.inputs import record_revisions
-from gridpanel.sources.scratch import materialize, materialized, work_folder
+from gridpanel.sources.scratch import materialize, work_folder, working_tables
 from gridpanel.sources.tables import Table
-from gridpanel.warehouse.revisions import clean_revisions, latest_revisions, revise
+from gridpanel.warehouse.revisions import clean_revisions, latest_revisions
 
 
 def forecast_model_selection(
@@ -108,11 +108,14 @@ def forecast_monitoring(
 ) -> DataFrame:
     """Store the ridge model of the extract, and score it on the months that revisions add."""
     model_folder = work_folder(spark, folder, "job") / FORECAST_MODEL
-    staged = shared.all_staged(spark, data_dir)
-    monitoring.store_ridge_model(panel_from_staging(staged, settings), model_folder, settings)
-    revisions = clean_revisions(record_revisions(spark, data_dir))
-    with materialized(latest_revisions(revisions).drop("versions")) as latest:
-        revised = panel_from_staging(revise(staged, latest), settings)
+    session = shared.session_for_extract(spark, data_dir)
+    staged = shared.all_staged(session, data_dir)
+    revisions = clean_revisions(record_revisions(session, data_dir))
+    with working_tables() as store:
+        panel = store(panel_from_staging(staged, settings).select(*features.PANEL_COLUMNS))
+        monitoring.store_ridge_model(panel, model_folder, settings)
+        latest = store(latest_revisions(revisions).drop("versions"))
+        revised = revise_panel(panel, staged, latest, settings, store)
         return monitoring.monitor(revised, model_folder, settings)
 
 

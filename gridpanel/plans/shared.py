@@ -11,7 +11,8 @@ from gridpanel.analysis.panel import panel_from_fact, panel_from_staging
 from gridpanel.datasets import DATASETS, EMISSIONS, GENERATION, Dataset
 from gridpanel.errors import JobError
 from gridpanel.layout import WAREHOUSE
-from gridpanel.operators.rows import small_table
+from gridpanel.operators.rows import SHUFFLE_PARTITIONS, small_table
+from gridpanel.session import session_with
 from gridpanel.settings import Settings
 from gridpanel.sources import inputs
 from gridpanel.sources.files import Location
@@ -26,6 +27,9 @@ from gridpanel.warehouse.staging import as_records, stage, stage_all
 log = logging.getLogger(__name__)
 
 RAW_TABLES = tuple(dataset.raw_table for dataset in DATASETS)
+# A task of the panel's join sorts four tables at once, which take many times their shuffled size.
+RECORDS_PER_SHUFFLE_TASK = 2_000_000
+SHUFFLE_TASK_BYTES = 8 << 20
 
 
 def warehouse(spark: SparkSession, folder: str | None) -> Location:
@@ -37,6 +41,16 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_records(raw_tables(spark, data_dir))
 
 
+def session_for_extract(spark: SparkSession, data_dir: str) -> SparkSession:
+    """A copy of the session in which larger raw tables get more shuffle tasks, not larger ones."""
+    needed = raw_records(spark, data_dir).count() // RECORDS_PER_SHUFFLE_TASK + 1
+    options = {
+        SHUFFLE_PARTITIONS: max(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_TASK_BYTES,
+    }
+    return session_with(spark, options)
+
+
 def staged(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     return stage(raw_table(spark, data_dir, dataset), dataset)
 

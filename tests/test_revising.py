@@ -1,9 +1,9 @@
 """Applying revisions to models that are not stored."""
 
 from gridpanel.analysis.panel import panel_from_staging
-from gridpanel.datasets import GENERATION
+from gridpanel.datasets import DATASETS, GENERATION
 from gridpanel.operators.changes import apply_changes
-from gridpanel.plans import shared
+from gridpanel.plans import forecasting, shared
 from gridpanel.sources.inputs import record_revisions
 from gridpanel.warehouse.revisions import clean_revisions, latest_revisions, revise
 from tests import helpers
@@ -29,3 +29,32 @@ def test_a_revised_panel_rolls_sources_up_before_its_shuffle(spark, tmp_path):
     with helpers.without_automatic_broadcasts(spark):
         assert helpers.shuffled_rows(supply) < 300
     assert helpers.bag(supply) == {(3005.0,): 1}
+
+
+def test_monitoring_builds_only_revised_months_a_second_time(spark, tmp_path, monkeypatch):
+    # Two years of made-up countries, of which one gets a correction and a new month.
+    months = [f"{year}-{month:02}-01" for year in (2023, 2024) for month in range(1, 13)]
+    keys = [(f"C{number}", month) for number in range(100) for month in months]
+    rows = {
+        d.raw_table: [helpers.record(d, *key, 1.0 + n % 7, "Wind") for n, key in enumerate(keys)]
+        for d in DATASETS
+    }
+    rows["record_revisions"] = [
+        helpers.revision(1, "carbon_intensity", "C1", "2024-12-01", 40.0),
+        helpers.revision(2, "carbon_intensity", "C1", "2025-01-01", 50.0),
+        helpers.revision(3, "demand", "C1", "2025-01-01", 3.0),
+    ]
+    data_dir = helpers.write_inputs(tmp_path, rows)
+    shuffled = helpers.shuffles_of_writes(monkeypatch)
+    scored = forecasting.forecast_monitoring(spark, data_dir)
+    found = helpers.bag(scored.select("country_code", "actual", "persistence"))
+    assert found == {("C1", 50, 40): 1}
+    # Once for each dataset, and once for the features before and after the revisions.
+    assert sum(shuffled.values()) < 7 * len(keys)
+
+
+def test_more_records_get_more_shuffle_tasks(spark, tmp_path, monkeypatch):
+    data_dir, before = helpers.write_inputs(tmp_path, helpers.clean_inputs()), spark.conf.getAll
+    monkeypatch.setattr(shared, "RECORDS_PER_SHUFFLE_TASK", 2)
+    session = shared.session_for_extract(spark, data_dir)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "19" and spark.conf.getAll == before
