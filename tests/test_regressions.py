@@ -54,10 +54,11 @@ class Dense:
 
     def robust_covariance(self):
         time, scores = self.rows.time_index.to_numpy(), self.x * self.residuals[:, None]
-        meat = scores.T @ np.maximum(0, 1 - abs(time - time[:, None]) / 13) @ scores
+        # With the bread applied first, a variance of 0 is not a difference of large numbers.
+        influence, kernel = scores @ self.bread, np.maximum(0, 1 - abs(time - time[:, None]) / 13)
         periods = len(set(time))
         factor = periods / (periods - 1) * (self.n - 1) / (self.n - self.k)
-        return factor * self.bread @ meat @ self.bread
+        return factor * influence.T @ kernel @ influence
 
 
 @pytest.fixture(scope="module")
