stream_fact_refresh: scan each stored table once per batch

Symptom: Every batch read each staging table four times, however few revisions it held.
Evidence: On 9 MB of input, 15.9 of 20.0 million rows read were stored staging rows. One scan only counted them to choose between patch and rewrite, and three applied patches before the touched keys were picked out. Each merge also ran its join twice, and 31 stages only listed folders.
Fix: Pick out the touched rows first and apply patches to those. A merge takes row counts from the table's journal and writes patches and rewritten months in one job. Folders are listed with the recommended threshold unless the session sets its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4998 -> 3788 s, shuffle 8.13 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 17.21 -> 9.59 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 20096 -> 14119 s, shuffle 51.91 -> 51.38 GB, spill 0.00 -> 0.00 GB, read 96.66 -> 55.00 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 5721 -> 4800 s, shuffle 11.29 -> 10.29 GB, spill 0.00 -> 0.00 GB, read 19.99 -> 10.94 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.operators.key_filter import split_by_keys
@@ -30,17 +30,25 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
 
 
 def merge_changes(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str] = (),
+    keep_deleted: Column | None = None,
 ) -> DataFrame:
     """The rows to store after a change set, in which ``is_deleted`` may be left out.
 
     With ``order``, the rows of a key with the highest values there hold, the new ones on a tie.
     Those columns and the deleted rows are then stored too, so that a late change can lose to them.
-    It takes one anti join with the changed keys, so Spark can broadcast those or split a hot one.
+    Without ``order``, deleted rows stay only where ``keep_deleted`` is true.
+    It takes one left join with the changed keys, so Spark can broadcast those or split a hot one.
     """
     kept = newest_rows(stored, changes, key, order)
     if DELETED in kept.columns and not order:
-        return kept.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+        live = ~F.col(DELETED).eqNullSafe(True)
+        if keep_deleted is not None:
+            return kept.where(live | keep_deleted)
+        return kept.where(live).drop(DELETED)
     return kept
 
 
@@ -49,20 +57,29 @@ def newest_rows(
 ) -> DataFrame:
     """The rows that hold for each key, deleted ones included. Two change sets so become one."""
     sides = [stored.withColumn("is_new", F.lit(False)), changes.withColumn("is_new", F.lit(True))]
-    rows = union_all(sides).withColumn("row_version", F.struct(*order, "is_new"))
+    rows, version = union_all(sides), F.struct(*order, "is_new")
     changed = rows.where(F.col("is_new") | (F.col(order[0]).isNotNull() if order else False))
-    newest = changed.groupBy(*key).agg(F.max("row_version"))
+    newest = changed.groupBy(*key).agg(F.max(version))
     newest = newest.toDF(*(f"changed_{name}" for name in key), "newest_version")
     same_key = " and ".join(f"`{name}` <=> `changed_{name}`" for name in key)
-    kept = rows.join(newest, F.expr(f"{same_key} and row_version < newest_version"), "left_anti")
-    return kept.drop("is_new", "row_version")
+    # Spark would repeat an anti join for every side of the union.
+    paired = rows.join(newest, F.expr(same_key), "left")
+    kept = paired.where(F.isnull("newest_version") | (version >= F.col("newest_version")))
+    return kept.drop("is_new", *newest.columns)
 
 
 def merge_few_changes(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str] = (),
+    count: int | None = None,
 ) -> DataFrame:
-    """``merge_changes`` that scans the stored rows once more, to shuffle only those in question."""
-    candidates, others = split_by_keys(stored, changes.select(*key))
+    """``merge_changes`` that scans the stored rows once more, to shuffle only those in question.
+
+    A rough ``count`` of the changes saves a pass over them.
+    """
+    candidates, others = split_by_keys(stored, changes.select(*key), count)
     return union_all([others, merge_changes(candidates, changes, key, order)])
 
 

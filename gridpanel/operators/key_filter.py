@@ -17,16 +17,19 @@ BITS_PER_KEY = 4
 MAX_BLOCKS = 1 << 18
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The candidates, which may have one of the keys, and the rows that surely have none.
 
-    Null keys equal each other. Neither part is shuffled; ``keys`` is read twice. A row's key alone
-    decides its part, so tables with keys of the same types are split alike by the same ``keys``.
+    Null keys equal each other. Neither part is shuffled. ``keys`` is read twice, or once if its
+    rough ``count`` is given, which only sizes the filter. A row's key alone decides its part, so
+    tables with keys of the same types are split alike by the same ``keys`` and ``count``.
     """
     key = keys.columns
     keys = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
     digest = F.xxhash64(*key)
-    blocks = min(keys.count() // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
+    blocks = min((count or keys.count()) // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
     block = F.shiftrightunsigned(digest, 32) % blocks
     word = (F.shiftrightunsigned(digest, 6 * BITS_PER_KEY) % WORDS_PER_BLOCK).cast("int")
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
@@ -42,7 +45,7 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return candidates.drop(*bloom.columns), others.drop(*bloom.columns)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
     """The rows that match one of the keys: a semi join that shuffles only its candidates."""
-    candidates, _ = split_by_keys(rows, keys)
+    candidates, _ = split_by_keys(rows, keys, count)
     return candidates.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)

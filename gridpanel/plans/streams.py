@@ -8,16 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.datasets import CARBON_INTENSITY, COUNTRY_MONTH, DATASETS, GENERATION
-from gridpanel.operators.key_filter import with_keys
 from gridpanel.plans import shared
 from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources import inputs
 from gridpanel.sources.inputs import API_RESPONSES_SCHEMA, RECORD_REVISIONS_SCHEMA
+from gridpanel.sources.scratch import materialize
 from gridpanel.sources.tables import Table, by_month
 from gridpanel.streaming import consumers
 from gridpanel.streaming.consumers import BY_COUNTRY
 from gridpanel.streaming.feeds import follow
-from gridpanel.warehouse.revisions import RevisedWarehouse, clean_revisions
+from gridpanel.warehouse.revisions import RevisedWarehouse, clean_revisions, rows_with_keys
 from gridpanel.warehouse.staging import as_records
 
 
@@ -66,7 +66,8 @@ def stream_fact_refresh(
         depends_on=warehouse.fact.edition,
     )
     revised = clean_revisions(inputs.record_revisions(spark, data_dir)).where("has_key")
-    return with_keys(warehouse.fact.read(), revised.select(*COUNTRY_MONTH))
+    touched = materialize(revised.select(*COUNTRY_MONTH).distinct())
+    return rows_with_keys(warehouse.fact, touched, None)
 
 
 def stream_next_month_forecast(

@@ -1,4 +1,4 @@
-"""Writing a large table into a folder for each value of a column.
+"""Writing a large table into a folder for each value of a column, and reading such folders.
 
 Rows have to be shuffled for a folder to get few files. One by one they take several times their
 stored size in a shuffle, and again in the sort before the write. Here they travel in compressed
@@ -7,18 +7,20 @@ parcels of one value each, and are written as they arrive.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.accumulators import Accumulator, AddingAccumulatorParam
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridpanel.operators.rows import small_table
-from gridpanel.session import session_with, ship_with_tasks
+from gridpanel.session import SESSION_DEFAULTS, session_with, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -26,10 +28,25 @@ ship_with_tasks(__name__)
 PACKING_BYTES = 64 << 20
 # Spark sorts the rows of a task only once they need more files than this.
 MAX_OPEN_FILES = 32
+# Spark lists more folders than this in a job, with a task for each.
+LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
-def write_partitioned(rows: DataFrame, column: str, uri: str) -> None:
-    """Write Parquet files partitioned by ``column``. A frequent value is spread over many tasks."""
+def read_partitions(spark: SparkSession, uris: list[str], schema: StructType) -> DataFrame:
+    """Read Parquet folders, with the recommended listing threshold unless the session sets one."""
+    is_set = spark.conf.get(LISTING_THRESHOLD, None) is not None
+    if is_set or len(uris) <= int(spark.conf.get(LISTING_THRESHOLD)):
+        return spark.read.schema(schema).parquet(*uris)
+    listing = session_with(spark, {LISTING_THRESHOLD: SESSION_DEFAULTS[LISTING_THRESHOLD]})
+    # The union hands the rows back to the caller's session.
+    return small_table(spark, [], schema).union(listing.read.schema(schema).parquet(*uris))
+
+
+def write_partitioned(rows: DataFrame, column: str, uri: str) -> Counter:
+    """Write Parquet files partitioned by ``column``, and return the number of rows of each value.
+
+    A frequent value is spread over many tasks.
+    """
     options = {"spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_FILES}
     rows = small_table(session_with(rows.sparkSession, options), [], rows.schema).union(rows)
     # The fields of a null struct arrive as nulls, even those that are declared to have none.
@@ -37,7 +54,9 @@ def write_partitioned(rows: DataFrame, column: str, uri: str) -> None:
     layout = StructType().add("value", schema[column].dataType).add("parcel", "binary")
     pack = partial(_pack, to_arrow_schema(schema), column, PACKING_BYTES)
     parcels = rows.mapInArrow(pack, layout).hint("rebalance", "value")
-    parcels.mapInArrow(_unpack, schema).write.partitionBy(column).parquet(uri)
+    sizes = rows.sparkSession.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    parcels.mapInArrow(partial(_unpack, sizes), schema).write.partitionBy(column).parquet(uri)
+    return sizes.value
 
 
 def _pack(
@@ -65,6 +84,9 @@ def _stretches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
-        yield from pq.ParquetFile(parcel.as_buffer()).read(use_threads=False).to_batches()
+def _unpack(sizes: Accumulator, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for value, parcel in zip(batch["value"], batch["parcel"], strict=True):
+            file = pq.ParquetFile(parcel.as_buffer())
+            sizes.add(Counter({value.as_py(): file.metadata.num_rows}))
+            yield from file.read(use_threads=False).to_batches()

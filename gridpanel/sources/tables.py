@@ -11,17 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from gridpanel.operators.changes import DELETED, merge_changes, merge_few_changes, newest_rows
+from gridpanel.operators.changes import DELETED, merge_changes, merge_few_changes
 from gridpanel.operators.rows import small_table, union_all
-from gridpanel.session import concurrently, together
+from gridpanel.session import concurrently
 from gridpanel.sources.files import Journal, Location
-from gridpanel.sources.partitioned import write_partitioned
+from gridpanel.sources.partitioned import read_partitions, write_partitioned
 
 PARTITION = "part"
 WHOLE = f"{PARTITION}=0"
@@ -30,6 +31,9 @@ WHOLE = f"{PARTITION}=0"
 MIN_PATCHED_ROWS = 4_000
 MAX_PATCH_SHARE = 0.25
 
+# Leaves out rows of keys that the reader has no use for.
+type Narrow = Callable[[DataFrame], DataFrame]
+
 
 def by_month(column: str) -> str:
     """A partitioning with one partition for each calendar month of a date."""
@@ -65,19 +69,28 @@ class Table:
         """When the table last changed, in milliseconds since 1970."""
         return self._journal.modified()
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions; later writes do not change the returned frame."""
+    def read(
+        self, partitions: Collection[str] | None = None, narrow: Narrow | None = None
+    ) -> DataFrame:
+        """The table, or some of its partitions; later writes do not change the returned frame.
+
+        The rows under a patch are read several times, so ``narrow`` may cut them down first. The
+        result then holds only for the keys that it lets pass.
+        """
         state = self._state()
-        rows = self._scan(state, partitions)
+        rows = self._scan(state, partitions, narrow)
         live = rows.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in rows.columns else rows
         return live.select(*state.columns)
 
-    def partitions_of(self, keys: DataFrame) -> list[str]:
-        """The partitions in which rows with these keys belong."""
+    def partitions_of(self, keys: DataFrame) -> dict[str, int]:
+        """The partitions in which rows with these keys belong, and how many belong in each.
+
+        For a table without partitioning nothing is read, and the number is 0.
+        """
         if (partitioning := self._state().partitioning) is None:
-            return [WHOLE]
-        values = keys.selectExpr(partitioning).distinct().collect()
-        return [f"{PARTITION}={value}" for (value,) in values]
+            return {WHOLE: 0}
+        counts = keys.groupBy(F.expr(partitioning).alias(PARTITION)).count().collect()
+        return {f"{PARTITION}={value}": count for value, count in counts}
 
     def replace(self, rows: DataFrame, origin: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -92,7 +105,7 @@ class Table:
     def create(self, schema: StructType, origin: str | None = None) -> None:
         """Start the table without rows, unless it was started from the same ``origin``."""
         if not self.exists() or self._state().origin != origin:
-            self._start(schema, origin, {})
+            self._start(schema, origin, {}, {})
 
     def merge(
         self,
@@ -105,37 +118,37 @@ class Table:
 
         With ``order``, a change yields to an earlier one of its key that has higher values in
         those columns, so changes may arrive in any order. Merging twice is harmless. ``changes``
-        is read several times; naming ``partitions`` that cover it saves one of them.
+        is read several times; naming ``partitions`` that cover it may save one of them.
         """
         if not self.exists():
             self.create(changes.drop(DELETED).schema)
-        touched = set(self.partitions_of(changes) if partitions is None else partitions)
+        incoming = cache(lambda: self.partitions_of(changes))
+        touched = set(incoming() if partitions is None else partitions)
         if not touched:
             return
         number, entry = self._journal.last()
         state = _State(**entry)
-        stored = self._files(state.parts, touched, StructType.fromJson(state.schema))
+        uncounted = touched - state.sizes.keys()
+        stored = self._files(state.parts, uncounted, StructType.fromJson(state.schema))
+        if state.partitioning and uncounted & state.parts.keys():
+            state.sizes |= self.partitions_of(stored)
         if state.patches and (state.key, state.order) != (list(key), list(order)):
-            touched, patched = touched | state.patches.keys(), set()
+            touched, patched = touched | state.patches.keys(), {}
         else:
-            patched = self._worth_patching(state, stored, changes)
-        rewritten = touched - patched
-        if patched or state.patches:
+            patched = self._worth_patching(state, touched, incoming)
+        rewritten, is_patch = touched - patched.keys(), None
+        if rewritten != uncounted or state.patches:
             stored = self._scan(state, rewritten)
-        is_patch = _partition_name(state.partitioning).isin(*patched) if patched else F.lit(False)
-        rows = merge_changes(stored, changes.where(~is_patch), key, order)
-
-        def write_patches() -> dict[str, str]:
-            newest = newest_rows(self._patches(state, patched), changes.where(is_patch), key, order)
-            return self._write(newest, state.partitioning)
-
-        parts, patches = together(
-            self.folder.spark,
-            lambda: self._write(rows, state.partitioning) if rewritten else {},
-            lambda: write_patches() if patched else {},
-        )
+        if patched:
+            stored = union_all([stored, self._patches(state, set(patched))])
+            is_patch = _partition_name(state.partitioning).isin(*patched)
+        rows = merge_changes(stored, changes, key, order, keep_deleted=is_patch)
+        written = self._write(rows, state.partitioning)
+        parts = _without(written, patched)
         state.parts = _without(state.parts, rewritten) | parts
-        state.patches = _without(state.patches, touched) | patches
+        state.patches = _without(state.patches, touched) | _without(written, parts)
+        state.sizes = _without(state.sizes, rewritten)
+        state.changed = _without(state.changed, touched) | patched
         state.schema, state.key, state.order = rows.schema.jsonValue(), list(key), list(order)
         self._journal.add(number + 1, asdict(state))
 
@@ -157,29 +170,35 @@ class Table:
         return _State(**entry)
 
     def _replace(self, rows: DataFrame, origin: str | None) -> None:
-        self._start(rows.schema, origin, self._write(rows, self.partitioning, in_full=True))
+        if self.partitioning is None:
+            self._start(rows.schema, origin, self._write(rows, None), {})
+            return
+        target = self.folder.unique_child("rows")
+        placed = rows.withColumn(PARTITION, F.expr(self.partitioning))
+        counts = write_partitioned(placed, PARTITION, target.uri)
+        sizes = {f"{PARTITION}={value}": count for value, count in counts.items()}
+        self._start(rows.schema, origin, _partitions_in(target), sizes)
 
-    def _start(self, schema: StructType, origin: str | None, parts: dict[str, str]) -> None:
+    def _start(
+        self, schema: StructType, origin: str | None, parts: dict[str, str], sizes: dict[str, int]
+    ) -> None:
         edition = self.folder.unique_child("edition").name
         state = _State(edition, origin, schema.names, schema.jsonValue(), self.partitioning, parts)
+        state.sizes = sizes
         self._journal.append(asdict(state))
 
-    def _write(
-        self, rows: DataFrame, partitioning: str | None, in_full: bool = False
-    ) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partitioning: str | None) -> dict[str, str]:
         target = self.folder.unique_child("rows")
         if partitioning is None:
             rows.write.parquet(target.uri)
             return {WHOLE: target.name}
         placed = rows.withColumn(PARTITION, F.expr(partitioning))
-        if in_full:
-            write_partitioned(placed, PARTITION, target.uri)
-        else:
-            placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(target.uri)
-        names = (name for name in target.children() if name.startswith(f"{PARTITION}="))
-        return {name: f"{target.name}/{name}" for name in names}
+        placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(target.uri)
+        return _partitions_in(target)
 
-    def _scan(self, state: _State, partitions: Collection[str] | None) -> DataFrame:
+    def _scan(
+        self, state: _State, partitions: Collection[str] | None, narrow: Narrow | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(state.schema)
         names = set(state.parts if partitions is None else partitions)
         patched = names & state.patches.keys()
@@ -187,7 +206,9 @@ class Table:
         if not patched:
             return plain
         stored, patches = self._files(state.parts, patched, schema), self._patches(state, patched)
-        return union_all([plain, merge_few_changes(stored, patches, state.key, state.order)])
+        stored = narrow(stored) if narrow else stored
+        count = sum(state.changed.get(name, 0) for name in patched)
+        return union_all([plain, merge_few_changes(stored, patches, state.key, state.order, count)])
 
     def _patches(self, state: _State, partitions: set[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema)
@@ -199,27 +220,23 @@ class Table:
         paths = [(self.folder / folders[name]).uri for name in sorted(names & folders.keys())]
         if not paths:
             return small_table(self.folder.spark, [], schema)
-        return self.folder.spark.read.schema(schema).parquet(*paths)
-
-    def _worth_patching(self, state: _State, parts: DataFrame, changes: DataFrame) -> set[str]:
-        """The large partitions whose earlier and new changes together are few."""
+        return read_partitions(self.folder.spark, paths, schema)
 
-        def sizes(rows: DataFrame) -> dict[str, int]:
-            return dict(rows.groupBy(_partition_name(state.partitioning)).count().collect())
-
-        if state.partitioning is None or not state.parts:
-            return set()
-        stored = sizes(parts)
-        large = {name for name, size in stored.items() if size >= MIN_PATCHED_ROWS}
-        changed = sizes(union_all([self._patches(state, large), changes])) if large else {}
-        return {name for name in large if changed.get(name, 0) <= MAX_PATCH_SHARE * stored[name]}
+    def _worth_patching(
+        self, state: _State, touched: set[str], incoming: Callable[[], dict[str, int]]
+    ) -> dict[str, int]:
+        """The large partitions whose earlier and new changes together are few, with that number."""
+        large = (name for name in touched if state.sizes.get(name, 0) >= MIN_PATCHED_ROWS)
+        changed = {name: state.changed.get(name, 0) + incoming().get(name, 0) for name in large}
+        return {name: n for name, n in changed.items() if n <= MAX_PATCH_SHARE * state.sizes[name]}
 
 
 @dataclass
 class _State:
     """A journal entry. The stored ``schema`` may have more than the table's ``columns``: the
     order of each merged row, and the marks of deleted keys. ``key`` and ``order`` are those by
-    which the ``patches`` apply.
+    which the ``patches`` apply. ``sizes`` has the rows of the parts that have been counted, and
+    ``changed`` the changes that went into each patch; both only steer how much work is done.
     """
 
     edition: str
@@ -231,14 +248,21 @@ class _State:
     patches: dict[str, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     order: list[str] = field(default_factory=list)
+    sizes: dict[str, int] = field(default_factory=dict)
+    changed: dict[str, int] = field(default_factory=dict)
 
 
 def _partition_name(partitioning: str) -> Column:
     return F.concat(F.lit(f"{PARTITION}="), F.expr(partitioning).cast("string"))
 
 
-def _without(folders: Mapping[str, str], names: Collection[str]) -> dict[str, str]:
-    return {name: path for name, path in folders.items() if name not in names}
+def _partitions_in(target: Location) -> dict[str, str]:
+    names = (name for name in target.children() if name.startswith(f"{PARTITION}="))
+    return {name: f"{target.name}/{name}" for name in names}
+
+
+def _without[Value](values: Mapping[str, Value], names: Collection[str]) -> dict[str, Value]:
+    return {name: value for name, value in values.items() if name not in names}
 
 
 def store_all(folder: Location, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

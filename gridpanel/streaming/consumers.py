@@ -34,7 +34,7 @@ from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources import envelopes
 from gridpanel.sources.envelopes import AUDIT_COLUMNS, RESPONSE_ORDER, USABLE
 from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import materialized
+from gridpanel.sources.scratch import materialized, working_tables
 from gridpanel.sources.tables import Table, by_hash
 from gridpanel.warehouse.revisions import (
     RevisedWarehouse,
@@ -114,11 +114,12 @@ def forecast_next_month(
     intensity, can_prune = warehouse.staging(CARBON_INTENSITY), warehouse.partitioning == BY_COUNTRY
 
     def apply(batch: DataFrame, _: int) -> None:
-        with materialized(latest_revisions(clean_revisions(batch)).drop("versions")) as latest:
+        with working_tables() as store:
+            latest = store(latest_revisions(clean_revisions(batch)).drop("versions"))
             warehouse.upsert(latest, [CARBON_INTENSITY])
             touched = latest.select("country_code").distinct()
             partitions = intensity.partitions_of(touched) if can_prune else None
-            history = rows_with_keys(intensity, touched, partitions)
+            history = rows_with_keys(intensity, touched, partitions, store)
             table.merge(replacing(touched, _last_known_intensity(history)), ["country_code"])
 
     table.ensure(intensity.edition, lambda: _last_known_intensity(intensity.read()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from gridpanel.settings import DEFAULTS, Settings
 from gridpanel.sources import envelopes
 from gridpanel.sources.envelopes import FILE_KEY
 from gridpanel.sources.files import Location
-from gridpanel.sources.scratch import materialize, materialized, working_tables
+from gridpanel.sources.scratch import Store, materialize, materialized, working_tables
 from gridpanel.sources.tables import Table, by_hash, by_month
 from gridpanel.warehouse.marts import (
     ACTUAL,
@@ -89,9 +89,21 @@ def revise(staged: Mapping[Dataset, DataFrame], latest: DataFrame) -> dict[Datas
     return {d: apply_changes(staged[d], staging_changes(latest, d), d.grain) for d in staged}
 
 
-def rows_with_keys(table: Table, keys: DataFrame, partitions: Sequence[str] | None) -> DataFrame:
-    """The stored rows that have one of the keys, which all lie in the given partitions."""
-    return with_keys(table.read(partitions), keys)
+def rows_with_keys(
+    table: Table,
+    keys: DataFrame,
+    partitions: Collection[str] | None,
+    store: Store = materialize,
+    count: int | None = None,
+) -> DataFrame:
+    """The stored rows that have one of the ``count`` keys, which all lie in the given partitions.
+
+    ``keys`` has columns of the table's merge key. The table is scanned once: its patches are
+    applied to a stored copy of the rows that may have one of the keys.
+    """
+    count = count or keys.count()
+    rows = table.read(partitions, lambda stored: store(split_by_keys(stored, keys, count)[0]))
+    return with_keys(rows, keys, count)
 
 
 @dataclass(frozen=True)
@@ -169,9 +181,10 @@ class RevisedWarehouse:
         with working_tables() as store:
             touched = store(latest.select(*COUNTRY_MONTH).distinct())
             months = self.fact.partitions_of(touched)
+            count = sum(months.values())
 
             def touched_rows(dataset: Dataset) -> DataFrame:
-                rows = rows_with_keys(self.staging(dataset), touched, months)
+                rows = rows_with_keys(self.staging(dataset), touched, months, store, count)
                 # The fact reads twice what it does not roll up first.
                 return rows if dataset.by_source else store(rows)
 

@@ -146,14 +146,23 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 def shuffled_rows(df: DataFrame) -> int:
     """Run a frame, and count the rows that its shuffles wrote."""
+    return _plan_total(df, "", "shuffleRecordsWritten")
 
+
+def scanned_rows(df: DataFrame) -> int:
+    """Run a frame, and count the rows that it read from Parquet files."""
+    return _plan_total(df, "Scan parquet", "numOutputRows")
+
+
+def _plan_total(df: DataFrame, node_prefix: str, metric: str) -> int:
     def below(node) -> int:
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = written.get().value() if written.isDefined() else 0
+        rows, children = node.metrics().get(metric), node.children()
+        counts = rows.isDefined() and node.nodeName().startswith(node_prefix)
+        own = rows.get().value() if counts else 0
         return own + sum(below(children.apply(n)) for n in range(children.size()))
 
     df.collect()

@@ -8,13 +8,17 @@ from gridpanel.operators.changes import replacing
 from gridpanel.operators.key_filter import split_by_keys
 from gridpanel.operators.rows import small_table
 from gridpanel.plans import catalog
+from gridpanel.sources.files import Journal, Location
+from gridpanel.sources.scratch import materialize
 from gridpanel.sources.tables import Table, by_hash
 from gridpanel.warehouse.models import FACT
+from gridpanel.warehouse.revisions import rows_with_keys
 from tests.helpers import (
     bag,
     local_path,
     record,
     revision,
+    scanned_rows,
     shuffled_rows,
     shuffles_of_writes,
     write_inputs,
@@ -77,6 +81,84 @@ def test_an_older_change_loses_to_a_patch_and_to_a_rewritten_row(spark, folder):
     assert bag(table.read().where("k < 5")) == bag([(1, 5), (2, 3), (3, 6), (4, 3)])
 
 
+def test_a_merge_does_not_read_the_rows_that_it_patches(spark, folder):
+    table = Table(folder, "k % 2")
+    table.replace(spark.range(10_000).selectExpr("id as k", "0 as x"))
+    before = {path: path.read_bytes() for path in local_path(folder).rglob("*.parquet")}
+    for path in before:
+        # The damage is made up for the test.
+        path.write_bytes(b"unreadable on purpose")
+    for change in [(0, 7), (1, 8), (0, 9)]:
+        table.merge(small_table(spark, [change], "k long, x int"), ["k"])
+
+    for path, content in before.items():
+        path.write_bytes(content)
+    assert bag(table.read().where("k < 3")) == bag([(0, 9), (1, 8), (2, 0)])
+
+
+def test_one_write_patches_large_partitions_and_rewrites_small_ones(spark, folder, monkeypatch):
+    def rows(*values):
+        return small_table(spark, values, "k long, x int")
+
+    table = Table(folder, "coalesce(k div 5000, 0)")
+    large = spark.range(5000).selectExpr("nullif(id, 0) as k", "0 as x")
+    table.replace(large.union(rows((5000, 1), (5000, 1), (5001, 2), (5002, 3), (10_000, 4))))
+    deleted = rows((1, 0), (5001, 0), (10_000, 0)).select("k")
+    writes = shuffles_of_writes(monkeypatch)
+    table.merge(rows(), ["k"])
+    table.merge(replacing(deleted, rows((None, 5), (2, 6), (2, 6), (5002, None))), ["k"])
+    expected = {(None, 5): 1, (2, 6): 2, (5000, 1): 2, (5002, None): 1}
+    assert bag(table.read().where("k not between 3 and 4999 or k is null")) == expected
+    assert len(writes) == 1
+
+    table.merge(rows((15_000, 7)), ["k"])
+    expected[15_000, 7] = 1
+    assert bag(table.read().where("k not between 3 and 4999 or k is null")) == expected
+
+
+def test_a_table_whose_journal_has_no_counts_is_still_patched(spark, folder):
+    table, journal = Table(folder, by_hash("k", 1)), Journal(folder / "_journal")
+    table.replace(spark.range(5000).selectExpr("id as k", "0 as x"))
+    for change in [(0, 7), (1, 8)]:
+        table.merge(small_table(spark, [change], "k long, x int"), ["k"])
+        _, entry = journal.last()
+        journal.append({name: entry[name] for name in entry.keys() - {"sizes", "changed"}})
+    assert bag(table.read().where("k < 3")) == bag([(0, 7), (1, 8), (2, 0)])
+    assert rows_ever_written(folder) < 5100
+
+
+def test_looking_up_keys_scans_a_patched_table_once(spark, folder):
+    def store(rows):
+        scanned.append(scanned_rows(rows))
+        return materialize(rows)
+
+    table, scanned = Table(folder, by_hash("k", 1)), []
+    table.replace(spark.range(10_000).selectExpr("nullif(id div 2, 0) as k", "3 as at"))
+    changes = [(None, 5, False), (1, 5, True), (2, 5, False), (3, 1, True), (4, None, True)]
+    changes += [(9, 5, False), (-1, 5, False)]
+    table.merge(small_table(spark, changes, "k long, at int, is_deleted boolean"), ["k"], ["at"])
+    keys = small_table(spark, [(k,) for k in (None, -1, 1, 2, 2, 3, 4, 5)], "k long")
+    found = rows_with_keys(table, keys, None, store)
+    assert sum(scanned) + scanned_rows(found) < 11_000
+    assert bag(found) == {(-1, 5): 1, (2, 5): 1, (3, 3): 2, (4, 3): 2, (5, 3): 2}
+    assert rows_with_keys(table, keys.limit(0), None).isEmpty()
+
+
+def test_listing_a_few_dozen_partitions_takes_no_job(spark, folder):
+    Table(folder, "id").replace(spark.range(40))
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.threshold")
+
+    def last_job():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(tracker.getJobIdsForGroup())
+
+    before = last_job(), session.conf.getAll
+    rows = Table(Location(session, folder.uri)).read()
+    assert (last_job(), session.conf.getAll) == before
+    assert rows.sparkSession is session and rows.count() == 40
+
+
 def test_a_stream_does_not_rewrite_large_months_in_each_batch(spark, wide_dir, folder):
     refreshed = catalog()["stream_fact_refresh"](spark, wide_dir, folder.uri)
     assert bag(refreshed.select("country_code", "demand_twh")) == {("C1", 8.0): 1}
