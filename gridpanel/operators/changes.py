@@ -6,7 +6,7 @@ that the table has for it; a key with only deleted rows is removed. Null keys eq
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from gridpanel.operators.rows import union_all
 
 DELETED = "is_deleted"
 
+# Leaves out rows of keys that the reader has no use for.
+type Narrow = Callable[[DataFrame], DataFrame]
+
 
 def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
     """The change set after which the given keys have exactly the given rows, possibly none."""
@@ -62,10 +65,15 @@ def newest_rows(
     newest = changed.groupBy(*key).agg(F.max(version))
     newest = newest.toDF(*(f"changed_{name}" for name in key), "newest_version")
     same_key = " and ".join(f"`{name}` <=> `changed_{name}`" for name in key)
-    # Spark would repeat an anti join for every side of the union.
-    paired = rows.join(newest, F.expr(same_key), "left")
-    kept = paired.where(F.isnull("newest_version") | (version >= F.col("newest_version")))
-    return kept.drop("is_new", *newest.columns)
+
+    def holding(rivals: DataFrame) -> DataFrame:
+        # Spark would repeat an anti join for every side of the union.
+        paired = rivals.join(newest, F.expr(same_key), "left")
+        kept = paired.where(F.isnull("newest_version") | (version >= F.col("newest_version")))
+        return kept.drop("is_new", *newest.columns)
+
+    # Without an order no change can lose, so only the stored rows go through the join.
+    return holding(rows) if order else union_all([holding(sides[0]), changes])
 
 
 def merge_few_changes(
@@ -74,11 +82,16 @@ def merge_few_changes(
     key: Sequence[str],
     order: Sequence[str] = (),
     count: int | None = None,
+    narrow: Narrow | None = None,
 ) -> DataFrame:
-    """``merge_changes`` that scans the stored rows once more, to shuffle only those in question.
+    """``merge_changes`` that shuffles only the stored rows in question.
 
-    A rough ``count`` of the changes saves a pass over them.
+    With ``narrow`` these are the rows that it lets pass, and the others are left out. Otherwise
+    they are the rows that may be changed, and a second scan adds the others. A rough ``count`` of
+    the changes then saves a pass over them.
     """
+    if narrow:
+        return merge_changes(narrow(stored), changes, key, order)
     candidates, others = split_by_keys(stored, changes.select(*key), count)
     return union_all([others, merge_changes(candidates, changes, key, order)])
 

@@ -11,18 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from gridpanel.operators.changes import DELETED, merge_changes, merge_few_changes
+from gridpanel.operators.changes import DELETED, Narrow, merge_changes, merge_few_changes
 from gridpanel.operators.rows import small_table, union_all
 from gridpanel.session import concurrently
 from gridpanel.sources.files import Journal, Location
 from gridpanel.sources.partitioned import read_partitions, write_partitioned
+from gridpanel.sources.scratch import Store, materialize
 
 PARTITION = "part"
 WHOLE = f"{PARTITION}=0"
@@ -31,9 +31,6 @@ WHOLE = f"{PARTITION}=0"
 MIN_PATCHED_ROWS = 4_000
 MAX_PATCH_SHARE = 0.25
 
-# Leaves out rows of keys that the reader has no use for.
-type Narrow = Callable[[DataFrame], DataFrame]
-
 
 def by_month(column: str) -> str:
     """A partitioning with one partition for each calendar month of a date."""
@@ -69,16 +66,28 @@ class Table:
         """When the table last changed, in milliseconds since 1970."""
         return self._journal.modified()
 
+    @property
+    def partition(self) -> Column:
+        """The name of the partition in which a row belongs."""
+        partitioning = self._state().partitioning if self.exists() else self.partitioning
+        return _partition_name(partitioning) if partitioning else F.lit(WHOLE)
+
     def read(
-        self, partitions: Collection[str] | None = None, narrow: Narrow | None = None
+        self,
+        partitions: Collection[str] | None = None,
+        narrow: Narrow | None = None,
+        store: Store = materialize,
     ) -> DataFrame:
         """The table, or some of its partitions; later writes do not change the returned frame.
 
-        The rows under a patch are read several times, so ``narrow`` may cut them down first. The
-        result then holds only for the keys that it lets pass.
+        The rows under a patch are scanned several times, or once if ``narrow`` cuts them down. The
+        result then holds only for the keys that it lets pass. If those rows may be newer than
+        their patch, they are put in ``store`` to be compared with it.
         """
         state = self._state()
-        rows = self._scan(state, partitions, narrow)
+        if not state.may_outrank_patches(partitions):
+            state.order = []
+        rows = self._scan(state, partitions, narrow, store)
         live = rows.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in rows.columns else rows
         return live.select(*state.columns)
 
@@ -112,18 +121,18 @@ class Table:
         changes: DataFrame,
         key: Sequence[str],
         order: Sequence[str] = (),
-        partitions: Collection[str] | None = None,
+        partitions: Mapping[str, int] | None = None,
     ) -> None:
         """Apply a change set, creating the table if need be. ``is_deleted`` may be left out.
 
         With ``order``, a change yields to an earlier one of its key that has higher values in
         those columns, so changes may arrive in any order. Merging twice is harmless. ``changes``
-        is read several times; naming ``partitions`` that cover it may save one of them.
+        is read several times; giving its ``partitions``, each with its number of keys, saves one.
         """
         if not self.exists():
             self.create(changes.drop(DELETED).schema)
-        incoming = cache(lambda: self.partitions_of(changes))
-        touched = set(incoming() if partitions is None else partitions)
+        incoming = self.partitions_of(changes) if partitions is None else partitions
+        touched = set(incoming)
         if not touched:
             return
         number, entry = self._journal.last()
@@ -148,6 +157,7 @@ class Table:
         state.parts = _without(state.parts, rewritten) | parts
         state.patches = _without(state.patches, touched) | _without(written, parts)
         state.sizes = _without(state.sizes, rewritten)
+        state.unmerged = sorted(set(state.unmerged) - rewritten)
         state.changed = _without(state.changed, touched) | patched
         state.schema, state.key, state.order = rows.schema.jsonValue(), list(key), list(order)
         self._journal.add(number + 1, asdict(state))
@@ -184,7 +194,7 @@ class Table:
     ) -> None:
         edition = self.folder.unique_child("edition").name
         state = _State(edition, origin, schema.names, schema.jsonValue(), self.partitioning, parts)
-        state.sizes = sizes
+        state.sizes, state.unmerged = sizes, sorted(parts)
         self._journal.append(asdict(state))
 
     def _write(self, rows: DataFrame, partitioning: str | None) -> dict[str, str]:
@@ -197,7 +207,11 @@ class Table:
         return _partitions_in(target)
 
     def _scan(
-        self, state: _State, partitions: Collection[str] | None, narrow: Narrow | None = None
+        self,
+        state: _State,
+        partitions: Collection[str] | None,
+        narrow: Narrow | None = None,
+        store: Store = materialize,
     ) -> DataFrame:
         schema = StructType.fromJson(state.schema)
         names = set(state.parts if partitions is None else partitions)
@@ -206,9 +220,11 @@ class Table:
         if not patched:
             return plain
         stored, patches = self._files(state.parts, patched, schema), self._patches(state, patched)
-        stored = narrow(stored) if narrow else stored
+        if narrow and state.order:
+            stored, narrow = store(narrow(stored)), None
         count = sum(state.changed.get(name, 0) for name in patched)
-        return union_all([plain, merge_few_changes(stored, patches, state.key, state.order, count)])
+        merged = merge_few_changes(stored, patches, state.key, state.order, count, narrow)
+        return union_all([plain, merged])
 
     def _patches(self, state: _State, partitions: set[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema)
@@ -223,11 +239,11 @@ class Table:
         return read_partitions(self.folder.spark, paths, schema)
 
     def _worth_patching(
-        self, state: _State, touched: set[str], incoming: Callable[[], dict[str, int]]
+        self, state: _State, touched: set[str], incoming: Mapping[str, int]
     ) -> dict[str, int]:
         """The large partitions whose earlier and new changes together are few, with that number."""
         large = (name for name in touched if state.sizes.get(name, 0) >= MIN_PATCHED_ROWS)
-        changed = {name: state.changed.get(name, 0) + incoming().get(name, 0) for name in large}
+        changed = {name: state.changed.get(name, 0) + incoming.get(name, 0) for name in large}
         return {name: n for name, n in changed.items() if n <= MAX_PATCH_SHARE * state.sizes[name]}
 
 
@@ -237,6 +253,7 @@ class _State:
     order of each merged row, and the marks of deleted keys. ``key`` and ``order`` are those by
     which the ``patches`` apply. ``sizes`` has the rows of the parts that have been counted, and
     ``changed`` the changes that went into each patch; both only steer how much work is done.
+    ``unmerged`` names the parts that are still as the last full write left them.
     """
 
     edition: str
@@ -250,6 +267,13 @@ class _State:
     order: list[str] = field(default_factory=list)
     sizes: dict[str, int] = field(default_factory=dict)
     changed: dict[str, int] = field(default_factory=dict)
+    unmerged: list[str] = field(default_factory=list)
+
+    def may_outrank_patches(self, partitions: Collection[str] | None) -> bool:
+        """Whether rows under the patches of these partitions may have a place in the order."""
+        patched = {name for name in self.patches if partitions is None or name in partitions}
+        merged = patched.difference(self.unmerged)
+        return bool(self.order and (merged or self.order[0] in self.columns))
 
 
 def _partition_name(partitioning: str) -> Column:

@@ -120,7 +120,8 @@ def forecast_next_month(
             touched = latest.select("country_code").distinct()
             partitions = intensity.partitions_of(touched) if can_prune else None
             history = rows_with_keys(intensity, touched, partitions, store)
-            table.merge(replacing(touched, _last_known_intensity(history)), ["country_code"])
+            forecasts = store(_last_known_intensity(history))
+            table.merge(replacing(touched, forecasts), ["country_code"])
 
     table.ensure(intensity.edition, lambda: _last_known_intensity(intensity.read()))
     own = revisions.where(F.col("dataset") == CARBON_INTENSITY.name)

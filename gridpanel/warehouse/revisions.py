@@ -99,10 +99,10 @@ def rows_with_keys(
     """The stored rows that have one of the ``count`` keys, which all lie in the given partitions.
 
     ``keys`` has columns of the table's merge key. The table is scanned once: its patches are
-    applied to a stored copy of the rows that may have one of the keys.
+    applied to the rows that may have one of the keys.
     """
     count = count or keys.count()
-    rows = table.read(partitions, lambda stored: store(split_by_keys(stored, keys, count)[0]))
+    rows = table.read(partitions, lambda stored: split_by_keys(stored, keys, count)[0], store)
     return with_keys(rows, keys, count)
 
 
@@ -168,10 +168,13 @@ class RevisedWarehouse:
 
     def upsert(self, latest: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> None:
         """Merge revisions into the staging tables. One older than the stored one has no effect."""
+        places = (F.when(F.col("dataset") == d.name, self.staging(d).partition) for d in datasets)
+        counts = latest.groupBy("dataset", F.coalesce(*places)).count().collect()
 
         def merge(dataset: Dataset) -> None:
+            partitions = {place: count for name, place, count in counts if name == dataset.name}
             self.staging(dataset).merge(
-                staging_changes(latest, dataset), dataset.grain, REVISION_ORDER
+                staging_changes(latest, dataset), dataset.grain, REVISION_ORDER, partitions
             )
 
         concurrently(self.folder.spark, merge, datasets)
@@ -198,16 +201,18 @@ class RevisedWarehouse:
         A value also predicts its country's next known month, however much later that is. So the
         touched countries are read whole, and the months in which they differ are rewritten.
         """
-        touched = latest.select("country_code").distinct()
-        old, fact = (split_by_keys(t.read(), touched)[0] for t in (self.forecast, self.fact))
         # The other columns follow from the key, so only the rows that differ need them.
         key = (*COUNTRY_MONTH, ACTUAL, PREDICTED)
-        differing = count_differences(old.select(*key), persistence_pairs(fact))
-        differing = differing.join(touched, "country_code", "left_semi")
-        changes = materialize(with_errors(differing, self.settings))
+        with materialized(latest.select("country_code").distinct()) as touched:
+            count, tables = touched.count(), (self.forecast, self.fact)
+            old, fact = (split_by_keys(table.read(), touched, count)[0] for table in tables)
+            differing = count_differences(old.select(*key), persistence_pairs(fact))
+            differing = differing.join(touched, "country_code", "left_semi")
+            changes = materialize(with_errors(differing, self.settings))
         remaining = changes.where("new_rows > 0").withColumnRenamed("new_rows", "copies")
         rows = repeat_copies(remaining.drop("old_rows"))
-        self.forecast.merge(replacing(changes.select(*key), rows), key)
+        months = self.forecast.partitions_of(changes)
+        self.forecast.merge(replacing(changes.select(*key), rows), key, (), months)
         return changes
 
     def staged_records(self) -> DataFrame:

@@ -1,6 +1,9 @@
 """What a refresh of the stored forecast has to compare."""
 
+from pyspark.sql import functions as F
+
 from gridpanel.datasets import COUNTRY_MONTH
+from gridpanel.plans import shared
 from gridpanel.plans.revisions import incremental_forecast_refresh
 from gridpanel.warehouse import revisions
 from gridpanel.warehouse.marts import ACTUAL, ERROR, PREDICTED
@@ -19,3 +22,20 @@ def test_forecasts_are_compared_without_their_derived_columns(spark, tmp_path, m
     changes = incremental_forecast_refresh(spark, write_inputs(tmp_path, clean_inputs() | revised))
     assert compared == [*COUNTRY_MONTH, ACTUAL, PREDICTED]
     assert bag(changes.select(ERROR, "old_rows", "new_rows")) == bag([(1.0, 1, 0), (9.0, 0, 1)])
+
+
+def test_the_touched_countries_are_worked_out_once(spark, tmp_path, folder):
+    warehouse = revisions.RevisedWarehouse(folder)
+    warehouse.start_staging(shared.all_staged(spark, write_inputs(tmp_path, clean_inputs())), "one")
+    warehouse.start_fact()
+    warehouse.start_forecast()
+    reads, codes = spark.sparkContext.accumulator(0), ["AAA", "AAA", None]
+
+    @F.udf("string")
+    def code(number):
+        reads.add(1)
+        return codes[number]
+
+    latest = spark.range(len(codes), numPartitions=1).select(code("id").alias("country_code"))
+    assert warehouse.refresh_forecast(latest).isEmpty() and reads.value == len(codes)
+    assert warehouse.refresh_forecast(latest.limit(0)).isEmpty()

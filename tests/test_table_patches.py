@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridpanel.datasets import DATASETS, DEMAND
-from gridpanel.operators.changes import replacing
+from gridpanel.operators.changes import merge_changes, replacing
 from gridpanel.operators.key_filter import split_by_keys
 from gridpanel.operators.rows import small_table
 from gridpanel.plans import catalog
@@ -21,6 +21,7 @@ from tests.helpers import (
     scanned_rows,
     shuffled_rows,
     shuffles_of_writes,
+    without_automatic_broadcasts,
     write_inputs,
 )
 
@@ -144,6 +145,40 @@ def test_looking_up_keys_scans_a_patched_table_once(spark, folder):
     assert rows_with_keys(table, keys.limit(0), None).isEmpty()
 
 
+def test_a_lookup_copies_no_rows_unless_they_may_be_newer_than_their_patch(spark, folder):
+    def merge(*values):
+        changes = small_table(spark, values, "k long, s string, x int, at int, is_deleted boolean")
+        table.merge(changes, ["k", "s"], ["at"])
+
+    table = Table(folder, by_hash("k", 1))
+    sources = "if(id % 4 = 0, 'a', null) as s"
+    table.replace(spark.range(8000).selectExpr("nullif(id div 4, 0) as k", sources, "0 as x"))
+    merge((1, None, 7, 5, False), (1, None, 7, 5, False), (2, "a", 0, 5, True))
+    merge((None, "a", 7, 5, False), (2, "a", 8, 4, False), (3, None, None, None, False))
+    keys = small_table(spark, [(k,) for k in (None, 1, 2, 2, 3)], "k long")
+    found = rows_with_keys(table, keys, None, lambda _: pytest.fail("the rows were copied"))
+    expected = {(1, None, 7): 2, (2, None, 0): 3, (3, None, None): 1}
+    expected |= {(1, "a", 0): 1, (3, "a", 0): 1}
+    assert scanned_rows(found) < 8100 and bag(found) == expected
+
+    merge(*((k, "b", 1, 5, False) for k in range(10, 3000)))
+    merge((1, None, 9, 4, True), (2, "a", 9, 4, False))
+    assert bag(rows_with_keys(table, keys, None)) == expected
+    journal = Journal(folder / "_journal")
+    journal.append({name: value for name, value in journal.last()[1].items() if name != "unmerged"})
+    assert bag(table.read().where("k <= 3")) == expected
+
+
+def test_changes_without_an_order_are_not_shuffled_for_the_join(spark):
+    stored = small_table(spark, [(None, 0), (1, 0), (2, 0), (2, 0)], "k long, x int")
+    changes = spark.range(2000).selectExpr("nullif(id % 2, 0) as k", "1 as x")
+    with without_automatic_broadcasts(spark):
+        merged = merge_changes(stored, changes, ["k"])
+        assert shuffled_rows(merged) < 1000
+    assert bag(merged) == {(None, 1): 1000, (1, 1): 1000, (2, 0): 2}
+    assert bag(merge_changes(stored, changes.limit(0), ["k"])) == bag(stored)
+
+
 def test_listing_a_few_dozen_partitions_takes_no_job(spark, folder):
     Table(folder, "id").replace(spark.range(40))
     session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
