incremental_fact_refresh: apply the fact's patches once when marking rows

Symptom: Marking the refreshed rows read the stored fact and its patches several times over.
Evidence: On 88 MB of input, the last step read 3,797,888 rows in 17 scans to return 1,021,648. The fact was split by patched keys, both halves were split again by touched keys, and a further job counted the revisions to size that filter.
Fix: Split the stored fact once, by touched and patched keys together, and apply the patches only to the part that may hold them. The filter is sized from the count that the refresh already has.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3921 -> 3176 s, shuffle 7.69 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 6.93 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14771 -> 12978 s, shuffle 46.45 -> 48.09 GB, spill 0.00 -> 0.00 GB, read 57.11 -> 39.60 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3821 -> 4270 s, shuffle 10.48 -> 9.95 GB, spill 0.00 -> 0.00 GB, read 14.26 -> 8.85 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.datasets import COUNTRY_MONTH
-from gridpanel.operators.key_filter import split_by_keys
 from gridpanel.operators.rows import union_all
 from gridpanel.plans import shared
 from gridpanel.session import together
@@ -40,12 +39,11 @@ def incremental_fact_refresh(
     latest = _prepare(spark, data_dir, warehouse)
     warehouse.start_fact()
     warehouse.upsert(latest)
-    warehouse.refresh_fact(latest)
-    fact = warehouse.fact.read()
+    count = warehouse.refresh_fact(latest)
     touched = latest.select(*COUNTRY_MONTH, F.lit(True).alias("touched")).distinct()
-    candidates, others = split_by_keys(fact, latest.select(*COUNTRY_MONTH))
+    candidates, others = warehouse.fact.split(latest.select(*COUNTRY_MONTH), count)
     flagged = union_all([others, candidates.join(touched, list(COUNTRY_MONTH), "left")])
-    return flagged.select(*fact.columns, F.isnotnull("touched").alias("refreshed"))
+    return flagged.select(*others.columns, F.isnotnull("touched").alias("refreshed"))
 
 
 def incremental_forecast_refresh(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from gridpanel.operators.changes import DELETED, Narrow, merge_changes, merge_few_changes
+from gridpanel.operators.key_filter import split_by_keys
 from gridpanel.operators.rows import small_table, union_all
 from gridpanel.session import concurrently
 from gridpanel.sources.files import Journal, Location
@@ -87,9 +88,22 @@ class Table:
         state = self._state()
         if not state.may_outrank_patches(partitions):
             state.order = []
-        rows = self._scan(state, partitions, narrow, store)
-        live = rows.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in rows.columns else rows
-        return live.select(*state.columns)
+        return _live(self._scan(state, partitions, narrow, store), state.columns)
+
+    def split(self, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of about ``count`` keys, and those that surely have none.
+
+        ``keys`` has columns of the merge key. Patched keys go with the first part, so the second
+        needs no patches. Splitting the result of ``read`` would apply them to both.
+        """
+        state = self._state()
+        stored = self._files(state.parts, set(state.parts), StructType.fromJson(state.schema))
+        patches = self._patches(state, set(state.patches))
+        keys = union_all([keys, patches.select(*keys.columns)])
+        candidates, others = split_by_keys(stored, keys, count + sum(state.changed.values()))
+        if state.patches:
+            candidates = merge_changes(candidates, patches, state.key, state.order)
+        return _live(candidates, state.columns), _live(others, state.columns)
 
     def partitions_of(self, keys: DataFrame) -> dict[str, int]:
         """The partitions in which rows with these keys belong, and how many belong in each.
@@ -276,6 +290,11 @@ class _State:
         return bool(self.order and (merged or self.order[0] in self.columns))
 
 
+def _live(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    live = rows.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in rows.columns else rows
+    return live.select(*columns)
+
+
 def _partition_name(partitioning: str) -> Column:
     return F.concat(F.lit(f"{PARTITION}="), F.expr(partitioning).cast("string"))
 

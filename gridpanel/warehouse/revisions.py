@@ -179,8 +179,8 @@ class RevisedWarehouse:
 
         concurrently(self.folder.spark, merge, datasets)
 
-    def refresh_fact(self, latest: DataFrame) -> None:
-        """Rebuild, from the staging tables, the country-months that the revisions name."""
+    def refresh_fact(self, latest: DataFrame) -> int:
+        """Rebuild from the staging tables the country-months that revisions name; count them."""
         with working_tables() as store:
             touched = store(latest.select(*COUNTRY_MONTH).distinct())
             months = self.fact.partitions_of(touched)
@@ -194,6 +194,7 @@ class RevisedWarehouse:
             staged = dict(zip(DATASETS, concurrently(self.folder.spark, touched_rows, DATASETS)))
             rebuilt = store(monthly_fact(staged, self.settings, store))
             self.fact.merge(replacing(touched, rebuilt), COUNTRY_MONTH, (), months)
+        return count
 
     def refresh_forecast(self, latest: DataFrame) -> DataFrame:
         """Bring the forecast in line with the fact, and return the rows whose number changed.

@@ -208,6 +208,24 @@ def test_marking_refreshed_rows_does_not_shuffle_the_fact(spark, wide_dir):
     assert bag(fact.select("refreshed", "demand_twh")) == expected
 
 
+def test_marking_refreshed_rows_applies_the_patches_once(spark, wide_dir):
+    assert scanned_rows(catalog()["incremental_fact_refresh"](spark, wide_dir)) < 2.1 * COUNTRIES
+
+
+def test_a_split_holds_every_row_once_whichever_keys_are_patched(spark, folder):
+    table = Table(folder, "coalesce(k div 2500, 0)")
+    table.replace(spark.range(5010).selectExpr("nullif(id div 2, 0) as k", "0 as x"))
+    changes = [(None, 5, False), (1, 0, True), (2, None, False), (-1, 5, False), (-1, 5, False)]
+    changes += [(2501, 0, True), (2502, 5, False)]
+    table.merge(small_table(spark, changes, "k long, x int, is_deleted boolean"), ["k"])
+    whole = bag(table.read())
+    for wanted in [(None, 2, 3, 3, 2502), ()]:
+        keys = small_table(spark, [(k,) for k in wanted], "k long")
+        candidates, others = map(bag, table.split(keys, len(wanted)))
+        assert candidates + others == whole and len(candidates) < 50
+        assert not any(k in wanted for k, _ in others)
+
+
 def test_an_upsert_leaves_untouched_rows_where_they_are(spark, wide_dir, folder):
     records = catalog()["upsert_revisions"](spark, wide_dir, folder.uri)
     demand = records.where("dataset = 'demand'").select("reading", "revision_id")
